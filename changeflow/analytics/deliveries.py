@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from changeflow.functions.clock import day_of
 from changeflow.functions.names import column
 from changeflow.operators.latest import has_key, latest_changes
+from changeflow.operators.records import ORIGINAL_TEXT
 from changeflow.operators.sequenced import is_delete
 from changeflow.spec import INGESTION_TIME, SOURCE_FILE, TableSpec
 
@@ -76,6 +77,23 @@ def column_profile(changes: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
+def unfit_values(bronze: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Per column, the fields that ingestion stored as null because they didn't fit its type."""
+    texts = F.from_json(ORIGINAL_TEXT, "map<string,string>")
+    nulls = F.array(*(F.when(column(name).isNull(), name) for name in names))
+    return (
+        bronze.where(F.col(ORIGINAL_TEXT).isNotNull())
+        .select(SOURCE_FILE, nulls.alias("nulls"), F.explode(texts).alias("column_name", "text"))
+        .where(F.array_contains("nulls", F.col("column_name")))
+        .groupBy("column_name")
+        .agg(
+            F.count("*").alias("unfit_rows"),
+            F.count_distinct(SOURCE_FILE).alias("file_count"),
+            F.min("text").alias("example"),
+        )
+    )
+
+
 def daily_rows(changes: DataFrame, source: str) -> DataFrame:
     """The ``rows`` per value of the column ``source`` and ``ingestion_day``."""
     day = day_of(INGESTION_TIME).alias("ingestion_day")

@@ -1,7 +1,8 @@
 """Models learned from the sales feed: usual volumes, checkout times and the risk of a void."""
 
+import json
 import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import datetime
 from typing import Self
 
@@ -20,9 +21,8 @@ from changeflow.spec import DELETE, INGESTION_TIME, INSERT, OPERATION
 
 PLAUSIBLE_SECONDS = (1, 3_600)
 
-# Beyond this price per item an amount is a typing error, and beyond this size a basket is.
-_MAX_UNIT_PRICE = 1_000.0
-_MAX_BASKET = 1_000
+# The share of training slips at either end whose measures are taken for typing errors.
+_OUTLIER_SHARE = 0.005
 # The weight of the prior that all coefficients are zero, in training rows.
 _PRIOR_ROWS = 10.0
 _MAX_LOG_ODDS = 15.0
@@ -107,61 +107,82 @@ def void_examples(changes: DataFrame) -> DataFrame:
 class VoidRiskModel:
     """A logistic regression of whether a new slip will be deleted, on what the slip itself says.
 
-    The model is a handful of named weights, so scoring is a plain expression that also runs on a
+    The model is a handful of named numbers, so scoring is a plain expression that also runs on a
     stream.
+
+    Attributes:
+        bounds: The range into which each measure is clipped.
+        intercept: The log-odds of a void before any feature counts.
+        weights: What a unit of each feature adds to them.
     """
 
+    bounds: dict[str, list[float]]
     intercept: float
     weights: dict[str, float]
 
     @classmethod
     def fit(cls, examples: DataFrame, known_before: datetime) -> Self:
         """Learn from the ``void_examples`` and the deletes that had arrived before a moment."""
-        features, cutoff = _void_features(), moment(known_before)
-        training = examples.where(F.col(INGESTION_TIME) < cutoff).select(
-            F.when(F.col("voided_at") < cutoff, 1).otherwise(0).alias("label"),
-            array_to_vector(F.array(*features.values())).alias("features"),
-        )
-        rows, voids = training.select(F.count("*"), F.count_if(F.col("label") == 1)).first()
+        cutoff, measures = moment(known_before), _measures()
+        known = examples.where(F.col(INGESTION_TIME) < cutoff)
+        is_void = (F.col("voided_at") < cutoff).eqNullSafe(True)
+        rows, voids, *ranges = known.select(
+            F.count("*"), F.count_if(is_void), *map(_usual_range, measures.values())
+        ).first()
+        bounds = dict(zip(measures, ranges, strict=True))
         if voids in (0, rows):
-            return cls(math.log((voids + 1) / (rows - voids + 1)), {})
+            return cls(bounds, math.log((voids + 1) / (rows - voids + 1)), {})
+
+        features = _features(bounds)
+        vector = array_to_vector(F.array(*features.values()))
+        training = known.select(is_void.cast("int").alias("label"), vector.alias("features"))
         fitted = LogisticRegression(regParam=_PRIOR_ROWS / rows).fit(training)
         # Partial sums arrive in any order; dropping the last digits makes reruns agree.
         weights = [round(float(weight), 6) for weight in fitted.coefficients]
-        return cls(round(fitted.intercept, 6), dict(zip(features, weights, strict=True)))
+        return cls(bounds, round(fitted.intercept, 6), dict(zip(features, weights, strict=True)))
 
     @classmethod
     def load(cls, table: SnapshotTable) -> Self:
-        return cls(*table.read().first())
+        return cls(**json.loads(table.read().first()["model"]))
 
     def save(self, table: SnapshotTable) -> None:
-        weights = F.map_from_arrays(F.lit(list(self.weights)), F.lit(list(self.weights.values())))
-        row = table.spark.range(1, numPartitions=1).select(
-            F.lit(self.intercept).alias("intercept"),
-            weights.cast("map<string,double>").alias("weights"),
-        )
-        table.overwrite(row)
+        model = F.lit(json.dumps(asdict(self))).alias("model")
+        table.overwrite(table.spark.range(1, numPartitions=1).select(model))
 
     def probability(self) -> Column:
         """The chance of a void, strictly between 0 and 1 whatever the slip holds."""
-        features = _void_features()
-        terms = (features[name] * weight for name, weight in sorted(self.weights.items()))
-        log_odds = _clamp(sum(terms, F.lit(self.intercept)), -_MAX_LOG_ODDS, _MAX_LOG_ODDS)
+        features = _features(self.bounds)
+        terms = (features[name] * weight for name, weight in self.weights.items())
+        log_odds = _clip(sum(terms, F.lit(self.intercept)), -_MAX_LOG_ODDS, _MAX_LOG_ODDS)
         return 1 / (1 + F.exp(-log_odds))
 
 
-def _void_features() -> dict[str, Column]:
-    """Finite numbers for any slip. Where a value is missing or absurd it is 0, and a flag is set."""
+def _measures() -> dict[str, Column]:
+    """What the model looks at. Each measure is finite or null."""
     price = F.abs(F.try_divide(F.col("amount_rp").cast("double"), "item_count"))
-    measured = {
-        "log_unit_price": F.when(price <= _MAX_UNIT_PRICE, F.ln(price)),
-        "log_items": F.log1p(F.when(F.col("item_count").between(0, _MAX_BASKET), F.col("item_count"))),
+    return {
+        "log_unit_price": F.when(price < math.inf, F.ln(price)),
+        "log_items": F.log1p("item_count"),
         "hour_of_sale": F.hour("start_date").cast("double"),
     }
-    values = {name: F.coalesce(value, F.lit(0.0)) for name, value in measured.items()}
-    flags = {f"no_{name}": value.isNull().cast("double") for name, value in measured.items()}
-    return values | flags
 
 
-def _clamp(value: Column, low: float, high: float) -> Column:
+def _usual_range(measure: Column) -> Column:
+    """Whole-number bounds around all but the outliers. Whole numbers are few, so this is exact."""
+    low = F.floor(F.percentile(F.floor(measure), _OUTLIER_SHARE))
+    high = F.ceil(F.percentile(F.ceil(measure), 1 - _OUTLIER_SHARE))
+    return F.array(F.zeroifnull(low), F.zeroifnull(high))
+
+
+def _features(bounds: dict[str, list[float]]) -> dict[str, Column]:
+    """Each measure within its bounds, and a flag for where it is missing and takes their middle."""
+    features = {}
+    for name, measure in _measures().items():
+        low, high = bounds[name]
+        features[name] = _clip(F.coalesce(measure, F.lit((low + high) / 2)), low, high)
+        features[f"no_{name}"] = measure.isNull().cast("double")
+    return features
+
+
+def _clip(value: Column, low: float, high: float) -> Column:
     return F.greatest(F.least(value, F.lit(high)), F.lit(low))

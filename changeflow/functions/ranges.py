@@ -23,6 +23,11 @@ def search_sorted(value: Column, bounds: Column, size: int) -> Column:
 
 
 def range_index(value: Column, bounds: Sequence, sql_type: str) -> Column:
-    """``search_sorted`` over Python values, which travel to the JVM as one literal."""
-    texts = F.from_json(F.lit(json.dumps([str(bound) for bound in bounds])), "array<string>")
-    return search_sorted(value, texts.cast(f"array<{sql_type}>"), len(bounds))
+    """``search_sorted`` over Python values."""
+    return search_sorted(value, array_of(bounds, sql_type), len(bounds))
+
+
+def array_of(values: Sequence, sql_type: str) -> Column:
+    """An array literal that reaches the JVM in one call, however long it is."""
+    texts = F.from_json(F.lit(json.dumps([str(value) for value in values])), "array<string>")
+    return texts.cast(f"array<{sql_type}>")

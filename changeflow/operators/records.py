@@ -100,6 +100,8 @@ def field_types(records: DataFrame, *groups: str) -> DataFrame:
 
 def infer_columns(records: DataFrame, names: Sequence[str]) -> dict[str, str]:
     """The narrowest type of each named column that all its values fit, judged on every record."""
+    if not names:
+        return {}
     found = (
         field_types(records)
         .where(F.col("column_name").isin(*names))

@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeflow.functions.clock import day_of
+from changeflow.functions.ranges import array_of, range_index
 from changeflow.operators.latest import has_key, latest_changes
 from changeflow.sources.keyed import KeyedTable
-from changeflow.sources.logs import ChangeLog, Interval
-from changeflow.sources.versions import SnapshotTable
+from changeflow.sources.logs import ChangeLog, Interval, LogTable
 from changeflow.spec import INGESTION_TIME, TableSpec
 
-INGESTION_DAY = "ingestion_day"
 ROWS_PER_FILE = 1_000_000
 
 
@@ -23,26 +22,31 @@ def recluster(table: KeyedTable, rows_per_file: int = ROWS_PER_FILE, min_files:
     table.overwrite(rows, file_count=max(min_files, math.ceil(rows.count() / rows_per_file)))
 
 
-def compact_by_day(
-    stored: DataFrame, target: SnapshotTable, rows_per_file: int = ROWS_PER_FILE
-) -> None:
-    """Copy a log that is read from Parquet into as few files per ingestion day as fit its rows.
+def compact_by_day(log: LogTable, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Pack the loads since the last compaction into as few files per ingestion day as fit them."""
+    log.compact(lambda stored: _one_task_per_file(stored, rows_per_file))
 
-    Every output file gets a task of its own. Rows are dealt to a day's files by their place in the
-    source files, which spreads even identical rows evenly and is the same when a task is retried.
+
+def _one_task_per_file(stored: DataFrame, rows_per_file: int) -> DataFrame:
+    """Deal rows to their day's files by their place in the source files.
+
+    Unlike a hash of the content, that spreads identical rows evenly too, and unlike a random
+    number it is the same when a task is retried.
     """
-    dated = stored.withColumn(INGESTION_DAY, day_of(INGESTION_TIME))
-    tasks, total = [], 0
-    for day, rows in sorted(dated.groupBy(INGESTION_DAY).count().collect()):
-        files = math.ceil(rows / rows_per_file)
-        tasks += [F.lit(day), F.struct(F.lit(total).alias("first"), F.lit(files).alias("count"))]
-        total += files
-    if total:
-        of_day = F.create_map(*tasks)[F.col(INGESTION_DAY)]
-        place = F.hash("_metadata.file_path") + F.col("_metadata.row_index")
-        task = (of_day["first"] + F.pmod(place, of_day["count"])).cast("int")
-        dated = dated.withColumn("_task", task).repartitionById(total, "_task").drop("_task")
-    target.overwrite(dated.sortWithinPartitions(INGESTION_DAY, INGESTION_TIME), [INGESTION_DAY])
+    day = F.unix_date(day_of(INGESTION_TIME))
+    days, firsts = [], [0]
+    for number, rows in sorted(stored.groupBy(day).count().collect()):
+        days.append(number)
+        firsts.append(firsts[-1] + math.ceil(rows / rows_per_file))
+    first, end = (F.get(array_of(firsts, "int"), F.col("_day_no") + step) for step in (-1, 0))
+    place = F.hash("_metadata.file_path") + F.col("_metadata.row_index")
+    return (
+        stored.withColumn("_day_no", range_index(day, days, "int"))
+        .withColumn("_task", (first + F.pmod(place, end - first)).cast("int"))
+        .repartitionById(max(firsts[-1], 1), "_task")
+        .sortWithinPartitions(INGESTION_TIME)
+        .drop("_day_no", "_task")
+    )
 
 
 def with_file_numbers(stored: DataFrame, order: str, *groups: str) -> DataFrame:

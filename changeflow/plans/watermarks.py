@@ -39,9 +39,8 @@ class Watermarks:
 
     def advance(self, targets: DataFrame, watermark: datetime) -> None:
         """Move each ``target_table`` forward to ``watermark``. No watermark ever moves back."""
-        if watermark > EPOCH:
-            rows = targets.select("target_table", moment(watermark).alias("watermark"))
-            self.table.merge(rows, upsert_rule(["target_table"], precedence=["watermark"]))
+        rows = targets.select("target_table", moment(watermark).alias("watermark"))
+        self.table.merge(rows, upsert_rule(["target_table"], precedence=["watermark"]))
 
 
 def watermark_of(control: DataFrame, target: str) -> datetime:
@@ -55,6 +54,15 @@ def target_names(spark: SparkSession, *names: str) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.explode(F.lit([*names])).alias("target_table"))
 
 
+def with_targets(control: DataFrame, *names: str) -> DataFrame:
+    """The control table with a row for each of the names, at the epoch if it had none."""
+    return (
+        control.unionByName(target_names(control.sparkSession, *names), allowMissingColumns=True)
+        .groupBy("target_table")
+        .agg(F.coalesce(F.max("watermark"), moment(EPOCH)).alias("watermark"))
+    )
+
+
 def backlog_per_target(changes: DataFrame, targets: DataFrame, keys: Sequence[str]) -> DataFrame:
     """How much of a change log lies past the ``watermark`` of each ``target_table``.
 

@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.analytics.merges import missed_changes
+from changeflow.analytics.sales import site_revenue
 from changeflow.feeds import SALES
-from changeflow.functions.clock import EPOCH, moment
+from changeflow.functions.clock import moment
 from changeflow.plans.batch import BatchMerge
-from changeflow.plans.targets import StrictTarget
-from changeflow.plans.watermarks import Watermarks, backlog_per_target, target_names
+from changeflow.plans.targets import StrictOptions, StrictTarget
+from changeflow.plans.watermarks import Watermarks, backlog_per_target, with_targets
 from changeflow.queries.inputs import (
     BATCH_SILVER,
     BRONZE,
     CONTROL,
+    ENVIRONMENT,
     SILVER,
     batch_watermark,
     lake_over_changes,
@@ -22,6 +24,7 @@ from changeflow.queries.inputs import (
     read_table,
     table_path,
 )
+from changeflow.sources.catalog import register
 from changeflow.sources.lakehouse import Lakehouse
 from changeflow.spec import INGESTION_TIME
 
@@ -63,15 +66,26 @@ def backlog_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.target.read()
 
 
+def batch_load_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver as if the job had run after every single ingestion, reached in one late run.
+
+    No insert is hidden behind a later update of its slip, as it is when the backlog is one batch.
+    """
+    job = _batch_job(_installation(spark, data_dir), strict=StrictOptions(load_by_load=True))
+    job.run()
+    return job.target.read()
+
+
+def catalog_site_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slips and revenue per site, read by name through the catalog once a batch run is published."""
+    lake = _installation(spark, data_dir)
+    _batch_job(lake).run()
+    return site_revenue(spark.table(register(lake, BATCH_SILVER)))
+
+
 def watermark_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each target has yet to read, including one that has never run."""
-    never_run = target_names(spark, str(NEW_TARGET))
-    targets = (
-        read_table(spark, data_dir, "cdc_watermarks")
-        .unionByName(never_run, allowMissingColumns=True)
-        .groupBy("target_table")
-        .agg(F.coalesce(F.max("watermark"), moment(EPOCH)).alias("watermark"))
-    )
+    targets = with_targets(read_table(spark, data_dir, "cdc_watermarks"), str(NEW_TARGET))
     return backlog_per_target(read_changes(spark, data_dir), targets, SALES.keys)
 
 
@@ -79,9 +93,10 @@ def watermark_advance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The control table after every production target has recorded a run over all of bronze."""
     lake = _installation(spark, data_dir)
     watermarks = Watermarks(lake, CONTROL)
-    names = watermarks.read().select("target_table").union(target_names(spark, str(NEW_TARGET)))
+    targets = with_targets(watermarks.read(), str(NEW_TARGET))
+    in_production = targets.where(F.col("target_table").startswith(f"{ENVIRONMENT}_"))
     if newest := lake.source(BRONZE).last_ingestion():
-        watermarks.advance(names.where(F.col("target_table").startswith("prod_")), newest)
+        watermarks.advance(in_production.where(F.col("watermark") < moment(newest)), newest)
     return watermarks.read()
 
 
@@ -99,5 +114,7 @@ def _installation(spark: SparkSession, data_dir: str) -> Lakehouse:
     return lake
 
 
-def _batch_job(lake: Lakehouse, watermark_column: str = INGESTION_TIME) -> BatchMerge:
-    return BatchMerge(lake, BRONZE, BATCH_SILVER, CONTROL, SALES, watermark_column)
+def _batch_job(
+    lake: Lakehouse, watermark_column: str = INGESTION_TIME, strict: StrictOptions | None = None
+) -> BatchMerge:
+    return BatchMerge(lake, BRONZE, BATCH_SILVER, CONTROL, SALES, watermark_column, strict)

@@ -1,6 +1,6 @@
 """The results of the queries in ``batches``, in DuckDB SQL."""
 
-from changeflow.queries.shared_sql import WATERMARK, latest, strict_merge, strict_merges
+from changeflow.queries.shared_sql import WATERMARK, latest, revenue, strict_merge, strict_merges
 
 _PENDING = f"_ingestion_time > {WATERMARK}"
 _TARGETS = """(
@@ -32,6 +32,14 @@ batched AS (
     FROM pending)
 SELECT * FROM {strict_merges("batched", "opened", stored="slip_state")}"""
 
+BATCH_LOAD_BY_LOAD = f"""
+WITH pending AS (FROM slip_changes WHERE {_PENDING})
+SELECT * FROM {strict_merges("pending", "_ingestion_time", stored="slip_state")}"""
+
+CATALOG_SITE_SUMMARY = f"""
+SELECT site_id, COUNT(*) AS slip_count, {revenue("amount_rp")} AS revenue
+FROM ({SILVER_WATERMARK_BATCH}) GROUP BY site_id"""
+
 WATERMARK_BACKLOG = f"""
 SELECT target_table, watermark, (SELECT COUNT(*) FROM slip_changes) AS total_rows,
        COUNT(_ingestion_time) AS new_rows, COUNT(DISTINCT slip_seq_id) AS new_keys,
@@ -43,7 +51,8 @@ WATERMARK_ADVANCE = f"""
 WITH judged AS (
     SELECT *, (SELECT MAX(_ingestion_time) FROM slip_changes) AS newest FROM {_TARGETS}),
 moved AS (SELECT *, STARTS_WITH(target_table, 'prod_') AND newest > watermark AS moves FROM judged)
-SELECT target_table, IF(moves, newest, watermark) AS watermark FROM moved WHERE is_stored OR moves"""
+SELECT target_table, IF(moves, newest, watermark) AS watermark
+FROM moved WHERE is_stored OR moves"""
 
 _PROCESSED = f"""creation_date IS NOT NULL AND operation_type IN ('I', 'U', 'D')
                  AND _ingestion_time <= {WATERMARK}"""

@@ -1,11 +1,13 @@
 """CSV files: checking them, loading them into bronze, and carrying them through to silver."""
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.analytics import landing
+from changeflow.analytics.deliveries import unfit_values
 from changeflow.feeds import SALES, SLIP_FEED_COLUMNS, TENDERS
 from changeflow.functions.names import Columns, ddl
 from changeflow.operators.conform import with_absent_as_null
@@ -61,6 +63,14 @@ def ingest_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def bronze_unfit_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales columns in which ingestion met values that don't fit, with an example of each."""
+    lake = empty_lake(spark)
+    land_files(read_feed_files(spark, data_dir), lake.landing)
+    ingest_feed(lake, BRONZE, declared=SLIP_FEED_COLUMNS)
+    return unfit_values(lake.log(BRONZE).read(), [*SLIP_FEED_COLUMNS])
+
+
 def landing_to_silver_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after each day's files were ingested and then streamed through the strict merge."""
     return _run_chain(spark, data_dir, SALES_FEED, SALES, SilverJob.STREAMING)
@@ -95,15 +105,23 @@ def concurrent_ingest_and_merge(spark: SparkSession, data_dir: str) -> DataFrame
 
 def export_csv_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract and the change log, exported as CSV feeds and read back."""
-    datasets = {
-        " Slip_Extract ": read_table(spark, data_dir, "slip_extract"),
-        "Slip_Changes": read_changes(spark, data_dir).drop(*LINEAGE),
-    }
-    feeds = export_feeds(datasets, empty_lake(spark).landing)
+    feeds = export_feeds(_exportable(spark, data_dir), empty_lake(spark).landing)
     outputs = [feed.read(spark).select(F.lit(feed.name).alias("dataset"), "*") for feed in feeds]
     return reduce(DataFrame.unionByName, outputs)
 
 
+def exported_feed_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver in a new installation that is fed the exported extract, and then the exported log."""
+    # Which exported file holds a row is chance, so file names must not break ties here.
+    ties = [name for name in SALES.order[1:] if name != SOURCE_FILE]
+    spec = replace(SALES, tie_breakers=ties)
+    chain = Chain(empty_lake(spark), ENVIRONMENT, SCHEMA, SALES_FEED, spec)
+    for name, rows in _exportable(spark, data_dir).items():
+        export_feeds({name: rows}, chain.lake.landing_path(chain.bronze))
+        chain.run(SilverJob.STREAMING)
+    return chain.read(SilverJob.STREAMING).drop(*LINEAGE)
+
+
 def infer_landing_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's columns with their first and their overall type, stored for later runs."""
     schemas = landing.infer_schemas(read_table(spark, data_dir, "landing_files"))
@@ -127,6 +145,13 @@ def landing_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.redelivered_files(read_table(spark, data_dir, "landing_files"))
 
 
+def _exportable(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {
+        " Slip_Extract ": read_table(spark, data_dir, "slip_extract"),
+        "Slip_Changes": read_changes(spark, data_dir).drop(*LINEAGE),
+    }
+
+
 def _ingest_sales(spark: SparkSession, data_dir: str, shown: Columns) -> DataFrame:
     lake = empty_lake(spark)
     for _ in deliver_by_day(lake, data_dir):

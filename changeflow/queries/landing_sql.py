@@ -38,13 +38,18 @@ _SHAPES = {
 
 
 def _typed(text: str, sql_type: str) -> str:
-    return f"IF(REGEXP_FULL_MATCH({text}, '{_SHAPES[sql_type]}'), TRY_CAST({text} AS {sql_type}), NULL)"
+    fits = f"REGEXP_FULL_MATCH({text}, '{_SHAPES[sql_type]}')"
+    return f"IF({fits}, TRY_CAST({text} AS {sql_type}), NULL)"
 
 
 def _field(name: str) -> str:
     return f"fields[LIST_POSITION(names, '{name}')]"
 
 
+def _is_unfit(name: str) -> str:
+    return f"{_field(name)} <> '' AND {_typed(_field(name), _SLIP_TYPES[name])} IS NULL"
+
+
 def _inferred(condition: str) -> str:
     tests = " ".join(
         f"WHEN BOOL_AND({_typed('text', kind)} IS NOT NULL) FILTER (text <> '' AND {condition}) "
@@ -92,6 +97,14 @@ SELECT _source_file AS file_path, feed, COUNT(*) AS row_count,
        COUNT(*) FILTER (operation_type = 'D') AS delete_rows
 FROM bronze GROUP BY _source_file, feed"""
 
+BRONZE_UNFIT_VALUES = _PARSED + " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS column_name, COUNT(*) AS unfit_rows,
+           COUNT(DISTINCT file_path) AS file_count, MIN({_field(name)}) AS example
+    FROM records WHERE feed = 'sales_fact' AND {_is_unfit(name)} HAVING unfit_rows > 0"""
+    for name in _SLIP_TYPES
+)
+
 LANDING_TO_SILVER_STREAMING = f"{_PARSED} {_STRICT}"
 
 LANDING_TO_SILVER_BATCH = f"{_PARSED} {_STRICT}"
@@ -103,7 +116,9 @@ SELECT UNNEST(['streaming', 'batch']) AS job, * FROM ({_STRICT})
 UNION ALL
 SELECT 'declarative', * FROM ({_SEQUENCED})"""
 
-_TENDER_VERSION = "creation_date, _ingestion_time, _source_file, tender_type, amount_rp, operation_type"
+_TENDER_VERSION = (
+    "creation_date, _ingestion_time, _source_file, tender_type, amount_rp, operation_type"
+)
 
 COMPOSITE_KEY_FEED_TO_SILVER = f"""{_PARSED}
 SELECT slip_seq_id, tender_no, creation_date, tender_type, {CENTS} AS amount_rp, _source_file FROM (
@@ -118,6 +133,11 @@ FROM (SELECT 'slip_extract' AS dataset, {BUSINESS}, 'I' AS operation_type FROM s
       UNION ALL
       SELECT 'slip_changes', {BUSINESS}, NULLIF(operation_type, '') FROM slip_changes)"""
 
+EXPORTED_FEED_TO_SILVER = f"""
+WITH exported AS (
+    SELECT *, NULL::TIMESTAMP AS _ingestion_time, dataset AS _source_file FROM ({EXPORT_CSV_FEED}))
+SELECT {BUSINESS} FROM {strict_merges("exported", "dataset = 'slip_changes'")}"""
+
 INFER_LANDING_SCHEMA = f"""{_PARSED},
 headers AS (
     SELECT file_path, feed, arrived_at::DATE AS arrival,
@@ -142,10 +162,7 @@ SELECT file_path,
        LIST_HAS_ALL(found, ['slip_seq_id', 'creation_date', 'operation_type']) AS mergeable
 FROM headers"""
 
-_UNFIT = ", ".join(
-    f"IF({_field(name)} <> '' AND {_typed(_field(name), kind)} IS NULL, '{name}', NULL)"
-    for name, kind in sorted(_SLIP_TYPES.items())
-)
+_UNFIT = ", ".join(f"IF({_is_unfit(name)}, '{name}', NULL)" for name in sorted(_SLIP_TYPES))
 
 LANDING_BAD_RECORDS = f"""{_PARSED}
 SELECT file_path, line_no,

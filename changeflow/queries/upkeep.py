@@ -18,6 +18,7 @@ from changeflow.queries.inputs import (
     stored,
     table_path,
 )
+from changeflow.sources.replay import restore_runs
 from changeflow.spec import INGESTION_TIME
 
 RETENTION = timedelta(hours=168)
@@ -36,12 +37,11 @@ def clustered_silver_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log, stored run by run and then compacted by day, with each row's ``file_no``."""
-    archive = empty_lake(spark).snapshot(BRONZE.companion("archive"))
-    runs = read_changes(spark, data_dir).withColumn("run", F.xxhash64(INGESTION_TIME))
-    archive.overwrite(runs.hint("rebalance", "run"), partition_by=["run"])
-    maintenance.compact_by_day(archive.read().drop("run"), archive)
-    day = maintenance.INGESTION_DAY
-    return maintenance.with_file_numbers(archive.read(), INGESTION_TIME, day).drop(day)
+    bronze = empty_lake(spark).log(BRONZE)
+    restore_runs(read_changes(spark, data_dir), bronze)
+    maintenance.compact_by_day(bronze)
+    compacted = bronze.read().withColumn("day", day_of(INGESTION_TIME))
+    return maintenance.with_file_numbers(compacted, INGESTION_TIME, "day").drop("day")
 
 
 def bronze_log_retention(spark: SparkSession, data_dir: str) -> DataFrame:

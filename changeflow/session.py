@@ -3,19 +3,21 @@
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_ADAPTIVE_CACHE_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Lets adaptive execution size the partitions of a cached batch as it does all others.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Recording the Python call site of every expression takes longer than planning a small batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A chain of jobs cycles through more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
@@ -31,7 +33,6 @@ def local_session(name: str, cores: int, settings: Mapping[str, str] | None = No
     local = {
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         "spark.ui.showConsoleProgress": "false",
     }
     return build_session(name, local | dict(settings or {}))
@@ -62,8 +63,27 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows cached for a few actions. Lineage stays, so lost blocks are computed again."""
-    rows.persist()
+    with _unless_set(rows.sparkSession, _ADAPTIVE_CACHE_SETTING, "true"):
+        rows.persist()
     try:
         yield rows
     finally:
         rows.unpersist()
+
+
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block Spark lists files with one task per core, not one per file."""
+    return _unless_set(spark, _LISTING_TASKS_SETTING, str(spark.sparkContext.defaultParallelism))
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Apply a setting for a while, unless the session has its own."""
+    is_free = spark.conf.get(setting, None) is None
+    if is_free:
+        spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        if is_free:
+            spark.conf.unset(setting)

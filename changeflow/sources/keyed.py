@@ -9,11 +9,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, TimestampType
 
-from changeflow.functions.names import Columns
+from changeflow.functions.names import Columns, ddl
 from changeflow.functions.ranges import range_index
 from changeflow.operators.conform import conform
 from changeflow.operators.merge import MergeRule, stack
-from changeflow.sources.versions import StreamBatch, Version, VersionedTable, version_name
+from changeflow.sources.versions import (
+    SchemaConflictError,
+    StreamBatch,
+    Version,
+    VersionedTable,
+    version_name,
+)
 
 
 @dataclass(frozen=True)
@@ -44,6 +50,8 @@ class KeyedTable(VersionedTable):
     again. Its cost thus follows the ranges that are still changing, not the size of the table.
     """
 
+    kind = "keyed"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -70,9 +78,28 @@ class KeyedTable(VersionedTable):
         newest = self.version()
         return self._read_files(newest, _touched(_files_of(newest), changes, self.keys[0]))
 
+    def location(self) -> str:
+        """A path or glob under which a plain Parquet reader finds the current rows."""
+        files = self.files()
+        if len(files) > 1:
+            return f"{self.path}/{{{','.join(file.path for file in files)}}}"
+        return self._absolute(files[0]) if files else self._folder(self.version().number)
+
+    def superseded_paths(self, keep: int) -> list[str]:
+        """The table's own data files that none of the last ``keep`` versions needs."""
+        oldest = self._oldest_kept(keep)
+        needed = set(map(self._absolute, self.files(oldest)))
+        return [path for path in self._data_files(before=oldest) if path not in needed]
+
+    def create(self, columns: Columns, comment: str = "") -> None:
+        """Create the table empty. An existing one keeps its rows, but must have these columns."""
+        super().create(columns, comment)
+        if (stored := self.version().columns) != dict(columns):
+            raise SchemaConflictError(f"{self.path} has other columns: {ddl(stored)}")
+
     def seed(self, rows: DataFrame, comment: str = "") -> None:
         """Create the table with these rows. An existing one is left as it is."""
-        first = Version(columns=dict(rows.dtypes), comment=comment)
+        first = Version(self.kind, columns=dict(rows.dtypes), comment=comment)
         self._write(
             lambda _, folder: self._store(self._cluster(rows), first, folder), only_first=True
         )
@@ -80,7 +107,7 @@ class KeyedTable(VersionedTable):
     def adopt(self, path: str, columns: Columns, comment: str = "") -> None:
         """Create the table from existing Parquet data, which is neither copied nor changed."""
         facts = {"files": [DataFile(self._files.qualified(path))]}
-        first = Version(columns=dict(columns), comment=comment, facts=facts)
+        first = Version(self.kind, columns=dict(columns), comment=comment, facts=facts)
         self._write(lambda *_: first, only_first=True)
 
     def overwrite(self, rows: DataFrame, file_count: int | None = None) -> None:
@@ -143,8 +170,11 @@ class KeyedTable(VersionedTable):
         return [DataFile(f"{prefix}/{name}", *ranges.get(name, ())) for name in sizes]
 
     def _read_files(self, version: Version, files: Sequence[DataFile]) -> DataFrame:
-        paths = [f.path if ":" in f.path else f"{self.path}/{f.path}" for f in files]
-        return self._scan(version.columns, paths)
+        return self._scan(version.columns, list(map(self._absolute, files)))
+
+    def _absolute(self, file: DataFile) -> str:
+        is_adopted = ":" in file.path
+        return file.path if is_adopted else f"{self.path}/{file.path}"
 
 
 def _files_of(version: Version) -> list[DataFile]:

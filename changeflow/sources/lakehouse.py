@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from changeflow.sources.keyed import FileSizing, KeyedTable
 from changeflow.sources.logs import ChangeLog, LogTable, ParquetLog
-from changeflow.sources.versions import SnapshotTable
+from changeflow.sources.versions import SnapshotTable, VersionedTable
 
 # A part of a name is also a folder, which must be neither hidden from Spark nor a glob.
 _NAME_PART = re.compile(r"(?![._])[^/\\:*?\[\]{}]+")
@@ -87,6 +87,16 @@ class Lakehouse:
     def landing_path(self, name: TableName) -> str:
         return f"{self.landing}/{name.table}"
 
+    def open(self, name: TableName) -> LogTable | KeyedTable | SnapshotTable:
+        """An existing table of whatever kind, for reading."""
+        match VersionedTable(self.spark, self.table_path(name)).version().kind:
+            case LogTable.kind:
+                return self.log(name)
+            case KeyedTable.kind:
+                return self.keyed(name, keys=())
+            case _:
+                return self.snapshot(name)
+
     def source(self, name: TableName) -> ChangeLog:
         """A change log to read from."""
         if name in self.external:

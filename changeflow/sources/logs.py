@@ -1,5 +1,6 @@
 """Append-only change logs: the bronze tables, and the feeds that streaming jobs derive."""
 
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import replace
 from datetime import datetime
 from typing import NamedTuple
@@ -11,12 +12,11 @@ from pyspark.sql.streaming import DataStreamReader
 from changeflow.functions.clock import moment
 from changeflow.functions.names import Columns, ddl
 from changeflow.sources.files import Files
-from changeflow.sources.versions import StreamBatch, Version, VersionedTable
+from changeflow.sources.versions import SchemaConflictError, StreamBatch, Version, VersionedTable
 from changeflow.spec import INGESTION_TIME
 
-
-class SchemaConflictError(ValueError):
-    """A load gives a stored column another type."""
+# The leading underscore hides a compacted copy from readers of the whole table folder.
+_COMPACTED = "_compacted/files"
 
 
 class Interval(NamedTuple):
@@ -44,17 +44,25 @@ class LogTable(VersionedTable):
     is free and reading recent rows never lists old files.
     """
 
+    kind = "log"
+
     def read(self, ingested: Interval = ALL_TIME) -> DataFrame:
         """The rows ingested in an interval, as of now."""
         newest = self.version()
-        folders = [self._folder(number) for number in self._loads(newest, ingested)]
-        return ingested.filter(self._scan(newest.columns, folders), INGESTION_TIME)
+        folders = self._parts(newest)
+        numbers = folders if ingested == ALL_TIME else self._overlapping(folders, ingested)
+        rows = self._scan(newest.columns, [folders[number] for number in numbers])
+        return ingested.filter(rows, INGESTION_TIME)
 
     def read_stream(self, **options: str | int) -> DataFrame:
         """The table as a stream; ``options`` are those of Spark's file source."""
         reader = file_stream(self.spark, self.version().columns, options)
         return reader.option("recursiveFileLookup", True).parquet(self.path)
 
+    def location(self) -> str:
+        """Where a recursive Parquet reader finds every row once."""
+        return self.path
+
     def count(self) -> int:
         return self.version().facts.get("total_rows", 0)
 
@@ -76,6 +84,28 @@ class LogTable(VersionedTable):
         """Add Parquet files from under a ``staging_folder`` as one load, without copying them."""
         self._write(lambda draft, _: self._measure(_widen(draft, columns), folder), staged=folder)
 
+    def compact(self, layout: Callable[[DataFrame], DataFrame]) -> None:
+        """Copy the loads since the last compaction into the files that ``layout`` arranges.
+
+        Batch readers switch to the copy once it is complete. Streams never see it, and go on
+        reading the original loads, so they meet no row twice.
+        """
+
+        def fill(draft: Version, folder: str) -> Version:
+            done = draft.facts.get("compactions", [])
+            loads = map(self._folder, range(max(done, default=-1) + 1, draft.number))
+            copy = f"{folder}/{_COMPACTED}"
+            layout(self._scan(draft.columns, list(loads))).write.parquet(copy)
+            facts = {
+                "load_from": self._measure(draft, copy).facts["load_from"],
+                "compactions": [*done, draft.number],
+            }
+            return replace(draft, facts=draft.facts | facts)
+
+        newest = self.version()
+        if newest.number not in newest.facts.get("compactions", []):
+            self._write(fill)
+
     def _measure(self, draft: Version, folder: str) -> Version:
         rows, first, last = (
             self._scan({INGESTION_TIME: "timestamp_ntz"}, [folder])
@@ -88,20 +118,23 @@ class LogTable(VersionedTable):
             "load_from": first and first.isoformat(),
             "table_until": until and until.isoformat(),
         }
-        return replace(draft, facts=facts)
-
-    def _loads(self, newest: Version, ingested: Interval) -> list[int]:
-        """The versions that may hold rows of the interval."""
-        if ingested == ALL_TIME:
-            return list(range(newest.number + 1))
-        numbers = []
-        for version in map(self.version, range(newest.number, -1, -1)):
+        return replace(draft, facts=draft.facts | facts)
+
+    def _parts(self, newest: Version) -> dict[int, str]:
+        """The folders that hold every row once, by version: compactions, then later loads."""
+        compactions = newest.facts.get("compactions", [])
+        loads = range(max(compactions, default=-1) + 1, newest.number + 1)
+        copies = {number: f"{self._folder(number)}/{_COMPACTED}" for number in compactions}
+        return copies | {number: self._folder(number) for number in loads}
+
+    def _overlapping(self, numbers: Iterable[int], ingested: Interval) -> Iterator[int]:
+        """Those of the versions that may hold rows of the interval, newest first."""
+        for version in map(self.version, sorted(numbers, reverse=True)):
             first, until = _time(version, "load_from"), _time(version, "table_until")
             if until is None or (ingested.after and until <= ingested.after):
-                break
+                return
             if first and (ingested.before is None or first < ingested.before):
-                numbers.append(version.number)
-        return numbers
+                yield version.number
 
 
 class ParquetLog:

@@ -10,11 +10,12 @@ import json
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
-from typing import Any, NamedTuple
+from typing import Any, ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from changeflow.functions.names import Columns, ddl
+from changeflow.session import batched_listing
 from changeflow.sources.files import Files
 
 _VERSION_FILE = "_version.json"
@@ -25,6 +26,10 @@ class TableNotFoundError(LookupError):
     """Nothing has been written at a table's location."""
 
 
+class SchemaConflictError(ValueError):
+    """A stored table isn't what its writer takes it for."""
+
+
 class ConcurrentWriteError(RuntimeError):
     """Other writers kept publishing first."""
 
@@ -41,6 +46,7 @@ class Version:
     """What is published together with the files of a write.
 
     Attributes:
+        kind: The kind of table, which says how its versions add up.
         number: Counts the table's versions from 0.
         columns: The table's schema.
         comment: What the table holds.
@@ -48,6 +54,7 @@ class Version:
         facts: Whatever else the kind of table keeps.
     """
 
+    kind: str
     number: int = 0
     columns: dict[str, str] = field(default_factory=dict)
     comment: str = ""
@@ -62,6 +69,8 @@ class Version:
 class VersionedTable:
     """A folder of numbered versions. Subclasses say which files make up the table."""
 
+    kind: ClassVar[str]
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self._files = Files(spark, path)
@@ -79,7 +88,8 @@ class VersionedTable:
 
     def create(self, columns: Columns, comment: str = "") -> None:
         """Create the table empty. An existing one is left as it is."""
-        self._write(lambda *_: Version(columns=dict(columns), comment=comment), only_first=True)
+        first = Version(self.kind, columns=dict(columns), comment=comment)
+        self._write(lambda *_: first, only_first=True)
 
     def staging_folder(self) -> str:
         """A new path beside the versions that readers ignore."""
@@ -100,9 +110,11 @@ class VersionedTable:
         """
         for _ in range(_MAX_ATTEMPTS):
             newest = self._newest()
+            if newest and newest.kind != self.kind:
+                raise SchemaConflictError(f"{self.path} is a {newest.kind} table")
             if newest and (only_first or newest.reflects(batch)):
                 return
-            draft = replace(newest, number=newest.number + 1) if newest else Version()
+            draft = replace(newest, number=newest.number + 1) if newest else Version(self.kind)
             if batch:
                 draft = replace(draft, batches=draft.batches | {batch.stream_id: batch.number})
             folder = staged or self.staging_folder()
@@ -115,7 +127,17 @@ class VersionedTable:
     def _scan(self, columns: Columns, paths: Sequence[str]) -> DataFrame:
         if not paths:
             return self.spark.createDataFrame([], ddl(columns)).limit(0)
-        return self.spark.read.schema(ddl(columns)).parquet(*paths)
+        with batched_listing(self.spark):
+            return self.spark.read.schema(ddl(columns)).parquet(*paths, recursiveFileLookup=True)
+
+    def _oldest_kept(self, keep: int) -> int:
+        if keep < 1:
+            raise ValueError("the newest version must be kept")
+        return max(self.version().number - keep + 1, 0)
+
+    def _data_files(self, before: int) -> list[str]:
+        folders = map(self._folder, range(before))
+        return [f"{at}/{name}" for at in folders for name in self._files.sizes(f"{at}/part-*")]
 
     def _newest(self) -> Version | None:
         name = self._files.last_name(f"{self.path}/v[0-9]*")
@@ -131,13 +153,23 @@ class VersionedTable:
 class SnapshotTable(VersionedTable):
     """A table that every write replaces whole, such as a report or a derived feed."""
 
+    kind = "snapshot"
+
     def read(self, version: int | None = None) -> DataFrame:
         found = self.version(version)
         return self._scan(found.columns, [self._folder(found.number)])
 
-    def overwrite(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def location(self) -> str:
+        """Where a plain Parquet reader finds the current rows."""
+        return self._folder(self.version().number)
+
+    def superseded_paths(self, keep: int) -> list[str]:
+        """The data files that none of the last ``keep`` versions needs."""
+        return self._data_files(before=self._oldest_kept(keep))
+
+    def overwrite(self, rows: DataFrame) -> None:
         def fill(draft: Version, folder: str) -> Version:
-            rows.write.partitionBy(*partition_by).parquet(folder)
+            rows.write.parquet(folder)
             return replace(draft, columns=dict(rows.dtypes))
 
         self._write(fill)

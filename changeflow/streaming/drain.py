@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from changeflow.session import batched_listing
 from changeflow.sources.files import Files
 from changeflow.sources.versions import StreamBatch
 
@@ -33,13 +34,14 @@ def drain[Report](
             raise
 
     writer = stream.writeStream.foreachBatch(on_batch).trigger(availableNow=True)
-    query = writer.option("checkpointLocation", checkpoint).start()
-    try:
-        query.awaitTermination()
-    except StreamingQueryException:
-        if failures:
-            raise failures[0] from None
-        raise
-    finally:
-        query.stop()
+    with batched_listing(stream.sparkSession):
+        query = writer.option("checkpointLocation", checkpoint).start()
+        try:
+            query.awaitTermination()
+        except StreamingQueryException:
+            if failures:
+                raise failures[0] from None
+            raise
+        finally:
+            query.stop()
     return [report for report in reports if report is not None]

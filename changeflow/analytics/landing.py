@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeflow.functions.clock import day_of, whole_seconds_between
-from changeflow.functions.csv import narrowest_type
+from changeflow.functions.csv import field_places, narrowest_type
 from changeflow.functions.names import Columns
 from changeflow.operators.records import (
     field_types,
@@ -74,7 +74,8 @@ def header_drift(files: DataFrame, expected: Sequence[str], required: Sequence[s
 
 def bad_records(files: DataFrame, columns: Columns) -> DataFrame:
     """The lines that are ``short``, ``long``, or hold a field of the wrong ``type``."""
-    records = records_of_texts(files.select("file_path", "csv_text"), "csv_text")
+    places = field_places(header_of(F.col("csv_text")), columns).alias("places")
+    records = records_of_texts(files.select("file_path", places, "csv_text"), "csv_text")
     rows, fields = with_fields(records, columns)
     unfit = F.concat_ws(",", *(F.when(fields[name].is_unfit, name) for name in sorted(fields)))
     surplus = F.size("fields") - F.size("names")

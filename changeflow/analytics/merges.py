@@ -4,16 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeflow.operators.latest import greatest_per_key, has_key, latest_changes
-from changeflow.operators.sequenced import current_rows
-from changeflow.operators.strict import replay_strict
-from changeflow.spec import (
-    DELETE,
-    INSERT,
-    LINEAGE,
-    OPERATION_CODES,
-    SOURCE_FILE,
-    TableSpec,
-)
+from changeflow.operators.merge import IS_CHANGE
+from changeflow.operators.sequenced import is_delete
+from changeflow.operators.strict import MAY_WRITE, latest_per_batch, mark_writers, writer_order
+from changeflow.spec import DELETE, INSERT, LINEAGE, OPERATION_CODES, SOURCE_FILE, TableSpec
 
 
 def operation_counts(changes: DataFrame, spec: TableSpec, batch: str) -> DataFrame:
@@ -58,8 +52,9 @@ def missed_changes(stored: DataFrame, processed: DataFrame, spec: TableSpec) ->
     rows = stored.select(*spec.keys, sequence.alias(stored_name), F.lit(True).alias("is_stored"))
 
     held, is_stored = F.col(stored_name), F.col("is_stored").isNotNull()
+    outlived = is_stored & (held.isNull() | (held <= sequence))
     finding = (
-        F.when(code == DELETE, F.when(is_stored & (held.isNull() | (held <= sequence)), "undeleted"))
+        F.when(code == DELETE, F.when(outlived, "undeleted"))
         .when(~is_stored, "missing")
         .when(held.isNull() | (held < sequence), "stale")
     )
@@ -72,14 +67,17 @@ def missed_changes(stored: DataFrame, processed: DataFrame, spec: TableSpec) ->
 
 
 def rule_disagreements(changes: DataFrame, spec: TableSpec, batch: Column) -> DataFrame:
-    """The keys on which strict merges, cut by ``batch``, and the sequenced merge end differently."""
+    """The keys on which strict merges, cut by ``batch``, and the sequenced merge end differently.
+
+    Both outcomes follow from the winners of the batches, so the log is read once and nothing is
+    joined.
+    """
     version = F.struct(spec.sequence, *LINEAGE)
-    tables = {
-        "strict": replay_strict(changes, spec, batch),
-        "sequenced": current_rows(changes, spec),
+    outcomes = {
+        "strict": F.max_by(version, F.when(F.col(MAY_WRITE), F.struct(*writer_order(spec)))),
+        "sequenced": F.max_by(F.when(~is_delete(spec), version), F.struct(*spec.order)),
     }
-    left, right = (rows.select(*spec.keys, version.alias(side)) for side, rows in tables.items())
-    strict, sequenced = map(F.col, tables)
+    strict, sequenced = map(F.col, outcomes)
     difference = (
         F.when(sequenced.isNull(), "strict_only")
         .when(strict.isNull(), "sequenced_only")
@@ -87,11 +85,14 @@ def rule_disagreements(changes: DataFrame, spec: TableSpec, batch: Column) -> Da
     )
     details = [
         F.col(side)[name].alias(f"{side}_{name.lstrip('_')}")
-        for side in tables
+        for side in outcomes
         for name in (spec.sequence, SOURCE_FILE)
     ]
+    winners = latest_per_batch(changes, spec, batch).withColumn(IS_CHANGE, F.lit(True))
     return (
-        left.join(right, list(spec.keys), "full")
+        mark_writers(winners, spec)
+        .groupBy(*spec.keys)
+        .agg(*(outcome.alias(side) for side, outcome in outcomes.items()))
         .where(~strict.eqNullSafe(sequenced))
         .select(*spec.keys, difference.alias("difference"), *details)
     )

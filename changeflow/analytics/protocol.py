@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.functions.clock import whole_seconds_between
-from changeflow.operators.histories import Histories, following, max_before, previous
+from changeflow.functions.clock import EPOCH, moment, whole_seconds_between
+from changeflow.operators.histories import annotate_histories, following, max_before, previous
 from changeflow.operators.latest import has_key
 from changeflow.operators.strict import operation_kind
 from changeflow.spec import DELETE, INGESTION_TIME, LINEAGE, UPDATE, TableSpec
@@ -16,16 +16,21 @@ EXPECTED_TRANSITIONS = ("start>I", "I>U", "I>D", "U>U", "U>D", "D>I")
 
 
 def late_changes(changes: DataFrame, spec: TableSpec) -> DataFrame:
-    """The changes that arrived after a newer version of their key, and how far behind they were."""
-    run, sequence = [*spec.keys, INGESTION_TIME], F.col(spec.sequence)
+    """The changes that arrived after a newer version of their key, and how far behind they were.
+
+    The window sees one row per key and ingestion. Adaptive execution splits the join back to the
+    changes where one ingestion brought very many of a key.
+    """
+    run, sequence, known = [*spec.keys, INGESTION_TIME], F.col(spec.sequence), F.col("newest_known")
     placed = changes.where(has_key([*spec.keys, spec.sequence]))
-    runs = placed.groupBy(*run).agg(F.min(sequence).alias("low"), F.max(sequence).alias("high"))
-    known = F.col("newest_known")
-    late_runs = (
-        Histories(placed, spec.keys, [INGESTION_TIME])
-        .annotate(runs, newest_known=max_before(F.col("high")))
-        .where(F.col("low") < known)
-    )
+    extremes = [F.min(sequence).alias("low"), F.max(sequence).alias("high")]
+    late_runs = annotate_histories(
+        placed,
+        spec.keys,
+        [INGESTION_TIME],
+        {"newest_known": max_before(F.col("high"))},
+        reduce=lambda rows: rows.groupBy(*run).agg(*extremes),
+    ).where(F.col("low") < known)
     behind = whole_seconds_between(sequence, known).alias("behind_seconds")
     return (
         placed.join(late_runs, run)
@@ -41,27 +46,35 @@ def tie_conflicts(changes: DataFrame, spec: TableSpec) -> DataFrame:
     whose last ingestion brought a single variant.
     """
     tie = [*spec.keys, spec.sequence]
-    keyed = changes.where(has_key(spec.keys))
-    content = F.struct(*_payload(spec), spec.operation)
-    variants = keyed.groupBy(*tie, *_payload(spec), spec.operation).agg(
-        F.count("*").alias("changes"), F.max(INGESTION_TIME).alias("arrival")
+    groups = annotate_histories(
+        changes.where(has_key(spec.keys)),
+        spec.keys,
+        [spec.sequence],
+        {"next_group": following(F.lit(True))},
+        reduce=lambda rows: _count_variants(rows, tie, spec),
     )
-    # The greatest and the least variant of the last arrival are equal only if it had just one.
-    earliness = F.lit("1970-01-01").cast("timestamp_ntz") - F.col("arrival")
-    greatest = F.max(F.struct("arrival", content.alias("variant")))["variant"]
-    least = F.min(F.struct(earliness, content.alias("variant")))["variant"]
-    ties = variants.groupBy(*tie).agg(
-        F.sum("changes").alias("change_count"),
-        F.count("*").alias("variant_count"),
-        F.bool_or(F.col(spec.operation).eqNullSafe(DELETE)).alias("has_delete"),
-        (greatest == least).alias("settled_by_arrival"),
+    decides = F.col("next_group").isNull().alias("decides_state")
+    return groups.where(F.col("variant_count") > 1).select(
+        *tie, "change_count", "variant_count", "has_delete", decides, "settled_by_arrival"
     )
-    decides = F.col("next_tie").isNull().alias("decides_state")
+
+
+def _count_variants(changes: DataFrame, tie: list[str], spec: TableSpec) -> DataFrame:
+    content = [*_payload(spec), spec.operation]
+    variant, arrival = F.struct(*content), F.col("arrival")
+    # The greatest and the least variant of the last arrival are equal only if it had just one.
+    greatest = F.max(F.struct(arrival, variant.alias("variant")))["variant"]
+    least = F.min(F.struct(moment(EPOCH) - arrival, variant.alias("variant")))["variant"]
     return (
-        Histories(keyed, spec.keys, [spec.sequence])
-        .annotate(ties, next_tie=following(F.col("variant_count")))
-        .where(F.col("variant_count") > 1)
-        .select(*tie, "change_count", "variant_count", "has_delete", decides, "settled_by_arrival")
+        changes.groupBy(*tie, *content)
+        .agg(F.count("*").alias("changes"), F.max(INGESTION_TIME).alias("arrival"))
+        .groupBy(*tie)
+        .agg(
+            F.sum("changes").alias("change_count"),
+            F.count("*").alias("variant_count"),
+            F.bool_or(F.col(spec.operation).eqNullSafe(DELETE)).alias("has_delete"),
+            (greatest == least).alias("settled_by_arrival"),
+        )
     )
 
 
@@ -113,5 +126,5 @@ def _payload(spec: TableSpec) -> list[str]:
 def _with_predecessor(changes: DataFrame, spec: TableSpec, value: Column) -> DataFrame:
     """The distinct changes, each with ``value`` of the key's change before it."""
     keyed = changes.where(has_key(spec.keys)).select(*spec.keys, *spec.order)
-    histories = Histories(keyed, spec.keys, spec.order)
-    return histories.annotate(keyed.distinct(), predecessor=previous(value))
+    looks = {"predecessor": previous(value)}
+    return annotate_histories(keyed, spec.keys, spec.order, looks, lambda rows: rows.distinct())

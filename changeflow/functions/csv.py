@@ -4,11 +4,13 @@ Spark's CSV reader binds fields by position, so a file with a reordered header w
 values. Splitting lines with these expressions lets every file bind by its own header.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from changeflow.functions.ranges import array_of
+
 # One field with the comma that ends it: double-quoted with inner quotes doubled, or bare.
 _FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 _QUOTED_FIELD = r'(?s)^".*"\z'
@@ -42,13 +44,20 @@ def _unquote(field: Column) -> Column:
 
 
 def header_names(header: Column) -> Column:
-    """The lower-cased names of a header line; an empty line has none."""
-    return F.when(header != "", split_fields(F.lower(header))).otherwise(F.array())
+    """The lower-cased names of a header line, null where one repeats. An empty line has none."""
+    names = F.when(header != "", split_fields(F.lower(header))).otherwise(F.array())
+    return F.transform(names, lambda name, at: F.when(F.array_position(names, name) > at, name))
+
+
+def field_places(names: Column, wanted: Iterable[str]) -> Column:
+    """Where each wanted column stands among a header's names, counted from 0; -1 if it doesn't."""
+    listed = array_of(list(wanted), "string")
+    return F.transform(listed, lambda name: F.array_position(names, name).cast("int") - 1)
 
 
-def field_named(name: str, names: Column, fields: Column) -> Column:
-    """The field under the first header entry called ``name``; null if it is missing or empty."""
-    return F.nullif(F.get(fields, F.array_position(names, name).cast("int") - 1), F.lit(""))
+def field_at(fields: Column, place: Column) -> Column:
+    """The field at a place; null if it is missing or empty."""
+    return F.nullif(F.get(fields, place), F.lit(""))
 
 
 def parse_field(text: Column, sql_type: str) -> Column:
@@ -77,7 +86,7 @@ def fitting_types(text: Column) -> Column:
 
 
 def narrowest_type(types: Column, labels: Mapping[str, str] | None = None) -> Column:
-    """The narrowest type in a bit set, by its SQL name or its label; ``string`` if there is none."""
+    """The narrowest type in a bit set, by its SQL name or its label; else ``string``."""
     choices = [
         F.when(types.bitwiseAND(bit) != 0, (labels or {}).get(name, name))
         for name, bit in _TYPE_BITS.items()

@@ -1,12 +1,12 @@
 """Ordered windows over the history of each key, safe against hot keys.
 
-A window partitioned by key sends all rows of a key through one task. ``Histories`` cuts long
-histories into slices, runs the window in each slice, and hands every slice a one-row summary of
-its neighbours. A sample decides only where the cuts fall; every row is processed, and the result
-is exactly that of the plain window. Keys that need no cut take the plain window.
+A window partitioned by key sends all rows of a key through one task. Here only short histories
+take that way. Long ones are cut into slices, the window runs in each slice, and every slice gets a
+one-row summary of its neighbours. A sample decides only where the cuts fall; every row is
+processed, and the result is exactly that of the plain window.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -17,8 +17,10 @@ from changeflow.functions.ranges import search_sorted
 
 MIN_SLICE_ROWS_SETTING = "spark.changeflow.minSliceRows"
 _MIN_SLICE_ROWS = 20_000
+# Bounds the cuts that are collected and the summaries that are broadcast, whatever the data.
+_MAX_SLICES = 10_000
+_SLICES_PER_TASK = 3
 _SAMPLES_PER_SLICE = 20
-_SLICES_PER_TASK = 4
 _SLICE = "_slice"
 _EXACT_JSON = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -73,81 +75,83 @@ def _running(
     return Look(value, over, lambda item, _position: aggregate(item), combine)
 
 
-class Histories:
-    """The histories of the keys in a table, ascending by ``order`` with nulls first.
+def annotate_histories(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    looks: Mapping[str, Look],
+    reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """Add one column per look along each key's history, ascending by ``order`` with nulls first.
 
-    Construction counts and samples ``rows``, so pass the cheapest frame that has the keys and the
-    order, such as the table before deduplication. There are at most a few cuts per shuffle
-    partition, whatever the size of the data, which bounds what is collected and broadcast.
+    No two rows of a key may be equal in the order columns. If some are, ``reduce`` must group
+    them first; short histories then need a single shuffle for both the grouping and the window.
+
+    The call counts and samples ``rows``, so they should be cheap to read.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
-        self._keys, self._order = list(keys), list(order)
-        positions = rows.select(*keys, *order)
-        self._position_type = positions.schema
-        self._cuts = self._find_cuts(positions)
-
-    @property
-    def cut_count(self) -> int:
-        """How many cuts the long histories got."""
-        return len(self._cuts)
-
-    def annotate(self, rows: DataFrame, **looks: Look) -> DataFrame:
-        """Add one column per look. No two rows of a key may be equal in the order columns."""
-        if not self._cuts:
-            window = Window.partitionBy(*self._keys).orderBy(*self._order)
-            return rows.withColumns({n: look.over(look.value, window) for n, look in looks.items()})
-
-        sliced = rows.withColumn(_SLICE, self._slice())
-        window = Window.partitionBy(*self._keys, _SLICE).orderBy(*self._order)
-        near = {name: look.over(look.value, window) for name, look in looks.items()}
-        whole = [
-            look.combine(F.col(name), F.col(f"_far.{name}")).alias(name)
-            for name, look in looks.items()
-        ]
-        return (
-            sliced.withColumns(near)
-            .join(F.broadcast(self._across_slices(sliced, looks)), _SLICE, "left")
-            .select(*rows.columns, *whole)
-        )
-
-    def _across_slices(self, sliced: DataFrame, looks: dict[str, Look]) -> DataFrame:
-        """One row per slice of a cut history, with what each look sees in the other slices."""
-        position = F.struct(*self._order)
-        window = Window.partitionBy(f"{_SLICE}.key").orderBy(f"{_SLICE}.number")
-        far = [look.over(F.col(name), window).alias(name) for name, look in looks.items()]
-        return (
-            sliced.where(self._is_cut())
-            .groupBy(_SLICE)
-            .agg(*(look.summarize(look.value, position).alias(n) for n, look in looks.items()))
-            .select(_SLICE, F.struct(*far).alias("_far"))
-        )
-
-    def _is_cut(self) -> Column:
-        return F.xxhash64(*self._keys).isin(sorted({key_hash for key_hash, _ in self._cuts}))
-
-    def _slice(self) -> Column:
-        listed = F.lit("[" + ",".join(position for _, position in self._cuts) + "]")
-        cuts = F.sort_array(F.from_json(listed, ArrayType(self._position_type), _EXACT_JSON))
-        number = search_sorted(F.struct(*self._keys, *self._order), cuts, len(self._cuts))
-        key = F.struct(*self._keys)
-        return F.when(self._is_cut(), F.struct(key.alias("key"), number.alias("number")))
-
-    def _find_cuts(self, positions: DataFrame) -> list[tuple[int, str]]:
-        """Every so many sampled rows of a key, one cut: the key's hash and the position as JSON."""
-        settings = positions.sparkSession.conf
-        slices = _SLICES_PER_TASK * int(settings.get("spark.sql.shuffle.partitions"))
-        min_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
-        total = positions.count()
-        slice_rows = max(total // slices, min_rows)
-        if total <= slice_rows:
-            return []
-        stride = min(_SAMPLES_PER_SLICE, slice_rows)
-        place = F.row_number().over(Window.partitionBy(*self._keys).orderBy(*self._order))
-        cuts = (
-            positions.sample(stride / slice_rows, seed=0)
-            .withColumn("_place", place)
-            .where(F.col("_place") % stride == 0)
-            .select(F.xxhash64(*self._keys), F.to_json(F.struct(*positions.columns), _EXACT_JSON))
-        )
-        return [tuple(cut) for cut in cuts.collect()]
+    def whole(short: DataFrame) -> DataFrame:
+        window = Window.partitionBy(*keys).orderBy(*order)
+        return reduce(short.repartition(*keys)).withColumns(_over(looks, window))
+
+    positions = rows.select(*keys, *order)
+    cuts = _find_cuts(positions, keys, order)
+    if not cuts:
+        return whole(rows)
+
+    is_long = F.xxhash64(*keys).isin(sorted({cut.key_hash for cut in cuts}))
+    listed = F.lit("[" + ",".join(cut.position for cut in cuts) + "]")
+    bounds = F.sort_array(F.from_json(listed, ArrayType(positions.schema), _EXACT_JSON))
+    number = search_sorted(F.struct(*keys, *order), bounds, len(cuts))
+    place = F.struct(F.struct(*keys).alias("key"), number.alias("number"))
+    sliced = reduce(rows.where(is_long)).withColumn(_SLICE, place)
+    return whole(rows.where(~is_long)).unionByName(_slice_by_slice(sliced, order, looks))
+
+
+class _Cut(NamedTuple):
+    key_hash: int
+    position: str
+
+
+def _find_cuts(positions: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[_Cut]:
+    """One cut for every so many sampled rows of a key, with the row's position as JSON."""
+    settings = positions.sparkSession.conf
+    tasks = int(settings.get("spark.sql.shuffle.partitions"))
+    min_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
+    total = positions.count()
+    slice_rows = max(total // min(_SLICES_PER_TASK * tasks, _MAX_SLICES), min_rows)
+    if total <= 2 * slice_rows:
+        return []
+    stride = min(_SAMPLES_PER_SLICE, slice_rows)
+    cuts = (
+        positions.sample(stride / slice_rows, seed=0)
+        .withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+        .where(F.col("_place") % stride == 0)
+        .select(F.xxhash64(*keys), F.to_json(F.struct(*positions.columns), _EXACT_JSON))
+    )
+    return [_Cut(*cut) for cut in cuts.collect()]
+
+
+def _slice_by_slice(
+    sliced: DataFrame, order: Sequence[str], looks: Mapping[str, Look]
+) -> DataFrame:
+    """Combine what each look sees within a row's slice with what it sees in the other slices."""
+    position = F.struct(*order)
+    across = Window.partitionBy(f"{_SLICE}.key").orderBy(f"{_SLICE}.number")
+    far = [look.over(F.col(name), across).alias(name) for name, look in looks.items()]
+    summaries = (
+        sliced.groupBy(_SLICE)
+        .agg(*(look.summarize(look.value, position).alias(name) for name, look in looks.items()))
+        .select(_SLICE, F.struct(*far).alias("_far"))
+    )
+    whole = {name: look.combine(F.col(name), F.col("_far")[name]) for name, look in looks.items()}
+    return (
+        sliced.withColumns(_over(looks, Window.partitionBy(_SLICE).orderBy(*order)))
+        .join(F.broadcast(summaries), _SLICE, "left")
+        .withColumns(whole)
+        .drop(_SLICE, "_far")
+    )
+
+
+def _over(looks: Mapping[str, Look], window: WindowSpec) -> dict[str, Column]:
+    return {name: look.over(look.value, window) for name, look in looks.items()}

@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changeflow.functions.names import quoted
 from changeflow.operators.latest import greatest_per_key
 
 IS_CHANGE = "_is_change"
@@ -31,13 +32,13 @@ def upsert_rule(keys: Sequence[str], precedence: Sequence[str] = ()) -> MergeRul
 
 
 def addition_rule(keys: Sequence[str]) -> MergeRule:
-    """The change's figures are added to the stored ones."""
+    """The change's figures are added to the stored ones. A row of nothing but zeros is dropped."""
 
     def add(rows: DataFrame) -> DataFrame:
-        figures = rows.drop(*keys, IS_CHANGE).dtypes
-        return rows.groupBy(*keys).agg(
-            *(F.sum(name).cast(sql_type).alias(name) for name, sql_type in figures)
-        )
+        figures = dict(rows.drop(*keys, IS_CHANGE).dtypes)
+        sums = [F.sum(name).cast(sql_type).alias(name) for name, sql_type in figures.items()]
+        counts_something = " OR ".join(f"{quoted(name)} != 0" for name in figures)
+        return rows.groupBy(*keys).agg(*sums).where(counts_something)
 
     return add
 

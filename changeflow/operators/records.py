@@ -1,7 +1,9 @@
 """From the lines of CSV files to typed rows.
 
 A file's first line is its header, and every non-empty line after it is a *record*. A frame of
-records has the columns ``line`` and ``names``, the lower-cased header of the line's file.
+records has the columns ``line`` and ``names``, the lower-cased header of the line's file. To be
+parsed it also needs ``places``, the ``field_places`` of the wanted columns, which the caller works
+out once per file and not once per line.
 """
 
 from collections.abc import Sequence
@@ -70,40 +72,38 @@ def records_of_texts(files: DataFrame, text: str) -> DataFrame:
 
 
 def with_fields(records: DataFrame, columns: Columns) -> tuple[DataFrame, dict[str, Field]]:
-    """Split records into ``fields`` and parse the named ones.
+    """Split records into ``fields`` and parse the columns at their ``places``.
 
     Each step is a projection of its own, so that a line is split and a field parsed only once,
     however often the caller refers to them.
     """
     texts, values, parsed = {}, {}, {}
-    for place, (name, sql_type) in enumerate(columns.items()):
-        text, value = f"_text_{place}", f"_value_{place}"
-        texts[text] = csv.field_named(name, F.col("names"), F.col("fields"))
-        values[value] = csv.parse_field(F.col(text), sql_type)
+    fields, places = F.col("fields"), F.col("places")
+    for number, (name, sql_type) in enumerate(columns.items()):
+        text, value = f"_text_{number}", f"_value_{number}"
         parsed[name] = Field(F.col(text), F.col(value), sql_type)
+        texts[text] = csv.field_at(fields, places[number])
+        values[value] = csv.parse_field(parsed[name].text, sql_type)
     split = records.withColumn("fields", csv.split_fields(F.col("line")))
     return split.withColumns(texts).withColumns(values), parsed
 
 
 def field_types(records: DataFrame, *groups: str) -> DataFrame:
     """Per group and ``column_name``, the bit set of ``types`` that all its values fit."""
-    name = F.get("names", F.col("place"))
-    is_first_of_its_name = F.array_position("names", name) == F.col("place") + 1
-    fields = F.posexplode(csv.split_fields(F.col("line"))).alias("place", "text")
+    fields = F.posexplode("fields").alias("place", "text")
     return (
-        records.select(*groups, "names", fields)
-        .where(is_first_of_its_name)
-        .groupBy(*groups, name.alias("column_name"))
+        records.withColumn("fields", csv.split_fields(F.col("line")))
+        .select(*groups, "names", fields)
+        .groupBy(*groups, F.get("names", F.col("place")).alias("column_name"))
         .agg(F.bit_and(csv.fitting_types(F.col("text"))).alias("types"))
+        .where(F.col("column_name").isNotNull())
     )
 
 
 def infer_columns(records: DataFrame, names: Sequence[str]) -> dict[str, str]:
     """The narrowest type of each named column that all its values fit, judged on every record."""
-    if not names:
-        return {}
     found = (
-        field_types(records)
+        field_types(records.where(F.arrays_overlap("names", F.lit(list(names)))))
         .where(F.col("column_name").isin(*names))
         .select("column_name", csv.narrowest_type(F.col("types")))
     )

@@ -11,7 +11,9 @@ batch can be compared with it exactly.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changeflow.functions.names import quoted
 from changeflow.operators.conform import conform, with_absent_as_null
+from changeflow.operators.expectations import expect_or_drop
 from changeflow.operators.latest import greatest_per_key, has_key, latest_changes
 from changeflow.operators.records import as_declared
 from changeflow.spec import TableSpec
@@ -25,6 +27,11 @@ def is_delete(spec: TableSpec) -> Column:
     return F.expr(f"({spec.delete_predicate}) IS TRUE")
 
 
+def is_live() -> Column:
+    """Whether a state row is no tombstone. Rows of an adopted table have no flag, and are live."""
+    return F.expr(f"{DELETED} IS NOT TRUE")
+
+
 def current_rows(changes: DataFrame, spec: TableSpec) -> DataFrame:
     """The table that a whole change log describes."""
     latest = latest_changes(as_declared(changes, spec.columns), spec)
@@ -32,8 +39,8 @@ def current_rows(changes: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def merge_sequenced(state: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFrame:
-    """The state after more changes. Changes with an incomplete key are left out."""
-    versions = as_versions(typed_changes(changes, spec).where(has_key(spec.keys)), spec)
+    """The state after more changes. Those that lack a key or fail an expectation are left out."""
+    versions = valid_versions(typed_changes(changes, spec), spec)
     return greatest_per_key(state.unionByName(versions), spec.keys, state_order(spec))
 
 
@@ -48,7 +55,13 @@ def typed_changes(changes: DataFrame, spec: TableSpec) -> DataFrame:
 
 def as_versions(typed: DataFrame, spec: TableSpec, *extra: str) -> DataFrame:
     """The state rows that typed changes would leave if they won, with any ``extra`` columns."""
-    return typed.withColumn(DELETED, is_delete(spec)).selectExpr(*state_columns(spec), *extra)
+    flagged = typed.withColumn(DELETED, is_delete(spec))
+    return flagged.selectExpr(*map(quoted, [*state_columns(spec), *extra]))
+
+
+def valid_versions(typed: DataFrame, spec: TableSpec) -> DataFrame:
+    """``as_versions`` of the changes that have a key and meet the expectations."""
+    return as_versions(expect_or_drop(typed, spec.expectations).where(has_key(spec.keys)), spec)
 
 
 def as_state(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -60,7 +73,7 @@ def as_state(rows: DataFrame, spec: TableSpec) -> DataFrame:
 def live_rows(state: DataFrame) -> DataFrame:
     """What readers see of a state: no tombstones and no bookkeeping columns."""
     ties = [name for name in state.columns if name.startswith(_TIE_PREFIX)]
-    return state.where(~F.col(DELETED)).drop(DELETED, *ties)
+    return state.where(is_live()).drop(DELETED, *ties)
 
 
 def state_columns(spec: TableSpec) -> dict[str, str]:

@@ -1,7 +1,5 @@
 """Full extracts of a source system, which carry neither operation codes nor lineage."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,14 +21,6 @@ def clean_extract(extract: DataFrame, spec: TableSpec) -> DataFrame:
     return conform(newest, columns)
 
 
-def flag_keys(rows: DataFrame, keys: Sequence[str], **others: DataFrame) -> DataFrame:
-    """Add one column per named frame, which tells whether a row's key occurs in that frame."""
-    for flag, other in others.items():
-        present = other.select(*keys).distinct().withColumn(flag, F.lit(True))
-        rows = rows.join(present, list(keys), "left")
-    return rows.fillna(dict.fromkeys(others, False))
-
-
 def diff_snapshots(old: DataFrame, new: DataFrame, spec: TableSpec) -> DataFrame:
     """The inserts, updates and deletes that turn ``old`` into ``new``.
 

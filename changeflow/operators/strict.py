@@ -24,6 +24,7 @@ from changeflow.operators.records import as_declared
 from changeflow.spec import DELETE, INSERT, OPERATION_CODES, UPDATE, TableSpec
 
 BATCH = "_batch"
+MAY_WRITE = "_may_write"
 OTHER = "other"
 _OUTCOME = "_outcome"
 
@@ -97,42 +98,44 @@ def latest_per_batch(changes: DataFrame, spec: TableSpec, batch: Column) -> Data
     return greatest_per_key(keyed, [*spec.keys, BATCH], spec.order)
 
 
-def replay_strict(changes: DataFrame, spec: TableSpec, batch: Column) -> DataFrame:
-    """The table that merging batch after batch into an empty one would leave.
+def replay_rule(spec: TableSpec) -> MergeRule:
+    """The strict merge of many batches at once, given at most one change per key and ``_batch``."""
 
-    ``batch`` gives each change's batch, in ascending order. The work is two shuffles, however many
-    batches there are.
-    """
-    winners = latest_per_batch(changes, spec, batch).withColumn(IS_CHANGE, F.lit(True))
-    return conform(replay_rule(spec)(winners), spec.target_columns)
+    def keep_last_writer(rows: DataFrame) -> DataFrame:
+        writers = mark_writers(rows, spec).where(MAY_WRITE)
+        return greatest_per_key(writers, spec.keys, writer_order(spec))
 
+    return keep_last_writer
 
-def replay_rule(spec: TableSpec) -> MergeRule:
-    """The strict merge of many batches at once, given at most one change per key and ``_batch``.
+
+def mark_writers(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Add ``_may_write`` to the stacked rows of many batches.
 
     Nothing before a key's last delete matters. The first insert after it starts the row, and later
-    inserts are ignored. Updates only ever raise the sequence, so the last one to apply is the
-    greatest of those that follow that insert and are not older than it. A stored row counts as an
-    insert before all batches. A key brings at most one row per batch into the windows.
+    inserts are ignored. Marked are that insert and the updates that follow it and are not older.
+    Updates only ever raise the sequence, so the greatest of these by ``writer_order`` is the row
+    that remains. A stored row counts as an insert before all batches. A key brings at most one row
+    per batch into the windows, however hot it is.
     """
+    per_key = Window.partitionBy(*spec.keys)
+    code = F.when(F.col(IS_CHANGE), F.col(spec.operation)).otherwise(INSERT)
+    step, sequence, start = F.struct(IS_CHANGE, BATCH), F.col(spec.sequence), F.col("_start")
 
-    def keep_last_writer(rows: DataFrame) -> DataFrame:
-        per_key = Window.partitionBy(*spec.keys)
-        code = F.when(F.col(IS_CHANGE), F.col(spec.operation)).otherwise(INSERT)
-        step, sequence = F.struct(IS_CHANGE, BATCH), F.col(spec.sequence)
-        version = F.struct(sequence.alias("sequence"), step.alias("step"))
-
-        last_delete = F.max(F.when(code == DELETE, step)).over(per_key)
-        rows = rows.withColumn("_alive", F.coalesce(step > last_delete, F.lit(True)))
-        start = F.min_by(version, F.when(code == INSERT, step)).over(per_key)
-        rows = rows.where("_alive").withColumn("_start", start)
+    last_delete = F.max(F.when(code == DELETE, step)).over(per_key)
+    may_start = (code == INSERT) & F.coalesce(step > F.col("_last_delete"), F.lit(True))
+    first_insert = F.min(F.when(may_start, F.struct(step.alias("step"), sequence))).over(per_key)
+    updates = (code == UPDATE) & (step > start["step"]) & (sequence >= start[spec.sequence])
+    return (
+        rows.withColumn("_last_delete", last_delete)
+        .withColumn("_start", first_insert)
+        .withColumn(MAY_WRITE, (step == start["step"]) | updates)
+        .drop("_last_delete", "_start")
+    )
 
-        updates = (code == UPDATE) & (sequence >= F.col("_start.sequence"))
-        writes = (step == F.col("_start.step")) | (updates & (step > F.col("_start.step")))
-        is_last = version == F.max(version).over(per_key)
-        return rows.where(writes).withColumn("_is_last", is_last).where("_is_last")
 
-    return keep_last_writer
+def writer_order(spec: TableSpec) -> list[str]:
+    """The columns by which the last writer is the greatest of a key's marked rows."""
+    return [spec.sequence, IS_CHANGE, BATCH]
 
 
 def _stack_latest(stored: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFrame:

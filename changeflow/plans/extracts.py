@@ -1,22 +1,39 @@
-"""Refreshing silver from a full extract of the source system."""
+"""Refreshing silver from a full extract of the source system.
+
+An extract has no lineage, so the rows that it writes have none either. A table that declares the
+column ``merge_action`` records instead whether an extract ``inserted`` or ``updated`` the row.
+"""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from changeflow.operators.merge import upsert_rule
+from changeflow.operators.latest import greatest_per_key
+from changeflow.operators.merge import IS_CHANGE
 from changeflow.operators.snapshots import clean_extract
+from changeflow.session import cached
 from changeflow.sources.keyed import KeyedTable
 from changeflow.spec import TableSpec
 
+MERGE_ACTION = "merge_action"
+
 
 def upsert_from_extract(silver: KeyedTable, extract: DataFrame, spec: TableSpec) -> None:
-    """Let the extract's row win for each of its keys, even if it is older. Other rows stay.
+    """Let the extract's row win for each of its keys, even if it is older. Other rows stay."""
+
+    def extract_wins(rows: DataFrame) -> DataFrame:
+        winners = greatest_per_key(rows, spec.keys, [IS_CHANGE], count_as="_sides")
+        action = F.when(F.col("_sides") == 2, "updated").otherwise(F.col(MERGE_ACTION))
+        return winners.withColumn(MERGE_ACTION, action)
 
-    An extract has no lineage, so the rows that it writes have none either.
-    """
-    silver.merge(clean_extract(extract, spec), upsert_rule(spec.keys))
+    with cached(_as_inserts(extract, spec)) as offered:
+        silver.merge(offered, extract_wins)
 
 
 def insert_missing(silver: KeyedTable, extract: DataFrame, spec: TableSpec) -> None:
     """Add the extract's rows whose keys aren't stored. No stored row is changed."""
-    stored_keys = silver.read().select(*spec.keys)
-    silver.insert(clean_extract(extract, spec).join(stored_keys, list(spec.keys), "left_anti"))
+    keys = list(spec.keys)
+    silver.insert(_as_inserts(extract, spec).join(silver.read().select(*keys), keys, "left_anti"))
+
+
+def _as_inserts(extract: DataFrame, spec: TableSpec) -> DataFrame:
+    return clean_extract(extract, spec).withColumn(MERGE_ACTION, F.lit("inserted"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from changeflow.functions.clock import day_of
 from changeflow.functions.ranges import array_of, range_index
 from changeflow.operators.latest import has_key, latest_changes
+from changeflow.session import materialize
 from changeflow.sources.keyed import KeyedTable
 from changeflow.sources.logs import ChangeLog, Interval, LogTable
 from changeflow.spec import INGESTION_TIME, TableSpec
@@ -50,11 +51,15 @@ def _one_task_per_file(stored: DataFrame, rows_per_file: int) -> DataFrame:
 
 
 def with_file_numbers(stored: DataFrame, order: str, *groups: str) -> DataFrame:
-    """Add ``file_no``, which counts the files of each group from 1 by their least ``order``."""
+    """Add ``file_no``, which counts the files of each group from 1 by their least ``order``.
+
+    The list of files is written out first, so that Spark knows whether it may broadcast it.
+    """
     rows = stored.withColumn("_file", F.col("_metadata.file_path"))
     files = rows.groupBy(*groups, "_file").agg(F.min(order).alias("least"))
     number = F.row_number().over(Window.partitionBy(*groups).orderBy("least", "_file"))
-    return rows.join(files.select("_file", number.alias("file_no")), "_file").drop("_file")
+    numbers = materialize(files.select("_file", number.alias("file_no")))
+    return rows.join(numbers, "_file", "left").drop("_file")
 
 
 def retained_changes(log: ChangeLog, spec: TableSpec, keep: timedelta) -> DataFrame:

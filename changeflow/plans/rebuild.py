@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.operators.conform import conform
-from changeflow.operators.histories import Histories, following, sum_before
+from changeflow.operators.histories import annotate_histories, following, sum_before
 from changeflow.operators.latest import greatest_per_key, has_key, latest_changes
 from changeflow.operators.records import as_declared
 from changeflow.operators.sequenced import current_rows, is_delete
@@ -71,11 +71,15 @@ def version_history(changes: DataFrame, spec: TableSpec) -> DataFrame:
     the latest counts.
     """
     version = [*spec.keys, spec.sequence]
-    placed = as_declared(changes, spec.columns).where(has_key(version))
-    versions = Histories(placed, spec.keys, [spec.sequence]).annotate(
-        greatest_per_key(placed, version, spec.order),
-        valid_to=following(F.col(spec.sequence)),
-        earlier_versions=sum_before((~is_delete(spec)).cast("int")),
+    versions = annotate_histories(
+        as_declared(changes, spec.columns).where(has_key(version)),
+        spec.keys,
+        [spec.sequence],
+        {
+            "valid_to": following(F.col(spec.sequence)),
+            "earlier_versions": sum_before((~is_delete(spec)).cast("int")),
+        },
+        reduce=lambda rows: greatest_per_key(rows, version, spec.order),
     )
     payload = {name: kind for name, kind in business_columns(spec).items() if name not in version}
     return versions.where(~is_delete(spec)).select(

@@ -10,13 +10,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.operators import sequenced, strict
 from changeflow.operators.expectations import FAILED_RULES, failed_rules
 from changeflow.operators.latest import greatest_per_key, has_key
-from changeflow.operators.merge import upsert_rule
+from changeflow.operators.merge import MergeRule, upsert_rule
 from changeflow.operators.records import as_declared
 from changeflow.session import cached
 from changeflow.sources.lakehouse import Lakehouse, TableName
@@ -102,17 +102,31 @@ class StrictTarget:
 
     def apply(self, changes: DataFrame, batch: StreamBatch | None = None) -> MergeReport:
         """Merge one batch, all or nothing. A batch that offers nothing writes nothing."""
-        spec = self.spec
-        changes = as_declared(changes, spec.columns)
-        groups, rule = list(spec.keys), strict.strict_rule(spec)
         if self._options.load_by_load:
-            changes = changes.withColumn(strict.BATCH, F.col(INGESTION_TIME))
-            groups, rule = [*groups, strict.BATCH], strict.replay_rule(spec)
+            return self.replay(changes, F.col(INGESTION_TIME), batch)
+        declared = as_declared(changes, self.spec.columns)
+        return self._merge(declared, self.spec.keys, strict.strict_rule(self.spec), batch)
+
+    def replay(
+        self, changes: DataFrame, period: Column, batch: StreamBatch | None = None
+    ) -> MergeReport:
+        """Leave what one merge per ``period``, in ascending order, would leave.
+
+        The work is that of a single merge, however many periods there are.
+        """
+        declared = as_declared(changes, self.spec.columns).withColumn(strict.BATCH, period)
+        groups = [*self.spec.keys, strict.BATCH]
+        return self._merge(declared, groups, strict.replay_rule(self.spec), batch)
+
+    def _merge(
+        self, changes: DataFrame, groups: Sequence[str], rule: MergeRule, batch: StreamBatch | None
+    ) -> MergeReport:
+        spec = self.spec
         with cached(greatest_per_key(changes, groups, spec.order, count_as=_ROWS)) as latest:
             report = self._inspect(latest)
             if report.operations.keys() - {strict.OTHER}:
                 offered = strict.in_target_types(latest.where(has_key(spec.keys)), spec)
-                self.table.merge(offered, rule, batch)
+                self.table.merge(offered.drop(_ROWS), rule, batch)
         logger.info("%s: %s", self.name, report)
         return report
 
@@ -147,6 +161,10 @@ class SequencedTarget:
         """Create the typed table if it is absent."""
         self.table.create(sequenced.state_columns(self.spec), self.spec.comment)
 
+    def adopt(self, path: str) -> None:
+        """Start from an existing Parquet table of the target's schema, if there is none yet."""
+        self.table.adopt(path, sequenced.state_columns(self.spec), self.spec.comment)
+
     def seed(self, rows: DataFrame) -> None:
         """Create the table with these rows, one per key. An existing table isn't seeded again."""
         self.table.seed(sequenced.as_state(rows, self.spec), self.spec.comment)
@@ -157,7 +175,7 @@ class SequencedTarget:
 
     def read_with_tombstones(self) -> DataFrame:
         """The last known version of every key, with ``is_deleted``."""
-        flag = F.col(sequenced.DELETED).alias("is_deleted")
+        flag = (~sequenced.is_live()).alias("is_deleted")
         return self.table.read().select(*self.spec.target_columns, flag)
 
     def apply(

@@ -10,6 +10,7 @@ from changeflow.functions.clock import EPOCH, moment
 from changeflow.functions.ranges import range_index
 from changeflow.operators.latest import has_key
 from changeflow.operators.merge import upsert_rule
+from changeflow.sources.keyed import FileSizing, KeyedTable
 from changeflow.sources.lakehouse import Lakehouse, TableName
 from changeflow.spec import INGESTION_TIME
 
@@ -21,7 +22,8 @@ class Watermarks:
     """One row per target. Jobs may share the table and write to it at the same time."""
 
     def __init__(self, lake: Lakehouse, name: TableName) -> None:
-        self.table = lake.keyed(name, ["target_table"])
+        path, one_file = lake.table_path(name), FileSizing(file_count=1)
+        self.table = KeyedTable(lake.spark, path, ["target_table"], sizing=one_file)
 
     def create(self) -> None:
         """Create the table if it is absent."""

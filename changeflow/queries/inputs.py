@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.feeds import SALES, SLIP_COLUMNS, USER_EVENTS
-from changeflow.functions.clock import EPOCH, moment
 from changeflow.functions.names import ddl
 from changeflow.plans.watermarks import CONTROL_COLUMNS, CONTROL_TABLE, watermark_of
 from changeflow.session import scratch_folder
 from changeflow.sources.lakehouse import Lakehouse, TableName
 from changeflow.sources.landing import relative_source_file
-from changeflow.sources.logs import Interval
-from changeflow.sources.replay import replay_changes, replay_files
+from changeflow.sources.logs import Interval, ParquetLog
+from changeflow.sources.replay import replay_files
 from changeflow.spec import INGESTION_TIME, SOURCE_FILE
 
 ENVIRONMENT, SCHEMA, SALES_FEED = "prod", "sales", "sales_fact"
@@ -24,6 +23,8 @@ BRONZE = TableName.in_environment(ENVIRONMENT, "bronze", SCHEMA, SALES_FEED)
 SILVER = TableName.in_environment(ENVIRONMENT, "silver", SCHEMA, SALES_FEED)
 CONTROL = TableName.in_environment(ENVIRONMENT, "checkpoints", SCHEMA, CONTROL_TABLE)
 BATCH_SILVER = SILVER.companion("batch")
+EVENTS_BRONZE = TableName(BRONZE.layer, "web", "events")
+EVENTS_SILVER = TableName(SILVER.layer, "web", "events")
 
 TABLES = {
     "slip_changes": SALES.columns,
@@ -72,8 +73,12 @@ def empty_lake(spark: SparkSession) -> Lakehouse:
 
 
 def lake_over_changes(spark: SparkSession, data_dir: str) -> Lakehouse:
-    """A fresh lakehouse whose bronze table is ``slip_changes``, read in place."""
-    return replace(empty_lake(spark), external={BRONZE: table_path(data_dir, "slip_changes")})
+    """A fresh lakehouse whose bronze tables are ``slip_changes`` and ``events``, read in place."""
+    external = {
+        bronze: ParquetLog(spark, table_path(data_dir, table), TABLES[table])
+        for bronze, table in ((BRONZE, "slip_changes"), (EVENTS_BRONZE, "events"))
+    }
+    return replace(empty_lake(spark), external=external)
 
 
 def stored(rows: DataFrame, name: TableName) -> DataFrame:
@@ -83,16 +88,6 @@ def stored(rows: DataFrame, name: TableName) -> DataFrame:
     return table.read()
 
 
-def deliver_in_halves(
-    lake: Lakehouse, changes: DataFrame, bronze: TableName = BRONZE, by: str = INGESTION_TIME
-) -> Iterator[int | None]:
-    """Fill bronze in two deliveries, so that a stream stops midway and has to resume."""
-    first, last = changes.select(F.min(by), F.max(by)).first()
-    midway = first + (last - first) / 2 if first else EPOCH
-    half = F.when(F.col(by) <= moment(midway), 1).otherwise(2)
-    return replay_changes(changes, lake.log(bronze), half)
-
-
 def deliver_by_day(lake: Lakehouse, data_dir: str, feed: str = SALES_FEED) -> Iterator[date | None]:
     """Land a feed's files one arrival day at a time."""
     return replay_files(read_feed_files(lake.spark, data_dir, feed), lake.landing)

@@ -10,8 +10,8 @@ from changeflow.functions.clock import hour_of, period_of, week_of
 from changeflow.operators import strict
 from changeflow.operators.latest import latest_per_key
 from changeflow.operators.sequenced import typed_changes
-from changeflow.operators.snapshots import clean_extract, diff_snapshots, flag_keys
-from changeflow.plans.extracts import insert_missing, upsert_from_extract
+from changeflow.operators.snapshots import clean_extract, diff_snapshots
+from changeflow.plans.extracts import MERGE_ACTION, insert_missing, upsert_from_extract
 from changeflow.plans.targets import SequencedTarget, StrictTarget
 from changeflow.queries.inputs import (
     BRONZE,
@@ -71,9 +71,9 @@ def not_null_key_guard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strict_replay_on_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver table that the strict job would hold had it run every quarter of an hour."""
-    quarter_hour = period_of(INGESTION_TIME, SCHEDULE_MINUTES)
-    silver = empty_lake(spark).keyed(SILVER, SALES.keys)
-    silver.overwrite(strict.replay_strict(read_changes(spark, data_dir), SALES, quarter_hour))
+    silver = StrictTarget(empty_lake(spark), SILVER, SALES)
+    silver.create()
+    silver.replay(read_changes(spark, data_dir), period_of(INGESTION_TIME, SCHEDULE_MINUTES))
     return silver.read()
 
 
@@ -85,7 +85,7 @@ def strict_vs_sequenced(spark: SparkSession, data_dir: str) -> DataFrame:
 def sequenced_merge_into_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Existing silver after all changes were applied by sequence, tombstones included."""
     silver = SequencedTarget(empty_lake(spark), SILVER, SALES)
-    silver.seed(read_table(spark, data_dir, "slip_state"))
+    silver.adopt(table_path(data_dir, "slip_state"))
     changes = typed_changes(read_changes(spark, data_dir), SALES)
     silver.apply(changes, precedence=[SALES.sequence, INGESTION_TIME])
     return silver.read_with_tombstones()
@@ -93,21 +93,16 @@ def sequenced_merge_into_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after the extract was upserted, with the ``merge_action`` that each row met."""
-    silver, extract = _existing_silver(spark, data_dir), read_table(spark, data_dir, "slip_extract")
-    before = silver.read()
-    upsert_from_extract(silver, extract, SALES)
-    rows = flag_keys(silver.read(), SALES.keys, was_stored=before, in_extract=extract)
-    action = F.when(~F.col("in_extract"), "kept").when(F.col("was_stored"), "updated")
-    return rows.select(*SLIP_COLUMNS, action.otherwise("inserted").alias("merge_action"))
+    silver = _existing_silver(spark, data_dir)
+    upsert_from_extract(silver, read_table(spark, data_dir, "slip_extract"), SALES)
+    return silver.read().select(*SLIP_COLUMNS, MERGE_ACTION).fillna({MERGE_ACTION: "kept"})
 
 
 def load_missing_from_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after its gaps were filled from the extract, with the new rows marked."""
     silver = _existing_silver(spark, data_dir)
-    before = silver.read()
     insert_missing(silver, read_table(spark, data_dir, "slip_extract"), SALES)
-    rows = flag_keys(silver.read(), SALES.keys, was_stored=before)
-    return rows.select(*SLIP_COLUMNS, (~F.col("was_stored")).alias("was_inserted"))
+    return silver.read().select(*SLIP_COLUMNS, F.isnotnull(MERGE_ACTION).alias("was_inserted"))
 
 
 def snapshot_diff_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,6 +123,8 @@ def _hourly_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _existing_silver(spark: SparkSession, data_dir: str) -> KeyedTable:
-    silver = StrictTarget(empty_lake(spark), SILVER, SALES)
-    silver.adopt(table_path(data_dir, "slip_state"))
-    return silver.table
+    """``slip_state`` as a table that records which of its rows an extract wrote."""
+    silver = empty_lake(spark).keyed(SILVER, SALES.keys)
+    columns = SALES.target_columns | {MERGE_ACTION: "string"}
+    silver.adopt(table_path(data_dir, "slip_state"), columns)
+    return silver

@@ -1,4 +1,8 @@
-"""The change log read as a stream: silver tables, running figures and derived feeds."""
+"""The change log read as a stream: silver tables, running figures and derived feeds.
+
+Where the result doesn't depend on batch boundaries, the log is streamed in place. Every job keeps
+a checkpoint, and a later run in the same lakehouse reads only the files that were added since.
+"""
 
 from datetime import timedelta
 
@@ -12,14 +16,14 @@ from changeflow.operators.snapshots import clean_extract
 from changeflow.plans.targets import SequencedTarget, StrictTarget
 from changeflow.queries.inputs import (
     BRONZE,
+    EVENTS_BRONZE,
+    EVENTS_SILVER,
     SILVER,
-    deliver_in_halves,
     empty_lake,
     lake_over_changes,
     read_changes,
     read_table,
 )
-from changeflow.sources.lakehouse import TableName
 from changeflow.sources.replay import replay_changes
 from changeflow.spec import INGESTION_TIME
 from changeflow.streaming import derived, tallies
@@ -44,29 +48,24 @@ def silver_streaming_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_declarative_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver as the declarative flow keeps it: each slip's latest change, unless it's a delete."""
-    lake = empty_lake(spark)
-    for _ in deliver_in_halves(lake, read_changes(spark, data_dir)):
-        run_flow(lake, BRONZE, SILVER, SALES)
+    lake = lake_over_changes(spark, data_dir)
+    run_flow(lake, BRONZE, SILVER, SALES)
     return SequencedTarget(lake, SILVER, SALES).read()
 
 
 def events_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's latest event: the same flow with another key, sequence and delete predicate."""
-    lake = empty_lake(spark)
-    bronze, silver = (TableName(name.layer, "web", "events") for name in (BRONZE, SILVER))
-    for _ in deliver_in_halves(lake, read_table(spark, data_dir, "events"), bronze, by="ts"):
-        run_flow(lake, bronze, silver, USER_EVENTS)
-    return SequencedTarget(lake, silver, USER_EVENTS).read()
+    lake = lake_over_changes(spark, data_dir)
+    run_flow(lake, EVENTS_BRONZE, EVENTS_SILVER, USER_EVENTS)
+    return SequencedTarget(lake, EVENTS_SILVER, USER_EVENTS).read()
 
 
 def bootstrap_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver seeded from the extract and then fed by the stream, with each row's ``origin``."""
-    lake = empty_lake(spark)
+    lake = lake_over_changes(spark, data_dir)
     silver = SequencedTarget(lake, SILVER, SALES)
-    extract = clean_extract(read_table(spark, data_dir, "slip_extract"), SALES)
-    for _ in deliver_in_halves(lake, read_changes(spark, data_dir)):
-        silver.seed(extract)
-        run_flow(lake, BRONZE, SILVER, SALES)
+    silver.seed(clean_extract(read_table(spark, data_dir, "slip_extract"), SALES))
+    run_flow(lake, BRONZE, SILVER, SALES)
     origin = F.when(F.col(INGESTION_TIME).isNull(), "extract").otherwise("stream")
     return silver.read().select(*SLIP_COLUMNS, origin.alias("origin"))
 
@@ -83,57 +82,43 @@ def conform_change_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that pass and fail each quality rule per day, counted as the stream is read."""
-    lake, target = empty_lake(spark), BRONZE.companion("quality")
-    for _ in deliver_in_halves(lake, read_changes(spark, data_dir)):
-        metrics = tallies.track_expectations(lake, BRONZE, target, SLIP_QUALITY_RULES)
-    return metrics.read()
+    lake, target = lake_over_changes(spark, data_dir), BRONZE.companion("quality")
+    return tallies.track_expectations(lake, BRONZE, target, SLIP_QUALITY_RULES).read()
 
 
 def stream_hourly_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inserts, updates, deletes and late arrivals per site and hour of creation."""
-    lake, target, groups = empty_lake(spark), BRONZE.companion("hourly"), ["window_start", "site_id"]
-    for _ in deliver_in_halves(lake, read_changes(spark, data_dir)):
-        counts = tallies.tally_changes(lake, BRONZE, target, groups, hourly_traffic)
-    return _site_first(counts.read())
+    lake, target = lake_over_changes(spark, data_dir), BRONZE.companion("hourly")
+    groups = ["window_start", "site_id"]
+    return _site_first(tallies.tally_changes(lake, BRONZE, target, groups, hourly_traffic).read())
 
 
 def stream_site_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current slips, items and revenue per site and sale day, revised batch by batch."""
-    lake, target, groups = empty_lake(spark), SILVER.companion("totals"), ["sale_day", "site_id"]
-    for _ in deliver_in_halves(lake, read_changes(spark, data_dir)):
-        totals = tallies.tally_current_rows(lake, BRONZE, target, SALES, groups, site_day_totals)
-    return _site_first(totals.read().where(F.col("slip_count") > 0))
+    lake, target = lake_over_changes(spark, data_dir), SILVER.companion("totals")
+    groups = ["sale_day", "site_id"]
+    totals = tallies.tally_current_rows(lake, BRONZE, target, SALES, groups, site_day_totals)
+    return _site_first(totals.read())
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct change once, as it was first delivered."""
-    lake = empty_lake(spark)
-    for _ in deliver_in_halves(lake, read_changes(spark, data_dir)):
-        firsts = derived.drop_redeliveries(lake, BRONZE, BRONZE.companion("distinct"), SALES)
-    return firsts.read()
+    lake, target = lake_over_changes(spark, data_dir), BRONZE.companion("distinct")
+    return derived.drop_redeliveries(lake, BRONZE, target, SALES).read()
 
 
 def stream_applied_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The effective inserts, updates and deletes of each run, with old and new amounts."""
-    lake = empty_lake(spark)
-    for _ in deliver_in_halves(lake, read_changes(spark, data_dir)):
-        effects = derived.publish_effects(lake, BRONZE, SILVER.companion("effects"), SALES)
-    return effects.read().select(
-        "slip_seq_id",
-        INGESTION_TIME,
-        "effect",
-        "creation_date",
-        F.col("before.amount_rp").alias("old_amount"),
-        F.col("after.amount_rp").alias("new_amount"),
-    )
+    lake, target = lake_over_changes(spark, data_dir), SILVER.companion("effects")
+    effects = derived.publish_effects(lake, BRONZE, target, SALES, tracked=["amount_rp"])
+    short_names = {"old_amount_rp": "old_amount", "new_amount_rp": "new_amount"}
+    return effects.read().withColumnsRenamed(short_names)
 
 
 def stream_quick_voids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slips that were deleted within a day of being entered."""
-    lake, target = empty_lake(spark), SILVER.companion("quick_voids")
-    for _ in deliver_in_halves(lake, read_changes(spark, data_dir)):
-        voids = derived.match_quick_deletes(lake, BRONZE, target, SALES, QUICK_VOID)
-    return voids.read()
+    lake, target = lake_over_changes(spark, data_dir), SILVER.companion("quick_voids")
+    return derived.match_quick_deletes(lake, BRONZE, target, SALES, QUICK_VOID).read()
 
 
 def _site_first(rows: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _ADAPTIVE_CACHE_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_OPEN_COST_SETTING = "spark.sql.files.openCostInBytes"
 
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -76,6 +77,15 @@ def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     return _unless_set(spark, _LISTING_TASKS_SETTING, str(spark.sparkContext.defaultParallelism))
 
 
+def packed_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block Spark deals files to tasks by their real size.
+
+    By default every file counts as 4 MB or more, so a crowd of small files gets most of the tasks
+    and leaves few for the large ones.
+    """
+    return _unless_set(spark, _OPEN_COST_SETTING, "64k")
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
     """Apply a setting for a while, unless the session has its own."""

@@ -32,7 +32,7 @@ def register(lake: Lakehouse, name: TableName) -> str:
         spark.sql(f"ALTER TABLE {external} ADD COLUMNS ({ddl(added)})")
     if external != public:
         shown = ", ".join(map(quoted, live_rows(spark.table(external)).columns))
-        live = f"SELECT {shown} FROM {external} WHERE NOT {DELETED}"
+        live = f"SELECT {shown} FROM {external} WHERE {DELETED} IS NOT TRUE"
         spark.sql(f"CREATE OR REPLACE VIEW {public} AS {live}")
     return public
 

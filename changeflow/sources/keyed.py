@@ -29,10 +29,12 @@ class FileSizing:
     Attributes:
         max_rows: No file gets more rows.
         min_bytes: A smaller file is folded into the next write, so small files never pile up.
+        file_count: How many files a write makes. By default adaptive execution sizes them.
     """
 
     max_rows: int = 8_000_000
     min_bytes: int = 4 * 2**20
+    file_count: int | None = None
 
 
 class DataFile(NamedTuple):
@@ -111,7 +113,7 @@ class KeyedTable(VersionedTable):
         self._write(lambda *_: first, only_first=True)
 
     def overwrite(self, rows: DataFrame, file_count: int | None = None) -> None:
-        """Replace all rows. Without ``file_count``, adaptive execution sizes the files."""
+        """Replace all rows, in ``file_count`` files if that is given."""
 
         def fill(draft: Version, folder: str) -> Version:
             retyped = replace(draft, columns=dict(rows.dtypes))
@@ -142,7 +144,7 @@ class KeyedTable(VersionedTable):
         self._write(fill, batch)
 
     def _cluster(self, rows: DataFrame, file_count: int | None = None) -> DataFrame:
-        if file_count:
+        if file_count := file_count or self._sizing.file_count:
             return rows.repartitionByRange(file_count, *self.keys)
         return rows.repartitionByRange(*self.keys)
 

@@ -69,7 +69,7 @@ class Lakehouse:
     checkpoints: str
     landing: str
     layers: Mapping[str, str] = field(default_factory=dict)
-    external: Mapping[TableName, str] = field(default_factory=dict)
+    external: Mapping[TableName, ParquetLog] = field(default_factory=dict)
     sizing: FileSizing = field(default_factory=FileSizing)
 
     @classmethod
@@ -99,9 +99,7 @@ class Lakehouse:
 
     def source(self, name: TableName) -> ChangeLog:
         """A change log to read from."""
-        if name in self.external:
-            return ParquetLog(self.spark, self.external[name])
-        return self.log(name)
+        return self.external.get(name) or self.log(name)
 
     def log(self, name: TableName) -> LogTable:
         return LogTable(self.spark, self.table_path(name))

@@ -140,9 +140,9 @@ class LogTable(VersionedTable):
 class ParquetLog:
     """A change log that something else writes: a Parquet file or folder, read in place."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, columns: Columns | None = None) -> None:
         self.spark, self.path = spark, path
-        self._columns = dict(spark.read.parquet(path).dtypes)
+        self._columns = columns or dict(spark.read.parquet(path).dtypes)
 
     def read(self, ingested: Interval = ALL_TIME) -> DataFrame:
         rows = self.spark.read.schema(ddl(self._columns)).parquet(self.path)

@@ -6,6 +6,7 @@ written before the memory and both know the batch's identity, so a crash at any
 nor repeats a row.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.clock import whole_seconds_between
 from changeflow.operators import sequenced
-from changeflow.operators.histories import Histories, max_before
+from changeflow.operators.histories import annotate_histories, max_before
 from changeflow.operators.latest import greatest_per_key, has_key, least_per_key
 from changeflow.operators.merge import IS_CHANGE, stack, upsert_rule
 from changeflow.operators.records import as_declared
@@ -51,47 +52,53 @@ def drop_redeliveries(
 
 
 def publish_effects(
-    lake: Lakehouse, source: TableName, target: TableName, spec: TableSpec
+    lake: Lakehouse, source: TableName, target: TableName, spec: TableSpec, tracked: Sequence[str]
 ) -> LogTable:
     """Append what each ingestion run really did to each key under the sequenced rules.
 
     A row has the key, the run's ``_ingestion_time``, the ``effect`` (insert, update or delete),
-    the winning sequence, and the live rows ``before`` and ``after``, null where there is none.
+    the winning sequence, and ``old_<name>`` and ``new_<name>`` of each ``tracked`` column.
     """
-    changes = sequenced.typed_changes(lake.source(source).read_stream(), spec)
-    versions = sequenced.as_versions(changes.where(has_key(spec.keys)), spec)
-    image = versions.select(F.struct(*spec.target_columns)).dtypes[0][1]
-    leading = {name: spec.columns[name] for name in (*spec.keys, INGESTION_TIME, spec.sequence)}
+    stored_types = spec.target_columns
     output = lake.log(target)
-    output.create(leading | {"effect": "string", "before": image, "after": image})
+    output.create(
+        {name: stored_types[name] for name in (*spec.keys, INGESTION_TIME)}
+        | {"effect": "string", spec.sequence: stored_types[spec.sequence]}
+        | {f"{age}_{name}": stored_types[name] for name in tracked for age in ("old", "new")}
+    )
     state = SequencedTarget(lake, target.companion("state"), spec)
     state.create()
     order = sequenced.state_order(spec)
 
     def publish(rows: DataFrame, batch: StreamBatch) -> None:
         with cached(greatest_per_key(rows, [*spec.keys, INGESTION_TIME], order)) as per_run:
-            output.append(_effects(state.table.read_around(per_run), per_run, spec), batch)
+            steps = stack(state.table.read_around(per_run), per_run)
+            output.append(_effects(steps, spec, tracked), batch)
             latest = greatest_per_key(per_run, spec.keys, order)
             state.table.merge(latest, upsert_rule(spec.keys, order), batch)
 
-    drain(versions, lake.checkpoint_path(target), publish)
+    changes = sequenced.typed_changes(lake.source(source).read_stream(), spec)
+    drain(sequenced.valid_versions(changes, spec), lake.checkpoint_path(target), publish)
     return output
 
 
-def _effects(state: DataFrame, per_run: DataFrame, spec: TableSpec) -> DataFrame:
-    live = F.when(~F.col(sequenced.DELETED), F.struct(*spec.target_columns))
-    rank = F.struct(*sequenced.state_order(spec))
-    steps = stack(state, per_run)
-    steps = Histories(steps, spec.keys, [IS_CHANGE, INGESTION_TIME]).annotate(
-        steps, _best=max_before(F.struct(rank.alias("rank"), live.alias("live")))
+def _effects(steps: DataFrame, spec: TableSpec, tracked: Sequence[str]) -> DataFrame:
+    """Compare each run's winner with the best version before it, the stored one included."""
+    rank, is_live = F.struct(*sequenced.state_order(spec)), sequenced.is_live()
+    version = F.struct(rank.alias("rank"), is_live.alias("live"), *tracked)
+    steps = annotate_histories(
+        steps, spec.keys, [IS_CHANGE, INGESTION_TIME], {"_best": max_before(version)}
     )
-    before, after = F.col("before"), F.col("after")
-    effect = F.when(before.isNull(), "insert").when(after.isNull(), "delete").otherwise("update")
-    return (
-        steps.where(F.col(IS_CHANGE) & (F.col("_best").isNull() | (rank > F.col("_best.rank"))))
-        .withColumns({"before": F.col("_best.live"), "after": live})
-        .where(before.isNotNull() | after.isNotNull())
-        .select(*spec.keys, INGESTION_TIME, spec.sequence, effect.alias("effect"), before, after)
+    best = F.col("_best")
+    was_live = best["live"].eqNullSafe(True)
+    effect = F.when(~was_live, "insert").when(is_live, "update").otherwise("delete")
+    values = []
+    for name in tracked:
+        values.append(F.when(was_live, best[name]).alias(f"old_{name}"))
+        values.append(F.when(is_live, F.col(name)).alias(f"new_{name}"))
+    takes_over = F.col(IS_CHANGE) & (best.isNull() | (rank > best["rank"]))
+    return steps.where(takes_over & (was_live | is_live)).select(
+        *spec.keys, INGESTION_TIME, effect.alias("effect"), spec.sequence, *values
     )
 
 
@@ -116,8 +123,8 @@ def match_quick_deletes(
 
     def match(rows: DataFrame, batch: StreamBatch) -> None:
         with cached(rows.distinct()) as new:
-            found = _new_matches(stack(known.read_around(new), new), spec, within)
-            matches.merge(found, upsert_rule(matches.keys, ["inserted_at"]), batch)
+            with cached(_new_matches(stack(known.read_around(new), new), spec, within)) as found:
+                matches.merge(found, upsert_rule(matches.keys, ["inserted_at"]), batch)
             known.merge(new, upsert_rule(known.keys), batch)
 
     drain(marks, lake.checkpoint_path(target), match)
@@ -127,10 +134,10 @@ def match_quick_deletes(
 def _new_matches(marks: DataFrame, spec: TableSpec, within: timedelta) -> DataFrame:
     """An as-of join in the form of a running maximum, so that no pairs are ever built."""
     insert = F.when(~F.col("is_delete"), F.struct("at", IS_CHANGE))
-    histories = Histories(marks, spec.keys, ["at", "is_delete", IS_CHANGE])
+    order = ["at", "is_delete", IS_CHANGE]
     deleted_at, inserted_at = F.col("at"), F.col("last_insert.at")
     return (
-        histories.annotate(marks, last_insert=max_before(insert))
+        annotate_histories(marks, spec.keys, order, {"last_insert": max_before(insert)})
         .where(F.col("is_delete") & (deleted_at - inserted_at <= F.lit(within)))
         .where(F.col(IS_CHANGE) | F.col(f"last_insert.{IS_CHANGE}"))
         .select(

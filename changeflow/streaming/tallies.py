@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.clock import day_of
 from changeflow.operators import sequenced
-from changeflow.operators.expectations import Rules, expect_or_drop, rule_metrics
-from changeflow.operators.latest import greatest_per_key, has_key
+from changeflow.operators.expectations import Rules, rule_metrics
+from changeflow.operators.latest import greatest_per_key
 from changeflow.operators.merge import addition_rule, upsert_rule
 from changeflow.plans.targets import SequencedTarget
 from changeflow.session import cached
@@ -72,7 +72,7 @@ def tally_current_rows(
     """Keep figures over a feed's current rows, taking back what updates and deletes replace.
 
     ``summarize`` gets target rows and the name of their weight, which is 1 if they became current
-    and -1 if they ceased to be. A group that has lost all its rows stays, with figures of zero.
+    and -1 if they ceased to be. A group that has lost all its rows vanishes.
     """
     changes = sequenced.typed_changes(lake.source(source).read_stream(), spec)
     totals = lake.keyed(target, groups, nullable_keys=True)
@@ -82,8 +82,7 @@ def tally_current_rows(
     order = sequenced.state_order(spec)
 
     def revise(rows: DataFrame, batch: StreamBatch) -> None:
-        valid = expect_or_drop(rows, spec.expectations).where(has_key(spec.keys))
-        versions = sequenced.as_versions(valid, spec)
+        versions = sequenced.valid_versions(rows, spec)
         with cached(greatest_per_key(versions, spec.keys, order)) as latest:
             # The totals go first, because only the old state can tell what to take back.
             moves = _replacements(state.table.read_around(latest), latest, spec)

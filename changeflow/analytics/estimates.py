@@ -60,9 +60,7 @@ def hot_keys(changes: DataFrame, names: Sequence[str], share: float = 0.01) -> D
     three quarters.
     """
     reported, counters = math.ceil(2 / share), math.ceil(30 / share)
-    tops = [
-        F.expr(f"approx_top_k({quoted(name)}, {reported}, {counters})").alias(name) for name in names
-    ]
+    tops = [F.expr(f"approx_top_k({quoted(n)}, {reported}, {counters})").alias(n) for n in names]
     return (
         changes.agg(F.count("*").alias("_total"), *tops)
         .unpivot("_total", list(names), "key_column", "top")

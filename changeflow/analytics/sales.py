@@ -83,8 +83,8 @@ def _totals_by_side(slips: DataFrame, sides: dict[str, Column]) -> DataFrame:
     return (
         slips.groupBy("site_id", _sale_day())
         .agg(
-            *(F.count_if(counts).alias(f"{side}_slips") for side, counts in sides.items()),
-            *(_revenue(F.when(counts, amount)).alias(f"{s}_revenue") for s, counts in sides.items()),
+            *(F.count_if(sides[side]).alias(f"{side}_slips") for side in sides),
+            *(_revenue(F.when(sides[side], amount)).alias(f"{side}_revenue") for side in sides),
         )
         .withColumn("balanced", left == right)
     )

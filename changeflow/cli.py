@@ -8,15 +8,16 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 from changeflow.feeds import FEEDS
+from changeflow.functions.clock import day_of
 from changeflow.plans import maintenance
 from changeflow.plans.batch import BatchMerge
 from changeflow.plans.chain import Chain, SilverJob
-from changeflow.plans.rebuild import rebuild_silver
-from changeflow.plans.targets import StrictOptions
+from changeflow.plans.rebuild import rebuild_silver, roll_back
+from changeflow.plans.targets import SequencedTarget, StrictOptions
 from changeflow.plans.watermarks import CONTROL_TABLE
 from changeflow.session import build_session
 from changeflow.sources.catalog import register
@@ -29,6 +30,8 @@ from changeflow.streaming.silver import merge_stream, run_flow
 
 type Arguments = argparse.Namespace
 
+_SPEC_HELP = f"{', '.join(FEEDS)}, or a JSON file with the fields of a TableSpec"
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
@@ -76,12 +79,19 @@ def build_parser() -> argparse.ArgumentParser:
     option("--environment", required=True, help="the prefix of the layers, such as dev or prod")
     option("--schema", required=True)
     option("--table", required=True, help="the feed's landing folder and bronze table")
-    option("--spec", type=_spec, required=True, help=_spec.__doc__)
+    option("--spec", type=_spec, required=True, help=_SPEC_HELP)
     option("--job", type=SilverJob, choices=list(SilverJob), required=True)
 
     option = command(rebuild, _source_and_target)
     option("--as-of", type=datetime.fromisoformat, help="use only what had arrived by then (UTC)")
 
+    option = command(rollback, _source_and_target)
+    option("--day", type=date.fromisoformat, required=True, help="the ingestion day to withdraw")
+
+    option = command(purge, _one_table)
+    option("--spec", type=_spec, required=True, help=_SPEC_HELP)
+    option("--before", type=datetime.fromisoformat, required=True, help="an ingestion time (UTC)")
+
     option = command(export)
     option("datasets", nargs="+", type=_pair, metavar="NAME=PARQUET_PATH")
 
@@ -89,7 +99,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--rows-per-file", type=int, default=maintenance.ROWS_PER_FILE)
 
     option = command(recluster, _one_table)
-    option("--spec", type=_spec, required=True, help=_spec.__doc__)
+    option("--spec", type=_spec, required=True, help=_SPEC_HELP)
     option("--rows-per-file", type=int, default=maintenance.ROWS_PER_FILE)
 
     command(publish, _one_table)
@@ -138,6 +148,17 @@ def rebuild(lake: Lakehouse, args: Arguments) -> None:
     rebuild_silver(lake.source(_source(args)), silver, args.spec, args.as_of)
 
 
+def rollback(lake: Lakehouse, args: Arguments) -> None:
+    """Take one day's deliveries out of a table that the flow keeps."""
+    silver = SequencedTarget(lake, _target(args), args.spec)
+    roll_back(lake.source(_source(args)), silver, day_of(INGESTION_TIME) == args.day)
+
+
+def purge(lake: Lakehouse, args: Arguments) -> None:
+    """Forget the old deletes of a table that the flow keeps."""
+    maintenance.purge_tombstones(lake.keyed(_table(args), args.spec.keys), args.before)
+
+
 def export(lake: Lakehouse, args: Arguments) -> None:
     """Write Parquet datasets into the landing folder as CSV change feeds."""
     datasets = {name: lake.spark.read.parquet(path) for name, path in args.datasets}
@@ -189,7 +210,7 @@ def _source_and_target(parser: argparse.ArgumentParser) -> None:
     for part in ("source-layer", "target-layer", "schema", "table"):
         parser.add_argument(f"--{part}", required=True)
     parser.add_argument("--target-table", help="the silver table, if it isn't named as --table")
-    parser.add_argument("--spec", type=_spec, required=True, help=_spec.__doc__)
+    parser.add_argument("--spec", type=_spec, required=True, help=_SPEC_HELP)
 
 
 def _strict_options(parser: argparse.ArgumentParser) -> None:
@@ -202,7 +223,6 @@ def _strict_options(parser: argparse.ArgumentParser) -> None:
 
 
 def _spec(text: str) -> TableSpec:
-    """sales_fact, tender_fact, events, or a JSON file with the fields of a TableSpec"""
     try:
         return FEEDS.get(text) or TableSpec(**json.loads(Path(text).read_text()))
     except (OSError, TypeError, ValueError) as problem:

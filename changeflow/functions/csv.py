@@ -46,6 +46,11 @@ def _unquote(field: Column) -> Column:
 def header_names(header: Column) -> Column:
     """The lower-cased names of a header line, null where one repeats. An empty line has none."""
     names = F.when(header != "", split_fields(F.lower(header))).otherwise(F.array())
+    # As the only element of an array, the header is split once and not again for every name.
+    return F.transform(F.array(names), _without_repeats)[0]
+
+
+def _without_repeats(names: Column) -> Column:
     return F.transform(names, lambda name, at: F.when(F.array_position(names, name) > at, name))
 
 

@@ -105,7 +105,8 @@ def annotate_histories(
     number = search_sorted(F.struct(*keys, *order), bounds, len(cuts))
     place = F.struct(F.struct(*keys).alias("key"), number.alias("number"))
     sliced = reduce(rows.where(is_long)).withColumn(_SLICE, place)
-    return whole(rows.where(~is_long)).unionByName(_slice_by_slice(sliced, order, looks))
+    long = _slice_by_slice(sliced, order, looks, tasks=2 * len(cuts))
+    return long.unionByName(whole(rows.where(~is_long)))
 
 
 class _Cut(NamedTuple):
@@ -133,7 +134,7 @@ def _find_cuts(positions: DataFrame, keys: Sequence[str], order: Sequence[str])
 
 
 def _slice_by_slice(
-    sliced: DataFrame, order: Sequence[str], looks: Mapping[str, Look]
+    sliced: DataFrame, order: Sequence[str], looks: Mapping[str, Look], tasks: int
 ) -> DataFrame:
     """Combine what each look sees within a row's slice with what it sees in the other slices."""
     position = F.struct(*order)
@@ -146,7 +147,8 @@ def _slice_by_slice(
     )
     whole = {name: look.combine(F.col(name), F.col("_far")[name]) for name, look in looks.items()}
     return (
-        sliced.withColumns(_over(looks, Window.partitionBy(_SLICE).orderBy(*order)))
+        sliced.repartition(tasks, _SLICE)
+        .withColumns(_over(looks, Window.partitionBy(_SLICE).orderBy(*order)))
         .join(F.broadcast(summaries), _SLICE, "left")
         .withColumns(whole)
         .drop(_SLICE, "_far")

@@ -1,7 +1,7 @@
 """Keeping tables quick to read and small to store. None of these jobs removes a file."""
 
 import math
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from changeflow.functions.clock import day_of
 from changeflow.functions.ranges import array_of, range_index
 from changeflow.operators.latest import has_key, latest_changes
+from changeflow.operators.merge import removal_rule
+from changeflow.operators.sequenced import DELETED
 from changeflow.session import materialize
 from changeflow.sources.keyed import KeyedTable
 from changeflow.sources.logs import ChangeLog, Interval, LogTable
@@ -75,6 +77,17 @@ def retained_changes(log: ChangeLog, spec: TableSpec, keep: timedelta) -> DataFr
     return recent.unionByName(latest_changes(log.read(Interval(before=cutoff)), spec))
 
 
+def purge_tombstones(state: KeyedTable, ingested_before: datetime) -> None:
+    """Forget the deletes that arrived before a moment, which would otherwise be kept for good.
+
+    A stale change can revive a key whose tombstone is gone, so choose a moment further back than
+    the source ever resends.
+    """
+    tombstones = state.read().where(DELETED)
+    expired = Interval(before=ingested_before).filter(tombstones, INGESTION_TIME)
+    state.merge(expired.select(*state.keys), removal_rule(state.keys))
+
+
 def sample_histories(changes: DataFrame, spec: TableSpec, share: float) -> DataFrame:
     """All changes of about ``share`` of the keys.
 

@@ -5,12 +5,16 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changeflow.operators import sequenced
 from changeflow.operators.conform import conform
 from changeflow.operators.histories import annotate_histories, following, sum_before
 from changeflow.operators.latest import greatest_per_key, has_key, latest_changes
+from changeflow.operators.merge import upsert_rule
 from changeflow.operators.records import as_declared
-from changeflow.operators.sequenced import current_rows, is_delete
+from changeflow.operators.sequenced import is_delete
 from changeflow.operators.snapshots import business_columns
+from changeflow.plans.targets import SequencedTarget
+from changeflow.session import cached
 from changeflow.sources.keyed import KeyedTable
 from changeflow.sources.logs import ALL_TIME, ChangeLog, Interval
 from changeflow.spec import TableSpec
@@ -21,9 +25,16 @@ MAX_BROADCAST_KEYS = 2_000_000
 def rebuild_silver(
     bronze: ChangeLog, silver: KeyedTable, spec: TableSpec, as_of: datetime | None = None
 ) -> None:
-    """Publish, as a new version, the table that bronze describes now or described at ``as_of``."""
+    """Publish, as a new version, the table that bronze describes now or described at ``as_of``.
+
+    A table that keeps tombstones gets them again, so that its flow can go on.
+    """
     known = ALL_TIME if as_of is None else Interval(before=as_of + timedelta(microseconds=1))
-    silver.overwrite(current_rows(bronze.read(known), spec))
+    changes = bronze.read(known)
+    if silver.exists() and sequenced.DELETED in silver.version().columns:
+        silver.overwrite(sequenced.merge_sequenced(silver.read().limit(0), changes, spec))
+    else:
+        silver.overwrite(sequenced.current_rows(changes, spec))
 
 
 def rollback_repairs(
@@ -35,17 +46,12 @@ def rollback_repairs(
     """What a sequenced table needs in order to forget the ``withdrawn`` changes.
 
     One row per key to ``repair``: ``remove`` it, ``restore`` it, or ``replace`` its row, with the
-    row that is current without those changes.
-
-    If the withdrawn rows are few enough, their keys are broadcast and all others are dropped at
-    the scan. Otherwise the log is reduced to one row per key before the join, so that a hot key
-    never reaches it.
+    row that is current without those changes. This needs only the log, and writes nothing.
     """
     keys = list(spec.keys)
     keyed = as_declared(changes, spec.columns).where(has_key(keys))
     bad, good = keyed.where(withdrawn), keyed.where(~withdrawn.eqNullSafe(True))
-    if bad.count() <= max_broadcast_keys:
-        good = good.join(F.broadcast(bad.select(*keys).distinct()), keys, "left_semi")
+    good = _narrowed_to(good, bad.select(*keys), max_broadcast_keys)
 
     def winners(rows: DataFrame, side: str) -> DataFrame:
         row = F.when(~is_delete(spec), F.struct(*spec.target_columns).dropFields(*keys))
@@ -64,6 +70,37 @@ def rollback_repairs(
     return conform(repairs, spec.target_columns | {"repair": "string"})
 
 
+def roll_back(
+    bronze: ChangeLog,
+    silver: SequencedTarget,
+    withdrawn: Column,
+    max_broadcast_keys: int = MAX_BROADCAST_KEYS,
+) -> None:
+    """Make a stored table forget the changes whose lineage is ``withdrawn``, all or nothing.
+
+    Each row or tombstone that such a change wrote falls back to the key's latest other change. A
+    key without one gets a tombstone that is older than any change. Bronze stays as it is.
+    """
+    spec, keys = silver.spec, list(silver.spec.keys)
+    tainted = silver.table.read().where(withdrawn).select(*keys)
+    good = sequenced.typed_changes(bronze.read(), spec).where(~withdrawn.eqNullSafe(True))
+    versions = sequenced.valid_versions(_narrowed_to(good, tainted, max_broadcast_keys), spec)
+    latest = greatest_per_key(versions, keys, sequenced.state_order(spec))
+    with cached(tainted.join(latest, keys, "left").fillna({sequenced.DELETED: True})) as repairs:
+        silver.table.merge(repairs, upsert_rule(keys))
+
+
+def _narrowed_to(changes: DataFrame, keys: DataFrame, max_broadcast_keys: int) -> DataFrame:
+    """Drop the changes of other keys at the scan, if the keys are few enough to broadcast.
+
+    Otherwise all changes stay. The caller reduces them to one row per key before it joins, so a hot
+    key never reaches a shuffled join.
+    """
+    if keys.count() > max_broadcast_keys:
+        return changes
+    return changes.join(F.broadcast(keys.distinct()), keys.columns, "left_semi")
+
+
 def version_history(changes: DataFrame, spec: TableSpec) -> DataFrame:
     """Every version of every key, with the interval of the sequence in which it was valid.
 

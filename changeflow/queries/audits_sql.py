@@ -82,7 +82,8 @@ BRONZE_COLUMN_PROFILE = " UNION ALL ".join(
 
 SITE_DELIVERY_GAPS = """
 WITH daily AS (
-    SELECT site_id, _ingestion_time::DATE AS delivered, COUNT(*) AS n FROM slip_changes GROUP BY ALL),
+    SELECT site_id, _ingestion_time::DATE AS delivered, COUNT(*) AS n
+    FROM slip_changes GROUP BY ALL),
 gaps AS (
     SELECT site_id, delivered + 1 AS gap_start,
            COALESCE(LEAD(delivered) OVER site - 1, (SELECT MAX(delivered) FROM daily)) AS gap_end,
@@ -104,6 +105,7 @@ SELECT * FROM (
            COALESCE(MAX(final_slips), 0) AS final_slips,
            {revenue("closing_revenue")} AS closing_revenue,
            {revenue("final_revenue")} AS final_revenue
-    FROM ({totals(in_cents("at_closing"), "closing")} UNION ALL BY NAME {totals(current(), "final")})
+    FROM ({totals(in_cents("at_closing"), "closing")}
+      UNION ALL BY NAME {totals(current(), "final")})
     WHERE sale_day IS NOT NULL GROUP BY site_id, sale_day)
 WHERE closing_slips <> final_slips OR closing_revenue <> final_revenue"""

@@ -77,7 +77,7 @@ def batch_load_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_site_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Slips and revenue per site, read by name through the catalog once a batch run is published."""
+    """Slips and revenue per site, read through the catalog once a batch run is published."""
     lake = _installation(spark, data_dir)
     _batch_job(lake).run()
     return site_revenue(spark.table(register(lake, BATCH_SILVER)))

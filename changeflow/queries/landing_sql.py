@@ -156,7 +156,8 @@ headers AS (
            {list(_SLIP_TYPES)} AS expected
     FROM files WHERE feed = 'sales_fact')
 SELECT file_path,
-       COALESCE(ARRAY_TO_STRING([n FOR n IN expected IF n NOT IN found], ','), '') AS missing_columns,
+       COALESCE(ARRAY_TO_STRING([n FOR n IN expected IF n NOT IN found], ','), '')
+           AS missing_columns,
        COALESCE(ARRAY_TO_STRING([n FOR n IN found IF n NOT IN expected], ','), '') AS added_columns,
        [n FOR n IN found IF n IN expected] <> [n FOR n IN expected IF n IN found] AS reordered,
        LIST_HAS_ALL(found, ['slip_seq_id', 'creation_date', 'operation_type']) AS mergeable

@@ -12,7 +12,8 @@ VERSION = f"creation_date, _ingestion_time, _source_file, {PAYLOAD}, operation_t
 CENTS = "TRY_CAST(CAST(amount_rp AS VARCHAR) AS DECIMAL(18, 2))"
 NOT_DELETE = "operation_type IS DISTINCT FROM 'D'"
 WATERMARK = """COALESCE(
-    (SELECT watermark FROM cdc_watermarks WHERE target_table = 'prod_silver.sales.sales_fact_batch'),
+    (SELECT watermark FROM cdc_watermarks
+     WHERE target_table = 'prod_silver.sales.sales_fact_batch'),
     TIMESTAMP '1970-01-01')"""
 
 

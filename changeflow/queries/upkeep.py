@@ -3,12 +3,12 @@
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from changeflow.feeds import SALES, SLIP_QUALITY_RULES
 from changeflow.functions.clock import day_of
 from changeflow.plans import maintenance, rebuild
 from changeflow.plans.quarantine import split_by_rules
+from changeflow.plans.targets import SequencedTarget
 from changeflow.queries.inputs import (
     BRONZE,
     SILVER,
@@ -18,10 +18,13 @@ from changeflow.queries.inputs import (
     stored,
     table_path,
 )
+from changeflow.sources.lakehouse import Lakehouse
 from changeflow.sources.replay import restore_runs
 from changeflow.spec import INGESTION_TIME
+from changeflow.streaming.silver import run_flow
 
 RETENTION = timedelta(hours=168)
+TOMBSTONE_LIFE = timedelta(days=14)
 SAMPLE_SHARE = 0.05
 RESTORE_POINT = datetime(2025, 3, 20, 12)
 WITHDRAWN_DAY = date(2025, 3, 19)
@@ -81,7 +84,29 @@ def rollback_bad_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebuild.rollback_repairs(read_changes(spark, data_dir), SALES, withdrawn)
 
 
+def silver_after_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The declarative flow's table after one day's deliveries were taken out of it again."""
+    lake = lake_over_changes(spark, data_dir)
+    silver = _flowed_silver(lake)
+    rebuild.roll_back(lake.source(BRONZE), silver, day_of(INGESTION_TIME) == WITHDRAWN_DAY)
+    return silver.read()
+
+
+def silver_tombstone_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flow's rows and tombstones after deletes older than two weeks were forgotten."""
+    lake = lake_over_changes(spark, data_dir)
+    silver = _flowed_silver(lake)
+    if newest := lake.source(BRONZE).last_ingestion():
+        maintenance.purge_tombstones(silver.table, ingested_before=newest - TOMBSTONE_LIFE)
+    return silver.read_with_tombstones()
+
+
 def slip_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history table: every version of every slip, with the interval in which it was valid."""
     history = rebuild.version_history(read_changes(spark, data_dir), SALES)
     return stored(history, SILVER.companion("history"))
+
+
+def _flowed_silver(lake: Lakehouse) -> SequencedTarget:
+    run_flow(lake, BRONZE, SILVER, SALES)
+    return SequencedTarget(lake, SILVER, SALES)

@@ -3,6 +3,7 @@
 from changeflow.queries.shared_sql import (
     NOT_DELETE,
     PAYLOAD,
+    SILVER,
     current,
     in_cents,
     latest,
@@ -36,6 +37,13 @@ FROM affected LEFT JOIN {current(f"NOT {_WITHDRAWN}")} repaired
   ON repaired.slip_seq_id = affected.slip_seq_id
 WHERE was_current OR repaired.slip_seq_id IS NOT NULL"""
 
+SILVER_AFTER_ROLLBACK = f"SELECT * FROM {current(f'NOT {_WITHDRAWN}')}"
+
+SILVER_TOMBSTONE_PURGE = f"""
+SELECT {SILVER}, NOT ({NOT_DELETE}) AS is_deleted FROM {in_cents(latest())}
+WHERE NOT is_deleted
+   OR _ingestion_time >= (SELECT MAX(_ingestion_time) - INTERVAL 14 DAY FROM slip_changes)"""
+
 SLIP_VERSION_HISTORY = f"""
 WITH kept AS (
     FROM slip_changes WHERE slip_seq_id IS NOT NULL AND creation_date IS NOT NULL

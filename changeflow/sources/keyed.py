@@ -81,11 +81,17 @@ class KeyedTable(VersionedTable):
         return self._read_files(newest, _touched(_files_of(newest), changes, self.keys[0]))
 
     def location(self) -> str:
-        """A path or glob under which a plain Parquet reader finds the current rows."""
-        files = self.files()
-        if len(files) > 1:
-            return f"{self.path}/{{{','.join(file.path for file in files)}}}"
-        return self._absolute(files[0]) if files else self._folder(self.version().number)
+        """Where a plain Parquet reader finds the current rows.
+
+        That is a folder after a full rewrite, and a glob that names every file after a partial one.
+        """
+        newest = self.version()
+        files, folder = _files_of(newest), version_name(newest.number)
+        if all(file.path.startswith(folder) for file in files):
+            return self._folder(newest.number)
+        if len(files) == 1:
+            return self._absolute(files[0])
+        return f"{self.path}/{{{','.join(file.path for file in files)}}}"
 
     def superseded_paths(self, keep: int) -> list[str]:
         """The table's own data files that none of the last ``keep`` versions needs."""

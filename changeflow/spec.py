@@ -59,6 +59,8 @@ class TableSpec:
     def __post_init__(self) -> None:
         if not self.keys:
             raise ValueError("a table needs at least one key column")
+        if mixed := [name for name in self.columns if name != name.lower()]:
+            raise ValueError(f"column names must be lower case: {', '.join(mixed)}")
         required = {*self.keys, self.sequence}
         named = {*required, *(self.tie_breakers or ()), *self.casts, *self.except_columns}
         if unknown := sorted(named - set(self.columns)):

@@ -74,8 +74,7 @@ def publish_effects(
         with cached(greatest_per_key(rows, [*spec.keys, INGESTION_TIME], order)) as per_run:
             steps = stack(state.table.read_around(per_run), per_run)
             output.append(_effects(steps, spec, tracked), batch)
-            latest = greatest_per_key(per_run, spec.keys, order)
-            state.table.merge(latest, upsert_rule(spec.keys, order), batch)
+            state.table.merge(per_run, upsert_rule(spec.keys, order), batch)
 
     changes = sequenced.typed_changes(lake.source(source).read_stream(), spec)
     drain(sequenced.valid_versions(changes, spec), lake.checkpoint_path(target), publish)

@@ -3,7 +3,7 @@ import os
 import pytest
 
 from changeflow.operators.histories import MIN_SLICE_ROWS_SETTING
-from changeflow.session import local_session
+from changeflow.session import CHECKPOINT_SETTING, local_session
 from changeflow.sources.lakehouse import Lakehouse
 from tests.odd_tables import write_empty_tables, write_odd_tables
 from tests.support import setting
@@ -13,11 +13,14 @@ from tests.support import setting
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
+        # The jobs are too short for the optimizing compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
         # A zone with a daylight saving gap within the test data: no result may depend on it.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = local_session("changeflow tests", cores=8, settings=settings)
+    session = local_session("changeflow tests", cores=4, settings=settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -32,6 +35,11 @@ def medium_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
     return write_odd_tables(tmp_path_factory.mktemp("odd"))
@@ -42,6 +50,11 @@ def empty_dir(tmp_path_factory):
     return write_empty_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["medium_dir", "odd_dir", "empty_dir"])
+def any_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lakehouse.under(spark, str(tmp_path))

@@ -47,7 +47,7 @@ _CODES = [*"IIIIUUUDD", "d", "D ", "X", "", None, 'a,"b"\n']
 _FILES = ["a.csv", "B.csv", "é 券.csv", "～.csv", "\U0001f9fe.csv"]
 
 _FIELDS = {
-    "slip_seq_id": ["1", "2", "3", "+4", "05", "6", "6.0", " 6", "7100000000", "9" * 20, "#REF!", ""],
+    "slip_seq_id": [*"123", "+4", "05", "6", "6.0", " 6", "7100000000", "9" * 20, "#REF!", ""],
     "creation_date": ["2025-03-09 02:30:00", "2025-04-07 01:00:00", "2025-04-31 01:00:00", ""],
     "start_date": ["2025-04-07 10:00:00", "2025-04-07", "2025-04-07T10:00:00", ""],
     "end_date": ["2025-04-07 10:00:09", "2025-04-07 24:00:00", "2025-04-07 10:00:60"],

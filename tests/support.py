@@ -1,13 +1,15 @@
 """Builders and comparisons that the tests share."""
 
+import io
 import math
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 
 from changeflow.feeds import SALES
 from changeflow.functions.names import ddl
@@ -96,6 +98,19 @@ def run_sql(data_dir, statement):
         return connection.sql(statement).to_arrow_table()
 
 
+def sql_rows(data_dir, statement):
+    """``run_sql`` as a list of tuples."""
+    columns = run_sql(data_dir, statement).columns
+    return list(zip(*(values.to_pylist() for values in columns)))
+
+
+def plan_of(rows):
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def comparable(table, digits=17):
     """An Arrow table as a multiset in which NaN equals NaN and doubles have so many digits."""
 
@@ -114,6 +129,20 @@ def assert_matches_sql(rows, data_dir, statement, digits=17):
     assert (list(found - expected)[:3], list(expected - found)[:3]) == ([], [])
 
 
+@contextmanager
+def dying_after(owner, method):
+    """Expect the job in this block to die as soon as the method has done its work."""
+    original = getattr(owner, method)
+
+    def work_and_die(*args, **kwargs):
+        original(*args, **kwargs)
+        raise Crash
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(owner, method, work_and_die)
+        yield
+
+
 @contextmanager
 def setting(spark, name, value):
     before = spark.conf.get(name, None)

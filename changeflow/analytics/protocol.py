@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.functions.clock import EPOCH, moment, whole_seconds_between
+from changeflow.operators.copies import fold_copies, unfold_copies
 from changeflow.operators.histories import annotate_histories, following, max_before, previous
 from changeflow.operators.latest import has_key
 from changeflow.operators.strict import operation_kind
-from changeflow.spec import DELETE, INGESTION_TIME, LINEAGE, UPDATE, TableSpec
+from changeflow.spec import DELETE, INGESTION_TIME, LINEAGE, SOURCE_FILE, UPDATE, TableSpec
 
 START = "start"
 
@@ -18,25 +19,20 @@ EXPECTED_TRANSITIONS = ("start>I", "I>U", "I>D", "U>U", "U>D", "D>I")
 def late_changes(changes: DataFrame, spec: TableSpec) -> DataFrame:
     """The changes that arrived after a newer version of their key, and how far behind they were.
 
-    The window sees one row per key and ingestion. Adaptive execution splits the join back to the
-    changes where one ingestion brought very many of a key.
+    Within an ingestion the older versions are put first, so that its rows never make each other
+    late.
     """
-    run, sequence, known = [*spec.keys, INGESTION_TIME], F.col(spec.sequence), F.col("newest_known")
-    placed = changes.where(has_key([*spec.keys, spec.sequence]))
-    extremes = [F.min(sequence).alias("low"), F.max(sequence).alias("high")]
-    late_runs = annotate_histories(
-        placed,
+    sequence, known = F.col(spec.sequence), F.col("newest_known")
+    version = [*spec.keys, spec.sequence]
+    annotated = annotate_histories(
+        changes.where(has_key(version)).select(*version, spec.operation, *LINEAGE),
         spec.keys,
-        [INGESTION_TIME],
-        {"newest_known": max_before(F.col("high"))},
-        reduce=lambda rows: rows.groupBy(*run).agg(*extremes),
-    ).where(F.col("low") < known)
-    behind = whole_seconds_between(sequence, known).alias("behind_seconds")
-    return (
-        placed.join(late_runs, run)
-        .where(sequence < known)
-        .select(*spec.keys, sequence, spec.operation, *LINEAGE, known, behind)
+        [INGESTION_TIME, spec.sequence, spec.operation, SOURCE_FILE],
+        {"newest_known": max_before(sequence)},
+        reduce=fold_copies,
     )
+    late = unfold_copies(annotated.where(sequence < known))
+    return late.withColumn("behind_seconds", whole_seconds_between(sequence, known))
 
 
 def tie_conflicts(changes: DataFrame, spec: TableSpec) -> DataFrame:

@@ -25,7 +25,7 @@ from changeflow.sources.csv_feed import export_feeds
 from changeflow.sources.lakehouse import Lakehouse, TableName
 from changeflow.sources.logs import LogTable
 from changeflow.spec import INGESTION_TIME, TableSpec
-from changeflow.streaming.ingest import ingest_feed
+from changeflow.streaming.ingest import ingest_feed, ingest_feeds
 from changeflow.streaming.silver import merge_stream, run_flow
 
 type Arguments = argparse.Namespace
@@ -56,7 +56,8 @@ def build_parser() -> argparse.ArgumentParser:
         run: Callable[[Lakehouse, Arguments], None],
         *option_groups: Callable[[argparse.ArgumentParser], None],
     ) -> Callable[..., argparse.Action]:
-        sub = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
+        name = run.__name__.replace("_", "-")
+        sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
         for add_options in (_locations, *option_groups):
             add_options(sub)
@@ -66,6 +67,10 @@ def build_parser() -> argparse.ArgumentParser:
     option("--spec", type=_spec, help="take column types from this spec instead of inferring them")
     option("--max-files", type=int, help="cut a backlog into loads of this many files")
 
+    option = command(ingest_all)
+    option("--layer", required=True)
+    option("--schema", required=True)
+
     command(stream, _source_and_target, _strict_options)
 
     option = command(batch, _source_and_target, _strict_options)
@@ -115,6 +120,11 @@ def ingest(lake: Lakehouse, args: Arguments) -> None:
     ingest_feed(lake, _table(args), args.spec.columns if args.spec else None, **limits)
 
 
+def ingest_all(lake: Lakehouse, args: Arguments) -> None:
+    """Load every landing folder into the bronze table of its name."""
+    ingest_feeds(lake, args.layer, args.schema)
+
+
 def stream(lake: Lakehouse, args: Arguments) -> None:
     """Stream new bronze rows into silver under the strict rules."""
     merge_stream(lake, _source(args), _target(args), args.spec, _strict(args))

@@ -1,9 +1,9 @@
 """Bringing rows into a declared schema."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.functions.names import Columns, quoted
+from changeflow.functions.names import Columns, ddl, quoted
 from changeflow.spec import INSERT, OPERATION
 
 
@@ -36,6 +36,11 @@ def with_absent_as_null(rows: DataFrame, columns: Columns) -> DataFrame:
     return rows.withColumns({name: F.lit(None).cast(columns[name]) for name in absent})
 
 
+def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
+    """A frame that the optimizer knows to be empty, and so removes from any plan."""
+    return spark.createDataFrame([], ddl(columns)).limit(0)
+
+
 def as_insert_feed(rows: DataFrame, operation: str = OPERATION) -> DataFrame:
     """Mark a plain snapshot as inserts. An existing operation column is kept, nulls and all."""
     if operation.lower() in (name.lower() for name in rows.columns):

@@ -14,19 +14,25 @@ Deletes are not remembered, and the result depends on where batches are cut: the
 update of a new key in one batch leave no row.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from changeflow.functions.names import quoted
 from changeflow.operators.conform import conform
 from changeflow.operators.latest import greatest_per_key, has_key, latest_changes
-from changeflow.operators.merge import IS_CHANGE, MergeRule, stack
+from changeflow.operators.merge import IS_CHANGE, MergeRule
 from changeflow.operators.records import as_declared
 from changeflow.spec import DELETE, INSERT, OPERATION_CODES, UPDATE, TableSpec
 
 BATCH = "_batch"
 MAY_WRITE = "_may_write"
 OTHER = "other"
+
 _OUTCOME = "_outcome"
+_WRITING = ("inserted", "updated")
+_REMOVING = ("deleted", "updated")
 
 
 def operation_kind(spec: TableSpec) -> Column:
@@ -42,48 +48,43 @@ def in_target_types(changes: DataFrame, spec: TableSpec) -> DataFrame:
 
 def merge_strict(stored: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFrame:
     """The table after one batch of changes."""
-    return strict_rule(spec)(_stack_latest(stored, changes, spec)).select(*stored.columns)
-
-
-def strict_rule(spec: TableSpec) -> MergeRule:
-    """The strict merge of at most one change per key."""
-
-    def keep_survivors(rows: DataFrame) -> DataFrame:
-        written = F.col(_OUTCOME).isin("inserted", "updated")
-        removed = F.col(_OUTCOME).isin("deleted", "updated")
-        survives = F.when(F.col(IS_CHANGE), written).otherwise(~removed)
-        return _with_outcome(rows, spec).where(survives)
-
-    return keep_survivors
+    outcome = F.col(_OUTCOME)
+    merged = [
+        F.when(outcome.isin(*_WRITING), _new(name)).otherwise(_old(name)).alias(name)
+        for name in stored.columns
+    ]
+    return (
+        _pair_up(_offered(changes, spec), stored, spec, "full")
+        .where(outcome != "deleted")
+        .select(*merged)
+        .where(has_key(spec.keys))
+    )
 
 
 def merge_effects(stored: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFrame:
     """The rows that a batch writes and removes, each with its ``change_type``."""
-    outcome, is_change = F.col(_OUTCOME), F.col(IS_CHANGE)
-    change_type = (
-        F.when(outcome == "inserted", "insert")
-        .when((outcome == "deleted") & ~is_change, "delete")
-        .when((outcome == "updated") & ~is_change, "update_preimage")
-        .when(outcome == "updated", "update_postimage")
-    )
-    return (
-        _with_outcome(_stack_latest(stored, changes, spec), spec)
-        .select(*stored.columns, change_type.alias("change_type"))
-        .where(F.col("change_type").isNotNull())
+
+    def image(side: Callable[[str], Column], change_type: str) -> Column:
+        return F.struct(*map(side, stored.columns), F.lit(change_type).alias("change_type"))
+
+    outcome = F.col(_OUTCOME)
+    replacement = F.array(image(_old, "update_preimage"), image(_new, "update_postimage"))
+    images = (
+        F.when(outcome == "inserted", F.array(image(_new, "insert")))
+        .when(outcome == "deleted", F.array(image(_old, "delete")))
+        .when(outcome == "updated", replacement)
     )
+    return _pair_up(_offered(changes, spec), stored, spec, "left").select(F.inline(images))
 
 
 def count_outcomes(stored: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFrame:
     """A dry run: the ``change_count`` of each ``outcome``. Every change counts exactly once."""
-    judged = [*spec.keys, spec.sequence]
     latest = greatest_per_key(changes, spec.keys, spec.order, count_as="offered")
-    rows = stack(stored.select(*judged), latest.select(*judged, spec.operation, "offered"))
-    keyed, offered = has_key(spec.keys), F.col("offered")
-    winner = F.when(keyed, F.col(_OUTCOME)).otherwise("null_key")
-    losers = F.when(keyed, "superseded").otherwise("null_key")
+    keyless, offered = F.col("keyless"), F.col("offered")
+    winner = F.when(keyless, "null_key").otherwise(F.col(_OUTCOME))
+    losers = F.when(keyless, "null_key").otherwise("superseded")
     return (
-        _with_outcome(rows, spec)
-        .where(IS_CHANGE)
+        _pair_up(latest.withColumn("keyless", ~has_key(spec.keys)), stored, spec, "left")
         .select(F.stack(F.lit(2), winner, F.lit(1).cast("bigint"), losers, offered - 1))
         .toDF("outcome", "changes")
         .groupBy("outcome")
@@ -92,6 +93,27 @@ def count_outcomes(stored: DataFrame, changes: DataFrame, spec: TableSpec) -> Da
     )
 
 
+def strict_rule(spec: TableSpec) -> MergeRule:
+    """``merge_strict`` for a stored table, given at most one change per key."""
+
+    def keep_survivors(rows: DataFrame) -> DataFrame:
+        per_key, is_change = Window.partitionBy(*spec.keys), F.col(IS_CHANGE)
+
+        def value_of(side: Column, name: str) -> Column:
+            return F.max(F.when(side, F.col(name))).over(per_key)
+
+        judged = _outcome(
+            code=value_of(is_change, spec.operation),
+            is_stored=F.bool_or(~is_change).over(per_key),
+            is_current=value_of(is_change, spec.sequence) >= value_of(~is_change, spec.sequence),
+        )
+        outcome = F.col(_OUTCOME)
+        survives = F.when(is_change, outcome.isin(*_WRITING)).otherwise(~outcome.isin(*_REMOVING))
+        return rows.withColumn(_OUTCOME, judged).where(survives)
+
+    return keep_survivors
+
+
 def latest_per_batch(changes: DataFrame, spec: TableSpec, batch: Column) -> DataFrame:
     """The latest change of each complete key in each batch, with the batch as ``_batch``."""
     keyed = as_declared(changes, spec.columns).where(has_key(spec.keys)).withColumn(BATCH, batch)
@@ -138,39 +160,40 @@ def writer_order(spec: TableSpec) -> list[str]:
     return [spec.sequence, IS_CHANGE, BATCH]
 
 
-def _stack_latest(stored: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFrame:
-    latest = latest_changes(as_declared(changes, spec.columns), spec)
-    return stack(stored, in_target_types(latest, spec))
-
-
-def _with_outcome(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Tell both the stored row and the change of each key what the change does."""
-    per_key = Window.partitionBy(*spec.keys)
-    is_change = F.col(IS_CHANGE)
-
-    def value_of(side: Column, name: str) -> Column:
-        return F.max(F.when(side, F.col(name))).over(per_key)
-
-    is_current = value_of(is_change, spec.sequence) >= value_of(~is_change, spec.sequence)
-    facts = {
-        "_code": value_of(is_change, spec.operation),
-        "_is_stored": F.bool_or(~is_change).over(per_key),
-        "_is_current": is_current,
-    }
-    code = F.col("_code")
+def _outcome(code: Column, is_stored: Column, is_current: Column) -> Column:
+    """What a key's latest change does, by the table at the top of this module."""
     matched = (
         F.when(code == INSERT, "insert_ignored")
         .when(code == DELETE, "deleted")
-        .when(code == UPDATE, F.when(F.col("_is_current"), "updated").otherwise("stale_update"))
+        .when(code == UPDATE, F.when(is_current, "updated").otherwise("stale_update"))
     )
     unmatched = (
         F.when(code == INSERT, "inserted")
         .when(code == DELETE, "delete_without_row")
         .when(code == UPDATE, "update_without_row")
     )
-    outcome = F.when(F.col("_is_stored"), matched).otherwise(unmatched)
-    return (
-        rows.withColumns(facts)
-        .withColumn(_OUTCOME, F.coalesce(outcome, F.lit("unknown_code")))
-        .drop(*facts)
+    return F.coalesce(F.when(is_stored, matched).otherwise(unmatched), F.lit("unknown_code"))
+
+
+def _offered(changes: DataFrame, spec: TableSpec) -> DataFrame:
+    return in_target_types(latest_changes(as_declared(changes, spec.columns), spec), spec)
+
+
+def _pair_up(latest: DataFrame, stored: DataFrame, spec: TableSpec, how: str) -> DataFrame:
+    """Join each key's change to its stored row. The join reuses the deduplication's shuffle."""
+    outcome = _outcome(
+        code=_new(spec.operation),
+        is_stored=_old(spec.keys[0]).isNotNull(),
+        is_current=_new(spec.sequence) >= _old(spec.sequence),
     )
+    same_key = [_new(key) == _old(key) for key in spec.keys]
+    pairs = latest.alias("new").join(stored.alias("old"), same_key, how)
+    return pairs.withColumn(_OUTCOME, outcome)
+
+
+def _old(name: str) -> Column:
+    return F.col(f"old.{quoted(name)}")
+
+
+def _new(name: str) -> Column:
+    return F.col(f"new.{quoted(name)}")

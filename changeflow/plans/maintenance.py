@@ -72,9 +72,8 @@ def retained_changes(log: ChangeLog, spec: TableSpec, keep: timedelta) -> DataFr
     newest = log.last_ingestion()
     if newest is None:
         return log.read()
-    cutoff = newest - keep
-    recent = log.read(Interval(after=cutoff - timedelta(microseconds=1)))
-    return recent.unionByName(latest_changes(log.read(Interval(before=cutoff)), spec))
+    old = Interval.before(newest - keep)
+    return log.read(Interval(after=old.until)).unionByName(latest_changes(log.read(old), spec))
 
 
 def purge_tombstones(state: KeyedTable, ingested_before: datetime) -> None:
@@ -84,7 +83,7 @@ def purge_tombstones(state: KeyedTable, ingested_before: datetime) -> None:
     the source ever resends.
     """
     tombstones = state.read().where(DELETED)
-    expired = Interval(before=ingested_before).filter(tombstones, INGESTION_TIME)
+    expired = Interval.before(ingested_before).filter(tombstones, INGESTION_TIME)
     state.merge(expired.select(*state.keys), removal_rule(state.keys))
 
 

@@ -1,6 +1,6 @@
 """What can be worked out again from bronze: past states, repairs and full history."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from changeflow.operators.snapshots import business_columns
 from changeflow.plans.targets import SequencedTarget
 from changeflow.session import cached
 from changeflow.sources.keyed import KeyedTable
-from changeflow.sources.logs import ALL_TIME, ChangeLog, Interval
+from changeflow.sources.logs import ChangeLog, Interval
 from changeflow.spec import TableSpec
 
 MAX_BROADCAST_KEYS = 2_000_000
@@ -29,8 +29,7 @@ def rebuild_silver(
 
     A table that keeps tombstones gets them again, so that its flow can go on.
     """
-    known = ALL_TIME if as_of is None else Interval(before=as_of + timedelta(microseconds=1))
-    changes = bronze.read(known)
+    changes = bronze.read(Interval(until=as_of))
     if silver.exists() and sequenced.DELETED in silver.version().columns:
         silver.overwrite(sequenced.merge_sequenced(silver.read().limit(0), changes, spec))
     else:

@@ -51,7 +51,7 @@ def batch_crash_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after a run that died before storing its watermark, and a restart on more bronze."""
     lake = _installation(spark, data_dir)
     doomed = _batch_job(lake)
-    backlog = doomed.backlog(before=CRASH_TIME)
+    backlog = doomed.backlog(until=CRASH_TIME - datetime.resolution)
     if backlog.new_rows:
         doomed.merge(backlog)
     restarted = _batch_job(lake)

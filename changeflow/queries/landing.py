@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from changeflow.analytics import landing
 from changeflow.analytics.deliveries import unfit_values
 from changeflow.feeds import SALES, SLIP_FEED_COLUMNS, TENDERS
-from changeflow.functions.names import Columns, ddl
-from changeflow.operators.conform import with_absent_as_null
+from changeflow.functions.names import Columns
+from changeflow.operators.conform import no_rows, with_absent_as_null
 from changeflow.operators.records import as_declared
 from changeflow.plans.chain import Chain, SilverJob
 from changeflow.plans.targets import StrictOptions
@@ -31,7 +31,7 @@ from changeflow.sources.csv_feed import export_feeds
 from changeflow.sources.lakehouse import Lakehouse, TableName
 from changeflow.sources.replay import land_files
 from changeflow.spec import DELETE, INGESTION_TIME, LINEAGE, OPERATION, SOURCE_FILE, TableSpec
-from changeflow.streaming.ingest import ingest_feed
+from changeflow.streaming.ingest import ingest_feed, ingest_feeds
 
 
 def ingest_landing_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,14 +48,13 @@ def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest every feed into a bronze table of its own, and report what each file brought."""
-    lake, files = empty_lake(spark), read_table(spark, data_dir, "landing_files")
-    land_files(files, lake.landing)
+    lake = empty_lake(spark)
+    land_files(read_table(spark, data_dir, "landing_files"), lake.landing)
     columns = {SOURCE_FILE: "string", "slip_seq_id": "bigint", OPERATION: "string"}
-    loaded = spark.createDataFrame([], ddl(columns | {"feed": "string"})).limit(0)
-    for (feed,) in sorted(files.select("feed").distinct().collect()):
-        bronze = TableName.in_environment(ENVIRONMENT, "bronze", SCHEMA, feed)
-        ingest_feed(lake, bronze)
-        loaded = loaded.union(_read_bronze(lake, bronze, columns).withColumn("feed", F.lit(feed)))
+    loaded = no_rows(spark, columns | {"feed": "string"})
+    for bronze in ingest_feeds(lake, BRONZE.layer, SCHEMA):
+        rows = _read_bronze(lake, bronze, columns)
+        loaded = loaded.union(rows.withColumn("feed", F.lit(bronze.table)))
     return loaded.groupBy(F.col(SOURCE_FILE).alias("file_path"), "feed").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("slip_seq_id").alias("distinct_slips"),

@@ -96,7 +96,8 @@ def revenue(amount: str) -> str:
 
 def seconds(start: str, end: str) -> str:
     """The whole seconds from ``start`` to ``end``, towards minus infinity."""
-    return f"FLOOR((EPOCH_US({end}) - EPOCH_US({start})) / 1000000)::BIGINT"
+    micros = f"(EPOCH_US({end}) - EPOCH_US({start}))"
+    return f"({micros} // 1000000 - ({micros} % 1000000 < 0)::INT)"
 
 
 CLEAN_EXTRACT = in_cents(latest(table="slip_extract", order=f"creation_date, {PAYLOAD}"))

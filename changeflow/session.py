@@ -8,9 +8,6 @@ from contextlib import AbstractContextManager, contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-_ADAPTIVE_CACHE_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
-_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_OPEN_COST_SETTING = "spark.sql.files.openCostInBytes"
 
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -64,17 +61,22 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows cached for a few actions. Lineage stays, so lost blocks are computed again."""
-    with _unless_set(rows.sparkSession, _ADAPTIVE_CACHE_SETTING, "true"):
-        rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    short_lived = {
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+        # Encoding the columns would cost more than all the reads that follow.
+        "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    }
+    with _unless_set(rows.sparkSession, short_lived):
+        try:
+            yield rows.persist()
+        finally:
+            rows.unpersist()
 
 
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """Within this block Spark lists files with one task per core, not one per file."""
-    return _unless_set(spark, _LISTING_TASKS_SETTING, str(spark.sparkContext.defaultParallelism))
+    tasks = str(spark.sparkContext.defaultParallelism)
+    return _unless_set(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
 
 
 def packed_files(spark: SparkSession) -> AbstractContextManager[None]:
@@ -83,17 +85,20 @@ def packed_files(spark: SparkSession) -> AbstractContextManager[None]:
     By default every file counts as 4 MB or more, so a crowd of small files gets most of the tasks
     and leaves few for the large ones.
     """
-    return _unless_set(spark, _OPEN_COST_SETTING, "64k")
+    return _unless_set(spark, {"spark.sql.files.openCostInBytes": "64k"})
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
-    """Apply a setting for a while, unless the session has its own."""
-    is_free = spark.conf.get(setting, None) is None
-    if is_free:
-        spark.conf.set(setting, value)
+def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those settings for a while that the session leaves open.
+
+    Jobs in other threads may see them come and go, so none of them may affect a result.
+    """
+    free = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in free:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        if is_free:
-            spark.conf.unset(setting)
+        for name in free:
+            spark.conf.unset(name)

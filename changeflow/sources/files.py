@@ -23,6 +23,12 @@ class Files:
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
+    def folders_in(self, path: str) -> list[str]:
+        """The names of a folder's subfolders, but for those that Spark takes for hidden."""
+        entries = self._system.listStatus(self._path(path)) if self.exists(path) else []
+        names = [entry.getPath().getName() for entry in entries if entry.isDirectory()]
+        return sorted(name for name in names if not name.startswith((".", "_")))
+
     def sizes(self, pattern: str) -> dict[str, int]:
         """The names and sizes in bytes of the files that match a glob."""
         matches = self._system.globStatus(self._path(pattern)) or []

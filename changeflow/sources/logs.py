@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import replace
 from datetime import datetime
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,22 +15,28 @@ from changeflow.sources.files import Files
 from changeflow.sources.versions import SchemaConflictError, StreamBatch, Version, VersionedTable
 from changeflow.spec import INGESTION_TIME
 
+_LOADED = "files"
 # The leading underscore hides a compacted copy from readers of the whole table folder.
 _COMPACTED = "_compacted/files"
 
 
 class Interval(NamedTuple):
-    """The times strictly between two bounds, either of which may be open."""
+    """The times later than ``after``, up to and including ``until``. Either may be left open."""
 
     after: datetime | None = None
-    before: datetime | None = None
+    until: datetime | None = None
+
+    @classmethod
+    def before(cls, end: datetime) -> Self:
+        """The times strictly before a moment."""
+        return cls(until=end - datetime.resolution)
 
     def filter(self, rows: DataFrame, name: str) -> DataFrame:
         """The rows whose column ``name`` lies in the interval."""
         if self.after is not None:
             rows = rows.where(F.col(name) > moment(self.after))
-        if self.before is not None:
-            rows = rows.where(F.col(name) < moment(self.before))
+        if self.until is not None:
+            rows = rows.where(F.col(name) <= moment(self.until))
         return rows
 
 
@@ -75,8 +81,8 @@ class LogTable(VersionedTable):
 
         def fill(draft: Version, folder: str) -> Version:
             widened = _widen(draft, dict(rows.dtypes))
-            rows.write.parquet(folder)
-            return self._measure(widened, folder)
+            rows.write.parquet(f"{folder}/{_LOADED}")
+            return self._measure(widened, f"{folder}/{_LOADED}")
 
         self._write(fill, batch)
 
@@ -130,10 +136,10 @@ class LogTable(VersionedTable):
     def _overlapping(self, numbers: Iterable[int], ingested: Interval) -> Iterator[int]:
         """Those of the versions that may hold rows of the interval, newest first."""
         for version in map(self.version, sorted(numbers, reverse=True)):
-            first, until = _time(version, "load_from"), _time(version, "table_until")
-            if until is None or (ingested.after and until <= ingested.after):
+            first, last = _time(version, "load_from"), _time(version, "table_until")
+            if last is None or (ingested.after and last <= ingested.after):
                 return
-            if first and (ingested.before is None or first < ingested.before):
+            if first and (ingested.until is None or first <= ingested.until):
                 yield version.number
 
 

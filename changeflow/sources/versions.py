@@ -15,6 +15,7 @@ from typing import Any, ClassVar, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from changeflow.functions.names import Columns, ddl
+from changeflow.operators.conform import no_rows
 from changeflow.session import batched_listing
 from changeflow.sources.files import Files
 
@@ -126,7 +127,7 @@ class VersionedTable:
 
     def _scan(self, columns: Columns, paths: Sequence[str]) -> DataFrame:
         if not paths:
-            return self.spark.createDataFrame([], ddl(columns)).limit(0)
+            return no_rows(self.spark, columns)
         with batched_listing(self.spark):
             return self.spark.read.schema(ddl(columns)).parquet(*paths, recursiveFileLookup=True)
 

@@ -16,6 +16,7 @@ from changeflow.queries.inputs import TABLES, table_path
 from tests.support import arrow_table
 
 _HOT_SLIP = 7
+_SLIPS = [-(2**63), *range(150), 2**63 - 1]
 _TICK = timedelta(microseconds=1)
 _GAP = datetime(2025, 3, 9, 2, 30)
 _RUNS = [
@@ -35,12 +36,14 @@ _RUNS = [
 ]
 _CREATED = [
     None,
+    datetime.min,
     datetime(1969, 12, 31, 23, 59, 59, 500_000),
     _GAP - timedelta(hours=24),
     _GAP,
     _GAP + _TICK,
     datetime(2025, 3, 19, 1),
     datetime(2035, 1, 1),
+    datetime.max,
 ]
 _AMOUNTS = [None, 0.0, -0.0, 1.001, 1.002, 1.005, -2.675, 0.1 + 0.2, 1e16, math.inf, math.nan]
 _CODES = [*"IIIIUUUDD", "d", "D ", "X", "", None, 'a,"b"\n']
@@ -100,7 +103,7 @@ def _slip(draw):
     start = draw.choice([None, _GAP, _GAP, datetime(2025, 3, 19, 23, 59, 59)])
     elapsed = timedelta(seconds=draw.choice([-5, 0.5, 1, 20.5, 60, 3_600, 3_601]))
     return {
-        "slip_seq_id": draw.choices([_HOT_SLIP, None, draw.randrange(150)], [6, 1, 11])[0],
+        "slip_seq_id": draw.choices([_HOT_SLIP, None, draw.choice(_SLIPS)], [6, 1, 11])[0],
         "creation_date": draw.choice(_CREATED),
         "site_id": draw.choices([1, 2, 3, None], [30, 8, 1, 4])[0],
         "start_date": start,

@@ -65,7 +65,7 @@ def test_a_silver_job(run, lake, job):
     run(f"ingest {BRONZE}")
     run(job)
     land(lake, "changes.csv", CHANGES, STOCK)
-    run(f"ingest {BRONZE}")
+    run("ingest-all --layer dev_bronze --schema shop")
     run(job)
     assert stock(lake, "units") == {("a", 7)}
 

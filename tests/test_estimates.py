@@ -10,7 +10,7 @@ from changeflow.analytics.models import VoidRiskModel, void_examples
 from changeflow.functions.clock import moment
 from changeflow.queries import estimates
 from changeflow.queries.inputs import read_changes
-from changeflow.queries.shared_sql import PAYLOAD, WATERMARK, ordered
+from changeflow.queries.shared_sql import PAYLOAD, WATERMARK, ordered, seconds
 from tests.support import run_sql, sql_rows
 
 FIRST_INSERTS = f"""
@@ -37,8 +37,8 @@ def test_distinct_keys_are_within_five_percent(spark, any_dir):
 
 
 def test_lag_percentiles_are_within_half_a_percent_of_their_rank(spark, any_dir):
-    exact = """
-        SELECT site_id, LIST_SORT(LIST(FLOOR(EPOCH(_ingestion_time - creation_date))::BIGINT))
+    exact = f"""
+        SELECT site_id, LIST_SORT(LIST({seconds("creation_date", "_ingestion_time")}))
         FROM slip_changes WHERE creation_date IS NOT NULL GROUP BY site_id"""
     lags_by_site = dict(sql_rows(any_dir, exact))
     for row in estimates.approx_arrival_lag(spark, any_dir).collect():

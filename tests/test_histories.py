@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from changeflow.operators.copies import fold_copies, unfold_copies
 from changeflow.operators.histories import (
     annotate_histories,
     following,
@@ -14,7 +15,7 @@ from changeflow.operators.histories import (
     previous,
     sum_before,
 )
-from tests.support import comparable, frame, hour, plan_of
+from tests.support import bag, comparable, frame, hour, plan_of
 
 COLUMNS = {"key": "int", "at": "timestamp_ntz", "tie": "double", "step": "int", "value": "int"}
 ORDER = ["at", "tie", "step"]
@@ -75,3 +76,11 @@ def test_a_crowd_of_copies_is_reduced_before_the_window(spark):
     annotated = annotate_histories(copies, ["key"], ORDER, looks(), lambda rows: rows.distinct())
     found = annotated.select("step", "before", "after").orderBy("step").collect()
     assert list(map(tuple, found)) == [(0, None, 1), (1, 0, 2), (2, 1, None)]
+
+
+def test_unfolding_restores_a_crowd_in_several_tasks(spark):
+    rows = frame(spark, [(None,)] * 50_001 + [(1,)] * 10_000 + [(2,)], {"key": "int"})
+    folded = fold_copies(rows)
+    assert (folded.count(), bag(unfold_copies(folded))) == (3, bag(rows))
+    placed = bag(unfold_copies(folded).withColumn("task", F.spark_partition_id()))
+    assert max(placed.values()) < 50_000

@@ -9,10 +9,16 @@ import pytest
 from changeflow.analytics.landing import infer_schemas, schema_of
 from changeflow.operators.records import as_declared
 from changeflow.queries.inputs import TABLES
+from changeflow.sources import landing
 from changeflow.sources.csv_feed import export_feeds
 from changeflow.sources.logs import LogTable
 from changeflow.sources.replay import land_files
-from changeflow.streaming.ingest import MAX_NEW_COLUMNS, TooManyColumnsError, ingest_feed
+from changeflow.streaming.ingest import (
+    MAX_NEW_COLUMNS,
+    TooManyColumnsError,
+    ingest_feed,
+    ingest_feeds,
+)
 from tests.support import BRONZE, bag, data_files, dying_after, frame, land, setting
 
 
@@ -110,7 +116,8 @@ def test_a_backlog_can_be_cut_into_loads(lake):
 
 
 @pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
-def test_a_large_file_is_read_in_blocks(spark, lake, broadcast_bytes):
+def test_a_large_file_is_read_in_blocks(spark, lake, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(landing, "STRETCH_BYTES", 10_000)
     lines = [f"n{number},{number}" for number in range(3_000)]
     land(lake, "large.csv", "\n".join(["NAME,ID", *lines, "NAME,ID"]))
     land(lake, "small.csv", "ID,NAME\n-1,small\n")
@@ -137,6 +144,15 @@ def test_a_flood_of_new_columns_is_refused(lake):
     assert lake.log(BRONZE).count() == 0
 
 
+def test_a_broken_feed_does_not_stop_the_others(lake):
+    other = BRONZE.companion("other")
+    land(lake, "a.csv", ",".join(map(str, range(MAX_NEW_COLUMNS + 1))))
+    land(lake, "a.csv", "ID\n1\n", other)
+    with pytest.raises(TooManyColumnsError):
+        ingest_feeds(lake, BRONZE.layer, BRONZE.schema)
+    assert bag(lake.log(other).read(), "id") == {(1,): 1}
+
+
 def test_landing_an_archive_replaces_no_file_and_stays_in_its_folder(spark, lake):
     land(lake, "a.csv", "kept")
     land_files(archive(spark, {"sales_fact/a.csv": "new", "sales_fact/b.csv": "new"}), lake.landing)

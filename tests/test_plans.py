@@ -20,6 +20,7 @@ SHUFFLE_BUDGETS = {
     batches.watermark_missed_changes: 2,
     landing.landing_header_drift: 0,
     upkeep.rollback_bad_ingestion: 3,
+    audits.out_of_order_changes: 2,
     audits.sequence_tie_conflicts: 1,
     audits.operation_transitions: 2,
     audits.update_column_changes: 2,

@@ -162,14 +162,14 @@ class TestLogTable:
         assert log.count() == 3
 
     def test_an_interval_opens_only_the_loads_within_it(self, log):
-        middle = log.read(Interval(after=hour(1), before=hour(3)))
+        middle = log.read(Interval(after=hour(1), until=hour(2)))
         assert (bag(middle, "slip_seq_id"), len(middle.inputFiles())) == ({(2,): 1}, 1)
         assert log.read(Interval(after=log.last_ingestion())).inputFiles() == []
 
     def test_a_load_with_older_times_is_still_found(self, spark, log):
         log.append(frame(spark, [change(4, "I", 1, ingested=0)]))
         assert bag(log.read(Interval(after=hour(2))), "slip_seq_id") == {(3,): 1}
-        assert bag(log.read(Interval(before=hour(1))), "slip_seq_id") == {(4,): 1}
+        assert bag(log.read(Interval.before(hour(1))), "slip_seq_id") == {(4,): 1}
 
     def test_compaction_serves_batch_readers_and_hides_from_streams(self, spark, lake, log):
         def newly_streamed():

@@ -63,9 +63,8 @@ def build_parser() -> argparse.ArgumentParser:
             add_options(sub)
         return sub.add_argument
 
-    option = command(ingest, _one_table)
+    option = command(ingest, _one_table, _batch_size)
     option("--spec", type=_spec, help="take column types from this spec instead of inferring them")
-    option("--max-files", type=int, help="cut a backlog into loads of this many files")
 
     option = command(ingest_all)
     option("--layer", required=True)
@@ -78,7 +77,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--watermark-column", default=INGESTION_TIME, help="the time that tells what is new")
     option("--span-hours", type=float, help="work off the backlog in batches of this length")
 
-    command(flow, _source_and_target)
+    command(flow, _source_and_target, _batch_size)
 
     option = command(chain, _strict_options)
     option("--environment", required=True, help="the prefix of the layers, such as dev or prod")
@@ -116,8 +115,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def ingest(lake: Lakehouse, args: Arguments) -> None:
     """Load the new CSV files of a landing folder into bronze."""
-    limits = {"maxFilesPerTrigger": args.max_files} if args.max_files else {}
-    ingest_feed(lake, _table(args), args.spec.columns if args.spec else None, **limits)
+    ingest_feed(lake, _table(args), args.spec.columns if args.spec else None, **_limits(args))
 
 
 def ingest_all(lake: Lakehouse, args: Arguments) -> None:
@@ -144,7 +142,7 @@ def batch(lake: Lakehouse, args: Arguments) -> None:
 
 def flow(lake: Lakehouse, args: Arguments) -> None:
     """Stream new bronze rows into a declared silver table in which the highest sequence wins."""
-    run_flow(lake, _source(args), _target(args), args.spec)
+    run_flow(lake, _source(args), _target(args), args.spec, **_limits(args))
 
 
 def chain(lake: Lakehouse, args: Arguments) -> None:
@@ -223,6 +221,10 @@ def _source_and_target(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--spec", type=_spec, required=True, help=_SPEC_HELP)
 
 
+def _batch_size(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--max-files", type=int, help="cut a backlog into batches of so many files")
+
+
 def _strict_options(parser: argparse.ArgumentParser) -> None:
     flags = {
         "--refuse-null-keys": "fail a batch that would insert a null key",
@@ -258,5 +260,9 @@ def _target(args: Arguments) -> TableName:
     return TableName(args.target_layer, args.schema, args.target_table or args.table)
 
 
+def _limits(args: Arguments) -> dict[str, int]:
+    return {"maxFilesPerTrigger": args.max_files} if args.max_files else {}
+
+
 def _strict(args: Arguments) -> StrictOptions:
     return StrictOptions(args.refuse_null_keys, args.load_by_load)

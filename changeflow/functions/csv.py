@@ -16,7 +16,7 @@ _FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 _QUOTED_FIELD = r'(?s)^".*"\z'
 
 # What a field must look like to fit a type. Casts alone would also accept padded text.
-_INTEGER = r"^[+-]?[0-9]+\z"
+_INTEGER = r"^[+-]?[0-9]++\z"
 _NUMBER = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _TIMESTAMP = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 _SHAPES = {"int": _INTEGER, "bigint": _INTEGER, "double": _NUMBER, "timestamp_ntz": _TIMESTAMP}

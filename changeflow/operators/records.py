@@ -91,11 +91,15 @@ def with_fields(records: DataFrame, columns: Columns) -> tuple[DataFrame, dict[s
 def field_types(records: DataFrame, *groups: str) -> DataFrame:
     """Per group and ``column_name``, the bit set of ``types`` that all its values fit."""
     fields = F.posexplode("fields").alias("place", "text")
+    name, types = F.get("names", F.col("place")), csv.fitting_types(F.col("text"))
+    # As the argument of bit_and, each field would be examined twice.
     return (
         records.withColumn("fields", csv.split_fields(F.col("line")))
         .select(*groups, "names", fields)
-        .groupBy(*groups, F.get("names", F.col("place")).alias("column_name"))
-        .agg(F.bit_and(csv.fitting_types(F.col("text"))).alias("types"))
+        .select(*groups, name.alias("column_name"), types.alias("types"))
+        .distinct()
+        .groupBy(*groups, "column_name")
+        .agg(F.bit_and("types").alias("types"))
         .where(F.col("column_name").isNotNull())
     )
 

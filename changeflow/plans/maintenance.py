@@ -11,7 +11,7 @@ from changeflow.functions.ranges import array_of, range_index
 from changeflow.operators.latest import has_key, latest_changes
 from changeflow.operators.merge import removal_rule
 from changeflow.operators.sequenced import DELETED
-from changeflow.session import materialize
+from changeflow.session import materialize, packed_files
 from changeflow.sources.keyed import KeyedTable
 from changeflow.sources.logs import ChangeLog, Interval, LogTable
 from changeflow.spec import INGESTION_TIME, TableSpec
@@ -27,7 +27,8 @@ def recluster(table: KeyedTable, rows_per_file: int = ROWS_PER_FILE, min_files:
 
 def compact_by_day(log: LogTable, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Pack the loads since the last compaction into as few files per ingestion day as fit them."""
-    log.compact(lambda stored: _one_task_per_file(stored, rows_per_file))
+    with packed_files(log.spark):
+        log.compact(lambda stored: _one_task_per_file(stored, rows_per_file))
 
 
 def _one_task_per_file(stored: DataFrame, rows_per_file: int) -> DataFrame:

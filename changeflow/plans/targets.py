@@ -188,7 +188,8 @@ class SequencedTarget:
 
         A key's latest change wins unless the stored row is greater by ``precedence``. That is by
         default the whole order of versions; name fewer columns if the table was seeded with rows
-        whose tie-breakers are unknown.
+        whose tie-breakers are unknown. A change without a key fails the batch, unless an
+        expectation drops it.
         """
         spec, order = self.spec, sequenced.state_order(self.spec)
         checked = typed.withColumn(FAILED_RULES, failed_rules(spec.expectations))

@@ -93,6 +93,6 @@ def deliver_by_day(lake: Lakehouse, data_dir: str, feed: str = SALES_FEED) -> It
     return replay_files(read_feed_files(lake.spark, data_dir, feed), lake.landing)
 
 
-def with_landing_paths(rows: DataFrame, lake: Lakehouse) -> DataFrame:
-    """Shorten ``_source_file`` to the path within the landing folder."""
-    return rows.withColumn(SOURCE_FILE, relative_source_file(lake.spark, lake.landing))
+def with_landing_paths(rows: DataFrame, lake: Lakehouse, bronze: TableName) -> DataFrame:
+    """Shorten ``_source_file`` to the path within the feed's landing folder."""
+    return rows.withColumn(SOURCE_FILE, relative_source_file(lake.spark, lake.landing_path(bronze)))

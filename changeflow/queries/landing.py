@@ -160,7 +160,7 @@ def _ingest_sales(spark: SparkSession, data_dir: str, shown: Columns) -> DataFra
 
 def _read_bronze(lake: Lakehouse, name: TableName, columns: Columns) -> DataFrame:
     rows = with_absent_as_null(lake.log(name).read(), columns)
-    return with_landing_paths(as_declared(rows, columns), lake)
+    return with_landing_paths(as_declared(rows, columns), lake, name)
 
 
 def _run_chain(
@@ -173,4 +173,4 @@ def _run_chain(
 
 
 def _silver(chain: Chain, job: SilverJob) -> DataFrame:
-    return with_landing_paths(chain.read(job).drop(INGESTION_TIME), chain.lake)
+    return with_landing_paths(chain.read(job).drop(INGESTION_TIME), chain.lake, chain.bronze)

@@ -135,7 +135,9 @@ FROM (SELECT 'slip_extract' AS dataset, {BUSINESS}, 'I' AS operation_type FROM s
 
 EXPORTED_FEED_TO_SILVER = f"""
 WITH exported AS (
-    SELECT *, NULL::TIMESTAMP AS _ingestion_time, dataset AS _source_file FROM ({EXPORT_CSV_FEED}))
+    SELECT * REPLACE ({_typed("amount_rp::VARCHAR", "DOUBLE")} AS amount_rp),
+           NULL::TIMESTAMP AS _ingestion_time, dataset AS _source_file
+    FROM ({EXPORT_CSV_FEED}))
 SELECT {BUSINESS} FROM {strict_merges("exported", "dataset = 'slip_changes'")}"""
 
 INFER_LANDING_SCHEMA = f"""{_PARSED},

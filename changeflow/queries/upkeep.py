@@ -49,9 +49,10 @@ def compact_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_log_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log with its last week in full and, before that, each slip's latest change."""
-    bronze = lake_over_changes(spark, data_dir).source(BRONZE)
-    retained = maintenance.retained_changes(bronze, SALES, RETENTION)
-    return stored(retained, BRONZE.companion("retained"))
+    lake = lake_over_changes(spark, data_dir)
+    shortened = lake.log(BRONZE.companion("retained"))
+    shortened.append(maintenance.retained_changes(lake.source(BRONZE), SALES, RETENTION))
+    return shortened.read()
 
 
 def sample_slip_histories(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,10 @@ from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from changeflow.functions.csv import TIMESTAMP_FORMAT
-from changeflow.functions.names import Columns, ddl
+from changeflow.functions.names import Columns, column, ddl
 from changeflow.operators.conform import as_insert_feed
 
 logger = logging.getLogger(__name__)
@@ -25,12 +26,17 @@ _DIALECT = {
 
 
 class ExportedFeed(NamedTuple):
-    """A folder of CSV files, each with a header."""
+    """A folder of CSV files, each with a header.
+
+    ``multiline_rows`` counts the rows with a line break in a value. They are valid CSV, but
+    ingestion takes every line for a record.
+    """
 
     name: str
     path: str
     columns: Columns
     row_count: int
+    multiline_rows: int
 
     def read(self, spark: SparkSession) -> DataFrame:
         reader = spark.read.schema(ddl(self.columns)).options(**_DIALECT, multiLine=True)
@@ -51,6 +57,9 @@ def export_feeds(datasets: Mapping[str, DataFrame], root: str) -> list[ExportedF
 def _export(rows: DataFrame, name: str, root: str) -> ExportedFeed:
     feed, path = as_insert_feed(rows), f"{root}/{name}"
     feed.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
-    row_count = feed.count()
+    texts = F.concat_ws("", *(column(field) for field, kind in feed.dtypes if kind == "string"))
+    row_count, multiline_rows = feed.select(F.count("*"), F.count_if(texts.contains("\n"))).first()
     logger.info("exported %d rows to %s", row_count, path)
-    return ExportedFeed(name, path, dict(feed.dtypes), row_count)
+    if multiline_rows:
+        logger.warning("%s: ingestion would split %d rows that span lines", path, multiline_rows)
+    return ExportedFeed(name, path, dict(feed.dtypes), row_count, multiline_rows)

@@ -4,6 +4,9 @@ Each job keeps what it must remember in a keyed companion table, of which a micr
 the key ranges that it touches. Nothing expires, so no change is ever too late. The output is
 written before the memory and both know the batch's identity, so a crash at any point neither loses
 nor repeats a row.
+
+"First" and "before" mean the order of ingestion, so the source must deliver each run whole and in
+that order, as a bronze table does.
 """
 
 from collections.abc import Sequence

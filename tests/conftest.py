@@ -12,6 +12,8 @@ from tests.support import setting
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        # A task that fails gets a second attempt, as on a cluster.
+        "spark.master": "local[4,2]",
         "spark.driver.memory": "4g",
         # The jobs are too short for the optimizing compiler to pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

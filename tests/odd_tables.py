@@ -169,7 +169,8 @@ def _landing_files(draw):
         ("quiet-feed", 7): [""],
         ("quiet-feed", 8): ["A,B\n1,\n"],
     }
-    return [
+    misfiled = ("tender_fact/stray", "sales_fact", datetime(2025, 4, 8), _csv_text(draw, usual))
+    return [misfiled] + [
         (f"{feed}/{day} é+%20#{place}.csv", feed, datetime(2025, 4, day) + place % 2 * _TICK, text)
         for (feed, day), of_day in texts.items()
         for place, text in enumerate(of_day)

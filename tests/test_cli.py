@@ -72,8 +72,9 @@ def test_a_silver_job(run, lake, job):
 
 def test_the_flow_and_its_upkeep(spark, run, lake, capsys):
     land(lake, "changes.csv", CHANGES, STOCK)
-    for line in (f"ingest {BRONZE} --spec SPEC", f"compact {BRONZE}", f"flow {BOTH}"):
-        run(line)
+    run(f"ingest {BRONZE} --spec SPEC")
+    run(f"compact {BRONZE}")
+    run(f"flow {BOTH} --max-files 2")
     assert stock(lake, "_deleted") == {("a", False), ("b", True)}
 
     run(f"purge {SILVER} --spec SPEC --before 9999-01-01")

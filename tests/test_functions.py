@@ -1,4 +1,7 @@
-"""The column expressions: CSV fields, clock arithmetic and range search."""
+"""The column expressions: CSV fields, clock arithmetic and range search.
+
+The fields are made up for the tests, and some are corrupted on purpose.
+"""
 
 import csv as python_csv
 import io

@@ -155,11 +155,11 @@ def test_a_broken_feed_does_not_stop_the_others(lake):
 
 def test_landing_an_archive_replaces_no_file_and_stays_in_its_folder(spark, lake):
     land(lake, "a.csv", "kept")
-    land_files(archive(spark, {"sales_fact/a.csv": "new", "sales_fact/b.csv": "new"}), lake.landing)
+    land_files(archive(spark, {"a.csv": "new", "b.csv": "new"}), lake.landing)
     landed = {path.name: path.read_text() for path in Path(lake.landing_path(BRONZE)).iterdir()}
     assert landed == {"a.csv": "kept", "b.csv": "new"}
     with pytest.raises(Exception, match="outside the landing folder"):
-        land_files(archive(spark, {"../escaped.csv": ""}), lake.landing)
+        land_files(archive(spark, {"../../escaped.csv": ""}), lake.landing)
 
 
 def test_an_export_is_a_feed_that_ingestion_reads(spark, lake):
@@ -172,6 +172,14 @@ def test_an_export_is_a_feed_that_ingestion_reads(spark, lake):
     assert loaded(lake, "id", "operation_type") == {(number, "I"): 1 for number in range(6)}
 
 
+def test_an_export_reports_rows_that_ingestion_would_split(spark, lake, caplog):
+    notes = frame(spark, [("one line",), ("two\nlines",), (None,)], {"note": "string"})
+    (feed,) = export_feeds({"notes": notes}, lake.landing)
+    assert (feed.row_count, feed.multiline_rows) == (3, 1)
+    assert "would split 1 rows" in caplog.text
+    assert bag(feed.read(spark), "note") == bag(notes)
+
+
 def test_exports_must_not_share_a_folder(spark, lake):
     with pytest.raises(ValueError, match="must differ"):
         export_feeds({"a": spark.range(1), " A": spark.range(1)}, lake.landing)

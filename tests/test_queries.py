@@ -1,6 +1,7 @@
 """Every query that SQL can state is compared with that statement, run by DuckDB."""
 
 import importlib
+import inspect
 import pkgutil
 
 import pytest
@@ -13,13 +14,14 @@ MODEL_DIGITS = 8
 
 
 def stated_queries():
-    """Each SQL constant with the function of the same name in the module beside it."""
+    """Each query with the SQL constant of the same name in the module beside it."""
     for found in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
         if found.name.endswith("_sql") and not found.name.endswith("shared_sql"):
-            functions = importlib.import_module(found.name.removesuffix("_sql"))
-            for name, statement in vars(importlib.import_module(found.name)).items():
-                if name.isupper() and hasattr(functions, name.lower()):
-                    yield pytest.param(getattr(functions, name.lower()), statement, id=name.lower())
+            statements = vars(importlib.import_module(found.name))
+            module = importlib.import_module(found.name.removesuffix("_sql"))
+            for name, query in inspect.getmembers(module, inspect.isfunction):
+                if query.__module__ == module.__name__ and name.upper() in statements:
+                    yield pytest.param(query, statements[name.upper()], id=name)
 
 
 def check(spark, data_dir, query, statement):

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 type Columns = Mapping[str, str]
 """A schema: column names, in order, with their SQL types."""
 
+# Other names that Spark accepts for a type, with the name that it reports.
+_TYPE_ALIASES = {"byte": "tinyint", "short": "smallint", "integer": "int", "long": "bigint"}
+
 
 def quoted(name: str) -> str:
     """The name as a SQL identifier."""
@@ -22,3 +25,9 @@ def column(name: str) -> Column:
 def ddl(columns: Columns) -> str:
     """The schema in the form that readers and CREATE TABLE accept."""
     return ", ".join(f"{quoted(name)} {sql_type}" for name, sql_type in columns.items())
+
+
+def normalized(columns: Columns) -> dict[str, str]:
+    """The schema with its types spelled as Spark reports them, so that they compare as text."""
+    spelled = {name: sql_type.lower().replace(", ", ",") for name, sql_type in columns.items()}
+    return {name: _TYPE_ALIASES.get(sql_type, sql_type) for name, sql_type in spelled.items()}

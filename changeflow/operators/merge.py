@@ -31,11 +31,6 @@ def upsert_rule(keys: Sequence[str], precedence: Sequence[str] = ()) -> MergeRul
     return lambda rows: greatest_per_key(rows, keys, [*precedence, IS_CHANGE]).drop(IS_CHANGE)
 
 
-def removal_rule(keys: Sequence[str]) -> MergeRule:
-    """The change, which needs only a key, removes the stored row."""
-    return lambda rows: greatest_per_key(rows, keys, [IS_CHANGE]).where(~F.col(IS_CHANGE))
-
-
 def addition_rule(keys: Sequence[str]) -> MergeRule:
     """The change's figures are added to the stored ones. A row of nothing but zeros is dropped."""
 

@@ -31,8 +31,7 @@ def upsert_from_extract(silver: KeyedTable, extract: DataFrame, spec: TableSpec)
 
 def insert_missing(silver: KeyedTable, extract: DataFrame, spec: TableSpec) -> None:
     """Add the extract's rows whose keys aren't stored. No stored row is changed."""
-    keys = list(spec.keys)
-    silver.insert(_as_inserts(extract, spec).join(silver.read().select(*keys), keys, "left_anti"))
+    silver.insert_absent(_as_inserts(extract, spec))
 
 
 def _as_inserts(extract: DataFrame, spec: TableSpec) -> DataFrame:

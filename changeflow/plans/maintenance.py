@@ -6,10 +6,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from changeflow.functions.clock import day_of
+from changeflow.functions.clock import day_of, moment
 from changeflow.functions.ranges import array_of, range_index
 from changeflow.operators.latest import has_key, latest_changes
-from changeflow.operators.merge import removal_rule
 from changeflow.operators.sequenced import DELETED
 from changeflow.session import materialize, packed_files
 from changeflow.sources.keyed import KeyedTable
@@ -21,8 +20,7 @@ ROWS_PER_FILE = 1_000_000
 
 def recluster(table: KeyedTable, rows_per_file: int = ROWS_PER_FILE, min_files: int = 4) -> None:
     """Rewrite a table as evenly sized files with disjoint key ranges."""
-    rows = table.read()
-    table.overwrite(rows, file_count=max(min_files, math.ceil(rows.count() / rows_per_file)))
+    table.rewrite(max(min_files, math.ceil(table.read().count() / rows_per_file)))
 
 
 def compact_by_day(log: LogTable, rows_per_file: int = ROWS_PER_FILE) -> None:
@@ -83,9 +81,10 @@ def purge_tombstones(state: KeyedTable, ingested_before: datetime) -> None:
     A stale change can revive a key whose tombstone is gone, so choose a moment further back than
     the source ever resends.
     """
-    tombstones = state.read().where(DELETED)
-    expired = Interval.before(ingested_before).filter(tombstones, INGESTION_TIME)
-    state.merge(expired.select(*state.keys), removal_rule(state.keys))
+    is_old = F.col(INGESTION_TIME) < moment(ingested_before)
+    is_expired = (F.col(DELETED) & is_old).eqNullSafe(True)
+    # Offering the expired tombstones as changes picks the files to rewrite.
+    state.merge(state.read().where(is_expired), lambda rows: rows.where(~is_expired))
 
 
 def sample_histories(changes: DataFrame, spec: TableSpec, share: float) -> DataFrame:

@@ -9,7 +9,6 @@ from changeflow.operators import sequenced
 from changeflow.operators.conform import conform
 from changeflow.operators.histories import annotate_histories, following, sum_before
 from changeflow.operators.latest import greatest_per_key, has_key, latest_changes
-from changeflow.operators.merge import upsert_rule
 from changeflow.operators.records import as_declared
 from changeflow.operators.sequenced import is_delete
 from changeflow.operators.snapshots import business_columns
@@ -78,15 +77,18 @@ def roll_back(
     """Make a stored table forget the changes whose lineage is ``withdrawn``, all or nothing.
 
     Each row or tombstone that such a change wrote falls back to the key's latest other change. A
-    key without one gets a tombstone that is older than any change. Bronze stays as it is.
+    key without one in bronze, even if it was once seeded, gets a tombstone that is older than any
+    change. Bronze stays as it is.
     """
-    spec, keys = silver.spec, list(silver.spec.keys)
+    silver.create()
+    spec, keys, order = silver.spec, list(silver.spec.keys), sequenced.state_order(silver.spec)
+    is_good = ~withdrawn.eqNullSafe(True)
     tainted = silver.table.read().where(withdrawn).select(*keys)
-    good = sequenced.typed_changes(bronze.read(), spec).where(~withdrawn.eqNullSafe(True))
+    good = sequenced.typed_changes(bronze.read(), spec).where(is_good)
     versions = sequenced.valid_versions(_narrowed_to(good, tainted, max_broadcast_keys), spec)
-    latest = greatest_per_key(versions, keys, sequenced.state_order(spec))
-    with cached(tainted.join(latest, keys, "left").fillna({sequenced.DELETED: True})) as repairs:
-        silver.table.merge(repairs, upsert_rule(keys))
+    fallbacks = tainted.join(greatest_per_key(versions, keys, order), keys, "left")
+    with cached(fallbacks.fillna({sequenced.DELETED: True})) as repairs:
+        silver.table.merge(repairs, lambda rows: greatest_per_key(rows.where(is_good), keys, order))
 
 
 def _narrowed_to(changes: DataFrame, keys: DataFrame, max_broadcast_keys: int) -> DataFrame:

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -59,7 +60,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(
+    rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER
+) -> Iterator[DataFrame]:
     """Keep rows cached for a few actions. Lineage stays, so lost blocks are computed again."""
     short_lived = {
         "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
@@ -68,7 +71,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     }
     with _unless_set(rows.sparkSession, short_lived):
         try:
-            yield rows.persist()
+            yield rows.persist(level)
         finally:
             rows.unpersist()
 

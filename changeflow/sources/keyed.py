@@ -3,6 +3,7 @@
 from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -118,12 +119,21 @@ class KeyedTable(VersionedTable):
         first = Version(self.kind, columns=dict(columns), comment=comment, facts=facts)
         self._write(lambda *_: first, only_first=True)
 
-    def overwrite(self, rows: DataFrame, file_count: int | None = None) -> None:
-        """Replace all rows, in ``file_count`` files if that is given."""
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace all rows. This fails rather than undo what another writer publishes meanwhile."""
 
         def fill(draft: Version, folder: str) -> Version:
             retyped = replace(draft, columns=dict(rows.dtypes))
-            return self._store(self._cluster(rows, file_count), retyped, folder)
+            return self._store(self._cluster(rows), retyped, folder)
+
+        self._write(fill, attempts=1)
+
+    def rewrite(self, file_count: int) -> None:
+        """Store the same rows in so many files with disjoint key ranges."""
+
+        def fill(draft: Version, folder: str) -> Version:
+            rows = self._read_files(draft, _files_of(draft))
+            return self._store(self._cluster(rows, file_count), draft, folder)
 
         self._write(fill)
 
@@ -140,14 +150,22 @@ class KeyedTable(VersionedTable):
 
     def insert(self, rows: DataFrame, batch: StreamBatch | None = None) -> None:
         """Add rows whose keys are known to be new. Only small files are rewritten."""
+        self._write(partial(self._add, rows), batch)
+
+    def insert_absent(self, rows: DataFrame) -> None:
+        """``insert`` those of the rows whose keys aren't stored."""
 
         def fill(draft: Version, folder: str) -> Version:
-            files = _files_of(draft)
-            small = [file for file in files if file.low is None]
-            folded = self._read_files(draft, small).unionByName(rows, allowMissingColumns=True)
-            return self._store(self._cluster(folded), draft, folder, kept=set(files) - set(small))
+            stored = self._read_files(draft, _files_of(draft))
+            return self._add(rows.join(stored, self.keys, "left_anti"), draft, folder)
 
-        self._write(fill, batch)
+        self._write(fill)
+
+    def _add(self, rows: DataFrame, draft: Version, folder: str) -> Version:
+        files = _files_of(draft)
+        small = [file for file in files if file.low is None]
+        folded = self._read_files(draft, small).unionByName(rows, allowMissingColumns=True)
+        return self._store(self._cluster(folded), draft, folder, kept=set(files) - set(small))
 
     def _cluster(self, rows: DataFrame, file_count: int | None = None) -> DataFrame:
         if file_count := file_count or self._sizing.file_count:

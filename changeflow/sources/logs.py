@@ -12,7 +12,13 @@ from pyspark.sql.streaming import DataStreamReader
 from changeflow.functions.clock import moment
 from changeflow.functions.names import Columns, ddl
 from changeflow.sources.files import Files
-from changeflow.sources.versions import SchemaConflictError, StreamBatch, Version, VersionedTable
+from changeflow.sources.versions import (
+    ConcurrentWriteError,
+    SchemaConflictError,
+    StreamBatch,
+    Version,
+    VersionedTable,
+)
 from changeflow.spec import INGESTION_TIME
 
 _LOADED = "files"
@@ -94,23 +100,28 @@ class LogTable(VersionedTable):
         """Copy the loads since the last compaction into the files that ``layout`` arranges.
 
         Batch readers switch to the copy once it is complete. Streams never see it, and go on
-        reading the original loads, so they meet no row twice.
+        reading the original loads, so they meet no row twice. Ingestion may go on meanwhile; its
+        loads are left for the next compaction.
         """
-
-        def fill(draft: Version, folder: str) -> Version:
-            done = draft.facts.get("compactions", [])
-            loads = map(self._folder, range(max(done, default=-1) + 1, draft.number))
-            copy = f"{folder}/{_COMPACTED}"
-            layout(self._scan(draft.columns, list(loads))).write.parquet(copy)
+        base, staged = self.version(), self.staging_folder()
+        done = _compactions(base)
+        loads = [folder for number, folder in self._parts(base).items() if number not in done]
+        if not loads:
+            return
+        layout(self._scan(base.columns, loads)).write.parquet(f"{staged}/{_COMPACTED}")
+        copied_from = self._measure(base, f"{staged}/{_COMPACTED}").facts["load_from"]
+
+        def fill(draft: Version, _: str) -> Version:
+            if _compactions(draft) != done:
+                raise ConcurrentWriteError(f"another job compacted {self.path} first")
             facts = {
-                "load_from": self._measure(draft, copy).facts["load_from"],
+                "load_from": copied_from,
                 "compactions": [*done, draft.number],
+                "compacted_through": base.number,
             }
             return replace(draft, facts=draft.facts | facts)
 
-        newest = self.version()
-        if newest.number not in newest.facts.get("compactions", []):
-            self._write(fill)
+        self._write(fill, staged=staged)
 
     def _measure(self, draft: Version, folder: str) -> Version:
         rows, first, last = (
@@ -128,10 +139,9 @@ class LogTable(VersionedTable):
 
     def _parts(self, newest: Version) -> dict[int, str]:
         """The folders that hold every row once, by version: compactions, then later loads."""
-        compactions = newest.facts.get("compactions", [])
-        loads = range(max(compactions, default=-1) + 1, newest.number + 1)
-        copies = {number: f"{self._folder(number)}/{_COMPACTED}" for number in compactions}
-        return copies | {number: self._folder(number) for number in loads}
+        loads = range(newest.facts.get("compacted_through", -1) + 1, newest.number + 1)
+        copies = {number: f"{self._folder(number)}/{_COMPACTED}" for number in _compactions(newest)}
+        return {number: self._folder(number) for number in loads} | copies
 
     def _overlapping(self, numbers: Iterable[int], ingested: Interval) -> Iterator[int]:
         """Those of the versions that may hold rows of the interval, newest first."""
@@ -186,6 +196,10 @@ def _widen(draft: Version, columns: Columns) -> Version:
     return replace(draft, columns=draft.columns | added)
 
 
+def _compactions(version: Version) -> list[int]:
+    return version.facts.get("compactions", [])
+
+
 def _time(version: Version, fact: str) -> datetime | None:
     text = version.facts.get(fact)
     return datetime.fromisoformat(text) if text else None

@@ -28,11 +28,11 @@ class TableNotFoundError(LookupError):
 
 
 class SchemaConflictError(ValueError):
-    """A stored table isn't what its writer takes it for."""
+    """A stored table isn't what a job takes it for."""
 
 
 class ConcurrentWriteError(RuntimeError):
-    """Other writers kept publishing first."""
+    """A write was given up because another writer published first."""
 
 
 class StreamBatch(NamedTuple):
@@ -70,7 +70,7 @@ class Version:
 class VersionedTable:
     """A folder of numbered versions. Subclasses say which files make up the table."""
 
-    kind: ClassVar[str]
+    kind: ClassVar[str | None] = None
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -103,16 +103,16 @@ class VersionedTable:
         *,
         only_first: bool = False,
         staged: str | None = None,
+        attempts: int = _MAX_ATTEMPTS,
     ) -> None:
         """Publish the next version, unless the table reflects ``batch`` already.
 
         ``fill`` gets a draft that continues the newest version, and a folder to write to. It runs
-        again on the newer table if another writer publishes first.
+        again on the newer table if another writer publishes first, so it must read the table
+        through its draft.
         """
-        for _ in range(_MAX_ATTEMPTS):
+        for _ in range(attempts):
             newest = self._newest()
-            if newest and newest.kind != self.kind:
-                raise SchemaConflictError(f"{self.path} is a {newest.kind} table")
             if newest and (only_first or newest.reflects(batch)):
                 return
             draft = replace(newest, number=newest.number + 1) if newest else Version(self.kind)
@@ -123,7 +123,7 @@ class VersionedTable:
             self._files.write_text(f"{folder}/{_VERSION_FILE}", json.dumps(vars(version)))
             if self._files.claim(folder, self._folder(version.number)):
                 return
-        raise ConcurrentWriteError(f"{self.path} changed during each of {_MAX_ATTEMPTS} attempts")
+        raise ConcurrentWriteError(f"another writer changed {self.path} first")
 
     def _scan(self, columns: Columns, paths: Sequence[str]) -> DataFrame:
         if not paths:
@@ -145,7 +145,10 @@ class VersionedTable:
         return self._load(f"{self.path}/{name}") if name else None
 
     def _load(self, folder: str) -> Version:
-        return Version(**json.loads(self._files.read_text(f"{folder}/{_VERSION_FILE}")))
+        found = Version(**json.loads(self._files.read_text(f"{folder}/{_VERSION_FILE}")))
+        if self.kind not in (None, found.kind):
+            raise SchemaConflictError(f"{self.path} is a {found.kind} table")
+        return found
 
     def _folder(self, number: int) -> str:
         return f"{self.path}/{version_name(number)}"

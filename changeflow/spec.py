@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from changeflow.functions.names import Columns
+from changeflow.functions.names import Columns, normalized
 
 INGESTION_TIME = "_ingestion_time"
 SOURCE_FILE = "_source_file"
@@ -57,6 +57,8 @@ class TableSpec:
     comment: str = ""
 
     def __post_init__(self) -> None:
+        object.__setattr__(self, "columns", normalized(self.columns))
+        object.__setattr__(self, "casts", normalized(self.casts))
         if not self.keys:
             raise ValueError("a table needs at least one key column")
         if mixed := [name for name in self.columns if name != name.lower()]:

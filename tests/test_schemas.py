@@ -29,6 +29,11 @@ def test_the_target_casts_and_leaves_out_what_the_spec_says():
     assert list(SALES.view_columns) == [*SALES.target_columns, "operation_type"]
 
 
+def test_types_may_be_spelled_as_spark_accepts_them():
+    columns = {**SALES.columns, "slip_seq_id": "LONG", "site_id": "Integer"}
+    assert replace(SALES, columns=columns, casts={"amount_rp": "DECIMAL(18, 2)"}) == SALES
+
+
 @pytest.mark.parametrize(
     "mistake",
     [

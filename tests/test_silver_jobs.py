@@ -22,6 +22,7 @@ from changeflow.plans.targets import (
     StrictOptions,
     StrictTarget,
 )
+from changeflow.sources.versions import SchemaConflictError
 from changeflow.streaming.silver import merge_stream, register_change_view, run_flow
 from tests.support import (
     BRONZE,
@@ -204,6 +205,11 @@ class TestDeclarativeFlow:
         flow(change(1, "I", 4), change(3, "I", 4))
         assert amounts(silver.read()) == {3: 1.0}
 
+    def test_a_strict_table_cannot_be_rolled_back(self, lake, silver):
+        StrictTarget(lake, SILVER, SALES).create()
+        with pytest.raises(SchemaConflictError):
+            roll_back(lake.source(BRONZE), silver, F.lit(True))
+
     @pytest.mark.parametrize("max_broadcast_keys", [0, 100])
     def test_a_rollback_makes_the_announced_repairs(self, lake, flow, silver, max_broadcast_keys):
         good = [change(key, "I", 5, key, ingested=1) for key in (1, 2, 4)]

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from changeflow.feeds import SALES
-from changeflow.operators.merge import addition_rule, removal_rule, upsert_rule
+from changeflow.operators.merge import addition_rule, upsert_rule
 from changeflow.operators.sequenced import typed_changes
 from changeflow.plans.maintenance import compact_by_day
 from changeflow.plans.targets import SequencedTarget
@@ -59,6 +59,8 @@ class TestKeyedTable:
             table.create({"key": "string"})
         with pytest.raises(SchemaConflictError):
             lake.log(SILVER).append(pairs(spark, {3: 30}))
+        with pytest.raises(SchemaConflictError):
+            lake.source(SILVER).read()
 
     def test_a_null_key_fails_the_whole_write(self, spark, table):
         with pytest.raises(Exception, match="must not be null"):
@@ -72,7 +74,7 @@ class TestKeyedTable:
         assert content(table) == {1: 10, 2: 21}
 
     def test_a_table_without_rows_keeps_its_schema(self, table):
-        table.merge(table.read().select("key"), removal_rule(["key"]))
+        table.merge(table.read().selectExpr("key", "-n AS n"), addition_rule(["key"]))
         assert (content(table), dict(table.read().dtypes)) == ({}, PAIR)
 
     def test_a_micro_batch_counts_once_per_stream(self, spark, table):

@@ -55,7 +55,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, where they outlive any executor."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    # Nothing reads this job's shuffle files again, so they need not wait for garbage collection.
+    with _unless_set(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -19,6 +19,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
 
 
+def known_language() -> Column:
+    """The column ``lang``, with null as ``UNKNOWN_LANGUAGE``."""
+    return F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang")
+
+
 def identified_texts(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text``, both never null, and no id twice."""
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text())

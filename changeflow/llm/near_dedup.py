@@ -26,7 +26,7 @@ from changeflow.llm.arrays import flat_bytes
 from changeflow.llm.components import connected_components
 from changeflow.llm.corpus import identified_texts
 from changeflow.llm.sketches import SetBlock, Similarity, shingle_sets
-from changeflow.llm.tasks import Arrays, broadcast_if_few, join_side, map_groups, map_texts
+from changeflow.llm.tasks import Arrays, broadcast_if_small, join_side, map_groups, map_texts
 from changeflow.session import materialize
 
 BLOCK_SHINGLES = 400_000
@@ -56,7 +56,7 @@ def near_duplicates(
     originals = materialize(
         sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node"))
     )
-    original_ids = broadcast_if_few(originals.select(F.col("node").alias("doc_id")))
+    original_ids = broadcast_if_small(originals.select(F.col("node").alias("doc_id")))
     listed = materialize(_listed(sketches.join(original_ids, "doc_id", "left_semi")))
     roots = _link(texts, listed, similarity, block_shingles)
     return (
@@ -94,7 +94,7 @@ def _listed(sketches: DataFrame) -> DataFrame:
 
 def _link(texts: DataFrame, listed: DataFrame, similarity: Similarity, capacity: int) -> DataFrame:
     """The ``root`` of each linked ``node`` among the listed documents."""
-    wanted = texts.join(broadcast_if_few(listed.select("doc_id")), "doc_id", "left_semi")
+    wanted = texts.join(broadcast_if_small(listed.select("doc_id")), "doc_id", "left_semi")
     sets = materialize(
         map_texts(wanted, partial(_full_sets, similarity), "doc_id bigint, shingles binary")
     )

@@ -4,14 +4,28 @@ Each is a function of the session and the folder. It covers a whole table, and r
 digests in place of the texts that its operator returns, so that two runs are easy to compare.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm.corpus import read_table
+from changeflow.llm.corpus import fold_of, read_table
+from changeflow.llm.decontamination import find_contamination
+from changeflow.llm.language_id import fit_languages, identify_languages
 from changeflow.llm.near_dedup import near_duplicates
+from changeflow.llm.packing import cut_pieces, pack_pieces
+from changeflow.llm.positional_index import PositionalIndex
+from changeflow.llm.quality import judge_quality
+from changeflow.llm.secret_scan import BASE_RULES, find_secrets
 from changeflow.llm.sketches import Similarity
 from changeflow.llm.suffix_array_dedup import remove_repeated_bytes
 from changeflow.llm.suffix_tree_dedup import remove_repeated_passages
+from changeflow.llm.tokens import tokenizer_file
+from changeflow.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, score_toxicity
+from changeflow.llm.web_archive import WebArchive
+from changeflow.session import scratch_folder
+
+TOKENIZER = "byte_bpe_50k.json"
+END_OF_DOCUMENT = 1
+SEQUENCE_TOKENS = 2048
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,3 +49,106 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when passages of 20 words or more are kept only once."""
     cut = remove_repeated_passages(read_table(spark, data_dir, "documents"), min_words=20)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, then look each one up in the capture index and read its record back."""
+    pages = read_table(spark, data_dir, "pages")
+    archive = WebArchive.write(pages, scratch_folder(spark), min_revisit_bytes=0)
+    return archive.fetch_pages(pages).select(
+        "page_id",
+        F.length("payload").cast("bigint").alias("payload_bytes"),
+        "payload_digest",
+        "record_type",
+        "refers_to",
+    )
+
+
+def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    return packing_of(read_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. The labels of the held-out third are never seen."""
+    docs = read_table(spark, data_dir, "documents")
+    model = toxicity_model(docs, read_table(spark, data_dir, "labels"))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        _is_toxicity_test().alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= THRESHOLD).cast("int").alias("predicted"),
+        F.size("toxic_clauses").alias("n_clauses"),
+    )
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets, with counts and a digest of those that the base rules find."""
+    base = [rule.kind for rule in BASE_RULES]
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        texts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(texts, ",")
+
+    return find_secrets(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in base),
+        F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, its perplexity under a model of the corpus, and the verdict."""
+    return judge_quality(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat 13 words of the benchmark, and of which items."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return contamination_of(docs, benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def language_identification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language. The held-out quarter is never learned from."""
+    docs, held_out = read_table(spark, data_dir, "documents"), fold_of(4) == 2
+    return identify_languages(docs, fit_languages(docs.where(~held_out))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("language.lang").alias("lang_pred"),
+        F.col("language.score").alias("score"),
+    )
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """The model learned from two thirds of the labels. The others are left for testing it."""
+    return fit_toxicity(docs, labels.where(~_is_toxicity_test()))
+
+
+def contamination_of(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Index a corpus in the shared folder, and search it for a benchmark."""
+    index = PositionalIndex.build(docs, f"{scratch_folder(docs.sparkSession)}/postings")
+    return find_contamination(index, benchmark, window=13, min_percent=5)
+
+
+def packing_of(docs: DataFrame) -> DataFrame:
+    """The packed pieces of a corpus, each with a checksum in place of its token ids."""
+    pieces = cut_pieces(docs, tokenizer_file(TOKENIZER), END_OF_DOCUMENT, SEQUENCE_TOKENS)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    digested = pieces.select("doc_id", "start", "length", checksum, "doc_tokens")
+    return pack_pieces(digested, SEQUENCE_TOKENS)
+
+
+def _is_toxicity_test() -> Column:
+    return fold_of(3) == 1

@@ -7,15 +7,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeflow.llm.arrays import ranges
-from changeflow.llm.tasks import MAX_BROADCAST_ROWS
-from changeflow.session import materialize
+from changeflow.llm.tasks import join_side
 
 
 def with_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
     """Add each text's ``spans`` as a sorted array, merged wherever they overlap or touch."""
     in_order = Window.partitionBy("doc_id").orderBy("start", "end")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    merged = materialize(
+    merged = join_side(
         spans.withColumn("opens", F.col("start") > reach)
         .withColumn("run", F.count_if("opens").over(in_order))
         .groupBy("doc_id", "run")
@@ -23,16 +22,10 @@ def with_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     )
-    joined = texts.join(broadcast_if_short(merged, "spans"), "doc_id", "left")
+    joined = texts.join(merged, "doc_id", "left")
     return joined.withColumn("spans", F.coalesce("spans", F.array()))
 
 
-def broadcast_if_short(stored: DataFrame, array: str) -> DataFrame:
-    """Mark stored rows for broadcast if their arrays hold few elements altogether."""
-    elements = stored.select(F.sum(F.size(array))).first()[0] or 0
-    return F.broadcast(stored) if elements <= MAX_BROADCAST_ROWS else stored
-
-
 def outside(spans: pa.ListArray, offsets: np.ndarray) -> np.ndarray:
     """For each item of a flat batch, whether it lies in none of its text's spans."""
     flat = spans.flatten()

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.llm.arrays import flat_bytes, run_starts, split_words, window_hashes
-from changeflow.llm.tasks import Arrays, broadcast_if_few, map_texts
+from changeflow.llm.tasks import Arrays, broadcast_if_small, map_texts
 from changeflow.session import materialize
 
 # So many windows are hashed at a time, which keeps the arrays in the processor's cache.
@@ -88,7 +88,7 @@ def shared_stretches(
     )
     content = F.substring("text", F.col("first_byte") + 1, "bytes")
     places = materialize(
-        texts.join(broadcast_if_few(wanted.select("doc_id")), "doc_id", "left_semi")
+        texts.join(broadcast_if_small(wanted.select("doc_id")), "doc_id", "left_semi")
         .join(wanted, "doc_id")
         .select("doc_id", F.col("text").cast("binary").alias("text"), "stretches")
         .select("doc_id", "text", F.inline("stretches"))

@@ -21,10 +21,17 @@ from changeflow.llm.corpus import identified_texts
 from changeflow.llm.deep_shallow import common_prefix, sorted_order
 from changeflow.llm.spans import outside, with_spans
 from changeflow.llm.stretches import byte_units, shared_stretches
-from changeflow.llm.tasks import Arrays, join_side, map_partitions, map_texts, rows_of
+from changeflow.llm.tasks import (
+    OUTPUT_ROWS,
+    Arrays,
+    columns_of,
+    join_side,
+    map_partitions,
+    map_texts,
+    rows_of,
+)
 
 MAX_STRETCHES_PER_SORT = 20_000
-_OUTPUT_ROWS = 10_000
 
 
 def remove_repeated_bytes(
@@ -93,8 +100,8 @@ def _search_seeds(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Ar
             repeats = _repeats(contents, leads, window)
             yield from {(variants[owner], *span) for owner, span in repeats.items()}
 
-    for rows in batched(spans(), _OUTPUT_ROWS):
-        yield dict(zip(("variant", "first", "last"), zip(*rows, strict=True), strict=True))
+    for rows in batched(spans(), OUTPUT_ROWS):
+        yield columns_of(["variant", "first", "last"], rows)
 
 
 def _repeats(

@@ -15,7 +15,7 @@ from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from changeflow.llm.arrays import run_starts
 from changeflow.session import materialize, scratch_folder
@@ -23,7 +23,8 @@ from changeflow.sources.files import Files
 
 # The array code needs about fifty times this much memory while it works on a batch of texts.
 BATCH_BYTES = 2 * 2**20
-MAX_BROADCAST_ROWS = 1_000_000
+OUTPUT_ROWS = 10_000
+MAX_BROADCAST_BYTES = 16 * 2**20
 
 type Arrays = Mapping[str, Any]
 
@@ -82,16 +83,19 @@ def map_cogroups(
     return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(run, schema)
 
 
-def text_column(text: Column, function: Callable[[pa.Array], pa.Array], sql_type: str) -> Column:
-    """A column computed from ``text``, about ``BATCH_BYTES`` at a time. Null is passed as empty."""
+def text_column(
+    text: Column, function: Callable[..., pa.Array], sql_type: str, *more: Column
+) -> Column:
+    """A column computed from a never-null ``text`` and ``more``, ``BATCH_BYTES`` at a time."""
     ship_library(SparkSession.active().sparkContext)
     target = to_arrow_type(DataType.fromDDL(sql_type))
 
-    def run(texts: pa.Array) -> pa.Array:
-        results = [function(texts[part]).cast(target) for part in _parts(texts)]
+    def run(*columns: pa.Array) -> pa.Array:
+        parts = ([column[part] for column in columns] for part in _parts(columns[0]))
+        results = [function(*part).cast(target) for part in parts]
         return pa.chunked_array(results, target).combine_chunks()
 
-    return F.arrow_udf(run, sql_type)(F.coalesce(text, F.lit("")))
+    return F.arrow_udf(run, sql_type)(text, *more)
 
 
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
@@ -100,14 +104,20 @@ def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         yield from zip(*(column.to_pylist() for column in batch.columns), strict=True)
 
 
+def columns_of(names: Iterable[str], rows: Sequence[tuple]) -> Arrays:
+    """Some rows as named columns."""
+    return dict(zip(names, zip(*rows, strict=True), strict=True))
+
+
 def join_side(rows: DataFrame) -> DataFrame:
-    """Store narrow rows for a join, which broadcasts them if they turn out to be few."""
-    return broadcast_if_few(materialize(rows))
+    """Store rows for a join, which broadcasts them if they turn out to be small."""
+    return broadcast_if_small(materialize(rows))
 
 
-def broadcast_if_few(stored: DataFrame) -> DataFrame:
-    """Mark narrow, stored rows for broadcast if there are at most ``MAX_BROADCAST_ROWS``."""
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark stored rows for broadcast if their values measure ``MAX_BROADCAST_BYTES`` at most."""
+    size = stored.select(F.sum(_bytes(F.struct("*"), stored.schema))).first()[0]
+    return F.broadcast(stored) if (size or 0) <= MAX_BROADCAST_BYTES else stored
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -135,6 +145,20 @@ def _arrow_schema(spark: SparkSession, schema: str) -> pa.Schema:
     return to_arrow_schema(DataType.fromDDL(schema))
 
 
+def _bytes(value: Column, kind: DataType) -> Column:
+    """About the room that a value takes in one of Spark's rows."""
+    slot = F.lit(8).cast("bigint")
+    match kind:
+        case StructType():
+            return sum(_bytes(value[field.name], field.dataType) for field in kind)
+        case ArrayType(elementType=element):
+            size = F.aggregate(value, slot, lambda total, item: total + _bytes(item, element))
+            return F.coalesce(size, slot)
+        case StringType() | BinaryType():
+            return F.coalesce(slot + F.octet_length(value), slot)
+    return slot
+
+
 def _parts(texts: pa.Array) -> Iterator[slice]:
     filled = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // BATCH_BYTES
     for start, end in pairwise([*run_starts(filled).tolist(), len(texts)]):

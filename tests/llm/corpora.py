@@ -120,3 +120,49 @@ def plain_near_dedup(texts, width, percent=80):
             if low != high:
                 component = {key: low if at == high else at for key, at in component.items()}
     return {key: (len(sets[key]), component[key], key == component[key]) for key in texts}
+
+
+def plain_secrets(text):
+    assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    matches = {
+        "assign": [m for m in re.finditer(f"(?ai){assign}", text) if len(m[2]) >= 6],
+        "access": [m for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20],
+        "hex": [m for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24],
+    }
+    spans = [(kind, *match.span()) for kind, found in matches.items() for match in found]
+    return sorted(spans, key=lambda span: span[1])
+
+
+def plain_counts(text):
+    words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
+    triples = list(zip(words, words[1:], words[2:], strict=False))
+    uses = Counter(triples)
+    repeated = {at + n for at, triple in enumerate(triples) if uses[triple] > 1 for n in range(3)}
+    symbols = sum(character in "#*$%&|<>" for character in text or "")
+    return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
+
+
+def plain_contamination(texts, items):
+    def terms(text):
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text))
+
+    windows = {}
+    for item_id, text in items:
+        words = terms(text)
+        for at in range(max(len(words) - 12, bool(words))):
+            windows.setdefault(tuple(words[at : at + 13]), set()).add(item_id)
+    result = {}
+    for key, text in texts.items():
+        words, hit, ids = terms(text), set(), set()
+        for length in set(map(len, windows)):
+            for at in range(len(words) - length + 1):
+                if owners := windows.get(tuple(words[at : at + length])):
+                    hit.update(range(at, at + length))
+                    ids |= owners - {None}
+        result[key] = (len(words), len(hit), sorted(ids), bool(hit) and 20 * len(hit) >= len(words))
+    return result
+
+
+def byte_grams(text, order):
+    data = b"\n" * (order - 1) + text.encode()
+    return [data[at : at + order] for at in range(len(data) - order + 1)]

@@ -13,6 +13,8 @@ from pathlib import Path
 
 from changeflow.feeds import FEEDS
 from changeflow.functions.clock import day_of
+from changeflow.functions.csv import TIMESTAMP_FORMAT
+from changeflow.functions.names import normalized
 from changeflow.plans import maintenance
 from changeflow.plans.batch import BatchMerge
 from changeflow.plans.chain import Chain, SilverJob
@@ -20,10 +22,10 @@ from changeflow.plans.rebuild import rebuild_silver, roll_back
 from changeflow.plans.targets import SequencedTarget, StrictOptions
 from changeflow.plans.watermarks import CONTROL_TABLE
 from changeflow.session import build_session
-from changeflow.sources.catalog import register
+from changeflow.sources import catalog
 from changeflow.sources.csv_feed import export_feeds
 from changeflow.sources.lakehouse import Lakehouse, TableName
-from changeflow.sources.logs import LogTable
+from changeflow.sources.logs import ParquetLog
 from changeflow.spec import INGESTION_TIME, TableSpec
 from changeflow.streaming.ingest import ingest_feed, ingest_feeds
 from changeflow.streaming.silver import merge_stream, run_flow
@@ -45,6 +47,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         checkpoints=args.checkpoints or lake.checkpoints,
         layers=dict(args.layer_location),
     )
+    if path := getattr(args, "source_path", None):
+        lake = replace(lake, external={_source(args): ParquetLog(lake.spark, path)})
     args.run(lake, args)
 
 
@@ -65,10 +69,12 @@ def build_parser() -> argparse.ArgumentParser:
 
     option = command(ingest, _one_table, _batch_size)
     option("--spec", type=_spec, help="take column types from this spec instead of inferring them")
+    option("--timestamp-format", help=f"a Spark datetime pattern; by default {TIMESTAMP_FORMAT}")
 
     option = command(ingest_all)
     option("--layer", required=True)
     option("--schema", required=True)
+    option("--timestamp-format", action="append", default=[], type=_pair, metavar="FEED=PATTERN")
 
     command(stream, _source_and_target, _strict_options)
 
@@ -88,6 +94,10 @@ def build_parser() -> argparse.ArgumentParser:
 
     option = command(rebuild, _source_and_target)
     option("--as-of", type=datetime.fromisoformat, help="use only what had arrived by then (UTC)")
+    option("--discard-later", action="store_true", help="let --as-of set back an existing table")
+
+    option = command(add_columns, _one_table)
+    option("columns", nargs="+", type=_pair, metavar="NAME=TYPE")
 
     option = command(rollback, _source_and_target)
     option("--day", type=date.fromisoformat, required=True, help="the ingestion day to withdraw")
@@ -107,20 +117,20 @@ def build_parser() -> argparse.ArgumentParser:
     option("--rows-per-file", type=int, default=maintenance.ROWS_PER_FILE)
 
     command(publish, _one_table)
-
-    option = command(superseded, _one_table)
-    option("--keep", type=int, default=10, help="how many versions must stay readable")
     return parser
 
 
 def ingest(lake: Lakehouse, args: Arguments) -> None:
     """Load the new CSV files of a landing folder into bronze."""
-    ingest_feed(lake, _table(args), args.spec.columns if args.spec else None, **_limits(args))
+    declared, pattern = None, TIMESTAMP_FORMAT
+    if args.spec:
+        declared, pattern = args.spec.columns, args.spec.timestamp_format
+    ingest_feed(lake, _table(args), declared, args.timestamp_format or pattern, **_limits(args))
 
 
 def ingest_all(lake: Lakehouse, args: Arguments) -> None:
     """Load every landing folder into the bronze table of its name."""
-    ingest_feeds(lake, args.layer, args.schema)
+    ingest_feeds(lake, args.layer, args.schema, dict(args.timestamp_format))
 
 
 def stream(lake: Lakehouse, args: Arguments) -> None:
@@ -152,8 +162,15 @@ def chain(lake: Lakehouse, args: Arguments) -> None:
 
 def rebuild(lake: Lakehouse, args: Arguments) -> None:
     """Rebuild a silver table from bronze, as of now or of a past moment."""
-    silver = lake.keyed(_target(args), args.spec.keys)
-    rebuild_silver(lake.source(_source(args)), silver, args.spec, args.as_of)
+    rebuild_silver(
+        lake, _source(args), _target(args), args.spec, args.as_of, discard_later=args.discard_later
+    )
+
+
+def add_columns(lake: Lakehouse, args: Arguments) -> None:
+    """Add columns to a silver table. Its job fills them from the next run on."""
+    columns = normalized({name.lower(): sql_type for name, sql_type in args.columns})
+    lake.keyed(_table(args), keys=()).add_columns(columns)
 
 
 def rollback(lake: Lakehouse, args: Arguments) -> None:
@@ -184,15 +201,10 @@ def recluster(lake: Lakehouse, args: Arguments) -> None:
 
 
 def publish(lake: Lakehouse, args: Arguments) -> None:
-    """Show a table's current version in Spark's catalog as layer_schema.table."""
-    print(register(lake, _table(args)))
-
-
-def superseded(lake: Lakehouse, args: Arguments) -> None:
-    """List the files that only old versions of a table need. Nothing is removed."""
-    table = lake.open(_table(args))
-    for path in [] if isinstance(table, LogTable) else table.superseded_paths(args.keep):
-        print(path)
+    """Enter a table in a catalog that doesn't know it yet, as every write does too."""
+    name = lake.catalog_name(_table(args))
+    catalog.show(name, lake.open(_table(args)))
+    print(name)
 
 
 def _locations(parser: argparse.ArgumentParser) -> None:
@@ -217,6 +229,7 @@ def _one_table(parser: argparse.ArgumentParser) -> None:
 def _source_and_target(parser: argparse.ArgumentParser) -> None:
     for part in ("source-layer", "target-layer", "schema", "table"):
         parser.add_argument(f"--{part}", required=True)
+    parser.add_argument("--source-path", help="Parquet files that another writer keeps as bronze")
     parser.add_argument("--target-table", help="the silver table, if it isn't named as --table")
     parser.add_argument("--spec", type=_spec, required=True, help=_SPEC_HELP)
 

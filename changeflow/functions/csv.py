@@ -4,11 +4,13 @@ Spark's CSV reader binds fields by position, so a file with a reordered header w
 values. Splitting lines with these expressions lets every file bind by its own header.
 """
 
+import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from changeflow.functions.clock import EPOCH, moment
 from changeflow.functions.ranges import array_of
 
 # One field with the comma that ends it: double-quoted with inner quotes doubled, or bare.
@@ -65,15 +67,26 @@ def field_at(fields: Column, place: Column) -> Column:
     return F.nullif(F.get(fields, place), F.lit(""))
 
 
-def parse_field(text: Column, sql_type: str) -> Column:
+def parse_field(text: Column, sql_type: str, timestamp_format: str = TIMESTAMP_FORMAT) -> Column:
     """The value of a field in the given type, or null if it doesn't fit."""
+    if sql_type == "timestamp_ntz" and timestamp_format != TIMESTAMP_FORMAT:
+        return _utc_time(text, timestamp_format)
     if sql_type in _SHAPES:
         return F.when(text.rlike(_SHAPES[sql_type]), text.try_cast(sql_type))
     return text.try_cast(sql_type)
 
 
-def fitting_types(text: Column) -> Column:
+def _utc_time(text: Column, pattern: str) -> Column:
+    """The written instant in UTC, whatever the session's zone. Text without a zone means UTC."""
+    if not re.search("[VzOXxZ]", re.sub("'[^']*'", "", pattern)):
+        text, pattern = F.concat(text, F.lit("Z")), f"{pattern}X"
+    instant = F.try_to_timestamp(text, F.lit(pattern))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), moment(EPOCH))
+
+
+def fitting_types(text: Column, timestamp_format: str = TIMESTAMP_FORMAT) -> Column:
     """The types that a field fits, as a bit set that ``bit_and`` folds over a column."""
+    is_time = parse_field(text, "timestamp_ntz", timestamp_format).isNotNull()
     numbers = _TYPE_BITS["double"]
     integers = numbers | _TYPE_BITS["bigint"]
     integer = text.try_cast("bigint")
@@ -83,9 +96,9 @@ def fitting_types(text: Column) -> Column:
         .otherwise(numbers)
     )
     return (
-        F.when(text.rlike(_INTEGER), by_size)
+        F.when(is_time, _TYPE_BITS["timestamp_ntz"])
+        .when(text.rlike(_INTEGER), by_size)
         .when(text.rlike(_NUMBER), numbers)
-        .when(parse_field(text, "timestamp_ntz").isNotNull(), _TYPE_BITS["timestamp_ntz"])
         .when(text != "", 0)
     )
 

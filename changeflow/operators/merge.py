@@ -1,48 +1,127 @@
-"""What all merges share, and the merges that ignore operation codes.
+"""Keyed merges as joins, and the merge rules that ignore operation codes.
 
-A merge stacks the changes on the stored rows and lets a *rule* decide, key by key, which rows
-remain. Unlike a join, a stack can be shuffled by key range, so the one shuffle that brings a key's
-rows together also leaves the result clustered for writing.
+Stored rows are only ever the streamed side of a join. With a broadcast batch they cross no
+exchange, however many there are.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.functions.names import quoted
-from changeflow.operators.latest import greatest_per_key
+from changeflow.functions.sizes import measured_bytes
 
 IS_CHANGE = "_is_change"
+MAX_BROADCAST_BYTES = 256 * 2**20
 
-type MergeRule = Callable[[DataFrame], DataFrame]
-"""Takes stacked rows and returns the rows to store. It may group by key but by nothing else."""
 
+class MergeRule(NamedTuple):
+    """The clauses of SQL's MERGE, as conditions on ``old`` and ``new`` columns. Null is false.
+
+    Attributes:
+        delete: When a change removes its stored row.
+        update: When it otherwise replaces that row.
+        insert: When a change without a stored row is added.
+        values: What an update stores in some columns, instead of the change's value.
+    """
+
+    delete: Column | bool = False
+    update: Column | bool = True
+    insert: Column | bool = True
+    values: Mapping[str, Column] = {}
 
-def stack(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Stored rows and changes in one frame, told apart by ``_is_change``."""
-    return stored.withColumn(IS_CHANGE, F.lit(False)).unionByName(
-        changes.withColumn(IS_CHANGE, F.lit(True)), allowMissingColumns=True
-    )
 
+def old(name: str) -> Column:
+    """A column of the stored row."""
+    return F.col(f"old.{quoted(name)}")
 
-def upsert_rule(keys: Sequence[str], precedence: Sequence[str] = ()) -> MergeRule:
+
+def new(name: str) -> Column:
+    """A column of the change."""
+    return F.col(f"new.{quoted(name)}")
+
+
+def upsert_rule(precedence: Sequence[str] = ()) -> MergeRule:
     """The change replaces the stored row, unless that row is greater by ``precedence``."""
-    return lambda rows: greatest_per_key(rows, keys, [*precedence, IS_CHANGE]).drop(IS_CHANGE)
+    if not precedence:
+        return MergeRule()
+    return MergeRule(update=F.struct(*map(new, precedence)) >= F.struct(*map(old, precedence)))
 
 
-def addition_rule(keys: Sequence[str]) -> MergeRule:
+def addition_rule(figures: Sequence[str]) -> MergeRule:
     """The change's figures are added to the stored ones. A row of nothing but zeros is dropped."""
+    sums = {name: F.coalesce(old(name) + new(name), old(name), new(name)) for name in figures}
+    return MergeRule(
+        delete=~reduce(or_, (total != 0 for total in sums.values())).eqNullSafe(True),
+        insert=reduce(or_, (new(name) != 0 for name in figures)),
+        values=sums,
+    )
+
+
+def merge_parts(
+    stored: DataFrame,
+    changes: DataFrame,
+    keys: Sequence[str],
+    rule: MergeRule,
+    broadcast: bool = False,
+    null_safe: bool = False,
+) -> tuple[DataFrame, DataFrame]:
+    """What remains of the stored rows, and the rows to add, given at most one change per key.
+
+    Set ``broadcast`` only for changes of a measured size. With ``null_safe``, null is a key value.
+    """
+    small = F.broadcast if broadcast else lambda rows: rows
+    same_key = _same(keys, null_safe)
+    marked = small(changes.withColumn(IS_CHANGE, F.lit(True))).alias("new")
+    is_matched = new(IS_CHANGE).isNotNull()
+    updates = is_matched & rule.update
+    values = [
+        F.when(updates, rule.values.get(name, new(name))).otherwise(old(name)).alias(name)
+        for name in stored.columns
+    ]
+    revised = (
+        stored.alias("old")
+        .join(marked, same_key, "left")
+        .where(~(is_matched & rule.delete).eqNullSafe(True))
+        .select(*values)
+    )
+    matched = _join(stored.select(*map(quoted, keys)), small(changes), same_key, "left_semi")
+    offered = changes.alias("new").where(F.lit(rule.insert))
+    inserted = _join(offered, small(matched), same_key, "left_anti")
+    return revised, inserted.select(*map(quoted, stored.columns))
+
+
+def matching(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose keys, null included, occur in a cached batch.
+
+    The others are dropped at the scan if the keys are few enough to broadcast.
+    """
+    wanted = batch.select(*map(quoted, keys))
+    is_small = measured_bytes(wanted) <= MAX_BROADCAST_BYTES
+    wanted = F.broadcast(wanted) if is_small else wanted.distinct()
+    return _join(stored, wanted, _same(keys, null_safe=True), "left_semi")
+
+
+def unseen(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a cached batch whose keys, null included, no stored row has."""
+    return _join(batch, matching(stored, batch, keys), _same(keys, null_safe=True), "left_anti")
+
+
+def stack(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Stored rows and changes in one frame, told apart by ``_is_change``."""
+    return stored.withColumn(IS_CHANGE, F.lit(False)).unionByName(
+        changes.withColumn(IS_CHANGE, F.lit(True)), allowMissingColumns=True
+    )
 
-    def add(rows: DataFrame) -> DataFrame:
-        figures = dict(rows.drop(*keys, IS_CHANGE).dtypes)
-        sums = [F.sum(name).cast(sql_type).alias(name) for name, sql_type in figures.items()]
-        counts_something = " OR ".join(f"{quoted(name)} != 0" for name in figures)
-        return rows.groupBy(*keys).agg(*sums).where(counts_something)
 
-    return add
+def _same(keys: Sequence[str], null_safe: bool) -> Column:
+    equals = "<=>" if null_safe else "="
+    return F.expr(" AND ".join(f"old.{key} {equals} new.{key}" for key in map(quoted, keys)))
 
 
-def upsert(stored: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Replace or add rows by key. The source, which holds each key once, always wins."""
-    return upsert_rule(keys)(stack(stored, source))
+def _join(rows: DataFrame, others: DataFrame, same_key: Column, how: str) -> DataFrame:
+    return rows.alias("old").join(others.alias("new"), same_key, how)

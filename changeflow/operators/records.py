@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from changeflow.functions import csv
 from changeflow.functions.names import Columns, column
+from changeflow.functions.ranges import array_of
 from changeflow.operators.conform import conform
 
 ORIGINAL_TEXT = "_original_text"
@@ -71,7 +72,9 @@ def records_of_texts(files: DataFrame, text: str) -> DataFrame:
     )
 
 
-def with_fields(records: DataFrame, columns: Columns) -> tuple[DataFrame, dict[str, Field]]:
+def with_fields(
+    records: DataFrame, columns: Columns, timestamp_format: str = csv.TIMESTAMP_FORMAT
+) -> tuple[DataFrame, dict[str, Field]]:
     """Split records into ``fields`` and parse the columns at their ``places``.
 
     Each step is a projection of its own, so that a line is split and a field parsed only once,
@@ -83,19 +86,41 @@ def with_fields(records: DataFrame, columns: Columns) -> tuple[DataFrame, dict[s
         text, value = f"_text_{number}", f"_value_{number}"
         parsed[name] = Field(F.col(text), F.col(value), sql_type)
         texts[text] = csv.field_at(fields, places[number])
-        values[value] = csv.parse_field(parsed[name].text, sql_type)
+        values[value] = csv.parse_field(parsed[name].text, sql_type, timestamp_format)
     split = records.withColumn("fields", csv.split_fields(F.col("line")))
     return split.withColumns(texts).withColumns(values), parsed
 
 
 def field_types(records: DataFrame, *groups: str) -> DataFrame:
     """Per group and ``column_name``, the bit set of ``types`` that all its values fit."""
+    split = records.withColumn("fields", csv.split_fields(F.col("line")))
+    return _common_types(split, groups, csv.TIMESTAMP_FORMAT)
+
+
+def infer_columns(
+    records: DataFrame, names: Sequence[str], timestamp_format: str = csv.TIMESTAMP_FORMAT
+) -> dict[str, str]:
+    """The narrowest type that all values fit, for each of the names that has a value.
+
+    The records have the ``places`` of these names, and no other field is examined.
+    """
+    picked = (
+        records.where(F.array_max("places") >= 0)
+        # As the only element of an array, a line is split once and not again for every place.
+        .select("places", F.explode(F.array(csv.split_fields(F.col("line")))).alias("all"))
+        .withColumn("fields", F.transform("places", lambda place: F.get("all", place)))
+        .withColumn("names", array_of(list(names), "string"))
+    )
+    found = _common_types(picked, (), timestamp_format).dropna()
+    return dict(found.select("column_name", csv.narrowest_type(F.col("types"))).collect())
+
+
+def _common_types(split: DataFrame, groups: Sequence[str], timestamp_format: str) -> DataFrame:
     fields = F.posexplode("fields").alias("place", "text")
-    name, types = F.get("names", F.col("place")), csv.fitting_types(F.col("text"))
+    name, types = F.get("names", F.col("place")), csv.fitting_types(F.col("text"), timestamp_format)
     # As the argument of bit_and, each field would be examined twice.
     return (
-        records.withColumn("fields", csv.split_fields(F.col("line")))
-        .select(*groups, "names", fields)
+        split.select(*groups, "names", fields)
         .select(*groups, name.alias("column_name"), types.alias("types"))
         .distinct()
         .groupBy(*groups, "column_name")
@@ -104,23 +129,15 @@ def field_types(records: DataFrame, *groups: str) -> DataFrame:
     )
 
 
-def infer_columns(records: DataFrame, names: Sequence[str]) -> dict[str, str]:
-    """The narrowest type of each named column that all its values fit, judged on every record."""
-    found = (
-        field_types(records.where(F.arrays_overlap("names", F.lit(list(names)))))
-        .where(F.col("column_name").isin(*names))
-        .select("column_name", csv.narrowest_type(F.col("types")))
-    )
-    return dict.fromkeys(names, "string") | dict(map(tuple, found.collect()))
-
-
-def parse_records(records: DataFrame, columns: Columns, *kept: str) -> DataFrame:
+def parse_records(
+    records: DataFrame, columns: Columns, *kept: str, timestamp_format: str = csv.TIMESTAMP_FORMAT
+) -> DataFrame:
     """One typed row per record. Empty, missing and unfit fields are null.
 
     Nothing that a column said is lost: ``_original_text`` holds, as JSON, every field that its
     typed value doesn't reproduce.
     """
-    rows, fields = with_fields(records, columns)
+    rows, fields = with_fields(records, columns, timestamp_format)
     lost = {name: field.lost_text for name, field in fields.items()}
     original = F.lit(None).cast("string")
     if lost:

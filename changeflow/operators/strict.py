@@ -19,10 +19,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changeflow.functions.names import quoted
 from changeflow.operators.conform import conform
 from changeflow.operators.latest import greatest_per_key, has_key, latest_changes
-from changeflow.operators.merge import IS_CHANGE, MergeRule
+from changeflow.operators.merge import IS_CHANGE, MergeRule, new, old, stack
 from changeflow.operators.records import as_declared
 from changeflow.spec import DELETE, INSERT, OPERATION_CODES, UPDATE, TableSpec
 
@@ -32,7 +31,6 @@ OTHER = "other"
 
 _OUTCOME = "_outcome"
 _WRITING = ("inserted", "updated")
-_REMOVING = ("deleted", "updated")
 
 
 def operation_kind(spec: TableSpec) -> Column:
@@ -50,7 +48,7 @@ def merge_strict(stored: DataFrame, changes: DataFrame, spec: TableSpec) -> Data
     """The table after one batch of changes."""
     outcome = F.col(_OUTCOME)
     merged = [
-        F.when(outcome.isin(*_WRITING), _new(name)).otherwise(_old(name)).alias(name)
+        F.when(outcome.isin(*_WRITING), new(name)).otherwise(old(name)).alias(name)
         for name in stored.columns
     ]
     return (
@@ -68,10 +66,10 @@ def merge_effects(stored: DataFrame, changes: DataFrame, spec: TableSpec) -> Dat
         return F.struct(*map(side, stored.columns), F.lit(change_type).alias("change_type"))
 
     outcome = F.col(_OUTCOME)
-    replacement = F.array(image(_old, "update_preimage"), image(_new, "update_postimage"))
+    replacement = F.array(image(old, "update_preimage"), image(new, "update_postimage"))
     images = (
-        F.when(outcome == "inserted", F.array(image(_new, "insert")))
-        .when(outcome == "deleted", F.array(image(_old, "delete")))
+        F.when(outcome == "inserted", F.array(image(new, "insert")))
+        .when(outcome == "deleted", F.array(image(old, "delete")))
         .when(outcome == "updated", replacement)
     )
     return _pair_up(_offered(changes, spec), stored, spec, "left").select(F.inline(images))
@@ -95,23 +93,12 @@ def count_outcomes(stored: DataFrame, changes: DataFrame, spec: TableSpec) -> Da
 
 def strict_rule(spec: TableSpec) -> MergeRule:
     """``merge_strict`` for a stored table, given at most one change per key."""
-
-    def keep_survivors(rows: DataFrame) -> DataFrame:
-        per_key, is_change = Window.partitionBy(*spec.keys), F.col(IS_CHANGE)
-
-        def value_of(side: Column, name: str) -> Column:
-            return F.max(F.when(side, F.col(name))).over(per_key)
-
-        judged = _outcome(
-            code=value_of(is_change, spec.operation),
-            is_stored=F.bool_or(~is_change).over(per_key),
-            is_current=value_of(is_change, spec.sequence) >= value_of(~is_change, spec.sequence),
-        )
-        outcome = F.col(_OUTCOME)
-        survives = F.when(is_change, outcome.isin(*_WRITING)).otherwise(~outcome.isin(*_REMOVING))
-        return rows.withColumn(_OUTCOME, judged).where(survives)
-
-    return keep_survivors
+    code = new(spec.operation)
+    return MergeRule(
+        delete=code == DELETE,
+        update=(code == UPDATE) & (new(spec.sequence) >= old(spec.sequence)),
+        insert=code == INSERT,
+    )
 
 
 def latest_per_batch(changes: DataFrame, spec: TableSpec, batch: Column) -> DataFrame:
@@ -120,14 +107,18 @@ def latest_per_batch(changes: DataFrame, spec: TableSpec, batch: Column) -> Data
     return greatest_per_key(keyed, [*spec.keys, BATCH], spec.order)
 
 
-def replay_rule(spec: TableSpec) -> MergeRule:
-    """The strict merge of many batches at once, given at most one change per key and ``_batch``."""
+def net_changes(stored: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFrame:
+    """What many batches leave of each key, given at most one change per key and ``_batch``.
 
-    def keep_last_writer(rows: DataFrame) -> DataFrame:
-        writers = mark_writers(rows, spec).where(MAY_WRITE)
-        return greatest_per_key(writers, spec.keys, writer_order(spec))
+    That is one row, which ``_may_write`` unless the key ends without any.
+    """
+    marked = mark_writers(stack(stored, changes), spec)
+    return greatest_per_key(marked, spec.keys, [MAY_WRITE, *writer_order(spec)])
 
-    return keep_last_writer
+
+def net_rule() -> MergeRule:
+    """How ``net_changes`` are merged."""
+    return MergeRule(delete=~new(MAY_WRITE).eqNullSafe(True), insert=new(MAY_WRITE))
 
 
 def mark_writers(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -182,18 +173,10 @@ def _offered(changes: DataFrame, spec: TableSpec) -> DataFrame:
 def _pair_up(latest: DataFrame, stored: DataFrame, spec: TableSpec, how: str) -> DataFrame:
     """Join each key's change to its stored row. The join reuses the deduplication's shuffle."""
     outcome = _outcome(
-        code=_new(spec.operation),
-        is_stored=_old(spec.keys[0]).isNotNull(),
-        is_current=_new(spec.sequence) >= _old(spec.sequence),
+        code=new(spec.operation),
+        is_stored=old(spec.keys[0]).isNotNull(),
+        is_current=new(spec.sequence) >= old(spec.sequence),
     )
-    same_key = [_new(key) == _old(key) for key in spec.keys]
+    same_key = [new(key) == old(key) for key in spec.keys]
     pairs = latest.alias("new").join(stored.alias("old"), same_key, how)
     return pairs.withColumn(_OUTCOME, outcome)
-
-
-def _old(name: str) -> Column:
-    return F.col(f"old.{quoted(name)}")
-
-
-def _new(name: str) -> Column:
-    return F.col(f"new.{quoted(name)}")

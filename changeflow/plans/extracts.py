@@ -1,14 +1,14 @@
 """Refreshing silver from a full extract of the source system.
 
-An extract has no lineage, so the rows that it writes have none either. A table that declares the
-column ``merge_action`` records instead whether an extract ``inserted`` or ``updated`` the row.
+An extract has no lineage, so the rows that it writes have none either. Both jobs return the table
+afterwards with each row's ``merge_action`` in this run, which is not stored.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.operators.latest import greatest_per_key
-from changeflow.operators.merge import IS_CHANGE
+from changeflow.operators.conform import with_absent_as_null
+from changeflow.operators.merge import MergeRule
 from changeflow.operators.snapshots import clean_extract
 from changeflow.session import cached
 from changeflow.sources.keyed import KeyedTable
@@ -17,22 +17,26 @@ from changeflow.spec import TableSpec
 MERGE_ACTION = "merge_action"
 
 
-def upsert_from_extract(silver: KeyedTable, extract: DataFrame, spec: TableSpec) -> None:
+def upsert_from_extract(silver: KeyedTable, extract: DataFrame, spec: TableSpec) -> DataFrame:
     """Let the extract's row win for each of its keys, even if it is older. Other rows stay."""
+    return _load(silver, extract, spec, replaces=True)
 
-    def extract_wins(rows: DataFrame) -> DataFrame:
-        winners = greatest_per_key(rows, spec.keys, [IS_CHANGE], count_as="_sides")
-        action = F.when(F.col("_sides") == 2, "updated").otherwise(F.col(MERGE_ACTION))
-        return winners.withColumn(MERGE_ACTION, action)
 
-    with cached(_as_inserts(extract, spec)) as offered:
-        silver.merge(offered, extract_wins)
-
-
-def insert_missing(silver: KeyedTable, extract: DataFrame, spec: TableSpec) -> None:
+def insert_missing(silver: KeyedTable, extract: DataFrame, spec: TableSpec) -> DataFrame:
     """Add the extract's rows whose keys aren't stored. No stored row is changed."""
-    silver.insert_absent(_as_inserts(extract, spec))
-
-
-def _as_inserts(extract: DataFrame, spec: TableSpec) -> DataFrame:
-    return clean_extract(extract, spec).withColumn(MERGE_ACTION, F.lit("inserted"))
+    return _load(silver, extract, spec, replaces=False)
+
+
+def _load(silver: KeyedTable, extract: DataFrame, spec: TableSpec, replaces: bool) -> DataFrame:
+    keys, before, cleaned = list(spec.keys), silver.read(), clean_extract(extract, spec)
+    with cached(with_absent_as_null(cleaned, dict(before.dtypes))) as offered:
+        silver.merge(offered, MergeRule(update=replaces))
+
+    was_replaced = F.col("_offered") & F.lit(replaces)
+    action = F.when(F.isnull("_stored"), "inserted").when(was_replaced, "updated").otherwise("kept")
+    return (
+        silver.read()
+        .join(before.select(*keys, F.lit(True).alias("_stored")), keys, "left")
+        .join(extract.select(*keys, F.lit(True).alias("_offered")).distinct(), keys, "left")
+        .select(*before.columns, action.alias(MERGE_ACTION))
+    )

@@ -81,10 +81,7 @@ def purge_tombstones(state: KeyedTable, ingested_before: datetime) -> None:
     A stale change can revive a key whose tombstone is gone, so choose a moment further back than
     the source ever resends.
     """
-    is_old = F.col(INGESTION_TIME) < moment(ingested_before)
-    is_expired = (F.col(DELETED) & is_old).eqNullSafe(True)
-    # Offering the expired tombstones as changes picks the files to rewrite.
-    state.merge(state.read().where(is_expired), lambda rows: rows.where(~is_expired))
+    state.delete(F.col(DELETED) & (F.col(INGESTION_TIME) < moment(ingested_before)))
 
 
 def sample_histories(changes: DataFrame, spec: TableSpec, share: float) -> DataFrame:

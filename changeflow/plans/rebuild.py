@@ -9,30 +9,53 @@ from changeflow.operators import sequenced
 from changeflow.operators.conform import conform
 from changeflow.operators.histories import annotate_histories, following, sum_before
 from changeflow.operators.latest import greatest_per_key, has_key, latest_changes
+from changeflow.operators.merge import MergeRule, new, old, upsert_rule
 from changeflow.operators.records import as_declared
 from changeflow.operators.sequenced import is_delete
 from changeflow.operators.snapshots import business_columns
-from changeflow.plans.targets import SequencedTarget
+from changeflow.plans.targets import SequencedTarget, StrictTarget
 from changeflow.session import cached
-from changeflow.sources.keyed import KeyedTable
+from changeflow.sources.lakehouse import Lakehouse, TableName
 from changeflow.sources.logs import ChangeLog, Interval
 from changeflow.spec import TableSpec
 
 MAX_BROADCAST_KEYS = 2_000_000
 
+_TAINTED, _FOUND = "_tainted", "_found"
+
+
+class LaterChangesError(ValueError):
+    """A restore would drop changes from a table whose job will not read them again."""
+
 
 def rebuild_silver(
-    bronze: ChangeLog, silver: KeyedTable, spec: TableSpec, as_of: datetime | None = None
+    lake: Lakehouse,
+    source: TableName,
+    target: TableName,
+    spec: TableSpec,
+    as_of: datetime | None = None,
+    *,
+    discard_later: bool = False,
 ) -> None:
     """Publish, as a new version, the table that bronze describes now or described at ``as_of``.
 
-    A table that keeps tombstones gets them again, so that its flow can go on.
+    A flow's table gets its seed and its tombstones again, and withdrawn deliveries stay out.
+
+    The job of an existing table never goes back in bronze. So a past state goes to a new target,
+    unless ``discard_later`` says that what that job has read since shall be lost.
     """
+    bronze, table = lake.source(source), lake.keyed(target, spec.keys)
+    is_guarded = as_of and table.exists() and not discard_later
+    if is_guarded and (bronze.last_ingestion() or as_of) > as_of:
+        raise LaterChangesError(f"{target} would lose the changes after {as_of} for good")
     changes = bronze.read(Interval(until=as_of))
-    if silver.exists() and sequenced.DELETED in silver.version().columns:
-        silver.overwrite(sequenced.merge_sequenced(silver.read().limit(0), changes, spec))
+    if table.exists() and sequenced.DELETED in table.version().columns:
+        silver = SequencedTarget(lake, target, spec)
+        valid = silver.without_withdrawn(silver.completed(changes))
+        table.overwrite(sequenced.merge_sequenced(silver.read_seed(), valid, silver.spec))
     else:
-        silver.overwrite(sequenced.current_rows(changes, spec))
+        silver = StrictTarget(lake, target, spec)
+        table.overwrite(sequenced.current_rows(silver.completed(changes), silver.spec))
 
 
 def rollback_repairs(
@@ -76,19 +99,29 @@ def roll_back(
 ) -> None:
     """Make a stored table forget the changes whose lineage is ``withdrawn``, all or nothing.
 
-    Each row or tombstone that such a change wrote falls back to the key's latest other change. A
-    key without one in bronze, even if it was once seeded, gets a tombstone that is older than any
-    change. Bronze stays as it is.
+    Each row or tombstone that such a change wrote falls back to the key's latest other change or
+    to its seed, and goes if it has neither. The deliveries are recorded first, so that neither the
+    flow nor a rebuild applies them again. Bronze stays as it is.
     """
     silver.create()
-    spec, keys, order = silver.spec, list(silver.spec.keys), sequenced.state_order(silver.spec)
-    is_good = ~withdrawn.eqNullSafe(True)
-    tainted = silver.table.read().where(withdrawn).select(*keys)
-    good = sequenced.typed_changes(bronze.read(), spec).where(is_good)
-    versions = sequenced.valid_versions(_narrowed_to(good, tainted, max_broadcast_keys), spec)
-    fallbacks = tainted.join(greatest_per_key(versions, keys, order), keys, "left")
-    with cached(fallbacks.fillna({sequenced.DELETED: True})) as repairs:
-        silver.table.merge(repairs, lambda rows: greatest_per_key(rows.where(is_good), keys, order))
+    spec = silver.spec
+    keys, order = list(spec.keys), sequenced.state_order(spec)
+    changes = sequenced.typed_changes(silver.completed(bronze.read()), spec)
+    sent = changes.unionByName(silver.read_seed(), allowMissingColumns=True)
+    with cached(sent.where(withdrawn).select(*silver.withdrawn.keys).distinct()) as deliveries:
+        silver.withdrawn.create(dict(deliveries.dtypes))
+        silver.withdrawn.merge(deliveries, upsert_rule())
+
+    tainted = silver.table.read().where(withdrawn).select(*keys, F.struct(*order).alias(_TAINTED))
+    sound = sequenced.valid_versions(silver.without_withdrawn(changes), spec)
+    others = sound.unionByName(silver.read_seed())
+    rivals = _narrowed_to(others, tainted.select(*keys), max_broadcast_keys)
+    best = greatest_per_key(rivals, keys, order)
+    # The flow may replace a tainted row before this merge is published.
+    is_untouched = F.struct(*map(old, order)) == new(_TAINTED)
+    rule = MergeRule(delete=is_untouched & new(_FOUND).isNull(), update=is_untouched, insert=False)
+    with cached(tainted.join(best.withColumn(_FOUND, F.lit(True)), keys, "left")) as repairs:
+        silver.table.merge(repairs, rule)
 
 
 def _narrowed_to(changes: DataFrame, keys: DataFrame, max_broadcast_keys: int) -> DataFrame:

@@ -6,22 +6,25 @@ that cache, so counts are exact even when tasks are retried.
 
 import logging
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changeflow.functions.names import Columns, normalized
 from changeflow.operators import sequenced, strict
+from changeflow.operators.conform import with_absent_as_null
 from changeflow.operators.expectations import FAILED_RULES, failed_rules
 from changeflow.operators.latest import greatest_per_key, has_key
-from changeflow.operators.merge import MergeRule, upsert_rule
+from changeflow.operators.merge import matching, upsert_rule
 from changeflow.operators.records import as_declared
 from changeflow.session import cached
+from changeflow.sources.keyed import KeyedTable
 from changeflow.sources.lakehouse import Lakehouse, TableName
-from changeflow.sources.versions import StreamBatch
-from changeflow.spec import INGESTION_TIME, INSERT, TableSpec
+from changeflow.sources.versions import SchemaConflictError, StreamBatch
+from changeflow.spec import INGESTION_TIME, INSERT, LINEAGE, OPERATION_CODES, TableSpec
 
 logger = logging.getLogger(__name__)
 
@@ -53,12 +56,12 @@ class MergeReport(NamedTuple):
     Attributes:
         row_count: All its changes.
         null_key_rows: Those that were skipped for lack of a key.
-        operations: The latest changes per code: I, U, D and ``other``.
+        operations: The latest changes per code, exactly as it was sent.
     """
 
     row_count: int
     null_key_rows: int
-    operations: dict[str, int]
+    operations: dict[str | None, int]
 
 
 class FlowReport(NamedTuple):
@@ -75,7 +78,43 @@ class FlowReport(NamedTuple):
     failures: dict[str, int]
 
 
-class StrictTarget:
+class _Target:
+    """A stored table, and a spec that includes the columns that were added to it."""
+
+    def __init__(self, lake: Lakehouse, name: TableName, spec: TableSpec, columns: Columns) -> None:
+        self.name, self.table = name, lake.keyed(name, spec.keys)
+        self._declared, self._columns = spec, columns
+
+    @property
+    def spec(self) -> TableSpec:
+        """The spec of the table as it stands."""
+        return self._declared.with_columns(self._added())
+
+    def create(self) -> None:
+        """Create the typed table if it is absent."""
+        self.table.create(self._columns, self._declared.comment)
+        if sequenced.DELETED in self._added():
+            raise SchemaConflictError(f"{self.name} is kept under the sequenced rules")
+
+    def adopt(self, path: str) -> None:
+        """Start from an existing Parquet table of the target's schema, if there is none yet."""
+        self.table.adopt(path, self._columns, self._declared.comment)
+
+    def add_columns(self, columns: Columns) -> None:
+        """Widen the table between runs. Merges fill the columns from then on, by name."""
+        self.create()
+        self.table.add_columns(normalized({name.lower(): kind for name, kind in columns.items()}))
+
+    def completed(self, rows: DataFrame) -> DataFrame:
+        """The rows with null in those added columns that they don't have yet."""
+        return with_absent_as_null(rows, self._added())
+
+    def _added(self) -> dict[str, str]:
+        stored = self.table.version().columns if self.table.exists() else {}
+        return {name: kind for name, kind in stored.items() if name not in self._columns}
+
+
+class StrictTarget(_Target):
     """A silver table under the strict rules."""
 
     def __init__(
@@ -85,18 +124,9 @@ class StrictTarget:
         spec: TableSpec,
         options: StrictOptions | None = None,
     ) -> None:
-        self.name, self.spec = name, spec
-        self.table = lake.keyed(name, spec.keys)
+        super().__init__(lake, name, spec, spec.target_columns)
         self._options = options or StrictOptions()
 
-    def create(self) -> None:
-        """Create the typed table if it is absent."""
-        self.table.create(self.spec.target_columns, self.spec.comment)
-
-    def adopt(self, path: str) -> None:
-        """Start from an existing Parquet table of the target's schema, if there is none yet."""
-        self.table.adopt(path, self.spec.target_columns, self.spec.comment)
-
     def read(self) -> DataFrame:
         return self.table.read()
 
@@ -104,36 +134,45 @@ class StrictTarget:
         """Merge one batch, all or nothing. A batch that offers nothing writes nothing."""
         if self._options.load_by_load:
             return self.replay(changes, F.col(INGESTION_TIME), batch)
-        declared = as_declared(changes, self.spec.columns)
-        return self._merge(declared, self.spec.keys, strict.strict_rule(self.spec), batch)
+        spec = self.spec
+
+        def store(latest: DataFrame) -> None:
+            self.table.merge(latest, strict.strict_rule(spec), batch)
+
+        return self._merge(as_declared(self.completed(changes), spec.columns), spec.keys, store)
 
     def replay(
         self, changes: DataFrame, period: Column, batch: StreamBatch | None = None
     ) -> MergeReport:
         """Leave what one merge per ``period``, in ascending order, would leave.
 
-        The work is that of a single merge, however many periods there are.
+        The table is written once, however many periods there are.
         """
-        declared = as_declared(changes, self.spec.columns).withColumn(strict.BATCH, period)
-        groups = [*self.spec.keys, strict.BATCH]
-        return self._merge(declared, groups, strict.replay_rule(self.spec), batch)
+        spec = self.spec
+
+        def store(latest: DataFrame) -> None:
+            affected = matching(self.table.read(), latest, spec.keys)
+            with cached(strict.net_changes(affected, latest, spec)) as net:
+                self.table.merge(net, strict.net_rule(), batch)
+
+        dated = as_declared(self.completed(changes), spec.columns).withColumn(strict.BATCH, period)
+        return self._merge(dated, [*spec.keys, strict.BATCH], store)
 
     def _merge(
-        self, changes: DataFrame, groups: Sequence[str], rule: MergeRule, batch: StreamBatch | None
+        self, changes: DataFrame, groups: Sequence[str], store: Callable[[DataFrame], None]
     ) -> MergeReport:
         spec = self.spec
         with cached(greatest_per_key(changes, groups, spec.order, count_as=_ROWS)) as latest:
             report = self._inspect(latest)
-            if report.operations.keys() - {strict.OTHER}:
-                offered = strict.in_target_types(latest.where(has_key(spec.keys)), spec)
-                self.table.merge(offered.drop(_ROWS), rule, batch)
+            if report.operations.keys() & OPERATION_CODES:
+                store(strict.in_target_types(latest.where(has_key(spec.keys)), spec).drop(_ROWS))
         logger.info("%s: %s", self.name, report)
         return report
 
     def _inspect(self, latest: DataFrame) -> MergeReport:
-        kind = strict.operation_kind(self.spec).alias("kind")
+        kind = F.col(self._declared.operation).alias("kind")
         groups = (
-            latest.groupBy(has_key(self.spec.keys).alias("keyed"), kind)
+            latest.groupBy(has_key(self.table.keys).alias("keyed"), kind)
             .agg(F.count("*").alias("changes"), F.sum(_ROWS).alias("rows"))
             .collect()
         )
@@ -150,20 +189,17 @@ class StrictTarget:
         return report
 
 
-class SequencedTarget:
-    """A silver table in which the highest sequence wins and deletes are remembered."""
-
-    def __init__(self, lake: Lakehouse, name: TableName, spec: TableSpec) -> None:
-        self.name, self.spec = name, spec
-        self.table = lake.keyed(name, spec.keys)
+class SequencedTarget(_Target):
+    """A silver table in which the highest sequence wins and deletes are remembered.
 
-    def create(self) -> None:
-        """Create the typed table if it is absent."""
-        self.table.create(sequenced.state_columns(self.spec), self.spec.comment)
+    ``withdrawn`` holds the lineage of the deliveries that were rolled back, once there are any.
+    """
 
-    def adopt(self, path: str) -> None:
-        """Start from an existing Parquet table of the target's schema, if there is none yet."""
-        self.table.adopt(path, sequenced.state_columns(self.spec), self.spec.comment)
+    def __init__(self, lake: Lakehouse, name: TableName, spec: TableSpec) -> None:
+        super().__init__(lake, name, spec, sequenced.state_columns(spec))
+        lineage = [name for name in LINEAGE if name in spec.target_columns]
+        path = f"{self.table.path}/_withdrawn"
+        self.withdrawn = KeyedTable(lake.spark, path, lineage, nullable_keys=True)
 
     def seed(self, rows: DataFrame) -> None:
         """Create the table with these rows, one per key. An existing table isn't seeded again."""
@@ -173,6 +209,19 @@ class SequencedTarget:
         """The table as readers see it, without tombstones."""
         return sequenced.live_rows(self.table.read())
 
+    def read_seed(self) -> DataFrame:
+        """The state that the table was seeded or adopted with, but for withdrawn rows."""
+        first = self.completed(self.table.read(0))
+        return self.without_withdrawn(first.select(*sequenced.state_columns(self.spec)))
+
+    def without_withdrawn(self, rows: DataFrame) -> DataFrame:
+        """The rows that came with no delivery that was rolled back."""
+        if not self.withdrawn.exists():
+            return rows
+        deliveries = self.withdrawn.read()
+        same = [rows[name].eqNullSafe(deliveries[name]) for name in self.withdrawn.keys]
+        return rows.join(deliveries, same, "left_anti")
+
     def read_with_tombstones(self) -> DataFrame:
         """The last known version of every key, with ``is_deleted``."""
         flag = (~sequenced.is_live()).alias("is_deleted")
@@ -191,7 +240,8 @@ class SequencedTarget:
         whose tie-breakers are unknown. A change without a key fails the batch, unless an
         expectation drops it.
         """
-        spec, order = self.spec, sequenced.state_order(self.spec)
+        spec, typed = self.spec, self.without_withdrawn(typed)
+        order = sequenced.state_order(spec)
         checked = typed.withColumn(FAILED_RULES, failed_rules(spec.expectations))
         versions = sequenced.as_versions(checked, spec, FAILED_RULES)
         groups = [*spec.keys, FAILED_RULES]
@@ -199,7 +249,7 @@ class SequencedTarget:
             report = self._inspect(latest)
             if report.row_count > report.dropped_rows:
                 passed = latest.where(F.col(FAILED_RULES) == "").drop(FAILED_RULES, _ROWS)
-                self.table.merge(passed, upsert_rule(spec.keys, precedence or order), batch)
+                self.table.merge(passed, upsert_rule(precedence or order), batch)
         logger.info("%s: %s", self.name, report)
         return report
 
@@ -207,6 +257,6 @@ class SequencedTarget:
         by_verdict = Counter(dict(map(tuple, latest.groupBy(FAILED_RULES).sum(_ROWS).collect())))
         failures = {
             rule: sum(rows for failed, rows in by_verdict.items() if rule in failed.split(","))
-            for rule in self.spec.expectations
+            for rule in self._declared.expectations
         }
         return FlowReport(by_verdict.total(), by_verdict.total() - by_verdict[""], failures)

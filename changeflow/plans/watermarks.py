@@ -1,6 +1,7 @@
 """The control table, in which batch jobs record how far each target has read."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from changeflow.functions.clock import EPOCH, moment
 from changeflow.functions.ranges import range_index
 from changeflow.operators.latest import has_key
 from changeflow.operators.merge import upsert_rule
-from changeflow.sources.keyed import FileSizing, KeyedTable
+from changeflow.sources.keyed import FileSizing
 from changeflow.sources.lakehouse import Lakehouse, TableName
 from changeflow.spec import INGESTION_TIME
 
@@ -22,8 +23,8 @@ class Watermarks:
     """One row per target. Jobs may share the table and write to it at the same time."""
 
     def __init__(self, lake: Lakehouse, name: TableName) -> None:
-        path, one_file = lake.table_path(name), FileSizing(file_count=1)
-        self.table = KeyedTable(lake.spark, path, ["target_table"], sizing=one_file)
+        one_file = FileSizing(file_count=1, spare_files=0)
+        self.table = replace(lake, sizing=one_file).keyed(name, ["target_table"])
 
     def create(self) -> None:
         """Create the table if it is absent."""
@@ -42,7 +43,7 @@ class Watermarks:
     def advance(self, targets: DataFrame, watermark: datetime) -> None:
         """Move each ``target_table`` forward to ``watermark``. No watermark ever moves back."""
         rows = targets.select("target_table", moment(watermark).alias("watermark"))
-        self.table.merge(rows, upsert_rule(["target_table"], precedence=["watermark"]))
+        self.table.merge(rows.distinct(), upsert_rule(precedence=["watermark"]))
 
 
 def watermark_of(control: DataFrame, target: str) -> datetime:
@@ -99,7 +100,7 @@ def backlog_per_target(changes: DataFrame, targets: DataFrame, keys: Sequence[st
         .select(
             "target_table",
             "watermark",
-            changes.select(F.count("*")).scalar().alias("total_rows"),
+            runs.select(F.zeroifnull(F.sum("rows"))).scalar().alias("total_rows"),
             F.zeroifnull("rows").alias("new_rows"),
             F.zeroifnull("keys").alias("new_keys"),
             "next_watermark",

@@ -19,12 +19,12 @@ from changeflow.queries.inputs import (
     ENVIRONMENT,
     SILVER,
     batch_watermark,
+    in_catalog,
     lake_over_changes,
     read_changes,
     read_table,
     table_path,
 )
-from changeflow.sources.catalog import register
 from changeflow.sources.lakehouse import Lakehouse
 from changeflow.spec import INGESTION_TIME
 
@@ -77,10 +77,10 @@ def batch_load_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_site_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Slips and revenue per site, read through the catalog once a batch run is published."""
-    lake = _installation(spark, data_dir)
+    """Slips and revenue per site, read by the catalog name that a batch run keeps current."""
+    lake = in_catalog(_installation(spark, data_dir))
     _batch_job(lake).run()
-    return site_revenue(spark.table(register(lake, BATCH_SILVER)))
+    return site_revenue(spark.table(lake.catalog_name(BATCH_SILVER)))
 
 
 def watermark_backlog(spark: SparkSession, data_dir: str) -> DataFrame:

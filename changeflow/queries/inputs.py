@@ -1,5 +1,6 @@
 """The input tables of the queries, and the scratch lakehouse in which they run."""
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import replace
 from datetime import date, datetime
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.feeds import SALES, SLIP_COLUMNS, USER_EVENTS
-from changeflow.functions.names import ddl
+from changeflow.operators.conform import conform
 from changeflow.plans.watermarks import CONTROL_COLUMNS, CONTROL_TABLE, watermark_of
 from changeflow.session import scratch_folder
 from changeflow.sources.lakehouse import Lakehouse, TableName
@@ -46,7 +47,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
+    """An input table in its expected schema. One that lacks a column is refused."""
+    return conform(spark.read.parquet(table_path(data_dir, name)), TABLES[name])
 
 
 def read_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,13 +71,19 @@ def pending_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def empty_lake(spark: SparkSession) -> Lakehouse:
-    return Lakehouse.under(spark, scratch_folder(spark))
+    """A fresh lakehouse that stays out of the catalog, where real tables may have its names."""
+    return replace(Lakehouse.under(spark, scratch_folder(spark)), catalog_prefix=None)
+
+
+def in_catalog(lake: Lakehouse) -> Lakehouse:
+    """A scratch lakehouse with databases of its own in the catalog."""
+    return replace(lake, catalog_prefix=f"scratch_{uuid.uuid4().hex}_")
 
 
 def lake_over_changes(spark: SparkSession, data_dir: str) -> Lakehouse:
     """A fresh lakehouse whose bronze tables are ``slip_changes`` and ``events``, read in place."""
     external = {
-        bronze: ParquetLog(spark, table_path(data_dir, table), TABLES[table])
+        bronze: ParquetLog(spark, table_path(data_dir, table))
         for bronze, table in ((BRONZE, "slip_changes"), (EVENTS_BRONZE, "events"))
     }
     return replace(empty_lake(spark), external=external)

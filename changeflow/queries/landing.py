@@ -1,6 +1,7 @@
 """CSV files: checking them, loading them into bronze, and carrying them through to silver."""
 
 from dataclasses import replace
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,12 +9,12 @@ from pyspark.sql import functions as F
 
 from changeflow.analytics import landing
 from changeflow.analytics.deliveries import unfit_values
-from changeflow.feeds import SALES, SLIP_FEED_COLUMNS, TENDERS
+from changeflow.feeds import SALES, SLIP_COLUMNS, SLIP_FEED_COLUMNS, TENDERS
 from changeflow.functions.names import Columns
 from changeflow.operators.conform import no_rows, with_absent_as_null
 from changeflow.operators.records import as_declared
 from changeflow.plans.chain import Chain, SilverJob
-from changeflow.plans.targets import StrictOptions
+from changeflow.plans.targets import StrictOptions, StrictTarget
 from changeflow.queries.inputs import (
     BRONZE,
     ENVIRONMENT,
@@ -27,12 +28,17 @@ from changeflow.queries.inputs import (
     stored,
     with_landing_paths,
 )
+from changeflow.session import materialize
 from changeflow.sources.csv_feed import export_feeds
 from changeflow.sources.lakehouse import Lakehouse, TableName
+from changeflow.sources.landing import original_name
 from changeflow.sources.replay import land_files
 from changeflow.spec import DELETE, INGESTION_TIME, LINEAGE, OPERATION, SOURCE_FILE, TableSpec
 from changeflow.streaming.ingest import ingest_feed, ingest_feeds
 
+TILL_COLUMN = {"till_no": "int"}
+TILL_COLUMN_DAY = date(2025, 4, 10)
+
 
 def ingest_landing_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after the sales files have landed day by day, each loaded once, with its file."""
@@ -54,7 +60,7 @@ def ingest_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     loaded = no_rows(spark, columns | {"feed": "string"})
     for bronze in ingest_feeds(lake, BRONZE.layer, SCHEMA):
         rows = _read_bronze(lake, bronze, columns)
-        loaded = loaded.union(rows.withColumn("feed", F.lit(bronze.table)))
+        loaded = loaded.union(rows.withColumn("feed", F.lit(original_name(bronze.table))))
     return loaded.groupBy(F.col(SOURCE_FILE).alias("file_path"), "feed").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("slip_seq_id").alias("distinct_slips"),
@@ -90,6 +96,19 @@ def composite_key_feed_to_silver(spark: SparkSession, data_dir: str) -> DataFram
     return _run_chain(spark, data_dir, "tender_fact", TENDERS, SilverJob.DECLARATIVE)
 
 
+def silver_add_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver after ``till_no`` was added between two runs. Rows written before read null there."""
+    chain = Chain(empty_lake(spark), ENVIRONMENT, SCHEMA, SALES_FEED, SALES)
+    job = SilverJob.STREAMING
+    silver = StrictTarget(chain.lake, chain.silver(job), SALES)
+    for day in deliver_by_day(chain.lake, data_dir):
+        if day and day >= TILL_COLUMN_DAY:
+            silver.add_columns(TILL_COLUMN)
+        chain.run(job)
+    silver.add_columns(TILL_COLUMN)
+    return _silver(chain, job)
+
+
 def concurrent_ingest_and_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """All three silver tables, by ``job``, after their jobs ran beside a growing bronze table.
 
@@ -109,6 +128,34 @@ def export_csv_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, outputs)
 
 
+def refresh_exported_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a folder of feeds holds after a first export, and after its slips are replaced twice."""
+    first = {
+        "Slips": read_table(spark, data_dir, "slip_state").select(*SLIP_COLUMNS),
+        "Changes": read_changes(spark, data_dir).drop(*LINEAGE),
+    }
+    again = {" SLIPS ": read_table(spark, data_dir, "slip_extract")}
+    counted = OPERATION, "slip_seq_id", "item_count"
+    folder, feeds, reports = empty_lake(spark).landing, {}, []
+    for number, datasets in enumerate([first, again, again], start=1):
+        feeds |= {feed.name: feed for feed in export_feeds(datasets, folder)}
+        outputs = [
+            feed.read(spark).select(F.lit(name).alias("dataset"), *counted)
+            for name, feed in feeds.items()
+        ]
+        figures = (
+            reduce(DataFrame.union, outputs)
+            .groupBy("dataset", OPERATION)
+            .agg(
+                F.count("*").alias("row_count"),
+                F.count_distinct("slip_seq_id").alias("slip_count"),
+                F.zeroifnull(F.sum("item_count")).alias("item_total"),
+            )
+        )
+        reports.append(materialize(figures.select(F.lit(number).alias("export_no"), "*")))
+    return reduce(DataFrame.union, reports)
+
+
 def exported_feed_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver in a new installation that is fed the exported extract, and then the exported log."""
     # Which exported file holds a row is chance, so file names must not break ties here.

@@ -111,6 +111,15 @@ LANDING_TO_SILVER_BATCH = f"{_PARSED} {_STRICT}"
 
 LANDING_TO_SILVER_DECLARATIVE = f"{_PARSED} {_SEQUENCED}"
 
+_WITH_TILLS = strict_merges(
+    "(SELECT * REPLACE (IF(_ingestion_time >= '2025-04-10', till_no, NULL) AS till_no) FROM sales)",
+    "_ingestion_time",
+    stored="(SELECT *, NULL::INT AS till_no FROM slip_state LIMIT 0)",
+    added=", till_no",
+)
+
+SILVER_ADD_COLUMN = f"{_PARSED} SELECT {BUSINESS}, _source_file, till_no FROM {_WITH_TILLS}"
+
 CONCURRENT_INGEST_AND_MERGE = f"""{_PARSED}
 SELECT UNNEST(['streaming', 'batch']) AS job, * FROM ({_STRICT})
 UNION ALL
@@ -125,6 +134,18 @@ SELECT slip_seq_id, tender_no, creation_date, tender_type, {CENTS} AS amount_rp,
     FROM bronze WHERE feed = 'tender_fact' AND slip_seq_id IS NOT NULL AND tender_no IS NOT NULL
     QUALIFY {rank("slip_seq_id, tender_no", _TENDER_VERSION)} = 1 AND {NOT_DELETE})"""
 
+REFRESH_EXPORTED_FEEDS = """
+SELECT export_no, dataset, operation_type, COUNT(*) AS row_count,
+       COUNT(DISTINCT slip_seq_id) AS slip_count, COALESCE(SUM(item_count), 0)::BIGINT AS item_total
+FROM (SELECT 1 AS export_no, 'slips' AS dataset, 'I' AS operation_type, slip_seq_id, item_count
+      FROM slip_state
+      UNION ALL
+      SELECT UNNEST([2, 3]), 'slips', 'I', slip_seq_id, item_count FROM slip_extract
+      UNION ALL
+      SELECT UNNEST([1, 2, 3]), 'changes', NULLIF(operation_type, ''), slip_seq_id, item_count
+      FROM slip_changes)
+GROUP BY ALL"""
+
 EXPORT_CSV_FEED = f"""
 SELECT * REPLACE (DATE_TRUNC('second', creation_date) AS creation_date,
                   DATE_TRUNC('second', start_date) AS start_date,

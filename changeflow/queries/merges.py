@@ -93,16 +93,16 @@ def sequenced_merge_into_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after the extract was upserted, with the ``merge_action`` that each row met."""
-    silver = _existing_silver(spark, data_dir)
-    upsert_from_extract(silver, read_table(spark, data_dir, "slip_extract"), SALES)
-    return silver.read().select(*SLIP_COLUMNS, MERGE_ACTION).fillna({MERGE_ACTION: "kept"})
+    extract = read_table(spark, data_dir, "slip_extract")
+    after = upsert_from_extract(_existing_silver(spark, data_dir), extract, SALES)
+    return after.select(*SLIP_COLUMNS, MERGE_ACTION)
 
 
 def load_missing_from_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after its gaps were filled from the extract, with the new rows marked."""
-    silver = _existing_silver(spark, data_dir)
-    insert_missing(silver, read_table(spark, data_dir, "slip_extract"), SALES)
-    return silver.read().select(*SLIP_COLUMNS, F.isnotnull(MERGE_ACTION).alias("was_inserted"))
+    extract = read_table(spark, data_dir, "slip_extract")
+    after = insert_missing(_existing_silver(spark, data_dir), extract, SALES)
+    return after.select(*SLIP_COLUMNS, (F.col(MERGE_ACTION) == "inserted").alias("was_inserted"))
 
 
 def snapshot_diff_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,8 +123,6 @@ def _hourly_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _existing_silver(spark: SparkSession, data_dir: str) -> KeyedTable:
-    """``slip_state`` as a table that records which of its rows an extract wrote."""
     silver = empty_lake(spark).keyed(SILVER, SALES.keys)
-    columns = SALES.target_columns | {MERGE_ACTION: "string"}
-    silver.adopt(table_path(data_dir, "slip_state"), columns)
+    silver.adopt(table_path(data_dir, "slip_state"), SALES.target_columns)
     return silver

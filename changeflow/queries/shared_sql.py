@@ -55,16 +55,19 @@ def strict_merge(stored: str, winners: str, columns: str = SILVER) -> str:
            OR c.operation_type = 'I' AND NOT EXISTS (FROM {stored} s WHERE {same_slip}))"""
 
 
-def strict_merges(changes: str, batch: str, stored: str = "(FROM slip_state LIMIT 0)") -> str:
+def strict_merges(
+    changes: str, batch: str, stored: str = "(FROM slip_state LIMIT 0)", added: str = ""
+) -> str:
     """The table ``stored`` after one strict merge per value of ``batch``, in ascending order.
 
-    Every slip steps through its own batches, carrying the row that it has so far.
+    Every slip steps through its own batches, carrying the row that it has so far. ``added`` lists
+    further columns, each after a comma.
     """
-    row = f"STRUCT_PACK({SILVER})"
+    row = f"STRUCT_PACK({SILVER}{added})"
     return f"""(
         WITH RECURSIVE winners AS (
             SELECT *, {batch} AS batch_key FROM {changes} WHERE slip_seq_id IS NOT NULL
-            QUALIFY {rank("slip_seq_id, batch_key")} = 1),
+            QUALIFY {rank("slip_seq_id, batch_key", VERSION + added)} = 1),
         steps AS MATERIALIZED (
             SELECT slip_seq_id AS slip, operation_type AS code, {row} AS offered,
                    ROW_NUMBER() OVER (PARTITION BY slip_seq_id ORDER BY batch_key) AS step

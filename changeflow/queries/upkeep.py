@@ -43,7 +43,7 @@ def compact_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = empty_lake(spark).log(BRONZE)
     restore_runs(read_changes(spark, data_dir), bronze)
     maintenance.compact_by_day(bronze)
-    compacted = bronze.read().withColumn("day", day_of(INGESTION_TIME))
+    compacted = bronze.read_compacted().withColumn("day", day_of(INGESTION_TIME))
     return maintenance.with_file_numbers(compacted, INGESTION_TIME, "day").drop("day")
 
 
@@ -74,9 +74,8 @@ def expectations_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_rebuild_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver as bronze described it at a past moment."""
     lake = lake_over_changes(spark, data_dir)
-    silver = lake.keyed(SILVER, SALES.keys)
-    rebuild.rebuild_silver(lake.source(BRONZE), silver, SALES, as_of=RESTORE_POINT)
-    return silver.read()
+    rebuild.rebuild_silver(lake, BRONZE, SILVER, SALES, as_of=RESTORE_POINT)
+    return lake.open(SILVER).read()
 
 
 def rollback_bad_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ from contextlib import AbstractContextManager, contextmanager
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from changeflow.sources.files import Files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _DEFAULTS = {
@@ -53,8 +55,21 @@ def scratch_folder(spark: SparkSession) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, where they outlive any executor."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    return _store(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def temporary(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, after which the new folder is removed again."""
+    folder = scratch_folder(rows.sparkSession)
+    try:
+        yield _store(rows, folder)
+    finally:
+        Files(rows.sparkSession, folder).remove(folder)
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    spark, path = rows.sparkSession, f"{folder}/rows"
     # Nothing reads this job's shuffle files again, so they need not wait for garbage collection.
     with _unless_set(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         rows.write.parquet(path)
@@ -63,13 +78,18 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(
-    rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER
+    rows: DataFrame,
+    level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER,
+    *,
+    compressed: bool = False,
 ) -> Iterator[DataFrame]:
-    """Keep rows cached for a few actions. Lineage stays, so lost blocks are computed again."""
+    """Keep rows cached for a few actions. Lineage stays, so lost blocks are computed again.
+
+    Compressing the columns costs more than a few reads, unless long values repeat in them.
+    """
     short_lived = {
         "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-        # Encoding the columns would cost more than all the reads that follow.
-        "spark.sql.inMemoryColumnarStorage.compressed": "false",
+        "spark.sql.inMemoryColumnarStorage.compressed": str(compressed),
     }
     with _unless_set(rows.sparkSession, short_lived):
         try:
@@ -93,6 +113,11 @@ def packed_files(spark: SparkSession) -> AbstractContextManager[None]:
     return _unless_set(spark, {"spark.sql.files.openCostInBytes": "64k"})
 
 
+def unpacked_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block no task reads more than one file, so a rewrite doesn't mix their keys."""
+    return _unless_set(spark, {"spark.sql.files.openCostInBytes": "1t"})
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply those settings for a while that the session leaves open.

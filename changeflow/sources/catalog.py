@@ -1,45 +1,114 @@
-"""Making tables known to Spark's catalog, so that SQL can read them by name."""
+"""Tables by name in Spark's catalog: showing the library's own, and finding those of others."""
 
+import json
 import posixpath
 import re
+from threading import Lock
+
+from pyspark.sql import SparkSession
 
 from changeflow.functions.names import ddl, quoted
+from changeflow.operators.conform import no_rows
 from changeflow.operators.sequenced import DELETED, live_rows
-from changeflow.sources.lakehouse import Lakehouse, TableName
+from changeflow.sources.logs import LogTable
+from changeflow.sources.versions import UNTYPED, SchemaConflictError, SnapshotTable
+
+# This property marks the entries that the library made, and names the table behind each.
+_OWNER = "changeflow.path"
+# Jobs in several threads must not leave a name at an older version than the newest.
+_ONE_AT_A_TIME = Lock()
+
+
+def identifier(name: str) -> str:
+    """The catalog takes only letters, digits and underscores."""
+    return re.sub(r"\W", "_", name, flags=re.ASCII)
 
 
-def register(lake: Lakehouse, name: TableName) -> str:
-    """Create or refresh the external table ``layer_schema.table``, and return that name.
+def foreign_entry(spark: SparkSession, name: str) -> dict | None:
+    """The description of the table of this name, if something other than the library made it."""
+    entry = _describe(spark, name)
+    return entry if entry and not _owner(entry) else None
 
-    Call it after a job to show readers the new version. A table with tombstones is registered as
-    ``<table>_state``, and the plain name is a view without them. Dropping the catalog entries
-    removes no data.
+
+def show(name: str, table: LogTable | SnapshotTable) -> None:
+    """Make ``database.table`` an external table at the newest version.
+
+    A table with tombstones is entered as ``<table>_state``, and the plain name is a view without
+    them. Dropping these entries removes no data.
     """
-    spark, table = lake.spark, lake.open(name)
-    version, database = table.version(), _identifier(f"{name.layer}_{name.schema}")
-    public = f"{database}.{_identifier(name.table)}"
-    external = f"{public}_state" if DELETED in version.columns else public
-    location, home = _text(table.location()), _text(f"{posixpath.dirname(table.path)}/_catalog")
+    with _ONE_AT_A_TIME:
+        spark, version = table.spark, table.version()
+        if DELETED not in version.columns:
+            _point(name, table)
+            return
+        _point(f"{name}_state", table)
+        shown = live_rows(no_rows(spark, version.columns)).columns
+        entry = _own_entry(name, table)
+        if not entry or _column_names(entry) != shown:
+            spark.sql(
+                f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ({_mark(table)}) AS SELECT "
+                f"{', '.join(map(quoted, shown))} FROM {name}_state WHERE {DELETED} IS NOT TRUE"
+            )
+
 
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {home}")
+def take_over(name: str, table: SnapshotTable) -> None:
+    """Let a table that doesn't exist yet go on from the Parquet table that has its name."""
+    spark = table.spark
+    with _ONE_AT_A_TIME:
+        if not (entry := foreign_entry(spark, name)):
+            return
+        if entry.get("provider") != "parquet" or entry.get("partition_columns"):
+            raise SchemaConflictError(f"{name} exists and is not an unpartitioned Parquet table")
+        table.adopt(entry["location"], dict(spark.table(name).dtypes))
+        if table.version(0).data != entry["location"].replace("file:///", "file:/"):
+            raise SchemaConflictError(f"{name} exists and is not the table at {table.path}")
+        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({_mark(table)})")
+
+
+def _point(name: str, table: LogTable | SnapshotTable) -> None:
+    spark, version, location = table.spark, table.version(), _text(table.location())
+    columns = {column: kind for column, kind in version.columns.items() if kind != UNTYPED}
+    if entry := _own_entry(name, table):
+        known = set(_column_names(entry))
+        if added := {column: kind for column, kind in columns.items() if column not in known}:
+            spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({ddl(added)})")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
+        return
+    home = _text(f"{posixpath.dirname(table.path)}/_catalog")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.partition('.')[0]} LOCATION {home}")
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {external} ({ddl(version.columns)}) USING parquet "
-        f"OPTIONS (recursiveFileLookup true) COMMENT {_text(version.comment)} LOCATION {location}"
+        f"CREATE TABLE {name} ({ddl(columns)}) USING parquet OPTIONS (recursiveFileLookup true) "
+        f"COMMENT {_text(version.comment)} LOCATION {location} TBLPROPERTIES ({_mark(table)})"
     )
-    spark.sql(f"ALTER TABLE {external} SET LOCATION {location}")
-    known = spark.table(external).columns
-    if added := {column: kind for column, kind in version.columns.items() if column not in known}:
-        spark.sql(f"ALTER TABLE {external} ADD COLUMNS ({ddl(added)})")
-    if external != public:
-        shown = ", ".join(map(quoted, live_rows(spark.table(external)).columns))
-        live = f"SELECT {shown} FROM {external} WHERE {DELETED} IS NOT TRUE"
-        spark.sql(f"CREATE OR REPLACE VIEW {public} AS {live}")
-    return public
-
-
-def _identifier(name: str) -> str:
-    """The catalog takes only letters, digits and underscores."""
-    return re.sub(r"\W", "_", name, flags=re.ASCII)
+
+
+def _own_entry(name: str, table: LogTable | SnapshotTable) -> dict | None:
+    """The table's entry. One that the library made for a table elsewhere gives way."""
+    entry = _describe(table.spark, name)
+    if not entry or _owner(entry) == table.path:
+        return entry
+    if not _owner(entry) or entry["type"] == "MANAGED":
+        raise SchemaConflictError(f"{name} exists and is not the table at {table.path}")
+    table.spark.sql(f"DROP {'VIEW' if entry['type'] == 'VIEW' else 'TABLE'} {name}")
+    return None
+
+
+def _describe(spark: SparkSession, name: str) -> dict | None:
+    if not spark.catalog.tableExists(name):
+        return None
+    return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").collect()[0][0])
+
+
+def _owner(entry: dict) -> str | None:
+    return entry.get("table_properties", {}).get(_OWNER)
+
+
+def _column_names(entry: dict) -> list[str]:
+    return [column["name"] for column in entry["columns"]]
+
+
+def _mark(table: LogTable | SnapshotTable) -> str:
+    return f"{_text(_OWNER)} = {_text(table.path)}"
 
 
 def _text(value: str) -> str:

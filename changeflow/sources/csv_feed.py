@@ -1,15 +1,19 @@
 """Datasets exported as CSV change feeds, ready for a landing folder."""
 
 import logging
+import uuid
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.functions.csv import TIMESTAMP_FORMAT
 from changeflow.functions.names import Columns, column, ddl
 from changeflow.operators.conform import as_insert_feed
+from changeflow.sources.files import Files
+from changeflow.sources.landing import readable_name
+from changeflow.sources.versions import ConcurrentWriteError
 
 logger = logging.getLogger(__name__)
 
@@ -44,9 +48,11 @@ class ExportedFeed(NamedTuple):
 
 
 def export_feeds(datasets: Mapping[str, DataFrame], root: str) -> list[ExportedFeed]:
-    """Write each dataset to a new folder under ``root``, named as it is, trimmed and lower-cased.
+    """Write each dataset to the folder under ``root`` that has its name, trimmed and lower-cased.
 
-    A dataset without operation codes is a snapshot, and its rows are marked as inserts.
+    A dataset without operation codes is a snapshot, and its rows are marked as inserts. An earlier
+    output of that name is replaced whole once the new one is complete, and is kept in the hidden
+    folder ``_replaced``. Everything else under ``root`` is left alone.
     """
     names = [name.strip().lower() for name in datasets]
     if len(set(names)) < len(names):
@@ -55,10 +61,18 @@ def export_feeds(datasets: Mapping[str, DataFrame], root: str) -> list[ExportedF
 
 
 def _export(rows: DataFrame, name: str, root: str) -> ExportedFeed:
-    feed, path = as_insert_feed(rows), f"{root}/{name}"
-    feed.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
+    feed, path, seen = as_insert_feed(rows), f"{root}/{readable_name(name)}", Observation()
     texts = F.concat_ws("", *(column(field) for field, kind in feed.dtypes if kind == "string"))
-    row_count, multiline_rows = feed.select(F.count("*"), F.count_if(texts.contains("\n"))).first()
+    counts = F.count("*").alias("rows"), F.count_if(texts.contains("\n")).alias("multiline")
+    files, run = Files(rows.sparkSession, root), uuid.uuid4().hex
+    writer = feed.observe(seen, *counts).write.options(**_DIALECT, emptyValue="")
+    writer.option("maxRecordsPerFile", _ROWS_PER_FILE).csv(f"{root}/_staging-{run}")
+    if files.exists(path):
+        files.make_folder(f"{root}/_replaced")
+        files.claim(path, f"{root}/_replaced/{readable_name(name)}-{run}")
+    if not files.claim(f"{root}/_staging-{run}", path):
+        raise ConcurrentWriteError(f"another export wrote {path} first")
+    row_count, multiline_rows = seen.get["rows"], seen.get["multiline"]
     logger.info("exported %d rows to %s", row_count, path)
     if multiline_rows:
         logger.warning("%s: ingestion would split %d rows that span lines", path, multiline_rows)

@@ -23,21 +23,20 @@ class Files:
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
+    def remove(self, path: str) -> None:
+        """Remove a folder that this job has made for itself."""
+        self._system.delete(self._path(path), True)
+
     def folders_in(self, path: str) -> list[str]:
         """The names of a folder's subfolders, but for those that Spark takes for hidden."""
         entries = self._system.listStatus(self._path(path)) if self.exists(path) else []
         names = [entry.getPath().getName() for entry in entries if entry.isDirectory()]
         return sorted(name for name in names if not name.startswith((".", "_")))
 
-    def sizes(self, pattern: str) -> dict[str, int]:
-        """The names and sizes in bytes of the files that match a glob."""
-        matches = self._system.globStatus(self._path(pattern)) or []
-        return {match.getPath().getName(): match.getLen() for match in matches}
-
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest name that matches a glob."""
-        matches = self._system.globStatus(self._path(pattern))
-        return matches[-1].getPath().getName() if matches else None
+    def usage(self, path: str) -> tuple[int, int]:
+        """How many files lie at or under a path, and their bytes."""
+        summary = self._system.getContentSummary(self._path(path))
+        return summary.getFileCount(), summary.getLength()
 
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))

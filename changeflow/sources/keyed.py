@@ -1,56 +1,45 @@
 """Tables with one row per key, stored in files that are clustered by key."""
 
-from bisect import bisect_left, bisect_right
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
-from typing import NamedTuple
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, TimestampType
 
-from changeflow.functions.names import Columns, ddl
-from changeflow.functions.ranges import range_index
+from changeflow.functions.names import Columns, ddl, quoted
+from changeflow.functions.sizes import measured_bytes
 from changeflow.operators.conform import conform
-from changeflow.operators.merge import MergeRule, stack
-from changeflow.sources.versions import (
-    SchemaConflictError,
-    StreamBatch,
-    Version,
-    VersionedTable,
-    version_name,
-)
+from changeflow.operators.merge import MAX_BROADCAST_BYTES, MergeRule, merge_parts
+from changeflow.session import unpacked_files
+from changeflow.sources.versions import SchemaConflictError, SnapshotTable, StreamBatch, Version
 
 
 @dataclass(frozen=True)
 class FileSizing:
-    """How large a table's files should be.
+    """How a keyed table is laid out. None of this changes its rows.
 
     Attributes:
         max_rows: No file gets more rows.
-        min_bytes: A smaller file is folded into the next write, so small files never pile up.
-        file_count: How many files a write makes. By default adaptive execution sizes them.
+        file_count: How many files a clustering makes. By default adaptive execution sizes them.
+        spare_files: Every merge adds files for its new keys. Once a table has so many more than
+            one per ``bytes_per_file``, the next merge clusters all of it again.
+        bytes_per_file: See ``spare_files``.
+        max_broadcast_bytes: A larger batch is joined through a shuffle of the table.
     """
 
     max_rows: int = 8_000_000
-    min_bytes: int = 4 * 2**20
     file_count: int | None = None
+    spare_files: int = 64
+    bytes_per_file: int = 4 * 2**20
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 
 
-class DataFile(NamedTuple):
-    """A file with the range of its leading key column. Small and adopted files have no range."""
+class KeyedTable(SnapshotTable):
+    """A current-state table.
 
-    path: str
-    low: int | str | None = None
-    high: int | str | None = None
-
-
-class KeyedTable(VersionedTable):
-    """A current-state table. Each version lists the files that make it up.
-
-    A merge rewrites only the files whose key range a change falls into, and lists the others
-    again. Its cost thus follows the ranges that are still changing, not the size of the table.
+    A merge broadcasts the batch and streams each stored file past it into the next version, so no
+    stored row is shuffled and each file keeps its key range.
     """
 
     kind = "keyed"
@@ -63,47 +52,17 @@ class KeyedTable(VersionedTable):
         *,
         nullable_keys: bool = False,
         sizing: FileSizing | None = None,
+        on_publish: Callable[[Self], None] | None = None,
     ) -> None:
-        super().__init__(spark, path)
+        super().__init__(spark, path, on_publish)
         self.keys = list(keys)
         self._nullable_keys = nullable_keys
         self._sizing = sizing or FileSizing()
 
-    def files(self, version: int | None = None) -> list[DataFile]:
-        return _files_of(self.version(version))
-
-    def read(self, version: int | None = None) -> DataFrame:
-        found = self.version(version)
-        return self._read_files(found, _files_of(found))
-
-    def read_around(self, changes: DataFrame) -> DataFrame:
-        """The rows of all files that may hold a key of ``changes``."""
-        newest = self.version()
-        return self._read_files(newest, _touched(_files_of(newest), changes, self.keys[0]))
-
-    def location(self) -> str:
-        """Where a plain Parquet reader finds the current rows.
-
-        That is a folder after a full rewrite, and a glob that names every file after a partial one.
-        """
-        newest = self.version()
-        files, folder = _files_of(newest), version_name(newest.number)
-        if all(file.path.startswith(folder) for file in files):
-            return self._folder(newest.number)
-        if len(files) == 1:
-            return self._absolute(files[0])
-        return f"{self.path}/{{{','.join(file.path for file in files)}}}"
-
-    def superseded_paths(self, keep: int) -> list[str]:
-        """The table's own data files that none of the last ``keep`` versions needs."""
-        oldest = self._oldest_kept(keep)
-        needed = set(map(self._absolute, self.files(oldest)))
-        return [path for path in self._data_files(before=oldest) if path not in needed]
-
     def create(self, columns: Columns, comment: str = "") -> None:
         """Create the table empty. An existing one keeps its rows, but must have these columns."""
         super().create(columns, comment)
-        if (stored := self.version().columns) != dict(columns):
+        if not columns.items() <= (stored := self.version().columns).items():
             raise SchemaConflictError(f"{self.path} has other columns: {ddl(stored)}")
 
     def seed(self, rows: DataFrame, comment: str = "") -> None:
@@ -113,128 +72,54 @@ class KeyedTable(VersionedTable):
             lambda _, folder: self._store(self._cluster(rows), first, folder), only_first=True
         )
 
-    def adopt(self, path: str, columns: Columns, comment: str = "") -> None:
-        """Create the table from existing Parquet data, which is neither copied nor changed."""
-        facts = {"files": [DataFile(self._files.qualified(path))]}
-        first = Version(self.kind, columns=dict(columns), comment=comment, facts=facts)
-        self._write(lambda *_: first, only_first=True)
-
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace all rows. This fails rather than undo what another writer publishes meanwhile."""
-
-        def fill(draft: Version, folder: str) -> Version:
-            retyped = replace(draft, columns=dict(rows.dtypes))
-            return self._store(self._cluster(rows), retyped, folder)
-
-        self._write(fill, attempts=1)
+        super().overwrite(self._cluster(rows))
 
     def rewrite(self, file_count: int) -> None:
         """Store the same rows in so many files with disjoint key ranges."""
+        self._revise(lambda draft: self._cluster(self._rows(draft), file_count))
 
-        def fill(draft: Version, folder: str) -> Version:
-            rows = self._read_files(draft, _files_of(draft))
-            return self._store(self._cluster(rows, file_count), draft, folder)
-
-        self._write(fill)
+    def delete(self, condition: Column) -> None:
+        """Remove the rows for which the condition is true."""
+        self._revise(lambda draft: self._rows(draft).where(~condition.eqNullSafe(True)))
 
     def merge(self, changes: DataFrame, rule: MergeRule, batch: StreamBatch | None = None) -> None:
-        """Apply changes by a rule. They are read more than once, so cache costly ones."""
-
-        def fill(draft: Version, folder: str) -> Version:
-            files = _files_of(draft)
-            touched = _touched(files, changes, self.keys[0])
-            rows = rule(self._cluster(stack(self._read_files(draft, touched), changes)))
-            return self._store(rows, draft, folder, kept=set(files) - set(touched))
-
-        self._write(fill, batch)
-
-    def insert(self, rows: DataFrame, batch: StreamBatch | None = None) -> None:
-        """Add rows whose keys are known to be new. Only small files are rewritten."""
-        self._write(partial(self._add, rows), batch)
-
-    def insert_absent(self, rows: DataFrame) -> None:
-        """``insert`` those of the rows whose keys aren't stored."""
-
-        def fill(draft: Version, folder: str) -> Version:
-            stored = self._read_files(draft, _files_of(draft))
-            return self._add(rows.join(stored, self.keys, "left_anti"), draft, folder)
-
-        self._write(fill)
+        """Apply at most one change per key. They are read more than once, so cache costly ones."""
+
+        def merged(draft: Version) -> DataFrame:
+            limit = self._sizing.max_broadcast_bytes
+            broadcast = draft.data is not None and measured_bytes(changes) <= limit
+            revised, inserted = merge_parts(
+                self._rows(draft), changes, self.keys, rule, broadcast, self._nullable_keys
+            )
+            if broadcast and not self._is_fragmented(draft):
+                return revised.union(self._cluster(inserted))
+            return self._cluster(revised.union(inserted))
+
+        self._revise(merged, batch)
+
+    def _revise(
+        self, new_rows: Callable[[Version], DataFrame], batch: StreamBatch | None = None
+    ) -> None:
+        with unpacked_files(self.spark):
+            self._write(lambda draft, folder: self._store(new_rows(draft), draft, folder), batch)
 
-    def _add(self, rows: DataFrame, draft: Version, folder: str) -> Version:
-        files = _files_of(draft)
-        small = [file for file in files if file.low is None]
-        folded = self._read_files(draft, small).unionByName(rows, allowMissingColumns=True)
-        return self._store(self._cluster(folded), draft, folder, kept=set(files) - set(small))
+    def _is_fragmented(self, version: Version) -> bool:
+        files, size = self._files.usage(self._location(version))
+        return files > self._sizing.spare_files + size // self._sizing.bytes_per_file
 
     def _cluster(self, rows: DataFrame, file_count: int | None = None) -> DataFrame:
         if file_count := file_count or self._sizing.file_count:
             return rows.repartitionByRange(file_count, *self.keys)
         return rows.repartitionByRange(*self.keys)
 
-    def _store(
-        self, rows: DataFrame, draft: Version, folder: str, kept: set[DataFile] | None = None
-    ) -> Version:
+    def _store(self, rows: DataFrame, draft: Version, folder: str) -> Version:
         ordered = conform(rows.sortWithinPartitions(*self.keys), draft.columns, lenient=False)
         if not self._nullable_keys:
             ordered = ordered.withColumns({key: _not_null(key) for key in self.keys})
         ordered.write.option("maxRecordsPerFile", self._sizing.max_rows).parquet(folder)
-        files = sorted([*(kept or ()), *self._describe(draft, folder)], key=lambda file: file.path)
-        return replace(draft, facts={"files": files})
-
-    def _describe(self, draft: Version, folder: str) -> list[DataFile]:
-        """The files just written. One row per file comes back from Spark."""
-        sizes = self._files.sizes(f"{folder}/part-*")
-        large = [name for name, size in sizes.items() if size >= self._sizing.min_bytes]
-        ranges = {}
-        if large:
-            rows = self._scan(draft.columns, [f"{folder}/{name}" for name in large])
-            position = _position(rows, self.keys[0])[0]
-            found = rows.groupBy("_metadata.file_name").agg(F.min(position), F.max(position))
-            ranges = {name: (low, high) for name, low, high in found.collect()}
-        prefix = version_name(draft.number)
-        return [DataFile(f"{prefix}/{name}", *ranges.get(name, ())) for name in sizes]
-
-    def _read_files(self, version: Version, files: Sequence[DataFile]) -> DataFrame:
-        return self._scan(version.columns, list(map(self._absolute, files)))
-
-    def _absolute(self, file: DataFile) -> str:
-        is_adopted = ":" in file.path
-        return file.path if is_adopted else f"{self.path}/{file.path}"
-
-
-def _files_of(version: Version) -> list[DataFile]:
-    return [DataFile(*entry) for entry in version.facts.get("files", [])]
+        return replace(draft, data=draft.number)
 
 
 def _not_null(key: str) -> Column:
-    return F.coalesce(key, F.raise_error(F.lit(f"the key column {key} must not be null")))
-
-
-def _position(rows: DataFrame, key: str) -> tuple[Column, str]:
-    """A key as a never-null number or text, which Python and Spark order alike, and its type."""
-    if isinstance(rows.schema[key].dataType, NumericType | TimestampType):
-        return F.coalesce(F.col(key).try_cast("bigint"), F.lit(-(2**63))), "bigint"
-    return F.coalesce(F.col(key).cast("string"), F.lit("")), "string"
-
-
-def _touched(files: Sequence[DataFile], changes: DataFrame, key: str) -> list[DataFile]:
-    """The files without a range, and those whose range a change falls into.
-
-    The bounds of all files cut the key space into slots. Spark finds the slots that the changes
-    hit, of which there are at most two per file, without reading the table.
-    """
-    bounds = sorted({end for file in files for end in (file.low, file.high) if end is not None})
-    if not bounds:
-        return list(files)
-    position, sql_type = _position(changes, key)
-    slots = changes.select(position.alias("position")).select(
-        range_index(F.col("position"), bounds, sql_type)
-    )
-    hit = sorted(slot for (slot,) in slots.distinct().collect())
-
-    def is_hit(file: DataFile) -> bool:
-        first, last = bisect_right(bounds, file.low), bisect_right(bounds, file.high)
-        return bisect_left(hit, first) < bisect_right(hit, last)
-
-    return [file for file in files if file.low is None or is_hit(file)]
+    return F.coalesce(quoted(key), F.raise_error(F.lit(f"the key column {key} must not be null")))

@@ -1,14 +1,16 @@
 """Table names, and the locations that follow from them."""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import partial
 from typing import Self
 
 from pyspark.sql import SparkSession
 
+from changeflow.sources import catalog
 from changeflow.sources.keyed import FileSizing, KeyedTable
-from changeflow.sources.logs import ChangeLog, LogTable, ParquetLog
+from changeflow.sources.logs import CatalogLog, ChangeLog, LogTable, OutsideLog
 from changeflow.sources.versions import SnapshotTable, VersionedTable
 
 # A part of a name is also a folder, which must be neither hidden from Spark nor a glob.
@@ -55,13 +57,16 @@ class TableName:
 class Lakehouse:
     """Where an installation keeps things. Paths are the lasting identity; no metastore is needed.
 
+    Every write also brings the table's name in Spark's catalog, ``layer_schema.table``, up to date.
+
     Attributes:
         tables: Holds every table at ``layer/schema/table``.
         checkpoints: Holds the progress of the stream that writes a table, laid out alike.
         landing: Holds one folder of CSV files per feed, named as the feed's bronze table.
         layers: Layers that lie elsewhere, such as in a storage container of their own.
         external: Change logs in plain Parquet that jobs may read under a table name.
-        sizing: The file sizes of keyed tables.
+        sizing: The layout of keyed tables.
+        catalog_prefix: What the names of its databases begin with. None leaves the catalog alone.
     """
 
     spark: SparkSession
@@ -69,8 +74,9 @@ class Lakehouse:
     checkpoints: str
     landing: str
     layers: Mapping[str, str] = field(default_factory=dict)
-    external: Mapping[TableName, ParquetLog] = field(default_factory=dict)
+    external: Mapping[TableName, OutsideLog] = field(default_factory=dict)
     sizing: FileSizing = field(default_factory=FileSizing)
+    catalog_prefix: str | None = ""
 
     @classmethod
     def under(cls, spark: SparkSession, root: str) -> Self:
@@ -87,6 +93,11 @@ class Lakehouse:
     def landing_path(self, name: TableName) -> str:
         return f"{self.landing}/{name.table}"
 
+    def catalog_name(self, name: TableName) -> str:
+        """The name by which SQL reads a table."""
+        database = f"{self.catalog_prefix or ''}{name.layer}_{name.schema}"
+        return f"{catalog.identifier(database)}.{catalog.identifier(name.table)}"
+
     def open(self, name: TableName) -> LogTable | KeyedTable | SnapshotTable:
         """An existing table of whatever kind, for reading."""
         match VersionedTable(self.spark, self.table_path(name)).version().kind:
@@ -98,17 +109,30 @@ class Lakehouse:
                 return self.snapshot(name)
 
     def source(self, name: TableName) -> ChangeLog:
-        """A change log to read from."""
-        return self.external.get(name) or self.log(name)
+        """A change log to read: an external one, another writer's in the catalog, or our own."""
+        if name in self.external:
+            return self.external[name]
+        listed = self.catalog_name(name)
+        if self.catalog_prefix is not None and catalog.foreign_entry(self.spark, listed):
+            return CatalogLog(self.spark, listed)
+        return self.log(name)
 
     def log(self, name: TableName) -> LogTable:
-        return LogTable(self.spark, self.table_path(name))
+        return LogTable(self.spark, self.table_path(name), self._show(name))
 
     def keyed(
         self, name: TableName, keys: Sequence[str], *, nullable_keys: bool = False
     ) -> KeyedTable:
-        path = self.table_path(name)
-        return KeyedTable(self.spark, path, keys, nullable_keys=nullable_keys, sizing=self.sizing)
+        """A current-state table. It goes on from a Parquet table that has its name already."""
+        table = partial(KeyedTable, self.spark, self.table_path(name), keys)
+        if self.catalog_prefix is not None:
+            catalog.take_over(self.catalog_name(name), table())
+        return table(nullable_keys=nullable_keys, sizing=self.sizing, on_publish=self._show(name))
 
     def snapshot(self, name: TableName) -> SnapshotTable:
-        return SnapshotTable(self.spark, self.table_path(name))
+        return SnapshotTable(self.spark, self.table_path(name), self._show(name))
+
+    def _show(self, name: TableName) -> Callable[[LogTable | SnapshotTable], None] | None:
+        if self.catalog_prefix is None:
+            return None
+        return partial(catalog.show, self.catalog_name(name))

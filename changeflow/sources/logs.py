@@ -1,29 +1,34 @@
 """Append-only change logs: the bronze tables, and the feeds that streaming jobs derive."""
 
-from collections.abc import Callable, Iterable, Iterator
+from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from changeflow.functions.clock import moment
-from changeflow.functions.names import Columns, ddl
+from changeflow.functions.clock import day_of, moment
+from changeflow.functions.names import Columns, ddl, quoted
+from changeflow.operators.conform import no_rows
+from changeflow.session import batched_listing
 from changeflow.sources.files import Files
 from changeflow.sources.versions import (
+    UNTYPED,
+    VERSION,
     ConcurrentWriteError,
-    SchemaConflictError,
     StreamBatch,
     Version,
     VersionedTable,
 )
 from changeflow.spec import INGESTION_TIME
 
-_LOADED = "files"
-# The leading underscore hides a compacted copy from readers of the whole table folder.
-_COMPACTED = "_compacted/files"
+INGESTION_DAY = "_ingestion_day"
+
+_LOADS = "loads"
+_MAX_NAMED_LOADS = 1_000
 
 
 class Interval(NamedTuple):
@@ -37,132 +42,155 @@ class Interval(NamedTuple):
         """The times strictly before a moment."""
         return cls(until=end - datetime.resolution)
 
+    def holds(self, name: str) -> Column:
+        """Whether the column ``name`` lies in the interval."""
+        condition = F.lit(True) if self.after is None else F.col(name) > moment(self.after)
+        return condition if self.until is None else condition & (F.col(name) <= moment(self.until))
+
     def filter(self, rows: DataFrame, name: str) -> DataFrame:
         """The rows whose column ``name`` lies in the interval."""
-        if self.after is not None:
-            rows = rows.where(F.col(name) > moment(self.after))
-        if self.until is not None:
-            rows = rows.where(F.col(name) <= moment(self.until))
-        return rows
+        return rows.where(self.holds(name))
+
+    def ingested(self, rows: DataFrame) -> DataFrame:
+        """The rows ingested in the interval. Spark skips other days' folders, if there are any."""
+        if INGESTION_DAY in rows.columns:
+            first, last = self.after or datetime.min, self.until or datetime.max
+            days = F.col(INGESTION_DAY).between(*(moment(at).cast("date") for at in (first, last)))
+            rows = rows.where(days) if any(self) else rows
+        return self.filter(rows, INGESTION_TIME)
 
 
 ALL_TIME = Interval()
 
 
+class LoadSize(NamedTuple):
+    """The rows of a load, and its greatest ingestion time if it has one."""
+
+    row_count: int
+    last_ingestion: datetime | None
+
+
 class LogTable(VersionedTable):
-    """A table whose every version adds one load, and perhaps columns that older loads lack.
+    """A plain partitioned Parquet folder, ``_version=<load>/_ingestion_day=<day>``.
 
-    Each version records the running row count and the ingestion times that it covers, so counting
-    is free and reading recent rows never lists old files.
+    Every version adds one load, and perhaps columns that older loads lack.
     """
 
     kind = "log"
 
     def read(self, ingested: Interval = ALL_TIME) -> DataFrame:
         """The rows ingested in an interval, as of now."""
-        newest = self.version()
-        folders = self._parts(newest)
-        numbers = folders if ingested == ALL_TIME else self._overlapping(folders, ingested)
-        rows = self._scan(newest.columns, [folders[number] for number in numbers])
-        return ingested.filter(rows, INGESTION_TIME)
+        copy = self._copy()
+        copied, newest = copy._newest(), self.version()
+        columns = newest.readable_columns()
+        rows = self._loads(_first_uncopied(copied), newest.number, columns, ingested)
+        return rows.union(copy._loads(0, copied.number, columns, ingested)) if copied else rows
 
-    def read_stream(self, **options: str | int) -> DataFrame:
-        """The table as a stream; ``options`` are those of Spark's file source."""
-        reader = file_stream(self.spark, self.version().columns, options)
-        return reader.option("recursiveFileLookup", True).parquet(self.path)
+    def read_stream(self, first_load: int = 0, **options: str | int) -> DataFrame:
+        """The table as a stream; ``options`` are those of Spark's file source.
+
+        A reader that has seen all loads before ``first_load`` is spared listing them. Its stream
+        may then end with the load that is the newest now.
+        """
+        newest, path = self.version(), self.path
+        loads = range(first_load, newest.number + 1)
+        if first_load and 0 < len(loads) <= _MAX_NAMED_LOADS:
+            days = ",".join(f"{VERSION}={number}/{INGESTION_DAY}=*" for number in loads)
+            path = f"{path}/{{{days}}}"
+        reader = file_stream(self.spark, options).schema(ddl(newest.readable_columns()))
+        return reader.option("recursiveFileLookup", True).parquet(path)
+
+    def read_compacted(self) -> DataFrame:
+        """The rows that have been compacted, each with its ``_metadata``."""
+        copy, columns = self._copy(), self.version().readable_columns()
+        return copy._scan(0, copy.version().number, columns).drop(VERSION, INGESTION_DAY)
 
     def location(self) -> str:
-        """Where a recursive Parquet reader finds every row once."""
+        """Where a plain Parquet reader finds every row once."""
         return self.path
 
     def count(self) -> int:
-        return self.version().facts.get("total_rows", 0)
+        return self.version().row_count
 
     def last_ingestion(self) -> datetime | None:
         """The greatest ingestion time in the table."""
-        return _time(self.version(), "table_until")
+        text = self.version().last_ingestion
+        return datetime.fromisoformat(text) if text else None
 
     def append(self, rows: DataFrame, batch: StreamBatch | None = None) -> None:
-        """Add rows as one load. A micro-batch that was added before is skipped."""
+        """Add rows as one load, counted as they are written. A known micro-batch is skipped."""
 
         def fill(draft: Version, folder: str) -> Version:
-            widened = _widen(draft, dict(rows.dtypes))
-            rows.write.parquet(f"{folder}/{_LOADED}")
-            return self._measure(widened, f"{folder}/{_LOADED}")
+            return _grown(draft.widened(dict(rows.dtypes)), _write_by_day(rows, folder))
 
         self._write(fill, batch)
 
-    def append_folder(self, folder: str, columns: Columns) -> None:
-        """Add Parquet files from under a ``staging_folder`` as one load, without copying them."""
-        self._write(lambda draft, _: self._measure(_widen(draft, columns), folder), staged=folder)
+    def append_folder(self, folder: str, columns: Columns, size: LoadSize) -> None:
+        """Add day folders from under a ``staging_folder`` as one load, without copying them."""
+        self._write(lambda draft, _: _grown(draft.widened(columns), size), staged=folder)
 
     def compact(self, layout: Callable[[DataFrame], DataFrame]) -> None:
         """Copy the loads since the last compaction into the files that ``layout`` arranges.
 
-        Batch readers switch to the copy once it is complete. Streams never see it, and go on
-        reading the original loads, so they meet no row twice. Ingestion may go on meanwhile; its
-        loads are left for the next compaction.
+        The copy is a second, hidden log that follows this one. Batch readers take from it what it
+        has. Streams never see it, so they meet no row twice. Ingestion may go on meanwhile.
         """
-        base, staged = self.version(), self.staging_folder()
-        done = _compactions(base)
-        loads = [folder for number, folder in self._parts(base).items() if number not in done]
-        if not loads:
-            return
-        layout(self._scan(base.columns, loads)).write.parquet(f"{staged}/{_COMPACTED}")
-        copied_from = self._measure(base, f"{staged}/{_COMPACTED}").facts["load_from"]
-
-        def fill(draft: Version, _: str) -> Version:
-            if _compactions(draft) != done:
+        newest, copy = self.version(), self._copy()
+        first = _first_uncopied(copy._newest())
+
+        def fill(draft: Version, folder: str) -> Version:
+            if draft.number and _first_uncopied(copy.version(draft.number - 1)) != first:
                 raise ConcurrentWriteError(f"another job compacted {self.path} first")
-            facts = {
-                "load_from": copied_from,
-                "compactions": [*done, draft.number],
-                "compacted_through": base.number,
-            }
-            return replace(draft, facts=draft.facts | facts)
-
-        self._write(fill, staged=staged)
-
-    def _measure(self, draft: Version, folder: str) -> Version:
-        rows, first, last = (
-            self._scan({INGESTION_TIME: "timestamp_ntz"}, [folder])
-            .selectExpr("count(*)", f"min({INGESTION_TIME})", f"max({INGESTION_TIME})")
-            .first()
-        )
-        until = max(filter(None, [last, _time(draft, "table_until")]), default=None)
-        facts = {
-            "total_rows": draft.facts.get("total_rows", 0) + rows,
-            "load_from": first and first.isoformat(),
-            "table_until": until and until.isoformat(),
-        }
-        return replace(draft, facts=draft.facts | facts)
-
-    def _parts(self, newest: Version) -> dict[int, str]:
-        """The folders that hold every row once, by version: compactions, then later loads."""
-        loads = range(newest.facts.get("compacted_through", -1) + 1, newest.number + 1)
-        copies = {number: f"{self._folder(number)}/{_COMPACTED}" for number in _compactions(newest)}
-        return {number: self._folder(number) for number in loads} | copies
-
-    def _overlapping(self, numbers: Iterable[int], ingested: Interval) -> Iterator[int]:
-        """Those of the versions that may hold rows of the interval, newest first."""
-        for version in map(self.version, sorted(numbers, reverse=True)):
-            first, last = _time(version, "load_from"), _time(version, "table_until")
-            if last is None or (ingested.after and last <= ingested.after):
-                return
-            if first and (ingested.until is None or first <= ingested.until):
-                yield version.number
-
-
-class ParquetLog:
-    """A change log that something else writes: a Parquet file or folder, read in place."""
-
-    def __init__(self, spark: SparkSession, path: str, columns: Columns | None = None) -> None:
+            loads = self._scan(first, newest.number, newest.readable_columns())
+            arranged = layout(loads).drop(*(n for n, k in newest.columns.items() if k == UNTYPED))
+            return _grown(draft, _write_by_day(arranged.drop(VERSION), folder))
+
+        copy._write(fill, StreamBatch(_LOADS, newest.number), attempts=1)
+
+    def _copy(self) -> "LogTable":
+        return LogTable(self.spark, f"{self.path}/_compacted")
+
+    def _loads(self, first: int, last: int, columns: Columns, ingested: Interval) -> DataFrame:
+        if first > last:
+            return no_rows(self.spark, columns)
+        return ingested.ingested(self._scan(first, last, columns)).selectExpr(*map(quoted, columns))
+
+    def _scan(self, first: int, last: int, columns: Columns) -> DataFrame:
+        schema = ddl({**columns, VERSION: "bigint", INGESTION_DAY: "date"})
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        with batched_listing(self.spark):
+            return reader.parquet(*map(self._folder, range(first, last + 1)))
+
+
+class OutsideLog(ABC):
+    """A change log that something else writes, read in place with the schema that it has."""
+
+    @abstractmethod
+    def read(self, ingested: Interval = ALL_TIME) -> DataFrame:
+        """The rows ingested in an interval, as of now."""
+
+    @abstractmethod
+    def read_stream(self, **options: str | int) -> DataFrame:
+        """The log as a stream; ``options`` are those of Spark's file source."""
+
+    def count(self) -> int:
+        return self.read().count()
+
+    def last_ingestion(self) -> datetime | None:
+        return self.read().select(F.max(INGESTION_TIME).cast("timestamp_ntz")).first()[0]
+
+
+class ParquetLog(OutsideLog):
+    """A Parquet file or folder."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark, self.path = spark, path
-        self._columns = columns or dict(spark.read.parquet(path).dtypes)
+        self._schema = None
 
     def read(self, ingested: Interval = ALL_TIME) -> DataFrame:
-        rows = self.spark.read.schema(ddl(self._columns)).parquet(self.path)
-        return ingested.filter(rows, INGESTION_TIME)
+        rows = self.spark.read.load(self.path, "parquet", self._schema)
+        self._schema = rows.schema
+        return ingested.ingested(rows)
 
     def read_stream(self, **options: str | int) -> DataFrame:
         files = Files(self.spark, self.path)
@@ -171,35 +199,49 @@ class ParquetLog:
             # The file source takes a single file only in the form of a glob.
             folder, _, name = path.rpartition("/")
             path = f"{folder}/{{{name}}}"
-        return file_stream(self.spark, self._columns, options).parquet(path)
+        return file_stream(self.spark, options).schema(self.read().schema).parquet(path)
 
-    def count(self) -> int:
-        return self.read().count()
 
-    def last_ingestion(self) -> datetime | None:
-        return self.read().select(F.max(INGESTION_TIME).cast("timestamp_ntz")).first()[0]
+class CatalogLog(OutsideLog):
+    """A table that is known only by its name in Spark's catalog."""
+
+    def __init__(self, spark: SparkSession, name: str) -> None:
+        self.spark, self.name = spark, name
+
+    def read(self, ingested: Interval = ALL_TIME) -> DataFrame:
+        self.spark.catalog.refreshTable(self.name)
+        return ingested.ingested(self.spark.table(self.name))
+
+    def read_stream(self, **options: str | int) -> DataFrame:
+        return file_stream(self.spark, options).table(self.name)
 
 
-type ChangeLog = LogTable | ParquetLog
+type ChangeLog = LogTable | OutsideLog
 
 
-def file_stream(spark: SparkSession, columns: Columns, options: dict) -> DataStreamReader:
+def file_stream(spark: SparkSession, options: dict) -> DataStreamReader:
     """A file source that never skips a file for its age, as it would after a week by default."""
-    return spark.readStream.schema(ddl(columns)).options(**{"maxFileAge": "36500d"} | options)
+    return spark.readStream.options(**{"maxFileAge": "36500d"} | options)
+
+
+def with_ingestion_day(rows: DataFrame) -> DataFrame:
+    """Add the column that a log is partitioned by."""
+    return rows.withColumn(INGESTION_DAY, day_of(INGESTION_TIME))
 
 
-def _widen(draft: Version, columns: Columns) -> Version:
-    stored = {name.lower(): sql_type for name, sql_type in draft.columns.items()}
-    if conflicts := [n for n, kind in columns.items() if stored.get(n.lower(), kind) != kind]:
-        raise SchemaConflictError(f"stored with another type: {', '.join(conflicts)}")
-    added = {name: sql_type for name, sql_type in columns.items() if name.lower() not in stored}
-    return replace(draft, columns=draft.columns | added)
+def _write_by_day(rows: DataFrame, folder: str) -> LoadSize:
+    seen, last = Observation(), F.max(INGESTION_TIME).cast("timestamp_ntz").cast("string")
+    typed = rows.drop(*(name for name, kind in rows.dtypes if kind == UNTYPED))
+    counted = typed.observe(seen, F.count("*").alias("rows"), last.alias("last"))
+    with_ingestion_day(counted).write.partitionBy(INGESTION_DAY).parquet(folder)
+    figures = seen.get
+    return LoadSize(figures["rows"], figures["last"] and datetime.fromisoformat(figures["last"]))
 
 
-def _compactions(version: Version) -> list[int]:
-    return version.facts.get("compactions", [])
+def _grown(draft: Version, load: LoadSize) -> Version:
+    last = max(draft.last_ingestion, load.last_ingestion.isoformat() if load.last_ingestion else "")
+    return replace(draft, row_count=draft.row_count + load.row_count, last_ingestion=last)
 
 
-def _time(version: Version, fact: str) -> datetime | None:
-    text = version.facts.get(fact)
-    return datetime.fromisoformat(text) if text else None
+def _first_uncopied(copied: Version | None) -> int:
+    return copied.batches[_LOADS] + 1 if copied else 0

@@ -8,18 +8,22 @@ Published files are never changed or removed.
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from bisect import bisect_left
+from collections.abc import Callable
 from dataclasses import dataclass, field, replace
-from typing import Any, ClassVar, NamedTuple
+from typing import ClassVar, NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from changeflow.functions.names import Columns, ddl
 from changeflow.operators.conform import no_rows
-from changeflow.session import batched_listing
 from changeflow.sources.files import Files
 
-_VERSION_FILE = "_version.json"
+VERSION = "_version"
+# The type of a column that has a name but has never had a value.
+UNTYPED = "void"
+
+_NOTE_FILE = "_table.json"
 _MAX_ATTEMPTS = 20
 
 
@@ -44,15 +48,17 @@ class StreamBatch(NamedTuple):
 
 @dataclass(frozen=True)
 class Version:
-    """What is published together with the files of a write.
+    """The note that is published with a folder. Its size doesn't depend on the table's.
 
     Attributes:
-        kind: The kind of table, which says how its versions add up.
+        kind: The kind of table.
         number: Counts the table's versions from 0.
         columns: The table's schema.
         comment: What the table holds.
         batches: The last micro-batch of each stream that the table reflects.
-        facts: Whatever else the kind of table keeps.
+        data: For a snapshot, the version or the outside path whose files hold its rows, if any.
+        row_count: For a log, its rows so far.
+        last_ingestion: For a log, its greatest ingestion time so far, in ISO format.
     """
 
     kind: str
@@ -60,21 +66,41 @@ class Version:
     columns: dict[str, str] = field(default_factory=dict)
     comment: str = ""
     batches: dict[str, int] = field(default_factory=dict)
-    facts: dict[str, Any] = field(default_factory=dict)
+    data: int | str | None = None
+    row_count: int = 0
+    last_ingestion: str = ""
 
     def reflects(self, batch: StreamBatch | None) -> bool:
         """Whether the micro-batch was written already."""
         return batch is not None and self.batches.get(batch.stream_id, -1) >= batch.number
 
+    def readable_columns(self) -> dict[str, str]:
+        """The schema, with columns that have no type yet as text."""
+        return {name: "string" if kind == UNTYPED else kind for name, kind in self.columns.items()}
+
+    def widened(self, columns: Columns) -> Self:
+        """With those of the columns added that are new, whatever their case. No type may change."""
+        spelled, wider = {name.lower(): name for name in self.columns}, dict(self.columns)
+        for name, kind in columns.items():
+            stored = spelled.get(name.lower(), name)
+            if wider.get(stored, UNTYPED) == UNTYPED:
+                wider[stored] = kind
+            elif kind not in (UNTYPED, wider[stored]):
+                raise SchemaConflictError(f"{name} is stored as {wider[stored]}, not as {kind}")
+        return replace(self, columns=wider)
+
 
 class VersionedTable:
-    """A folder of numbered versions. Subclasses say which files make up the table."""
+    """A folder of numbered versions. ``on_publish`` is called after every write."""
 
     kind: ClassVar[str | None] = None
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, on_publish: Callable[[Self], None] | None = None
+    ) -> None:
         self.spark = spark
         self._files = Files(spark, path)
+        self._on_publish = on_publish
         self.path = self._files.qualified(path)
 
     def exists(self) -> bool:
@@ -82,7 +108,7 @@ class VersionedTable:
 
     def version(self, number: int | None = None) -> Version:
         """The given version, by default the newest."""
-        found = self._newest() if number is None else self._load(self._folder(number))
+        found = self._newest() if number is None else self._load(number)
         if found is None:
             raise TableNotFoundError(f"there is no table at {self.path}")
         return found
@@ -114,71 +140,80 @@ class VersionedTable:
         for _ in range(attempts):
             newest = self._newest()
             if newest and (only_first or newest.reflects(batch)):
-                return
+                break
             draft = replace(newest, number=newest.number + 1) if newest else Version(self.kind)
             if batch:
                 draft = replace(draft, batches=draft.batches | {batch.stream_id: batch.number})
             folder = staged or self.staging_folder()
             version = fill(draft, folder)
-            self._files.write_text(f"{folder}/{_VERSION_FILE}", json.dumps(vars(version)))
+            self._files.write_text(f"{folder}/{_NOTE_FILE}", json.dumps(vars(version)))
             if self._files.claim(folder, self._folder(version.number)):
-                return
-        raise ConcurrentWriteError(f"another writer changed {self.path} first")
+                break
+        else:
+            raise ConcurrentWriteError(f"another writer changed {self.path} first")
+        if self._on_publish:
+            self._on_publish(self)
 
-    def _scan(self, columns: Columns, paths: Sequence[str]) -> DataFrame:
-        if not paths:
-            return no_rows(self.spark, columns)
-        with batched_listing(self.spark):
-            return self.spark.read.schema(ddl(columns)).parquet(*paths, recursiveFileLookup=True)
+    def _newest(self) -> Version | None:
+        """Numbers have no gaps, so a binary search finds the last one without listing any."""
 
-    def _oldest_kept(self, keep: int) -> int:
-        if keep < 1:
-            raise ValueError("the newest version must be kept")
-        return max(self.version().number - keep + 1, 0)
+        def is_free(number: int) -> bool:
+            return not self._files.exists(self._folder(number))
 
-    def _data_files(self, before: int) -> list[str]:
-        folders = map(self._folder, range(before))
-        return [f"{at}/{name}" for at in folders for name in self._files.sizes(f"{at}/part-*")]
+        bound = 1
+        while not is_free(bound):
+            bound *= 2
+        count = bisect_left(range(bound), True, lo=bound // 2, key=is_free)
+        return self._load(count - 1) if count else None
 
-    def _newest(self) -> Version | None:
-        name = self._files.last_name(f"{self.path}/v[0-9]*")
-        return self._load(f"{self.path}/{name}") if name else None
-
-    def _load(self, folder: str) -> Version:
-        found = Version(**json.loads(self._files.read_text(f"{folder}/{_VERSION_FILE}")))
+    def _load(self, number: int) -> Version:
+        found = Version(**json.loads(self._files.read_text(f"{self._folder(number)}/{_NOTE_FILE}")))
         if self.kind not in (None, found.kind):
             raise SchemaConflictError(f"{self.path} is a {found.kind} table")
         return found
 
     def _folder(self, number: int) -> str:
-        return f"{self.path}/{version_name(number)}"
+        return f"{self.path}/{VERSION}={number}"
 
 
 class SnapshotTable(VersionedTable):
-    """A table that every write replaces whole, such as a report or a derived feed."""
+    """A table whose every version is one plain Parquet folder with all its rows."""
 
     kind = "snapshot"
 
     def read(self, version: int | None = None) -> DataFrame:
-        found = self.version(version)
-        return self._scan(found.columns, [self._folder(found.number)])
+        return self._rows(self.version(version))
 
     def location(self) -> str:
         """Where a plain Parquet reader finds the current rows."""
-        return self._folder(self.version().number)
+        return self._location(self.version())
+
+    def adopt(self, path: str, columns: Columns, comment: str = "") -> None:
+        """Create the table from existing Parquet data, which is neither copied nor changed."""
+        first = Version(self.kind, 0, dict(columns), comment, data=self._files.qualified(path))
+        self._write(lambda *_: first, only_first=True)
 
-    def superseded_paths(self, keep: int) -> list[str]:
-        """The data files that none of the last ``keep`` versions needs."""
-        return self._data_files(before=self._oldest_kept(keep))
+    def add_columns(self, columns: Columns) -> None:
+        """Widen the table without rewriting it. The stored rows read null in the new columns."""
+        if (newest := self.version()).widened(columns) != newest:
+            self._write(lambda draft, _: draft.widened(columns))
 
     def overwrite(self, rows: DataFrame) -> None:
+        """Replace all rows. This fails rather than undo what another writer publishes meanwhile."""
+
         def fill(draft: Version, folder: str) -> Version:
-            rows.write.parquet(folder)
-            return replace(draft, columns=dict(rows.dtypes))
+            return self._store(rows, replace(draft, columns=dict(rows.dtypes)), folder)
+
+        self._write(fill, attempts=1)
 
-        self._write(fill)
+    def _store(self, rows: DataFrame, draft: Version, folder: str) -> Version:
+        rows.write.parquet(folder)
+        return replace(draft, data=draft.number)
 
+    def _rows(self, version: Version) -> DataFrame:
+        if version.data is None:
+            return no_rows(self.spark, version.columns)
+        return self.spark.read.schema(ddl(version.columns)).parquet(self._location(version))
 
-def version_name(number: int) -> str:
-    """The name of a version's folder. Names sort as their numbers do."""
-    return f"v{number:010d}"
+    def _location(self, version: Version) -> str:
+        return version.data if isinstance(version.data, str) else self._folder(version.data or 0)

@@ -1,8 +1,10 @@
 """The settings that describe one change feed and the current-state table built from it."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from typing import Self
 
+from changeflow.functions.csv import TIMESTAMP_FORMAT
 from changeflow.functions.names import Columns, normalized
 
 INGESTION_TIME = "_ingestion_time"
@@ -43,6 +45,7 @@ class TableSpec:
             that ``operation`` is D.
         expectations: Named SQL predicates. The declarative flow drops rows that fail any.
         comment: A description that is stored with the target.
+        timestamp_format: How the feed's CSV files write timestamps, as a Spark datetime pattern.
     """
 
     columns: Columns
@@ -55,6 +58,7 @@ class TableSpec:
     delete_when: str | None = None
     expectations: Mapping[str, str] = field(default_factory=dict)
     comment: str = ""
+    timestamp_format: str = TIMESTAMP_FORMAT
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "columns", normalized(self.columns))
@@ -70,6 +74,11 @@ class TableSpec:
         if altered := sorted(required & {*self.casts, *self.except_columns}):
             raise ValueError(f"keys and sequence must be stored as sent: {', '.join(altered)}")
 
+    def with_columns(self, added: Columns) -> Self:
+        """The spec with further columns at the end of its record and its target."""
+        lower_case = {name.lower(): sql_type for name, sql_type in added.items()}
+        return replace(self, columns={**self.columns, **lower_case})
+
     @property
     def order(self) -> list[str]:
         """The columns whose greatest values, nulls lowest, mark a key's latest change."""

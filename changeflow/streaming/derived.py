@@ -1,9 +1,9 @@
 """Clean feeds derived from the raw change stream.
 
-Each job keeps what it must remember in a keyed companion table, of which a micro-batch reads only
-the key ranges that it touches. Nothing expires, so no change is ever too late. The output is
-written before the memory and both know the batch's identity, so a crash at any point neither loses
-nor repeats a row.
+Each job keeps what it must remember in a table, which a micro-batch narrows to its own keys at the
+scan. So what is shuffled follows the batch and not the history. Nothing expires, so no change is
+ever too late. The output is written before the memory and both know the batch's identity, so a
+crash at any point neither loses nor repeats a row.
 
 "First" and "before" mean the order of ingestion, so the source must deliver each run whole and in
 that order, as a bronze table does.
@@ -19,7 +19,7 @@ from changeflow.functions.clock import whole_seconds_between
 from changeflow.operators import sequenced
 from changeflow.operators.histories import annotate_histories, max_before
 from changeflow.operators.latest import greatest_per_key, has_key, least_per_key
-from changeflow.operators.merge import IS_CHANGE, stack, upsert_rule
+from changeflow.operators.merge import IS_CHANGE, matching, stack, unseen, upsert_rule
 from changeflow.operators.records import as_declared
 from changeflow.plans.targets import SequencedTarget
 from changeflow.session import cached
@@ -28,29 +28,25 @@ from changeflow.sources.lakehouse import Lakehouse, TableName
 from changeflow.sources.logs import LogTable
 from changeflow.sources.versions import StreamBatch
 from changeflow.spec import DELETE, INGESTION_TIME, INSERT, LINEAGE, TableSpec
-from changeflow.streaming.drain import drain
+from changeflow.streaming.drain import Subscription
 
 
 def drop_redeliveries(
     lake: Lakehouse, source: TableName, target: TableName, spec: TableSpec
 ) -> LogTable:
-    """Append each distinct change once, with the lineage of its first delivery."""
-    content = {name: kind for name, kind in spec.columns.items() if name not in LINEAGE}
-    identity = list(dict.fromkeys([*spec.keys, *content]))
-    output = lake.log(target)
+    """Append each distinct change once, with the lineage of its first delivery.
+
+    The output is all the memory that this needs.
+    """
+    content = [name for name in spec.columns if name not in LINEAGE]
+    feed, output = Subscription(lake, source, target), lake.log(target)
     output.create(spec.columns)
-    seen = lake.keyed(target.companion("seen"), identity, nullable_keys=True)
-    seen.create(content)
 
     def pass_on(rows: DataFrame, batch: StreamBatch) -> None:
-        deliveries = stack(seen.read_around(rows), rows)
-        firsts = least_per_key(deliveries, identity, [IS_CHANGE, *LINEAGE]).where(IS_CHANGE)
-        with cached(firsts.select(*spec.columns)) as fresh:
-            output.append(fresh, batch)
-            seen.insert(fresh.select(*content), batch)
-
-    changes = as_declared(lake.source(source).read_stream(), spec.columns)
-    drain(changes, lake.checkpoint_path(target), pass_on)
+        with cached(least_per_key(rows, content, list(LINEAGE))) as firsts:
+            output.append(unseen(firsts, output.read(), content), batch)
+
+    feed.drain(as_declared(feed.changes, spec.columns), pass_on)
     return output
 
 
@@ -75,12 +71,13 @@ def publish_effects(
 
     def publish(rows: DataFrame, batch: StreamBatch) -> None:
         with cached(greatest_per_key(rows, [*spec.keys, INGESTION_TIME], order)) as per_run:
-            steps = stack(state.table.read_around(per_run), per_run)
+            steps = stack(matching(state.table.read(), per_run, spec.keys), per_run)
             output.append(_effects(steps, spec, tracked), batch)
-            state.table.merge(per_run, upsert_rule(spec.keys, order), batch)
+            with cached(greatest_per_key(per_run, spec.keys, order)) as latest:
+                state.table.merge(latest, upsert_rule(order), batch)
 
-    changes = sequenced.typed_changes(lake.source(source).read_stream(), spec)
-    drain(sequenced.valid_versions(changes, spec), lake.checkpoint_path(target), publish)
+    feed = Subscription(lake, source, target)
+    feed.drain(sequenced.valid_versions(sequenced.typed_changes(feed.changes, spec), spec), publish)
     return output
 
 
@@ -111,9 +108,9 @@ def match_quick_deletes(
 
     Either may arrive first. A later insert that lies closer to the delete revises the match.
     """
-    code = F.col(spec.operation)
+    feed, code = Subscription(lake, source, target), F.col(spec.operation)
     marks = (
-        as_declared(lake.source(source).read_stream(), spec.columns)
+        as_declared(feed.changes, spec.columns)
         .where(has_key([*spec.keys, spec.sequence]) & code.isin(INSERT, DELETE))
         .select(*spec.keys, F.col(spec.sequence).alias("at"), (code == DELETE).alias("is_delete"))
     )
@@ -125,11 +122,12 @@ def match_quick_deletes(
 
     def match(rows: DataFrame, batch: StreamBatch) -> None:
         with cached(rows.distinct()) as new:
-            with cached(_new_matches(stack(known.read_around(new), new), spec, within)) as found:
-                matches.merge(found, upsert_rule(matches.keys, ["inserted_at"]), batch)
-            known.merge(new, upsert_rule(known.keys), batch)
+            history = stack(matching(known.read(), new, spec.keys), new)
+            with cached(_new_matches(history, spec, within).distinct()) as found:
+                matches.merge(found, upsert_rule(["inserted_at"]), batch)
+            known.merge(new, upsert_rule(), batch)
 
-    drain(marks, lake.checkpoint_path(target), match)
+    feed.drain(marks, match)
     return matches
 
 

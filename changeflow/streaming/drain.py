@@ -8,9 +8,40 @@ from pyspark.sql import DataFrame
 
 from changeflow.session import batched_listing
 from changeflow.sources.files import Files
+from changeflow.sources.lakehouse import Lakehouse, TableName
+from changeflow.sources.logs import LogTable
 from changeflow.sources.versions import StreamBatch
 
 
+class Subscription:
+    """One run of the stream from a change log to a target; ``changes`` is that stream.
+
+    Spark's file source lists all of its folder at every start. So the last load that a run has
+    drained is noted in the checkpoint, and the next run lists only the loads from there on. The
+    note is a mere hint: the checkpoint alone decides what is new.
+    """
+
+    def __init__(
+        self, lake: Lakehouse, source: TableName, target: TableName, **options: str | int
+    ) -> None:
+        log, self._checkpoint = lake.source(source), lake.checkpoint_path(target)
+        self._files, self._note = Files(lake.spark, self._checkpoint), f"{self._checkpoint}/drained"
+        self._newest_load = None
+        if isinstance(log, LogTable):
+            noted = self._files.read_text(self._note) if self._files.exists(self._note) else ""
+            self._newest_load, options["first_load"] = log.version().number, int(noted or 0)
+        self.changes = log.read_stream(**options)
+
+    def drain[Report](
+        self, stream: DataFrame, handle: Callable[[DataFrame, StreamBatch], Report | None]
+    ) -> list[Report]:
+        """``drain`` a stream that was derived from ``changes``."""
+        reports = drain(stream, self._checkpoint, handle)
+        if self._newest_load:
+            self._files.write_text(self._note, str(self._newest_load))
+        return reports
+
+
 def drain[Report](
     stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, StreamBatch], Report | None]
 ) -> list[Report]:

@@ -14,14 +14,14 @@ from changeflow.functions.clock import day_of
 from changeflow.operators import sequenced
 from changeflow.operators.expectations import Rules, rule_metrics
 from changeflow.operators.latest import greatest_per_key
-from changeflow.operators.merge import addition_rule, upsert_rule
+from changeflow.operators.merge import addition_rule, matching, upsert_rule
 from changeflow.plans.targets import SequencedTarget
 from changeflow.session import cached
 from changeflow.sources.keyed import KeyedTable
 from changeflow.sources.lakehouse import Lakehouse, TableName
 from changeflow.sources.versions import StreamBatch
 from changeflow.spec import INGESTION_TIME, TableSpec
-from changeflow.streaming.drain import drain
+from changeflow.streaming.drain import Subscription
 
 _WEIGHT = "_weight"
 
@@ -36,16 +36,14 @@ def tally_changes(
     """Add the figures of the new bronze rows to the target, then stop.
 
     ``summarize`` groups rows by ``groups`` and returns figures that can be added up.
-    Lead ``groups`` with a day or an hour, so that a batch rewrites only the periods it touches.
     """
-    bronze, table = lake.source(source), lake.keyed(target, groups, nullable_keys=True)
-    changes = bronze.read_stream()
-    table.create(dict(summarize(changes).dtypes))
+    feed, table = Subscription(lake, source, target), lake.keyed(target, groups, nullable_keys=True)
+    table.create(dict(summarize(feed.changes).dtypes))
 
     def add(rows: DataFrame, batch: StreamBatch) -> None:
         _add_figures(table, summarize(rows), batch)
 
-    drain(changes, lake.checkpoint_path(target), add)
+    feed.drain(feed.changes, add)
     return table
 
 
@@ -74,7 +72,8 @@ def tally_current_rows(
     ``summarize`` gets target rows and the name of their weight, which is 1 if they became current
     and -1 if they ceased to be. A group that has lost all its rows vanishes.
     """
-    changes = sequenced.typed_changes(lake.source(source).read_stream(), spec)
+    feed = Subscription(lake, source, target)
+    changes = sequenced.typed_changes(feed.changes, spec)
     totals = lake.keyed(target, groups, nullable_keys=True)
     totals.create(dict(summarize(changes.withColumn(_WEIGHT, F.lit(1)), _WEIGHT).dtypes))
     state = SequencedTarget(lake, target.companion("state"), spec)
@@ -85,17 +84,17 @@ def tally_current_rows(
         versions = sequenced.valid_versions(rows, spec)
         with cached(greatest_per_key(versions, spec.keys, order)) as latest:
             # The totals go first, because only the old state can tell what to take back.
-            moves = _replacements(state.table.read_around(latest), latest, spec)
+            moves = _replacements(matching(state.table.read(), latest, spec.keys), latest, spec)
             _add_figures(totals, summarize(moves, _WEIGHT), batch)
-            state.table.merge(latest, upsert_rule(spec.keys, order), batch)
+            state.table.merge(latest, upsert_rule(order), batch)
 
-    drain(changes, lake.checkpoint_path(target), revise)
+    feed.drain(changes, revise)
     return totals
 
 
 def _add_figures(table: KeyedTable, figures: DataFrame, batch: StreamBatch) -> None:
     with cached(figures):
-        table.merge(figures, addition_rule(table.keys), batch)
+        table.merge(figures, addition_rule(figures.drop(*table.keys).columns), batch)
 
 
 def _replacements(state: DataFrame, latest: DataFrame, spec: TableSpec) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 
 from changeflow.operators.histories import MIN_SLICE_ROWS_SETTING
 from changeflow.session import CHECKPOINT_SETTING, local_session
+from changeflow.sources.files import Files
 from changeflow.sources.lakehouse import Lakehouse
 from tests.odd_tables import write_empty_tables, write_odd_tables
 from tests.support import setting
@@ -67,3 +68,19 @@ def short_slices(spark):
     """Cut histories that are only a few rows long, as a cluster would cut hot ones."""
     with setting(spark, MIN_SLICE_ROWS_SETTING, "3"):
         yield
+
+
+@pytest.fixture
+def overtake(monkeypatch):
+    """Has another write go first, just before the next one would be published."""
+    claim = Files.claim
+
+    def arrange(other_write):
+        def claim_late(*args):
+            monkeypatch.setattr(Files, "claim", claim)
+            other_write()
+            return claim(*args)
+
+        monkeypatch.setattr(Files, "claim", claim_late)
+
+    return arrange

@@ -87,7 +87,7 @@ def land(lake, name, text, table=BRONZE):
 
 
 def data_files(table):
-    return set(Path(table.path.removeprefix("file:")).glob("v*/**/part-*"))
+    return set(Path(table.path.removeprefix("file:")).glob("**/_version=*/**/part-*"))
 
 
 def run_sql(data_dir, statement):
@@ -111,6 +111,16 @@ def plan_of(rows):
     return printed.getvalue()
 
 
+def shuffled_rows(spark, job):
+    """How many rows Spark writes to shuffles while the function runs."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    job()
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first, context.dagScheduler().nextStageId())
+    return sum(context.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in stages)
+
+
 def comparable(table, digits=17):
     """An Arrow table as a multiset in which NaN equals NaN and doubles have so many digits."""
 

@@ -9,7 +9,7 @@ import pytest
 
 from changeflow import cli
 from changeflow.sources.lakehouse import TableName
-from tests.support import bag, frame, land
+from tests.support import bag, frame, hour, land
 
 STOCK = TableName("dev_bronze", "shop", "stock")
 SPEC = {
@@ -83,11 +83,17 @@ def test_the_flow_and_its_upkeep(spark, run, lake, capsys):
 
     run(f"publish {SILVER}")
     assert bag(spark.table(capsys.readouterr().out.strip()), "units") == {(7,): 1}
-    run(f"superseded {SILVER} --keep 1")
-    assert "v0000000001/part-" in capsys.readouterr().out
+    run(f"add-columns {SILVER} Note=string")
+    assert stock(lake, "note") == {("a", None)}
 
     run(f"rollback {BOTH} --day {lake.log(STOCK).last_ingestion().date()}")
-    assert stock(lake, "_deleted") == {("a", True)}
+    assert stock(lake) == set()
+
+
+def test_bronze_may_be_parquet_that_another_writer_keeps(spark, run, lake, tmp_path):
+    frame(spark, [("z", 1, 9, "I", hour(1))], SPEC["columns"]).write.parquet(f"{tmp_path}/theirs")
+    run(f"stream {BOTH} --source-path {tmp_path}/theirs")
+    assert stock(lake, "units") == {("z", 9)}
 
 
 def test_an_unknown_spec_is_a_usage_error(capsys):

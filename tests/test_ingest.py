@@ -9,16 +9,13 @@ import pytest
 from changeflow.analytics.landing import infer_schemas, schema_of
 from changeflow.operators.records import as_declared
 from changeflow.queries.inputs import TABLES
+from changeflow.queries.landing import ingest_all_feeds, ingest_landing_to_bronze
 from changeflow.sources import landing
 from changeflow.sources.csv_feed import export_feeds
 from changeflow.sources.logs import LogTable
 from changeflow.sources.replay import land_files
-from changeflow.streaming.ingest import (
-    MAX_NEW_COLUMNS,
-    TooManyColumnsError,
-    ingest_feed,
-    ingest_feeds,
-)
+from changeflow.sources.versions import SchemaConflictError
+from changeflow.streaming.ingest import ingest_feed, ingest_feeds
 from tests.support import BRONZE, bag, data_files, dying_after, frame, land, setting
 
 
@@ -137,18 +134,54 @@ def test_compressed_files_and_byte_order_marks_are_read(lake):
     assert loaded(lake, "id") == {(1,): 1, (2,): 1}
 
 
-def test_a_flood_of_new_columns_is_refused(lake):
-    land(lake, "a.csv", ",".join(map(str, range(MAX_NEW_COLUMNS + 1))))
-    with pytest.raises(TooManyColumnsError):
+def test_every_archived_file_loads_once_whatever_its_name_or_width(spark, tmp_path):
+    wide = "SLIP_SEQ_ID" + "".join(f",c{number}" for number in range(1_001)) + "\n" + "1," * 1_001
+    names = ["_x.csv", ".y.csv", "_dir/../z.csv.gz", "~~a:b*%41+é.csv", "later.csv"]
+    rows = [("wide.csv", "sales_fact", datetime(2025, 4, 7), wide)]
+    rows += [(name, "sales_fact", datetime(2025, 4, 8), "SLIP_SEQ_ID\n1\n") for name in names]
+    others = [(f"{feed}.csv", feed, datetime(2025, 4, 7), "ID\n1\n") for feed in ("_feed", "a/[b]")]
+    for folder, files in {"sales": rows, "others": others}.items():
+        archived = frame(spark, files, TABLES["landing_files"])
+        archived.write.parquet(f"{tmp_path}/{folder}/landing_files.parquet")
+
+    bronze = ingest_landing_to_bronze(spark, f"{tmp_path}/sales")
+    assert bag(bronze, "_source_file", "slip_seq_id") == {(row[0], 1): 1 for row in rows}
+    report = ingest_all_feeds(spark, f"{tmp_path}/others")
+    assert bag(report, "file_path", "feed", "row_count") == {(*row[:2], 1): 1 for row in others}
+
+
+def test_a_column_gets_its_type_from_its_first_values(spark, lake):
+    for name, record in {"a": "", "b": "1,", "c": "2,2.5"}.items():
+        land(lake, f"{name}.csv", f"ID,AMOUNT\n{record}")
         ingest_feed(lake, BRONZE)
-    assert lake.log(BRONZE).count() == 0
+        assert {"id", "amount"} < set(lake.log(BRONZE).read().columns)
+    expected = {(1, None): 1, (2, 2.5): 1}
+    assert loaded(lake, "id", "amount") == expected
+    assert bag(spark.table(lake.catalog_name(BRONZE)), "id", "amount") == expected
+
+
+@pytest.mark.parametrize(
+    ("pattern", "text"),
+    [
+        ("yyyy-MM-dd HH:mm:ss[.SSSSSS]", "2025-03-09 02:30:00.25"),
+        ("yyyy-MM-dd'T'HH:mm:ss.SSSXXX", "2025-03-09T04:30:00.250+02:00"),
+        ("dd.MM.yyyy HH:mm:ss.SSS", "09.03.2025 02:30:00.250"),
+    ],
+)
+def test_a_feed_may_write_timestamps_its_own_way(lake, pattern, text):
+    land(lake, "a.csv", f"AT\n{text}\n")
+    ingest_feed(lake, BRONZE, timestamp_format=pattern)
+    land(lake, "b.csv", "AT\nyesterday\n")
+    ingest_feed(lake, BRONZE, timestamp_format=pattern)
+    assert loaded(lake, "at") == {(datetime(2025, 3, 9, 2, 30, 0, 250_000),): 1, (None,): 1}
 
 
 def test_a_broken_feed_does_not_stop_the_others(lake):
     other = BRONZE.companion("other")
-    land(lake, "a.csv", ",".join(map(str, range(MAX_NEW_COLUMNS + 1))))
+    lake.keyed(BRONZE, ["id"]).create({"id": "int"})
+    land(lake, "a.csv", "ID\n1\n")
     land(lake, "a.csv", "ID\n1\n", other)
-    with pytest.raises(TooManyColumnsError):
+    with pytest.raises(SchemaConflictError):
         ingest_feeds(lake, BRONZE.layer, BRONZE.schema)
     assert bag(lake.log(other).read(), "id") == {(1,): 1}
 
@@ -158,8 +191,9 @@ def test_landing_an_archive_replaces_no_file_and_stays_in_its_folder(spark, lake
     land_files(archive(spark, {"a.csv": "new", "b.csv": "new"}), lake.landing)
     landed = {path.name: path.read_text() for path in Path(lake.landing_path(BRONZE)).iterdir()}
     assert landed == {"a.csv": "kept", "b.csv": "new"}
-    with pytest.raises(Exception, match="outside the landing folder"):
-        land_files(archive(spark, {"../../escaped.csv": ""}), lake.landing)
+    land_files(archive(spark, {"../../escaped.csv": ""}), lake.landing)
+    (escaped,) = Path(lake.landing).parent.rglob("escaped.csv")
+    assert escaped.resolve().is_relative_to(lake.landing_path(BRONZE))
 
 
 def test_an_export_is_a_feed_that_ingestion_reads(spark, lake):
@@ -180,6 +214,16 @@ def test_an_export_reports_rows_that_ingestion_would_split(spark, lake, caplog):
     assert bag(feed.read(spark), "note") == bag(notes)
 
 
+def test_an_export_replaces_its_own_output_and_only_when_complete(spark, lake):
+    (other,) = export_feeds({"other": spark.range(1)}, lake.landing)
+    for count in (5, 0, 3):
+        (feed,) = export_feeds({"Ids": spark.range(count)}, lake.landing)
+        assert feed.row_count == feed.read(spark).count() == count
+    with pytest.raises(Exception, match="broken"):
+        export_feeds({"ids": spark.range(9).where("raise_error('broken') IS NULL")}, lake.landing)
+    assert (feed.read(spark).count(), other.read(spark).count()) == (3, 1)
+
+
 def test_exports_must_not_share_a_folder(spark, lake):
     with pytest.raises(ValueError, match="must differ"):
         export_feeds({"a": spark.range(1), " A": spark.range(1)}, lake.landing)

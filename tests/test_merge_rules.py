@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from changeflow.feeds import SALES
 from changeflow.operators import sequenced, strict
-from changeflow.operators.merge import upsert
+from changeflow.operators.merge import merge_parts, upsert_rule
 from changeflow.plans.targets import SequencedTarget, StrictTarget
 from tests.support import SILVER, amounts, bag, change, frame, silver_frame
 
@@ -103,7 +103,8 @@ def test_an_update_overwrites_values_with_null(spark):
 def test_an_upsert_lets_even_an_older_row_win(spark):
     stored = silver_frame(spark, [change(1, "I", 9, 1.0), change(2, "I", 9, 2.0)])
     source = silver_frame(spark, [change(2, "I", 1, 20.0), change(3, "I", 1, 30.0)])
-    assert amounts(upsert(stored, source, SALES.keys)) == {1: 1.0, 2: 20.0, 3: 30.0}
+    revised, inserted = merge_parts(stored, source, SALES.keys, upsert_rule())
+    assert (amounts(revised), amounts(inserted)) == ({1: 1.0, 2: 20.0}, {3: 30.0})
 
 
 @pytest.fixture(scope="module")

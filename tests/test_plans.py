@@ -7,7 +7,7 @@ import pytest
 from changeflow.queries import audits, batches, estimates, landing, merges, upkeep
 from changeflow.sources.logs import LogTable
 from changeflow.streaming.ingest import ingest_feed
-from tests.support import BRONZE, land, plan_of
+from tests.support import BRONZE, land, plan_of, shuffled_rows
 
 # The queries that write nothing, with the most shuffles that each may take.
 SHUFFLE_BUDGETS = {
@@ -57,12 +57,17 @@ def test_the_watermark_and_the_needed_columns_reach_the_scans(spark, small_dir):
     assert "ReadSchema: struct<slip_seq_id:bigint,creation_date:timestamp_ntz>" in plan
 
 
-def test_ingestion_shuffles_no_line(lake, monkeypatch):
-    plans = []
-    monkeypatch.setattr(LogTable, "append", lambda _, rows, batch: plans.append(plan_of(rows)))
+def test_ingestion_neither_shuffles_nor_sorts_a_line(spark, lake, monkeypatch):
+    def note_and_append(table, rows, batch):
+        plans.append(plan_of(rows))
+        append(table, rows, batch)
+
+    plans, append = [], LogTable.append
+    monkeypatch.setattr(LogTable, "append", note_and_append)
     land(lake, "a.csv", "ID\n" + "1\n" * 10_000)
-    ingest_feed(lake, BRONZE)
+    assert shuffled_rows(spark, lambda: ingest_feed(lake, BRONZE)) < 20
     (plan,) = plans
     lines_side = plan[: plan.index("BroadcastExchange")]
     assert "BroadcastHashJoin Inner BuildRight" in lines_side
     assert "Exchange" not in lines_side
+    assert not {"Sort", "SortAggregate"} & set(operators(plan))

@@ -10,28 +10,11 @@ from changeflow.plans.extracts import insert_missing
 from changeflow.plans.maintenance import compact_by_day, purge_tombstones, recluster
 from changeflow.plans.rebuild import rebuild_silver, roll_back
 from changeflow.plans.targets import SequencedTarget
-from changeflow.sources.files import Files
 from changeflow.sources.logs import Interval
 from changeflow.sources.versions import ConcurrentWriteError
 from tests.support import BRONZE, SILVER, amounts, bag, change, frame, hour
 
 
-@pytest.fixture
-def overtake(monkeypatch):
-    """Has another write go first, just before the next one would be published."""
-    claim = Files.claim
-
-    def arrange(other_write):
-        def claim_late(*args):
-            monkeypatch.setattr(Files, "claim", claim)
-            other_write()
-            return claim(*args)
-
-        monkeypatch.setattr(Files, "claim", claim_late)
-
-    return arrange
-
-
 @pytest.fixture
 def bronze(spark, lake):
     log = lake.log(BRONZE)
@@ -64,9 +47,9 @@ def test_rolling_back(bronze, silver):
     assert amounts(silver.read()) == {1: 5.0}
 
 
-def test_rebuilding_gives_way(bronze, silver):
+def test_rebuilding_gives_way(lake, silver):
     with pytest.raises(ConcurrentWriteError):
-        rebuild_silver(bronze, silver.table, SALES)
+        rebuild_silver(lake, BRONZE, SILVER, SALES)
     assert amounts(silver.read()) == {1: 5.0}
 
 

@@ -12,7 +12,7 @@ from changeflow.sources.keyed import KeyedTable
 from changeflow.sources.logs import LogTable
 from tests.support import assert_matches_sql, dying_after
 
-APPEND, MERGE, INSERT = (LogTable, "append"), (KeyedTable, "merge"), (KeyedTable, "insert")
+APPEND, MERGE = (LogTable, "append"), (KeyedTable, "merge")
 
 
 def in_any_order(rows):
@@ -37,7 +37,7 @@ SCENARIOS = {
     "stream_hourly_change_counts": (in_any_order, MERGE, None),
     "stream_site_day_totals": (in_any_order, MERGE, None),
     "stream_quick_voids": (in_any_order, MERGE, None),
-    "stream_drop_redeliveries": (run_by_run, APPEND, INSERT),
+    "stream_drop_redeliveries": (run_by_run, APPEND, APPEND),
     "stream_applied_changes": (run_by_run, APPEND, MERGE),
 }
 

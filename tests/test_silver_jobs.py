@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from changeflow.plans.batch import BatchMerge
 from changeflow.plans.chain import Chain, SilverJob
 from changeflow.plans.extracts import insert_missing, upsert_from_extract
 from changeflow.plans.maintenance import purge_tombstones
-from changeflow.plans.rebuild import rebuild_silver, roll_back, rollback_repairs
+from changeflow.plans.rebuild import LaterChangesError, rebuild_silver, roll_back, rollback_repairs
 from changeflow.plans.targets import (
     FlowReport,
     MergeReport,
@@ -22,6 +23,7 @@ from changeflow.plans.targets import (
     StrictOptions,
     StrictTarget,
 )
+from changeflow.queries import batches, streams
 from changeflow.sources.versions import SchemaConflictError
 from changeflow.streaming.silver import merge_stream, register_change_view, run_flow
 from tests.support import (
@@ -55,9 +57,9 @@ class TestStreamingMerge:
         deliver(change(1, "I", 1), change(2, "I", 1), change(2, "I", 1), change(None, "I", 1))
         assert merge_stream(lake, BRONZE, SILVER, SALES) == [MergeReport(4, 1, {"I": 2})]
         assert merge_stream(lake, BRONZE, SILVER, SALES) == []
-        deliver(change(1, "U", 2, 2.0), change(2, "D", 2), change(3, "x", 2))
+        deliver(change(1, "U", 2, 2.0), change(2, "D", 2), change(3, "x", 2), change(4, None, 2))
         (report,) = merge_stream(lake, BRONZE, SILVER, SALES)
-        assert report == MergeReport(3, 0, {"U": 1, "D": 1, "other": 1})
+        assert report == MergeReport(4, 0, {"U": 1, "D": 1, "x": 1, None: 1})
         assert amounts(silver.read()) == {1: 2.0}
 
     def test_an_empty_batch_writes_nothing(self, lake, deliver, silver):
@@ -199,12 +201,32 @@ class TestDeclarativeFlow:
         flow(change(1, "I", 4), change(2, "I", 4))
         assert amounts(silver.read()) == {1: 1.0, 3: 3.0}
 
-    def test_the_flow_goes_on_after_a_rebuild(self, lake, flow, silver):
+    def test_a_restore_loses_nothing_unasked(self, lake, flow, silver):
+        flow(change(1, "I", 5, ingested=1), change(2, "I", 5, ingested=4))
+        with pytest.raises(LaterChangesError):
+            rebuild_silver(lake, BRONZE, SILVER, SALES, as_of=hour(1))
+        rebuild_silver(lake, BRONZE, SILVER.companion("past"), SALES, as_of=hour(1))
+        flow(change(3, "I", 4))
+        assert amounts(silver.read()).keys() == {1, 2, 3}
+        assert amounts(lake.open(SILVER.companion("past")).read()).keys() == {1}
+
+    def test_the_flow_goes_on_after_later_changes_were_discarded(self, lake, flow, silver):
         flow(change(1, "D", 5, ingested=1), change(2, "I", 5, ingested=4))
-        rebuild_silver(lake.source(BRONZE), silver.table, SALES, as_of=hour(1))
+        rebuild_silver(lake, BRONZE, SILVER, SALES, as_of=hour(1), discard_later=True)
         flow(change(1, "I", 4), change(3, "I", 4))
         assert amounts(silver.read()) == {3: 1.0}
 
+    def test_a_rollback_falls_back_to_the_seed_and_lasts(self, spark, lake, deliver, flow, silver):
+        silver.seed(frame(spark, [change(1, None, 1, 10.0)], SLIP_COLUMNS))
+        flow(change(1, "U", 2, 666.0, ingested=4), change(2, "I", 2, ingested=4))
+        deliver(change(3, "I", 2, ingested=5))
+        roll_back(lake.source(BRONZE), silver, F.col("_ingestion_time") > moment(hour(1)))
+        assert amounts(silver.read_with_tombstones()) == {1: 10.0}
+        flow(change(4, "I", 2, 4.0))
+        assert amounts(silver.read()) == {1: 10.0, 4: 4.0}
+        rebuild_silver(lake, BRONZE, SILVER, SALES)
+        assert amounts(silver.read()) == {1: 10.0, 4: 4.0}
+
     def test_a_strict_table_cannot_be_rolled_back(self, lake, silver):
         StrictTarget(lake, SILVER, SALES).create()
         with pytest.raises(SchemaConflictError):
@@ -236,6 +258,44 @@ def test_loading_an_extract_twice_is_loading_it_once(spark, lake, load, second):
         assert amounts(silver.read()) == {1: 1.0, 2: second, 3: 3.0}
 
 
+def test_an_extract_reports_its_own_run_and_stores_no_action(spark, lake):
+    silver = StrictTarget(lake, SILVER, SALES)
+    silver.create()
+    for keys in ([1, 2], [2, 3]):
+        extract = frame(spark, [change(key, None, 1) for key in keys], SLIP_COLUMNS)
+        after = upsert_from_extract(silver.table, extract, SALES)
+    actions = bag(after, "slip_seq_id", "merge_action")
+    assert actions.keys() == {(1, "kept"), (2, "updated"), (3, "inserted")}
+    assert dict(silver.read().dtypes) == SALES.target_columns
+
+
+@pytest.mark.parametrize("job", SilverJob)
+def test_an_added_column_is_filled_from_the_next_run_on(spark, lake, job):
+    chain, wider = Chain(lake, "dev", "sales", "sales_fact", SALES), SALES.columns | {"TILL": "int"}
+    target = SequencedTarget if job == SilverJob.DECLARATIVE else StrictTarget
+    for key in (1, 2):
+        lake.log(BRONZE).append(frame(spark, [change(key, "I", 1, ingested=key, TILL=7)], wider))
+        chain.refresh(job)
+        target(lake, chain.silver(job), SALES).add_columns({"Till": "int", "unsent": "string"})
+    filled = bag(chain.read(job), "slip_seq_id", "till", "unsent")
+    assert filled == {(1, None, None): 1, (2, 7, None): 1}
+
+
+@pytest.mark.parametrize("query", [streams.conform_change_view, batches.silver_watermark_batch])
+def test_a_log_may_have_more_columns_in_any_case_but_not_fewer(spark, empty_dir, tmp_path, query):
+    def run(name, changes):
+        changes.write.parquet(str(tmp_path / name / "slip_changes.parquet"))
+        for table in ("slip_state.parquet", "cdc_watermarks.parquet"):
+            (tmp_path / name / table).symlink_to(Path(empty_dir, table))
+        return query(spark, str(tmp_path / name))
+
+    changes = frame(spark, [change(1, "I", 1, 5.0)])
+    shouted = changes.toDF(*map(str.upper, changes.columns)).withColumn("EXTRA", F.lit(1))
+    assert amounts(run("wider", shouted)) == {1: 5.0}
+    with pytest.raises(MissingColumnsError, match="amount_rp"):
+        run("narrower", changes.drop("amount_rp"))
+
+
 def test_a_job_that_fails_beside_the_others_catches_up_alone(lake):
     # The CSV text is made up for the test.
     def deliveries():
@@ -244,7 +304,7 @@ def test_a_job_that_fails_beside_the_others_catches_up_alone(lake):
             yield land(lake, f"{day}.csv", f"{header}\n1,2025-04-0{day} 01:00:00,{day},{code}\n")
 
     chain = Chain(lake, "dev", "sales", "sales_fact", SALES, StrictOptions(load_by_load=True))
-    with dying_after(BatchMerge, "backlog"):
+    with dying_after(BatchMerge, "measure"):
         chain.run_side_by_side(deliveries())
     assert [amounts(chain.read(job)) for job in SilverJob] == [{1: 2.0}, {}, {1: 2.0}]
     chain.refresh(SilverJob.BATCH)

@@ -1,8 +1,8 @@
-"""Stored tables: whole writes, partial rewrites, growing schemas and the catalog."""
+"""Stored tables: whole writes, growing schemas and the catalog."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
-from pathlib import Path
 
 import pytest
 
@@ -10,17 +10,28 @@ from changeflow.feeds import SALES
 from changeflow.operators.merge import addition_rule, upsert_rule
 from changeflow.operators.sequenced import typed_changes
 from changeflow.plans.maintenance import compact_by_day
-from changeflow.plans.targets import SequencedTarget
+from changeflow.plans.targets import SequencedTarget, StrictTarget
 from changeflow.plans.watermarks import Watermarks, target_names
-from changeflow.sources.catalog import register
 from changeflow.sources.keyed import FileSizing
 from changeflow.sources.logs import Interval
 from changeflow.sources.versions import SchemaConflictError, StreamBatch, TableNotFoundError
 from changeflow.streaming.drain import drain
-from tests.support import BRONZE, CONTROL, SILVER, amounts, bag, change, data_files, frame, hour
+from tests.support import (
+    BRONZE,
+    CONTROL,
+    SILVER,
+    amounts,
+    bag,
+    change,
+    data_files,
+    frame,
+    hour,
+    plan_of,
+    silver_frame,
+)
 
 PAIR = {"key": "bigint", "n": "bigint"}
-UPSERT = upsert_rule(["key"])
+UPSERT = upsert_rule()
 
 
 def pairs(spark, values, columns=PAIR):
@@ -38,12 +49,6 @@ def table(spark, lake):
     return keyed
 
 
-@pytest.fixture
-def roomy_lake(lake):
-    """A lakehouse in which 25 rows make a full file."""
-    return replace(lake, sizing=FileSizing(max_rows=25, min_bytes=0, file_count=1))
-
-
 class TestKeyedTable:
     def test_an_absent_table_is_an_error(self, lake):
         with pytest.raises(TableNotFoundError):
@@ -74,37 +79,45 @@ class TestKeyedTable:
         assert content(table) == {1: 10, 2: 21}
 
     def test_a_table_without_rows_keeps_its_schema(self, table):
-        table.merge(table.read().selectExpr("key", "-n AS n"), addition_rule(["key"]))
+        table.merge(table.read().selectExpr("key", "-n AS n"), addition_rule(["n"]))
         assert (content(table), dict(table.read().dtypes)) == ({}, PAIR)
 
     def test_a_micro_batch_counts_once_per_stream(self, spark, table):
         for batch in (StreamBatch("a", 0), StreamBatch("a", 0), StreamBatch("b", 0)):
-            table.merge(pairs(spark, {1: 1, 2: -10}), addition_rule(["key"]), batch)
+            table.merge(pairs(spark, {1: 1, 2: -10}), addition_rule(["n"]), batch)
         assert content(table) == {1: 12}
 
-    def test_small_files_do_not_pile_up(self, spark, table):
-        for key in range(3, 6):
-            table.insert(pairs(spark, {key: 0}))
-        assert (len(table.files()), len(content(table))) == (1, 5)
+    def test_small_files_do_not_pile_up(self, spark, lake):
+        table = replace(lake, sizing=FileSizing(spare_files=8)).keyed(SILVER, ["key"])
+        table.create(PAIR)
+        for key in range(12):
+            table.merge(pairs(spark, {key: 0}), UPSERT)
+            assert len(table.read().inputFiles()) <= 8
+        assert len(content(table)) == 12
 
     @pytest.mark.parametrize(
         ("sql_type", "key"),
         [("bigint", lambda n: n - 50), ("string", "é{:03}".format), ("timestamp_ntz", hour)],
     )
-    def test_a_merge_rewrites_only_the_files_it_touches(self, spark, roomy_lake, sql_type, key):
-        table, columns = roomy_lake.keyed(SILVER, ["key"]), PAIR | {"key": sql_type}
-        rows = {key(n): n for n in range(100)}
+    def test_a_merge_keeps_each_row_with_its_neighbours(self, spark, lake, sql_type, key):
+        table = replace(lake, sizing=FileSizing(max_rows=25, file_count=1)).keyed(SILVER, ["key"])
+        rows, columns = {key(n): n for n in range(100)}, PAIR | {"key": sql_type}
         table.seed(pairs(spark, rows, columns))
-        first, second, third, fourth = table.files()
 
-        changes = {key(25): -1, key(99): -1, key(500): -1}
+        changes = {key(25): 26, key(99): 98, key(500): 500}
         table.merge(pairs(spark, changes, columns), UPSERT)
 
-        assert {first, second, third, fourth} & set(table.files()) == {first, third}
         assert bag(table.read()) == dict.fromkeys((rows | changes).items(), 1)
-        assert table.superseded_paths(keep=2) == []
-        superseded = {Path(path).name for path in table.superseded_paths(keep=1)}
-        assert superseded == {Path(second.path).name, Path(fourth.path).name}
+        quarters = bag(table.read().selectExpr("_metadata.file_name", "n div 25"))
+        assert sorted(quarters.values()) == [1, 25, 25, 25, 25]
+        assert len(table.read().inputFiles()) == 5
+
+    def test_a_column_is_added_without_a_rewrite(self, table):
+        before = data_files(table)
+        for _ in range(2):
+            table.add_columns({"note": "string"})
+        assert bag(table.read()) == {(1, 10, None): 1, (2, 20, None): 1}
+        assert (data_files(table), table.version().number) == (before, 1)
 
     def test_adopted_data_is_left_as_it_is(self, spark, lake, tmp_path):
         path = str(tmp_path / "existing")
@@ -113,15 +126,10 @@ class TestKeyedTable:
         table.adopt(path, PAIR)
         table.merge(pairs(spark, {1: 11}), UPSERT)
         assert (content(table), bag(spark.read.parquet(path))) == ({1: 11}, {(1, 10): 1})
-        assert table.superseded_paths(keep=1) == []
-
-    def test_a_writer_that_loses_a_race_merges_into_the_newer_table(self, spark, table):
-        def overtaken(rows):
-            if table.version().number == 0:
-                table.merge(pairs(spark, {3: 30}), UPSERT)
-            return UPSERT(rows)
 
-        table.merge(pairs(spark, {4: 40}), overtaken)
+    def test_a_writer_that_loses_a_race_merges_into_the_newer_table(self, spark, table, overtake):
+        overtake(lambda: table.merge(pairs(spark, {3: 30}), UPSERT))
+        table.merge(pairs(spark, {4: 40}), UPSERT)
         assert content(table) == {1: 10, 2: 20, 3: 30, 4: 40}
 
 
@@ -163,10 +171,18 @@ class TestLogTable:
             log.append(frame(spark, [("x",)], {"SITE_ID": "string"}))
         assert log.count() == 3
 
-    def test_an_interval_opens_only_the_loads_within_it(self, log):
+    @pytest.mark.parametrize("compacted", [False, True])
+    def test_an_interval_opens_only_the_days_within_it(self, spark, log, compacted):
+        log.append(frame(spark, [change(4, "I", 1, ingested=48)]))
+        if compacted:
+            compact_by_day(log)
+        # The other day's files are corrupted on purpose, so that opening them would fail.
+        for file in data_files(log):
+            if file.parent.name != "_ingestion_day=2025-03-09":
+                file.write_bytes(b"not Parquet")
         middle = log.read(Interval(after=hour(1), until=hour(2)))
-        assert (bag(middle, "slip_seq_id"), len(middle.inputFiles())) == ({(2,): 1}, 1)
-        assert log.read(Interval(after=log.last_ingestion())).inputFiles() == []
+        assert re.search(r"PartitionFilters: .*_ingestion_day#\d+ >= 2025-03-09", plan_of(middle))
+        assert bag(middle, "slip_seq_id") == {(2,): 1}
 
     def test_a_load_with_older_times_is_still_found(self, spark, log):
         log.append(frame(spark, [change(4, "I", 1, ingested=0)]))
@@ -193,19 +209,41 @@ class TestLogTable:
 
 class TestCatalog:
     def test_a_log_shows_new_rows_and_columns(self, spark, lake):
-        name = BRONZE.companion("listed")
-        lake.log(name).append(frame(spark, [change(1, "I", 1)]))
-        assert register(lake, name) == "dev_bronze_sales.sales_fact_listed"
+        lake.log(BRONZE).append(frame(spark, [change(1, "I", 1)]))
+        assert spark.table("dev_bronze_sales.sales_fact").count() == 1
         wider = SALES.columns | {"till_no": "int"}
-        lake.log(name).append(frame(spark, [change(2, "I", 1, till_no=7)], wider))
-        assert bag(spark.table(register(lake, name)), "till_no") == {(None,): 1, (7,): 1}
+        lake.log(BRONZE).append(frame(spark, [change(2, "I", 1, till_no=7)], wider))
+        assert bag(spark.table("dev_bronze_sales.sales_fact"), "till_no") == {(None,): 1, (7,): 1}
 
-    def test_a_partly_rewritten_table_shows_its_live_rows(self, spark, roomy_lake):
-        silver = SequencedTarget(roomy_lake, SILVER.companion("listed"), SALES)
+    @pytest.mark.parametrize("target", [StrictTarget, SequencedTarget])
+    def test_a_name_shows_the_live_rows_after_every_merge(self, spark, lake, target):
+        silver, name = target(lake, SILVER, SALES), lake.catalog_name(SILVER)
         silver.create()
-        assert spark.table(register(roomy_lake, silver.name)).count() == 0
+        assert spark.table(name).count() == 0
         for changes in ([change(key, "I", 1) for key in range(60)], [change(0, "D", 2)]):
-            silver.apply(typed_changes(frame(spark, changes), SALES))
-        shown = spark.table(register(roomy_lake, silver.name))
-        assert shown.columns == list(SALES.target_columns)
-        assert amounts(shown) == dict.fromkeys(range(1, 60), 1.0)
+            batch = frame(spark, changes)
+            silver.apply(typed_changes(batch, SALES) if target is SequencedTarget else batch)
+            assert bag(spark.table(name)) == bag(silver.read())
+        assert amounts(spark.table(name)) == dict.fromkeys(range(1, 60), 1.0)
+        silver.add_columns({"till_no": "int"})
+        assert spark.table(name).columns == [*SALES.target_columns, "till_no"]
+
+    def test_a_target_that_another_writer_made_keeps_its_rows(self, spark, lake):
+        lake = replace(lake, catalog_prefix="inherited_")
+        name = lake.catalog_name(SILVER)
+        spark.sql(f"CREATE DATABASE {name.split('.')[0]}")
+        silver_frame(spark, [change(1, "I", 1)]).write.saveAsTable(name)
+        for key in (2, 3):
+            silver = StrictTarget(lake, SILVER, SALES)
+            silver.create()
+            silver.apply(frame(spark, [change(key, "I", 1)]))
+        assert amounts(spark.table(name)).keys() == {1, 2, 3}
+
+    def test_any_other_table_of_the_name_is_left_alone(self, spark, lake):
+        lake = replace(lake, catalog_prefix="occupied_")
+        name = lake.catalog_name(SILVER)
+        spark.sql(f"CREATE DATABASE {name.split('.')[0]}")
+        spark.range(3).write.saveAsTable(name, format="json")
+        with pytest.raises(SchemaConflictError):
+            StrictTarget(lake, SILVER, SALES).create()
+        assert spark.table(name).count() == 3

@@ -160,7 +160,8 @@ class _Positions:
                 return _Fragment(any(optional), reduce(or_, first), reduce(or_, last))
             case "MAX_REPEAT", (least, most, items):
                 is_endless = most == regex_parser.MAXREPEAT
-                parts = [self._sequence(items) for _ in range(max(least, 1) if is_endless else most)]
+                copies = max(least, 1) if is_endless else most
+                parts = [self._sequence(items) for _ in range(copies)]
                 if is_endless:
                     self._connect(parts[-1].last, parts[-1].first)
                 spare = [part._replace(optional=True) for part in parts[least:]]

@@ -98,7 +98,9 @@ def _beyond(prefix: str) -> str:
     return prefix + "\x80"
 
 
-def _write_shard(folder: str, block_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
+def _write_shard(
+    folder: str, block_size: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Arrays]:
     blocks = batched((line for (line,) in rows_of(batches)), block_size)
     if (first := next(blocks, None)) is None:
         return

@@ -159,7 +159,8 @@ def _adjusted_counts(top: DataFrame, order: int) -> DataFrame:
     levels = [top.withColumn("length", F.lit(order))]
     for length in range(order - 1, 0, -1):
         suffix = F.col("gram").bitwiseAND(256**length - 1).alias("gram")
-        levels.append(levels[-1].groupBy("lang", suffix).count().withColumn("length", F.lit(length)))
+        continuations = levels[-1].groupBy("lang", suffix).count()
+        levels.append(continuations.withColumn("length", F.lit(length)))
     return reduce(DataFrame.unionByName, levels)
 
 
@@ -218,12 +219,13 @@ def _pack(entries: pa.Table) -> Arrays:
 def _perplexities(
     model: Broadcast[dict[str, HashArrays]], order: int, texts: pa.Array, languages: pa.Array
 ) -> pa.Array:
-    result = np.full(len(texts), np.nan)
+    mean_bits = np.full(len(texts), _UNIFORM_BITS)
     for language, rows in by_language(languages):
-        found, arrays = BatchGrams(texts.take(rows), order), model.value.get(language)
-        bits = arrays.bits(found.grams, order) if arrays else np.full(len(found.grams), _UNIFORM_BITS)
-        result[rows] = 2 ** (found.sum_by_text(bits) / np.where(found.lengths, found.lengths, np.nan))
-    return pa.array(result, mask=np.isnan(result))
+        if arrays := model.value.get(language):
+            found = BatchGrams(texts.take(rows), order)
+            bits = found.sum_by_text(arrays.bits(found.grams, order))
+            mean_bits[rows] = bits / np.maximum(found.lengths, 1)
+    return pa.array(2**mean_bits, mask=np.diff(flat_bytes(texts)[1]) == 0)
 
 
 def _uses(order: int, batch: pa.RecordBatch) -> Iterator[Arrays]:

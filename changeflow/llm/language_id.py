@@ -27,7 +27,8 @@ class LanguageModel:
     def identify(self, texts: pa.Array) -> pa.StructArray:
         """Each text's best ``lang``, its posterior ``score``, and the text's ``bits`` in it."""
         found, languages = BatchGrams(texts, self.depth + 1), sorted(self.trees)
-        bits = np.array([found.sum_by_text(self.trees[name].bits(found.grams)) for name in languages])
+        trees = [self.trees[name] for name in languages]
+        bits = np.array([found.sum_by_text(tree.bits(found.grams)) for tree in trees])
         cost = bits + [[self.prior_bits[name]] for name in languages]
         best = cost.argmin(axis=0)
         score = 1 / np.exp2(cost.min(axis=0) - cost).sum(axis=0)
@@ -48,9 +49,12 @@ def fit_languages(
     """
     labelled = docs.select("lang", whole_text()).where("lang IS NOT NULL AND text != ''")
     labelled = labelled.withColumn("draw", F.xxhash64("text"))
-    texts = materialize(labelled.select("lang", "draw", F.octet_length("text").alias("bytes")).distinct())
-    sizes = materialize(texts.groupBy("lang").agg(F.count("*").alias("n"), F.sum("bytes").alias("all")))
-    documents = dict(sizes.select("lang", "n").collect())
+    size = F.octet_length("text").alias("bytes")
+    texts = materialize(labelled.select("lang", "draw", size).distinct())
+    sizes = join_side(
+        texts.groupBy("lang").agg(F.count("*").alias("texts"), F.sum("bytes").alias("all_bytes"))
+    )
+    documents = dict(sizes.select("lang", "texts").collect())
     chosen = _sample(texts.join(sizes, "lang"), sample_bytes // max(len(documents), 1))
     sample = labelled.join(join_side(chosen), ["lang", "draw"], "left_semi").distinct()
 
@@ -77,7 +81,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return docs.withColumn("language", unknown)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     best = text_column(whole_text(), lambda texts: shared.value.identify(texts), sql_type)
-    return docs.withColumn("language", F.when(whole_text().rlike(r"\p{L}"), best).otherwise(unknown))
+    has_letter = whole_text().rlike(r"\p{L}")
+    return docs.withColumn("language", F.when(has_letter, best).otherwise(unknown))
 
 
 def _sample(texts: DataFrame, quota: int) -> DataFrame:
@@ -85,7 +90,7 @@ def _sample(texts: DataFrame, quota: int) -> DataFrame:
 
     Only the lowest hashes are ranked: enough for four quotas, and for a few dozen texts.
     """
-    rate = 4 * quota / F.col("all") + 32 / F.col("n")
+    rate = 4 * quota / F.col("all_bytes") + 32 / F.col("texts")
     lowest = texts.where(F.col("draw") / 2.0**64 + 0.5 <= rate)
     before = F.sum("bytes").over(Window.partitionBy("lang").orderBy("draw")) - F.col("bytes")
-    return lowest.withColumn("before", before).where(F.col("before") <= quota).select("lang", "draw")
+    return lowest.withColumn("fits", before <= quota).where("fits").select("lang", "draw")

@@ -28,7 +28,7 @@ RANKING_PARTS = 512
 
 
 class Placement(NamedTuple):
-    """``count`` pieces of consecutive rank go to one ``offset`` of as many consecutive sequences."""
+    """``count`` pieces, rank by rank, go to one ``offset`` of as many consecutive sequences."""
 
     length: int
     first_rank: int
@@ -61,7 +61,8 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 204
         as little-endian unsigned 32-bit numbers.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text("utf-8"))
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(whole_text()).alias("text"))
+    text = F.make_valid_utf8(whole_text()).alias("text")
+    texts = docs.select(F.col("doc_id").cast("bigint"), text)
     schema = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
     return map_texts(texts, partial(_cut, definition, end_id, capacity), schema)
 

@@ -7,26 +7,20 @@ digests in place of the texts that its operator returns, so that two runs are ea
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changeflow.llm import recipes
 from changeflow.llm.corpus import fold_of, read_table
-from changeflow.llm.decontamination import find_contamination
 from changeflow.llm.language_id import fit_languages, identify_languages
 from changeflow.llm.near_dedup import near_duplicates
-from changeflow.llm.packing import cut_pieces, pack_pieces
-from changeflow.llm.positional_index import PositionalIndex
+from changeflow.llm.packing import pack_pieces
 from changeflow.llm.quality import judge_quality
 from changeflow.llm.secret_scan import BASE_RULES, find_secrets
 from changeflow.llm.sketches import Similarity
 from changeflow.llm.suffix_array_dedup import remove_repeated_bytes
 from changeflow.llm.suffix_tree_dedup import remove_repeated_passages
-from changeflow.llm.tokens import tokenizer_file
-from changeflow.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, score_toxicity
+from changeflow.llm.toxicity import THRESHOLD, score_toxicity
 from changeflow.llm.web_archive import WebArchive
 from changeflow.session import scratch_folder
 
-TOKENIZER = "byte_bpe_50k.json"
-END_OF_DOCUMENT = 1
-SEQUENCE_TOKENS = 2048
-
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when all repeats of 400 bytes or more are removed."""
@@ -66,16 +60,17 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return packing_of(read_table(spark, data_dir, "documents"))
+    pieces = recipes.pieces_of(read_table(spark, data_dir, "documents"))
+    return pack_pieces(pieces.drop("ids"), recipes.SEQUENCE_TOKENS)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity. The labels of the held-out third are never seen."""
     docs = read_table(spark, data_dir, "documents")
-    model = toxicity_model(docs, read_table(spark, data_dir, "labels"))
+    model = recipes.toxicity_model(docs, read_table(spark, data_dir, "labels"))
     return score_toxicity(docs, model).select(
         "doc_id",
-        _is_toxicity_test().alias("held_out"),
+        recipes.is_toxicity_test().alias("held_out"),
         F.col("toxicity").alias("score"),
         (F.col("toxicity") >= THRESHOLD).cast("int").alias("predicted"),
         F.size("toxic_clauses").alias("n_clauses"),
@@ -110,7 +105,7 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat 13 words of the benchmark, and of which items."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
-    return contamination_of(docs, benchmark).select(
+    return recipes.contamination_of(docs, benchmark).select(
         "doc_id",
         "n_words",
         "n_hit",
@@ -129,26 +124,3 @@ def language_identification(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("language.lang").alias("lang_pred"),
         F.col("language.score").alias("score"),
     )
-
-
-def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """The model learned from two thirds of the labels. The others are left for testing it."""
-    return fit_toxicity(docs, labels.where(~_is_toxicity_test()))
-
-
-def contamination_of(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Index a corpus in the shared folder, and search it for a benchmark."""
-    index = PositionalIndex.build(docs, f"{scratch_folder(docs.sparkSession)}/postings")
-    return find_contamination(index, benchmark, window=13, min_percent=5)
-
-
-def packing_of(docs: DataFrame) -> DataFrame:
-    """The packed pieces of a corpus, each with a checksum in place of its token ids."""
-    pieces = cut_pieces(docs, tokenizer_file(TOKENIZER), END_OF_DOCUMENT, SEQUENCE_TOKENS)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    digested = pieces.select("doc_id", "start", "length", checksum, "doc_tokens")
-    return pack_pieces(digested, SEQUENCE_TOKENS)
-
-
-def _is_toxicity_test() -> Column:
-    return fold_of(3) == 1

@@ -6,7 +6,7 @@ one rule as for fifty, and nothing backtracks.
 """
 
 from collections.abc import Iterator, Sequence
-from functools import cache
+from functools import cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -76,9 +76,8 @@ def redact_secrets(
     docs: DataFrame, rules: Sequence[Rule] = RULES, placeholder: str = PLACEHOLDER
 ) -> DataFrame:
     """Replace each run of overlapping secrets in ``text`` by a placeholder. Null stays null."""
-    compiled = scanner(*rules)
-    redacted = text_column(whole_text(), lambda texts: compiled.redact(texts, placeholder), "string")
-    return docs.withColumn("text", F.coalesce(redacted, "text"))
+    redact = partial(scanner(*rules).redact, placeholder=placeholder)
+    return docs.withColumn("text", F.coalesce(text_column(whole_text(), redact, "string"), "text"))
 
 
 class Scanner:

@@ -102,10 +102,11 @@ def _learn_insults(examples: DataFrame, known: list[str], limit: int) -> dict[st
     surprise = hits * F.log(share / base_rate) + misses * F.log((1 - share) / (1 - base_rate))
     is_suspect = (share >= _MIN_PRECISION) & (surprise >= _MIN_LOG_LIKELIHOOD_RATIO)
     is_known = F.col("word").isin(known)
+    prior = F.when(is_known, 1).otherwise(base_rate)
     counted = materialize(
         uses.groupBy("word")
         .agg(F.count("*").alias("uses"), F.sum("toxic").alias("hits"))
-        .withColumn("share", (hits + F.when(is_known, 1).otherwise(base_rate)) / (F.col("uses") + 1))
+        .withColumn("share", (hits + prior) / (F.col("uses") + 1))
         .where(is_suspect | is_known)
         .select("word", "share")
     )
@@ -124,8 +125,9 @@ def _learn_insults(examples: DataFrame, known: list[str], limit: int) -> dict[st
         .groupBy("word", "share")
         .agg(F.round(F.sum("vote"), 6).alias("votes"))
     )
-    elected = votes.where(F.col("votes") >= _MIN_VOTES).orderBy(F.desc("votes"), "word").limit(limit)
-    return dict(elected.select("word", "share").union(counted.where(is_known)).collect())
+    ranked = votes.where(F.col("votes") >= _MIN_VOTES).orderBy(F.desc("votes"), "word")
+    elected = ranked.limit(limit).select("word", "share")
+    return dict(elected.union(counted.where(is_known)).collect())
 
 
 def _distinct_words(texts: pa.Array) -> pa.ListArray:

@@ -85,7 +85,8 @@ def _reported_speech(state: tuple[bool, bool], role: int) -> Arc:
     """An attack in quotation marks, or after a verb of saying, is somebody else's."""
     is_reported, is_quoted = state
     weight = 0.2 if role == Role.ATTACK and (is_reported or is_quoted) else 1.0
-    return Arc((is_reported or role == Role.REPORT, is_quoted != (role == Role.QUOTE)), role, weight)
+    after = is_reported or role == Role.REPORT, is_quoted != (role == Role.QUOTE)
+    return Arc(after, role, weight)
 
 
 def _countdown(left: int, role: int, trigger: Role, words: int) -> int:

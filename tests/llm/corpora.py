@@ -5,8 +5,6 @@ import re
 from collections import Counter
 from itertools import combinations, groupby
 
-import pyarrow.parquet as pq
-
 from changeflow.llm.corpus import WORD
 
 ODD_TEXTS = [None, "", " \t\r\n", "x", "É ß 日本語 🙂", "no break\x1cword", "\x00"]
@@ -27,11 +25,6 @@ def by_id(rows, key="doc_id"):
     return {row[key]: row for row in found}
 
 
-def stored_texts(data_dir):
-    table = pq.read_table(f"{data_dir}/documents.parquet").to_pydict()
-    return dict(zip(table["doc_id"], table["text"], strict=True))
-
-
 def words_of(text):
     return re.findall(WORD, text or "")
 

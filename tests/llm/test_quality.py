@@ -9,7 +9,7 @@ import pytest
 
 from changeflow.llm.kneser_ney import HashArrays, fit_kneser_ney
 from changeflow.llm.quality import COUNTS, judge_quality
-from tests.llm.corpora import ODD_TEXTS, by_id, byte_grams, patchwork, plain_counts, prose
+from tests.llm.corpora import by_id, byte_grams, patchwork, plain_counts, prose
 
 SCHEMA = "doc_id bigint, lang string, text string"
 TEXTS = [" ".join(prose(random.Random(n), 40, 300)) + " größe" for n in range(12)]

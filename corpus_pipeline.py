@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from changeflow.llm.corpus import one_per_id, read_table
 from changeflow.llm.near_dedup import near_duplicates
-from changeflow.llm.queries import contamination_of, packing_of, toxicity_model
+from changeflow.llm.packing import pack_pieces
+from changeflow.llm.recipes import SEQUENCE_TOKENS, contamination_of, pieces_of, toxicity_model
 from changeflow.llm.secret_scan import redact_secrets
 from changeflow.llm.sketches import Similarity
 from changeflow.llm.tasks import join_side
@@ -53,8 +54,8 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token in a sequence of 2,048 at most. The result has a row per piece."""
-    return packing_of(docs)
+    """Place every token in a sequence of 2,048 at most. Each row is a piece with its ``ids``."""
+    return pack_pieces(pieces_of(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [

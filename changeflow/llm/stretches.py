@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.llm.arrays import flat_bytes, run_starts, split_words, window_hashes
-from changeflow.llm.tasks import Arrays, broadcast_if_small, map_texts
-from changeflow.session import materialize
+from changeflow.llm.tasks import Arrays, broadcast_if_small, join_side, map_texts
+from changeflow.session import materialize, temporary
 
 # So many windows are hashed at a time, which keeps the arrays in the processor's cache.
 _CHUNK = 2**16
@@ -79,15 +79,32 @@ def shared_stretches(
         f"doc_id {dict(texts.dtypes)['doc_id']}, seed bigint, start int, lead int, tail int, "
         "first_byte int, bytes int"
     )
-    found = materialize(map_texts(texts, partial(_stretches, units, window, seed_length), schema))
-    shared = found.groupBy("seed").count().where(F.col("count") > 1)
-    wanted = materialize(
-        found.join(shared, "seed", "left_semi")
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct(*found.columns[1:])).alias("stretches"))
-    )
+    everywhere = map_texts(texts, partial(_stretches, units, window, seed_length), schema)
+    with temporary(everywhere) as found:
+        wanted = materialize(
+            sharing(found, "seed")
+            .groupBy("doc_id")
+            .agg(F.collect_list(F.struct(*found.columns[1:])).alias("stretches"))
+        )
+    with temporary(_cut_out(texts, wanted)) as places:
+        variants = (
+            places.groupBy("seed", "variant", "lead", "content")
+            .agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "start")).alias("first"))
+            .select("variant", "content", "seed", "lead", "copies", "first.*")
+        )
+        bare_places = places.select("variant", "doc_id", "start", "tail")
+        return SharedStretches(materialize(variants), materialize(bare_places))
+
+
+def sharing(stored: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` another row has too."""
+    repeated = stored.groupBy(key).count().where(F.col("count") > 1).select(key)
+    return stored.join(join_side(repeated), key, "left_semi")
+
+
+def _cut_out(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     content = F.substring("text", F.col("first_byte") + 1, "bytes")
-    places = materialize(
+    return (
         texts.join(broadcast_if_small(wanted.select("doc_id")), "doc_id", "left_semi")
         .join(wanted, "doc_id")
         .select("doc_id", F.col("text").cast("binary").alias("text"), "stretches")
@@ -95,12 +112,6 @@ def shared_stretches(
         .select("doc_id", "start", "tail", "seed", "lead", content.alias("content"))
         .withColumn("variant", F.unhex(F.substring(F.sha2("content", 256), 1, 32)))
     )
-    variants = materialize(
-        places.groupBy("seed", "variant", "lead", "content")
-        .agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "start")).alias("first"))
-        .select("variant", "content", "seed", "lead", "copies", "first.*")
-    )
-    return SharedStretches(variants, places.select("variant", "doc_id", "start", "tail"))
 
 
 def _stretches(

@@ -22,13 +22,13 @@ from pyspark.sql import functions as F
 from changeflow.llm.arrays import offsets_of, run_starts, split_words, totals
 from changeflow.llm.corpus import WORD, identified_texts
 from changeflow.llm.spans import outside, with_spans
-from changeflow.llm.stretches import shared_stretches, word_units
+from changeflow.llm.stretches import shared_stretches, sharing, word_units
 from changeflow.llm.tasks import Arrays, join_side, map_groups, map_texts, shuffle_partitions
-from changeflow.session import materialize
+from changeflow.session import materialize, temporary
 
-MAX_SUFFIXES_PER_PREFIX = 50_000
+MAX_SUFFIXES_PER_PREFIX = 20_000
 # Groups are made smaller to keep all tasks busy, but not smaller than this.
-_MIN_GROUP = 5_000
+_MIN_GROUP = 2_000
 
 
 def remove_repeated_passages(
@@ -73,7 +73,7 @@ def find_repeats(
 
 def _find_repeats(texts: DataFrame, window: int, max_suffixes: int) -> DataFrame:
     variants, places = shared_stretches(texts, word_units, window, math.ceil(window / 2))
-    leaves = _grouped_suffixes(variants, window, max_suffixes).select(
+    leaves = _grouped(_suffixes(variants, window), window, max_suffixes).select(
         "group",
         "doc_id",
         (F.col("start") + F.col("offset")).alias("start"),
@@ -103,18 +103,36 @@ def _find_repeats(texts: DataFrame, window: int, max_suffixes: int) -> DataFrame
     )
 
 
-def _grouped_suffixes(variants: DataFrame, window: int, max_suffixes: int) -> DataFrame:
-    """The suffixes of the stretches, each with a ``group`` that holds its prefix's subtree."""
-    suffixes = (
-        variants.withColumn(
-            "words", F.regexp_extract_all(F.col("content").cast("string"), F.lit(WORD), 0)
-        )
+def _suffixes(variants: DataFrame, window: int) -> DataFrame:
+    """The stretches as ``words``, once for each ``offset`` at which a repeat can begin.
+
+    That is the start of a stretch with copies, and any window that shares its hash with another.
+    """
+    words = F.regexp_extract_all(F.col("content").cast("string"), F.lit(WORD), 0)
+    every_window = (
+        variants.withColumn("words", words)
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.size("words") - window)))
+        .select("doc_id", "start", "offset", _prefix(window).alias("hash"))
+    )
+    copied = variants.where(F.col("copies") > 1).select("doc_id", "start", F.lit(0).alias("offset"))
+    with temporary(every_window) as windows:
+        offsets = (
+            copied.unionByName(sharing(windows, "hash").drop("hash"))
+            .groupBy("doc_id", "start")
+            .agg(F.collect_set("offset").alias("offsets"))
+        )
+        wanted = materialize(variants.join(offsets, ["doc_id", "start"]))
+    return (
+        wanted.withColumn("words", words)
+        .withColumn("offset", F.explode("offsets"))
         .withColumn("before", F.get("words", F.col("offset") - 1))
-        .withColumn("prefix", _prefix(1))
     )
-    total = suffixes.count()
-    even_share = total // shuffle_partitions(variants.sparkSession)
+
+
+def _grouped(suffixes: DataFrame, window: int, max_suffixes: int) -> DataFrame:
+    """Give each suffix the ``group`` that holds its prefix's subtree."""
+    total, suffixes = suffixes.count(), suffixes.withColumn("prefix", _prefix(1))
+    even_share = total // shuffle_partitions(suffixes.sparkSession)
     limit = min(max_suffixes, max(even_share, _MIN_GROUP))
 
     length = 1

@@ -15,8 +15,9 @@ from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import DataType
 
+from changeflow.functions.sizes import measured_bytes
 from changeflow.llm.arrays import run_starts
 from changeflow.session import materialize, scratch_folder
 from changeflow.sources.files import Files
@@ -24,7 +25,7 @@ from changeflow.sources.files import Files
 # The array code needs about fifty times this much memory while it works on a batch of texts.
 BATCH_BYTES = 2 * 2**20
 OUTPUT_ROWS = 10_000
-MAX_BROADCAST_BYTES = 16 * 2**20
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 type Arrays = Mapping[str, Any]
 
@@ -110,14 +111,17 @@ def columns_of(names: Iterable[str], rows: Sequence[tuple]) -> Arrays:
 
 
 def join_side(rows: DataFrame) -> DataFrame:
-    """Store rows for a join, which broadcasts them if they turn out to be small."""
+    """Store rows for a join, which broadcasts them if they turn out to be small.
+
+    If they don't, storing still pays: Spark splits a hot key of a shuffled join over several tasks,
+    but not when the other side is an aggregate on the same shuffle.
+    """
     return broadcast_if_small(materialize(rows))
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark stored rows for broadcast if their values measure ``MAX_BROADCAST_BYTES`` at most."""
-    size = stored.select(F.sum(_bytes(F.struct("*"), stored.schema))).first()[0]
-    return F.broadcast(stored) if (size or 0) <= MAX_BROADCAST_BYTES else stored
+    """Mark stored rows for broadcast if they measure ``MAX_BROADCAST_BYTES`` at most."""
+    return F.broadcast(stored) if measured_bytes(stored) <= MAX_BROADCAST_BYTES else stored
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -145,20 +149,6 @@ def _arrow_schema(spark: SparkSession, schema: str) -> pa.Schema:
     return to_arrow_schema(DataType.fromDDL(schema))
 
 
-def _bytes(value: Column, kind: DataType) -> Column:
-    """About the room that a value takes in one of Spark's rows."""
-    slot = F.lit(8).cast("bigint")
-    match kind:
-        case StructType():
-            return sum(_bytes(value[field.name], field.dataType) for field in kind)
-        case ArrayType(elementType=element):
-            size = F.aggregate(value, slot, lambda total, item: total + _bytes(item, element))
-            return F.coalesce(size, slot)
-        case StringType() | BinaryType():
-            return F.coalesce(slot + F.octet_length(value), slot)
-    return slot
-
-
 def _parts(texts: pa.Array) -> Iterator[slice]:
     filled = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // BATCH_BYTES
     for start, end in pairwise([*run_starts(filled).tolist(), len(texts)]):

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.llm.arrays import flat_bytes, run_starts, split_words, window_hashes
-from changeflow.llm.tasks import Arrays, broadcast_if_small, join_side, map_texts
+from changeflow.llm.tasks import Arrays, broadcast_if_small, map_texts
 from changeflow.session import materialize, temporary
 
 # So many windows are hashed at a time, which keeps the arrays in the processor's cache.
@@ -76,7 +76,7 @@ def shared_stretches(
     if not 1 <= seed_length <= window:
         raise ValueError("a window must be at least as long as its seed, and a seed not empty")
     schema = (
-        f"doc_id {dict(texts.dtypes)['doc_id']}, seed bigint, start int, lead int, tail int, "
+        f"doc_id {dict(texts.dtypes)['doc_id']}, start int, seed bigint, lead int, tail int, "
         "first_byte int, bytes int"
     )
     everywhere = map_texts(texts, partial(_stretches, units, window, seed_length), schema)
@@ -84,8 +84,9 @@ def shared_stretches(
         wanted = materialize(
             sharing(found, "seed")
             .groupBy("doc_id")
-            .agg(F.collect_list(F.struct(*found.columns[1:])).alias("stretches"))
+            .agg(F.sort_array(F.collect_list(F.struct(*found.columns[1:]))).alias("stretches"))
         )
+    # In the order of their starts, stretches overlap their neighbours and so compress well.
     with temporary(_cut_out(texts, wanted)) as places:
         variants = (
             places.groupBy("seed", "variant", "lead", "content")
@@ -97,9 +98,13 @@ def shared_stretches(
 
 
 def sharing(stored: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` another row has too."""
+    """The rows whose ``key`` another row has too.
+
+    The repeated keys grow with the corpus, so this is a shuffled join. Storing them first lets
+    Spark split the rows of a hot key over several tasks.
+    """
     repeated = stored.groupBy(key).count().where(F.col("count") > 1).select(key)
-    return stored.join(join_side(repeated), key, "left_semi")
+    return stored.join(materialize(repeated), key, "left_semi")
 
 
 def _cut_out(texts: DataFrame, wanted: DataFrame) -> DataFrame:

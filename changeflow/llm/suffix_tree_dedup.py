@@ -73,14 +73,8 @@ def find_repeats(
 
 def _find_repeats(texts: DataFrame, window: int, max_suffixes: int) -> DataFrame:
     variants, places = shared_stretches(texts, word_units, window, math.ceil(window / 2))
-    leaves = _grouped(_suffixes(variants, window), window, max_suffixes).select(
-        "group",
-        "doc_id",
-        (F.col("start") + F.col("offset")).alias("start"),
-        F.array_join(F.slice("words", F.col("offset") + 1, F.size("words")), " ").alias("text"),
-        "before",
-        F.when((F.col("offset") == 0) & (F.col("copies") > 1), F.col("variant")).alias("variant"),
-    )
+    grouped = _grouped(_suffixes(variants, window), window, max_suffixes)
+    leaves = grouped.select("group", "doc_id", "start", "text", "before", "variant")
     schema = (
         "doc_id bigint, start int, length int, source_doc_id bigint, source_start int, "
         "variant binary"
@@ -104,55 +98,65 @@ def _find_repeats(texts: DataFrame, window: int, max_suffixes: int) -> DataFrame
 
 
 def _suffixes(variants: DataFrame, window: int) -> DataFrame:
-    """The stretches as ``words``, once for each ``offset`` at which a repeat can begin.
+    """The suffixes that can begin a repeat, stored with the hashes of their prefixes.
 
-    That is the start of a stretch with copies, and any window that shares its hash with another.
+    They are the whole of a stretch with copies, and any whose window shares its hash with another.
     """
     words = F.regexp_extract_all(F.col("content").cast("string"), F.lit(WORD), 0)
+    offset = F.col("offset")
+
+    def prefix(length: int, shift: int = 0) -> Column:
+        return F.xxhash64(F.slice("words", offset + 1 + shift, length))
+
     every_window = (
         variants.withColumn("words", words)
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.size("words") - window)))
-        .select("doc_id", "start", "offset", _prefix(window).alias("hash"))
+        .select("doc_id", "start", "offset", prefix(window).alias("hash"))
     )
     copied = variants.where(F.col("copies") > 1).select("doc_id", "start", F.lit(0).alias("offset"))
+    suffix = [
+        (F.col("start") + offset).alias("start"),
+        F.array_join(F.slice("words", offset + 1, F.size("words")), " ").alias("text"),
+        F.get("words", offset - 1).alias("before"),
+        F.when(offset > 0, prefix(window, -1)).alias("previous_window"),
+        F.when((offset == 0) & (F.col("copies") > 1), F.col("variant")).alias("variant"),
+        *(prefix(length).alias(f"prefix_{length}") for length in _prefix_lengths(window)),
+    ]
     with temporary(every_window) as windows:
         offsets = (
             copied.unionByName(sharing(windows, "hash").drop("hash"))
             .groupBy("doc_id", "start")
             .agg(F.collect_set("offset").alias("offsets"))
         )
-        wanted = materialize(variants.join(offsets, ["doc_id", "start"]))
-    return (
-        wanted.withColumn("words", words)
-        .withColumn("offset", F.explode("offsets"))
-        .withColumn("before", F.get("words", F.col("offset") - 1))
-    )
+        wanted = variants.join(offsets, ["doc_id", "start"]).withColumn("words", words)
+        exploded = wanted.withColumn("offset", F.explode("offsets"))
+        return materialize(exploded.select("doc_id", *suffix))
+
+
+def _prefix_lengths(window: int) -> list[int]:
+    return [*(2**power for power in range((window - 1).bit_length())), window]
 
 
 def _grouped(suffixes: DataFrame, window: int, max_suffixes: int) -> DataFrame:
-    """Give each suffix the ``group`` that holds its prefix's subtree."""
-    total, suffixes = suffixes.count(), suffixes.withColumn("prefix", _prefix(1))
+    """Give each suffix the ``group`` that holds the subtree of its shortest light enough prefix."""
+    total = suffixes.count()
     even_share = total // shuffle_partitions(suffixes.sparkSession)
     limit = min(max_suffixes, max(even_share, _MIN_GROUP))
 
-    length = 1
-    while True:
+    # ``count`` is set for the suffixes whose prefix is still too heavy, at first the empty one.
+    suffixes = suffixes.withColumns({"prefix": F.lit(0), "count": F.lit(total)})
+    for length in _prefix_lengths(window):
+        longer = F.nvl2("count", f"prefix_{length}", "prefix")
+        suffixes = suffixes.withColumn("prefix", longer).drop("count")
         heavy = join_side(suffixes.groupBy("prefix").count().where(F.col("count") > limit))
         if heavy.isEmpty():
             break
-        if length == window:
-            suffixes = _spread_equal_windows(suffixes, heavy, window, limit)
-            break
-        length = min(2 * length, window)
-        longer = F.when(F.col("count").isNull(), F.col("prefix")).otherwise(_prefix(length))
-        suffixes = suffixes.join(heavy, "prefix", "left").withColumn("prefix", longer).drop("count")
+        suffixes = suffixes.join(heavy, "prefix", "left")
+    else:
+        suffixes = _spread_equal_windows(suffixes, heavy, window, limit)
     return suffixes.withColumn("group", F.pmod("prefix", F.lit(2 * total // limit + 1)))
 
 
-def _prefix(length: int, shift: int = 0) -> Column:
-    return F.xxhash64(F.slice("words", F.col("offset") + 1 + shift, length))
-
-
 def _spread_equal_windows(
     suffixes: DataFrame, heavy: DataFrame, window: int, limit: int
 ) -> DataFrame:
@@ -161,18 +165,16 @@ def _spread_equal_windows(
     A part doesn't see all longer matches, so the suffix after a salted one can't count on being
     covered by it, and forgets the word ``before`` it.
     """
-    parts = heavy.select("prefix", F.ceil(F.col("count") / limit).alias("parts"))
     marked = (
-        suffixes.withColumn("previous", F.when(F.col("offset") > 0, _prefix(window, -1)))
-        .join(heavy.withColumnRenamed("prefix", "previous"), "previous", "left")
+        suffixes.withColumn("parts", F.ceil(F.col("count") / limit))
+        .drop("count")
+        .join(heavy.withColumnRenamed("prefix", "previous_window"), "previous_window", "left")
         .withColumn("before", F.when(F.col("count").isNull(), F.col("before")))
-        .select(*suffixes.columns)
-        .join(parts, "prefix", "left")
     )
-    place = F.struct("doc_id", F.col("start") + F.col("offset"))
+    place = F.struct("doc_id", "start")
     earliest = (
         marked.where(F.col("parts").isNotNull())
-        .groupBy(F.slice("words", F.col("offset") + 1, window))
+        .groupBy(F.substring_index("text", " ", window))
         .agg(F.min_by(F.struct(*marked.columns), place).alias("suffix"))
         .select("suffix.*", F.explode(F.sequence(F.lit(1), "suffix.parts")).alias("part"))
     )

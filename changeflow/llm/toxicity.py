@@ -16,7 +16,7 @@ from changeflow.llm.arrays import owners, run_starts
 from changeflow.llm.corpus import whole_text
 from changeflow.llm.tasks import broadcast_if_small, join_side, text_column
 from changeflow.llm.toxicity_grammar import ENGLISH, Grammar, Role, tokenize
-from changeflow.session import materialize
+from changeflow.session import materialize, temporary
 
 THRESHOLD = 0.7
 MAX_INSULTS = 50_000
@@ -57,11 +57,13 @@ def fit_toxicity(
         .groupBy("doc_id")
         .agg(F.max("toxic").alias("toxic"))
     )
-    examples = docs.select("doc_id", whole_text()).join(join_side(verdicts), "doc_id")
-    known = words.get(Role.INSULT, "").split()
-    grammar = Grammar(_learn_insults(examples, known, max_insults), words)
-    evidence = F.round(_evidence(_clauses(grammar)), 2).alias("evidence")
-    histogram = examples.select(evidence, "toxic").groupBy("evidence", "toxic").count().collect()
+    labelled = docs.select("doc_id", whole_text()).join(join_side(verdicts), "doc_id")
+    with temporary(labelled) as examples:
+        known = words.get(Role.INSULT, "").split()
+        grammar = Grammar(_learn_insults(examples, known, max_insults), words)
+        # Rounding bounds the histogram, however many documents there are.
+        weighed = examples.select(F.round(_evidence(_clauses(grammar)), 2).alias("x"), "toxic")
+        histogram = sorted(weighed.groupBy("x", "toxic").count().collect())
     return ToxicityModel(grammar, *_calibrate(np.array(histogram, float).reshape(-1, 3)))
 
 

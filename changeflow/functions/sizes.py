@@ -11,7 +11,12 @@ _VARIABLE = ArrayType | BinaryType | StringType | StructType
 
 def measured_bytes(rows: DataFrame) -> int:
     """About the memory that the rows take as a broadcast. This reads them, so store them first."""
-    return rows.select(F.sum(_ROW_BYTES + _bytes(F.struct("*"), rows.schema))).first()[0] or 0
+    return rows.select(F.sum(row_bytes(rows))).first()[0] or 0
+
+
+def row_bytes(rows: DataFrame) -> Column:
+    """Each row's share of ``measured_bytes``, for a caller that aggregates the rows anyway."""
+    return _ROW_BYTES + _bytes(F.struct("*"), rows.schema)
 
 
 def _bytes(value: Column, kind: DataType) -> Column:

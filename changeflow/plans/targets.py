@@ -10,10 +10,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from changeflow.functions.names import Columns, normalized
+from changeflow.functions.sizes import row_bytes
 from changeflow.operators import sequenced, strict
 from changeflow.operators.conform import with_absent_as_null
 from changeflow.operators.expectations import FAILED_RULES, failed_rules
@@ -136,8 +137,8 @@ class StrictTarget(_Target):
             return self.replay(changes, F.col(INGESTION_TIME), batch)
         spec = self.spec
 
-        def store(latest: DataFrame) -> None:
-            self.table.merge(latest, strict.strict_rule(spec), batch)
+        def store(latest: DataFrame, size: int) -> None:
+            self.table.merge(latest, strict.strict_rule(spec), batch, size)
 
         return self._merge(as_declared(self.completed(changes), spec.columns), spec.keys, store)
 
@@ -150,32 +151,29 @@ class StrictTarget(_Target):
         """
         spec = self.spec
 
-        def store(latest: DataFrame) -> None:
+        def store(latest: DataFrame, size: int) -> None:
             affected = matching(self.table.read(), latest, spec.keys)
             with cached(strict.net_changes(affected, latest, spec)) as net:
-                self.table.merge(net, strict.net_rule(), batch)
+                self.table.merge(net, strict.net_rule(), batch, size)
 
         dated = as_declared(self.completed(changes), spec.columns).withColumn(strict.BATCH, period)
         return self._merge(dated, [*spec.keys, strict.BATCH], store)
 
     def _merge(
-        self, changes: DataFrame, groups: Sequence[str], store: Callable[[DataFrame], None]
+        self, changes: DataFrame, groups: Sequence[str], store: Callable[[DataFrame, int], None]
     ) -> MergeReport:
         spec = self.spec
         with cached(greatest_per_key(changes, groups, spec.order, count_as=_ROWS)) as latest:
-            report = self._inspect(latest)
+            report, size = self._inspect(latest)
             if report.operations.keys() & OPERATION_CODES:
-                store(strict.in_target_types(latest.where(has_key(spec.keys)), spec).drop(_ROWS))
+                keyed = latest.where(has_key(spec.keys)).drop(_ROWS)
+                store(strict.in_target_types(keyed, spec), size)
         logger.info("%s: %s", self.name, report)
         return report
 
-    def _inspect(self, latest: DataFrame) -> MergeReport:
+    def _inspect(self, latest: DataFrame) -> tuple[MergeReport, int]:
         kind = F.col(self._declared.operation).alias("kind")
-        groups = (
-            latest.groupBy(has_key(self.table.keys).alias("keyed"), kind)
-            .agg(F.count("*").alias("changes"), F.sum(_ROWS).alias("rows"))
-            .collect()
-        )
+        groups = _census(latest, has_key(self.table.keys).alias("keyed"), kind)
         keyless = [group for group in groups if not group.keyed]
         if self._options.refuse_null_keys and any(group.kind == INSERT for group in keyless):
             raise NullKeyError(f"the batch would insert a null key into {self.name}")
@@ -186,7 +184,7 @@ class StrictTarget(_Target):
         )
         if keyless:
             logger.warning("%s: skipped %d changes without a key", self.name, report.null_key_rows)
-        return report
+        return report, sum(group.size for group in groups)
 
 
 class SequencedTarget(_Target):
@@ -246,17 +244,26 @@ class SequencedTarget(_Target):
         versions = sequenced.as_versions(checked, spec, FAILED_RULES)
         groups = [*spec.keys, FAILED_RULES]
         with cached(greatest_per_key(versions, groups, order, count_as=_ROWS)) as latest:
-            report = self._inspect(latest)
+            report, size = self._inspect(latest)
             if report.row_count > report.dropped_rows:
                 passed = latest.where(F.col(FAILED_RULES) == "").drop(FAILED_RULES, _ROWS)
-                self.table.merge(passed, upsert_rule(precedence or order), batch)
+                self.table.merge(passed, upsert_rule(precedence or order), batch, size)
         logger.info("%s: %s", self.name, report)
         return report
 
-    def _inspect(self, latest: DataFrame) -> FlowReport:
-        by_verdict = Counter(dict(map(tuple, latest.groupBy(FAILED_RULES).sum(_ROWS).collect())))
+    def _inspect(self, latest: DataFrame) -> tuple[FlowReport, int]:
+        groups = _census(latest, F.col(FAILED_RULES))
+        by_verdict = Counter({group[FAILED_RULES]: group.rows for group in groups})
         failures = {
             rule: sum(rows for failed, rows in by_verdict.items() if rule in failed.split(","))
             for rule in self._declared.expectations
         }
-        return FlowReport(by_verdict.total(), by_verdict.total() - by_verdict[""], failures)
+        report = FlowReport(by_verdict.total(), by_verdict.total() - by_verdict[""], failures)
+        return report, sum(group.size for group in groups)
+
+
+def _census(latest: DataFrame, *groups: Column) -> list[Row]:
+    """Per group: its latest ``changes``, the ``rows`` behind them, and their ``size`` in bytes."""
+    sized = latest.withColumn("_size", row_bytes(latest))
+    figures = {"changes": F.count("*"), "rows": F.sum(_ROWS), "size": F.sum("_size")}
+    return sized.groupBy(*groups).agg(*(v.alias(name) for name, v in figures.items())).collect()

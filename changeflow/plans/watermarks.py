@@ -23,7 +23,7 @@ class Watermarks:
     """One row per target. Jobs may share the table and write to it at the same time."""
 
     def __init__(self, lake: Lakehouse, name: TableName) -> None:
-        one_file = FileSizing(file_count=1, spare_files=0)
+        one_file = FileSizing(file_count=1, max_broadcast_bytes=0)
         self.table = replace(lake, sizing=one_file).keyed(name, ["target_table"])
 
     def create(self) -> None:

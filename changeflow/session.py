@@ -35,6 +35,11 @@ def local_session(name: str, cores: int, settings: Mapping[str, str] | None = No
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.showConsoleProgress": "false",
+        # On a local disk, the default manager starts several processes for every rename.
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing."
+            "FileSystemBasedCheckpointFileManager"
+        ),
     }
     return build_session(name, local | dict(settings or {}))
 
@@ -55,24 +60,24 @@ def scratch_folder(spark: SparkSession) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, where they outlive any executor."""
-    return _store(rows, scratch_folder(rows.sparkSession))
+    return _store(rows, scratch_folder(rows.sparkSession), compression=None)
 
 
 @contextmanager
 def temporary(rows: DataFrame) -> Iterator[DataFrame]:
-    """``materialize`` for the length of a block, after which the new folder is removed again."""
+    """``materialize`` for bulky rows: tightly packed, and removed again after the block."""
     folder = scratch_folder(rows.sparkSession)
     try:
-        yield _store(rows, folder)
+        yield _store(rows, folder, compression="zstd")
     finally:
         Files(rows.sparkSession, folder).remove(folder)
 
 
-def _store(rows: DataFrame, folder: str) -> DataFrame:
+def _store(rows: DataFrame, folder: str, compression: str | None) -> DataFrame:
     spark, path = rows.sparkSession, f"{folder}/rows"
     # Nothing reads this job's shuffle files again, so they need not wait for garbage collection.
     with _unless_set(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -83,12 +83,21 @@ class KeyedTable(SnapshotTable):
         """Remove the rows for which the condition is true."""
         self._revise(lambda draft: self._rows(draft).where(~condition.eqNullSafe(True)))
 
-    def merge(self, changes: DataFrame, rule: MergeRule, batch: StreamBatch | None = None) -> None:
-        """Apply at most one change per key. They are read more than once, so cache costly ones."""
+    def merge(
+        self,
+        changes: DataFrame,
+        rule: MergeRule,
+        batch: StreamBatch | None = None,
+        size: int | None = None,
+    ) -> None:
+        """Apply at most one change per key. They are read more than once, so cache costly ones.
+
+        ``size`` is their ``measured_bytes``, if the caller has that already.
+        """
 
         def merged(draft: Version) -> DataFrame:
-            limit = self._sizing.max_broadcast_bytes
-            broadcast = draft.data is not None and measured_bytes(changes) <= limit
+            limit = 0 if draft.data is None else self._sizing.max_broadcast_bytes
+            broadcast = limit > 0 and (size or measured_bytes(changes)) <= limit
             revised, inserted = merge_parts(
                 self._rows(draft), changes, self.keys, rule, broadcast, self._nullable_keys
             )

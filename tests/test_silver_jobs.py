@@ -243,7 +243,7 @@ class TestDeclarativeFlow:
         assert announced == {(1, "replace"), (2, "restore"), (3, "remove")}
         roll_back(bronze, silver, withdrawn, max_broadcast_keys)
         assert amounts(silver.read()) == {1: 1.0, 2: 2.0, 4: 4.0}
-        flow(change(3, "I", None, 3.0))
+        flow(change(3, "I", None, 3.0, ingested=101))
         assert amounts(silver.read())[3] == 3.0
 
 

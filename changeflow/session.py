@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,9 @@ from changeflow.sources.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folder that holds all scratch folders while ``tidily`` runs a job.
+_WORKSPACE: ContextVar[str | None] = ContextVar("workspace", default=None)
+
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -44,11 +48,14 @@ def local_session(name: str, cores: int, settings: Mapping[str, str] | None = No
     return build_session(name, local | dict(settings or {}))
 
 
-def scratch_folder(spark: SparkSession) -> str:
+def scratch_folder(spark: SparkSession, *, lasting: bool = False) -> str:
     """A new folder that every executor can reach, under ``spark.checkpoint.dir``.
 
-    Only a local session may do without that setting; it then gets a temporary folder.
+    Only a local session may do without that setting; it then gets a temporary folder. A ``lasting``
+    folder isn't removed by ``tidily``.
     """
+    if not lasting and (workspace := _WORKSPACE.get()):
+        return f"{workspace}/{uuid.uuid4().hex}"
     context = spark.sparkContext
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if shared:
@@ -73,6 +80,17 @@ def temporary(rows: DataFrame) -> Iterator[DataFrame]:
         Files(rows.sparkSession, folder).remove(folder)
 
 
+def tidily(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` the result of a job, and remove the scratch folders that the job has made."""
+    result, workspace = scratch_folder(spark), scratch_folder(spark)
+    token = _WORKSPACE.set(workspace)
+    try:
+        return _store(job(), result, compression=None)
+    finally:
+        _WORKSPACE.reset(token)
+        Files(spark, workspace).remove(workspace)
+
+
 def _store(rows: DataFrame, folder: str, compression: str | None) -> DataFrame:
     spark, path = rows.sparkSession, f"{folder}/rows"
     # Nothing reads this job's shuffle files again, so they need not wait for garbage collection.

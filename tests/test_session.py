@@ -1,10 +1,19 @@
 """Where jobs keep intermediate results, and which settings they leave behind."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from changeflow.session import CHECKPOINT_SETTING, cached, materialize, packed_files, scratch_folder
+from changeflow.session import (
+    CHECKPOINT_SETTING,
+    cached,
+    materialize,
+    packed_files,
+    scratch_folder,
+    temporary,
+    tidily,
+)
 from tests.support import Crash, setting
 
 OPEN_COST = "spark.sql.files.openCostInBytes"
@@ -16,6 +25,16 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert scratch_folder(spark) != scratch_folder(spark)
 
 
+def test_a_tidy_job_leaves_only_its_result_and_what_was_there_before(spark):
+    before = materialize(spark.range(3))
+    shared = Path(spark.conf.get(CHECKPOINT_SETTING), "changeflow")
+    folders = set(shared.iterdir())
+    with temporary(before) as brief:
+        result = tidily(spark, lambda: materialize(materialize(brief)))
+    assert (before.count(), result.count()) == (3, 3)
+    assert len(set(shared.iterdir()) ^ folders) == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

@@ -24,7 +24,7 @@ from changeflow.llm.secret_scan import redact_secrets
 from changeflow.llm.sketches import Similarity
 from changeflow.llm.tasks import join_side
 from changeflow.llm.toxicity import drop_toxic
-from changeflow.session import build_session, materialize
+from changeflow.session import build_session, materialize, tidily
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,13 +34,14 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of near copies."""
-    groups = near_duplicates(docs, Similarity(shingle_words=5, percent=80))
-    return _without(docs, groups.where(~F.col("kept")))
+    similarity = Similarity(shingle_words=5, percent=80)
+    groups = tidily(spark, lambda: near_duplicates(docs, similarity))
+    return _without(docs, groups.where("NOT kept"))
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which a twentieth or more repeats the benchmark."""
-    found = contamination_of(docs, read_table(spark, sf_dir, "benchmark"))
+    found = tidily(spark, lambda: contamination_of(docs, read_table(spark, sf_dir, "benchmark")))
     return _without(docs, found.where("contaminated"))
 
 

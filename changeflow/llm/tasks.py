@@ -39,6 +39,7 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
             yield from pa.table(columns, schema=target).to_batches()
+        _release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -93,8 +94,10 @@ def text_column(
 
     def run(*columns: pa.Array) -> pa.Array:
         parts = ([column[part] for column in columns] for part in _parts(columns[0]))
-        results = [function(*part).cast(target) for part in parts]
-        return pa.chunked_array(results, target).combine_chunks()
+        results = (function(*part).cast(target) for part in parts)
+        result = pa.chunked_array(results, target).combine_chunks()
+        _release_memory()
+        return result
 
     return F.arrow_udf(run, sql_type)(text, *more)
 
@@ -139,7 +142,7 @@ def ship_library(context: SparkContext) -> None:
         for source in package.rglob("*.py"):
             files.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
     spark = SparkSession.active()
-    path = f"{scratch_folder(spark)}/{package.name}-sources.zip"
+    path = f"{scratch_folder(spark, lasting=True)}/{package.name}-sources.zip"
     Files(spark, path).write_bytes(path, archive.getvalue())
     context.addPyFile(path)
 
@@ -149,6 +152,12 @@ def _arrow_schema(spark: SparkSession, schema: str) -> pa.Schema:
     return to_arrow_schema(DataType.fromDDL(schema))
 
 
+def _release_memory() -> None:
+    """Hand Arrow's and NumPy's freed memory back, because Spark keeps idle workers alive."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _parts(texts: pa.Array) -> Iterator[slice]:
     filled = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // BATCH_BYTES
     for start, end in pairwise([*run_starts(filled).tolist(), len(texts)]):

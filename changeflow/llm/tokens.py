@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from changeflow.llm.arrays import binary_array, flat_bytes, offsets_of
@@ -37,7 +38,8 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_words = _splits_at_spaces(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
+        # Two Arrow arrays take a quarter of the memory of a dictionary.
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -56,17 +58,24 @@ class Encoder:
         packed, bounds = flat_bytes(self._word_ids(words.dictionary).take(words.indices))
         return packed.view("<u4"), bounds[np.searchsorted(cuts, offsets)] // 4
 
-    def _word_ids(self, distinct: pa.Array) -> pa.Array:
-        words = distinct.to_numpy(zero_copy_only=False)
-        found = list(map(self._known.get, words))
-        new = [at for at, ids in enumerate(found) if ids is None]
-        for at, ids in zip(new, self._encode_words(words[new].tolist()), strict=True):
-            found[at] = ids
-            if len(self._known) < MAX_CACHED_WORDS and len(words[at]) <= _MAX_CACHED_WORD_BYTES:
-                self._known[words[at]] = ids
-        return pa.array(found, pa.large_binary())
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each of some distinct words."""
+        places = pc.index_in(self._known_words, words)
+        old = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), old)
+        new_words = words.take(new)
+        new_ids = self._encode_words(new_words.to_numpy(zero_copy_only=False).tolist())
+        ids = pa.concat_arrays([self._known_ids.filter(places.is_valid()), new_ids])
+        self._remember(new_words, new_ids)
+        return ids.take(np.argsort(np.append(old, new)))
+
+    def _remember(self, words: pa.Array, ids: pa.Array) -> None:
+        short = np.flatnonzero(pc.binary_length(words).to_numpy() <= _MAX_CACHED_WORD_BYTES)
+        if len(kept := short[: MAX_CACHED_WORDS - len(self._known_words)]):
+            self._known_words = pa.concat_arrays([self._known_words, words.take(kept)])
+            self._known_ids = pa.concat_arrays([self._known_ids, ids.take(kept)])
+
+    def _encode_words(self, words: list[bytes]) -> pa.Array:
         """Encode many words per call, and part their ids again by the bytes that they spell."""
         calls: list[list[bytes]] = []
         for word in words:
@@ -77,7 +86,7 @@ class Encoder:
         ids, _ = self._encode_whole([b"".join(call).decode() for call in calls])
         spelled = offsets_of(self._token_bytes[ids])
         bounds = np.searchsorted(spelled, offsets_of(np.fromiter(map(len, words), np.int64)))
-        return binary_array(ids, bounds).to_numpy(zero_copy_only=False).tolist()
+        return binary_array(ids, bounds)
 
     def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)

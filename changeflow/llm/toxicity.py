@@ -4,7 +4,7 @@ Labels teach two things: which words are insults in this corpus, and how likely
 toxic given the total weight of its clauses. Without labels, the grammar's own defaults hold.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from changeflow.llm.arrays import owners, run_starts
 from changeflow.llm.corpus import whole_text
-from changeflow.llm.tasks import broadcast_if_small, join_side, text_column
+from changeflow.llm.tasks import Arrays, broadcast_if_small, join_side, map_texts, text_column
 from changeflow.llm.toxicity_grammar import ENGLISH, Grammar, Role, tokenize
 from changeflow.session import materialize, temporary
 
@@ -57,7 +57,7 @@ def fit_toxicity(
         .groupBy("doc_id")
         .agg(F.max("toxic").alias("toxic"))
     )
-    labelled = docs.select("doc_id", whole_text()).join(join_side(verdicts), "doc_id")
+    labelled = docs.select("doc_id", _valid_text()).join(join_side(verdicts), "doc_id")
     with temporary(labelled) as examples:
         known = words.get(Role.INSULT, "").split()
         grammar = Grammar(_learn_insults(examples, known, max_insults), words)
@@ -84,9 +84,13 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return scored.where(F.col("toxicity") < threshold).select("row.*")
 
 
+def _valid_text() -> Column:
+    return F.make_valid_utf8(whole_text()).alias("text")
+
+
 def _clauses(grammar: Grammar) -> Column:
     sql_type = "array<struct<clause: string, weight: double>>"
-    return text_column(F.make_valid_utf8(whole_text()), grammar.clauses, sql_type)
+    return text_column(_valid_text(), grammar.clauses, sql_type)
 
 
 def _evidence(clauses: Column) -> Column:
@@ -97,8 +101,7 @@ def _learn_insults(examples: DataFrame, known: list[str], limit: int) -> dict[st
     """The weights of new and of known insults: the share of their documents that are toxic."""
     documents, toxic = examples.select(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
     base_rate = (toxic + 1) / (documents + 2)
-    distinct = text_column(F.make_valid_utf8("text"), _distinct_words, "array<string>")
-    uses = examples.select("toxic", F.explode(distinct).alias("word"))
+    counts = map_texts(examples, _word_counts, "word string, uses bigint, hits bigint")
 
     hits, misses, share = F.col("hits"), F.col("uses") - F.col("hits"), F.col("share")
     surprise = hits * F.log(share / base_rate) + misses * F.log((1 - share) / (1 - base_rate))
@@ -106,8 +109,8 @@ def _learn_insults(examples: DataFrame, known: list[str], limit: int) -> dict[st
     is_known = F.col("word").isin(known)
     prior = F.when(is_known, 1).otherwise(base_rate)
     counted = materialize(
-        uses.groupBy("word")
-        .agg(F.count("*").alias("uses"), F.sum("toxic").alias("hits"))
+        counts.groupBy("word")
+        .agg(F.sum("uses").alias("uses"), F.sum("hits").alias("hits"))
         .withColumn("share", (hits + prior) / (F.col("uses") + 1))
         .where(is_suspect | is_known)
         .select("word", "share")
@@ -115,11 +118,11 @@ def _learn_insults(examples: DataFrame, known: list[str], limit: int) -> dict[st
 
     # A much-copied toxic text makes all its rare words suspect. So the texts with the same set of
     # suspects vote together, with a weight that grows only slowly, and the words share it.
-    toxic_uses = examples.where("toxic = 1").select(F.xxhash64("text"), F.explode(distinct))
+    toxic_texts = examples.where("toxic = 1").select(F.xxhash64("text").alias("digest"), "text")
     votes = (
-        toxic_uses.toDF("text", "word")
+        map_texts(toxic_texts, _word_uses, "digest bigint, word string")
         .join(broadcast_if_small(counted), "word")
-        .groupBy("text")
+        .groupBy("digest")
         .agg(F.sort_array(F.collect_set(F.struct("word", "share"))).alias("suspects"))
         .groupBy("suspects")
         .count()
@@ -132,12 +135,24 @@ def _learn_insults(examples: DataFrame, known: list[str], limit: int) -> dict[st
     return dict(elected.union(counted.where(is_known)).collect())
 
 
-def _distinct_words(texts: pa.Array) -> pa.ListArray:
+def _distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """A vocabulary, and each distinct pair of a text and a word as two arrays of indexes."""
     vocabulary, tokens, offsets = tokenize(texts)
     uses = np.sort(owners(offsets) << 32 | tokens)
     uses = uses[run_starts(uses)]
-    bounds = np.searchsorted(uses >> 32, np.arange(len(offsets)))
-    return pa.ListArray.from_arrays(bounds, vocabulary.take(uses & 0xFFFFFFFF))
+    return vocabulary, uses >> 32, uses & 0xFFFFFFFF
+
+
+def _word_counts(batch: pa.RecordBatch) -> Iterator[Arrays]:
+    vocabulary, text, word = _distinct_words(batch["text"])
+    in_toxic = word[batch["toxic"].to_numpy()[text] == 1]
+    uses, hits = (np.bincount(words, minlength=len(vocabulary)) for words in (word, in_toxic))
+    yield {"word": vocabulary, "uses": uses, "hits": hits}
+
+
+def _word_uses(batch: pa.RecordBatch) -> Iterator[Arrays]:
+    vocabulary, text, word = _distinct_words(batch["text"])
+    yield {"digest": batch["digest"].take(text), "word": vocabulary.take(word)}
 
 
 def _calibrate(histogram: np.ndarray) -> list[float]:

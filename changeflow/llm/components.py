@@ -15,7 +15,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = materialize(links.select("node", "root").distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = materialize(_small_star(materialize(_large_star(links))))
     return links
 
 
@@ -26,7 +26,8 @@ def _are_stars(links: DataFrame) -> bool:
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("least"))
+    """Stored, so that Spark can split a hub's side of the join over several tasks."""
+    return materialize(links.groupBy("node").agg(F.min("root").alias("least")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

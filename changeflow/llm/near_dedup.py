@@ -10,7 +10,8 @@
 
 No pairs are ever listed. A tile returns one link per document, and tiles come in two waves: the
 first connects the bulk of each group in linear work, and the second compares only what still lies
-in different components.
+in different components. Aggregates are stored before they are joined back, because only then can
+Spark split a long list or a large group over several tasks.
 """
 
 import hashlib
@@ -74,7 +75,7 @@ def _listed(sketches: DataFrame) -> DataFrame:
     postings = sketches.select("doc_id", F.explode("sketch").alias("value"))
     lists = postings.groupBy("value").agg(F.count("*").alias("size"), F.min("doc_id").alias("head"))
     shared = (
-        postings.join(lists.where("size > 1"), "value")
+        postings.join(materialize(lists.where("size > 1")), "value")
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(F.struct("size", "value", "head"))).alias("lists"))
     )
@@ -112,7 +113,7 @@ def _link(texts: DataFrame, listed: DataFrame, similarity: Similarity, capacity:
 
 
 def _parts(listed: DataFrame, capacity: int, *keys: str) -> DataFrame:
-    return listed.groupBy(*keys).agg(F.ceil(F.sum("weight") / capacity).alias("parts"))
+    return materialize(listed.groupBy(*keys).agg(F.ceil(F.sum("weight") / capacity).alias("parts")))
 
 
 def _part(parts: str, salt: Column) -> Column:
@@ -165,7 +166,7 @@ def _open_tiles(blocks: DataFrame) -> DataFrame:
         )
     )
     largest = entries.groupBy("value").agg(F.max(F.struct("own_parts", "root")).root.alias("main"))
-    strays = entries.join(largest, "value").where("root IS NULL OR NOT root <=> main")
+    strays = entries.join(materialize(largest), "value").where("root IS NULL OR NOT root <=> main")
     return (
         strays.join(entries.select("value", F.col("block").alias("other")), "value")
         .where("block != other OR parts > 1")

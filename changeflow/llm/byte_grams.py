@@ -3,7 +3,7 @@
 Every byte of a text ends one n-gram. Line breaks stand in for what lies before a text's beginning.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -18,6 +18,8 @@ from changeflow.llm.tasks import Arrays, map_texts
 MAX_ORDER = 5
 _TEXT_BITS = 63 - 8 * MAX_ORDER
 
+type TextFilter = Callable[[pa.Array], pa.BooleanArray]
+
 
 class BatchGrams:
     """The distinct n-grams of a batch of texts, so that a model need score each only once."""
@@ -38,12 +40,15 @@ class BatchGrams:
         return np.bincount(self._texts, np.repeat(values, self.counts), len(self.lengths))
 
 
-def count_grams(texts: DataFrame, order: int) -> DataFrame:
-    """The ``count`` of every ``gram`` per ``lang``, from rows whose two columns are never null."""
+def count_grams(texts: DataFrame, order: int, only: TextFilter | None = None) -> DataFrame:
+    """The ``count`` of every ``gram`` per ``lang``, from rows whose two columns are never null.
+
+    ``only`` picks texts within the same task, where a filter before it would take a second worker.
+    """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"n-grams can have 1 to {MAX_ORDER} bytes")
     schema = "lang string, gram bigint, count bigint"
-    partial_counts = map_texts(texts.select("lang", "text"), partial(_count, order), schema)
+    partial_counts = map_texts(texts.select("lang", "text"), partial(_count, order, only), schema)
     return partial_counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
 
 
@@ -64,7 +69,9 @@ def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, keys[at] == wanted
 
 
-def _count(order: int, batch: pa.RecordBatch) -> Iterator[Arrays]:
+def _count(order: int, only: TextFilter | None, batch: pa.RecordBatch) -> Iterator[Arrays]:
+    if only:
+        batch = batch.filter(only(batch["text"]))
     for language, rows in by_language(batch["lang"]):
         found = BatchGrams(batch["text"].take(rows), order)
         languages = pa.repeat(language, len(found.grams))

@@ -18,7 +18,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeflow.llm.arrays import flat_bytes, mix
-from changeflow.llm.byte_grams import BatchGrams, by_language, count_grams, find, last_bytes
+from changeflow.llm.byte_grams import (
+    BatchGrams,
+    TextFilter,
+    by_language,
+    count_grams,
+    find,
+    last_bytes,
+)
 from changeflow.llm.corpus import known_language, whole_text
 from changeflow.llm.tasks import (
     Arrays,
@@ -125,6 +132,7 @@ def fit_kneser_ney(
     docs: DataFrame,
     order: int = 5,
     *,
+    only: TextFilter | None = None,
     min_count: int = 2,
     entries_per_shard: int = ENTRIES_PER_SHARD,
 ) -> KneserNeyModel:
@@ -133,11 +141,12 @@ def fit_kneser_ney(
     Args:
         docs: The texts to learn from.
         order: The bytes in the longest n-grams.
+        only: Says for a batch of texts which of them to learn from; by default, all.
         min_count: A rarer n-gram of several bytes gives all of its count to the back-off. Without
             that, the model would predict garbled text well just for having seen it once.
         entries_per_shard: About how large a shard is. It changes no result.
     """
-    top = materialize(count_grams(docs.select(known_language(), whole_text()), order))
+    top = materialize(count_grams(docs.select(known_language(), whole_text()), order, only))
     counts = materialize(_adjusted_counts(top, order))
     discounted = counts.join(join_side(_discounts(counts)), ["lang", "length"])
     entries = materialize(_entries(discounted, min_count))

@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changeflow.functions.names import ddl
 from changeflow.llm.arrays import Words, numbered, owners, split_words, totals
 from changeflow.llm.corpus import known_language, whole_text
 from changeflow.llm.kneser_ney import KneserNeyModel, fit_kneser_ney
@@ -20,6 +21,8 @@ from changeflow.llm.tasks import join_side, text_column
 from changeflow.session import materialize
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+_FLAGS = ("base_failed", "is_prose")
+_MEASURES = ddl(dict.fromkeys(COUNTS, "bigint") | dict.fromkeys(_FLAGS, "boolean"))
 _IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _REPEAT_WORDS = 3
 
@@ -45,6 +48,13 @@ class QualityRules:
     min_factor_below: float = 1.4
     min_factor_above: float = 2.0
 
+    def measure(self, texts: pa.Array) -> pa.StructArray:
+        """Each text's ``COUNTS``, whether it fails the base rules, and whether it is prose."""
+        counts = words, _, symbols, _, repeated = _counts(texts)
+        failed = (words < self.min_words) | (100 * repeated > self.max_repeat_percent * words)
+        is_prose = ~failed & (100 * symbols <= self.max_symbol_percent * words)
+        return pa.StructArray.from_arrays([*counts, failed, is_prose], [*COUNTS, *_FLAGS])
+
 
 def judge_quality(
     docs: DataFrame, rules: QualityRules | None = None, model: KneserNeyModel | None = None
@@ -66,10 +76,11 @@ def judge_quality(
         one; ``n_repeat_words``, the words in three-word runs that occur twice; ``base_failed``;
         ``kept``; and ``perplexity`` with its band, ``min_perplexity`` to ``max_perplexity``.
     """
-    rules = rules or QualityRules()
-    counted = _with_counts(docs.select("doc_id", known_language(), whole_text()), rules)
-    model = model or fit_kneser_ney(counted.where("is_prose"))
-    measured = materialize(model.score(counted).drop("text"))
+    rules, texts = rules or QualityRules(), docs.select("doc_id", known_language(), whole_text())
+    model = model or fit_kneser_ney(texts, only=lambda some: rules.measure(some).field("is_prose"))
+    measures = text_column(F.col("text"), rules.measure, _MEASURES)
+    scored = model.score(texts).select("doc_id", "lang", "perplexity", measures.alias("measures"))
+    measured = materialize(scored).select("doc_id", "lang", "perplexity", "measures.*")
     band = [F.col("min_perplexity"), F.col("max_perplexity")]
     kept = ~F.col("base_failed") & F.coalesce(F.col("perplexity").between(*band), F.lit(False))
     return measured.join(join_side(_bands(measured, rules)), "lang", "left").select(
@@ -77,19 +88,6 @@ def judge_quality(
     )
 
 
-def _with_counts(texts: DataFrame, rules: QualityRules) -> DataFrame:
-    sql_type = f"struct<{', '.join(f'{name}: bigint' for name in COUNTS)}>"
-    words = F.col("n_words")
-    is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * words
-    is_plain = 100 * F.col("n_symbols") <= rules.max_symbol_percent * words
-    return (
-        texts.withColumn("counts", text_column(F.col("text"), _counts, sql_type))
-        .select(*texts.columns, "counts.*")
-        .withColumn("base_failed", (words < rules.min_words) | is_repetitive)
-        .withColumn("is_prose", ~F.col("base_failed") & is_plain)
-    )
-
-
 def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
     # Rounding bounds the distinct values that the exact percentile has to keep.
     quartiles = F.percentile(F.round(F.log("perplexity"), 3), [0.25, 0.75])
@@ -105,19 +103,18 @@ def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
     )
 
 
-def _counts(texts: pa.Array) -> pa.StructArray:
+def _counts(texts: pa.Array) -> list[np.ndarray]:
     words = split_words(texts)
     sizes = pc.binary_length(texts).to_numpy()
     continuation_bytes = sizes - pc.utf8_length(texts).to_numpy()
     symbols = np.searchsorted(np.flatnonzero(_IS_SYMBOL[words.data]), np.cumsum(sizes))
-    columns = [
+    return [
         np.diff(words.offsets),
         totals(words.ends - words.begins, words.offsets) - continuation_bytes,
         np.diff(symbols, prepend=0),
         _duplicate_lines(texts),
         _repeated_words(words),
     ]
-    return pa.StructArray.from_arrays(columns, COUNTS)
 
 
 def _duplicate_lines(texts: pa.Array) -> np.ndarray:

@@ -123,14 +123,13 @@ def _suffixes(variants: DataFrame, window: int) -> DataFrame:
         *(prefix(length).alias(f"prefix_{length}") for length in _prefix_lengths(window)),
     ]
     with temporary(every_window) as windows:
-        offsets = (
+        offsets = materialize(
             copied.unionByName(sharing(windows, "hash").drop("hash"))
             .groupBy("doc_id", "start")
             .agg(F.collect_set("offset").alias("offsets"))
         )
-        wanted = variants.join(offsets, ["doc_id", "start"]).withColumn("words", words)
-        exploded = wanted.withColumn("offset", F.explode("offsets"))
-        return materialize(exploded.select("doc_id", *suffix))
+    wanted = variants.join(offsets, ["doc_id", "start"]).withColumn("words", words)
+    return materialize(wanted.withColumn("offset", F.explode("offsets")).select("doc_id", *suffix))
 
 
 def _prefix_lengths(window: int) -> list[int]:

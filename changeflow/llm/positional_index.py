@@ -31,13 +31,15 @@ class PositionalIndex:
     def build(cls, docs: DataFrame, path: str) -> Self:
         """Index every term of a corpus in a new folder.
 
-        Each task inverts its own documents into one segment, in which a term's postings lie
-        together. So building needs no shuffle, and a common term's list is spread over all
+        The documents are dealt into even segments, and a task inverts each so that a term's
+        postings lie together. No posting is shuffled, and a common term's list is spread over all
         segments. Rows without an id are left out, and a repeated id counts once.
         """
         spelled = F.posexplode_outer(_spellings(F.col("text"))).alias("position", "spelling")
         postings = (
             identified_texts(docs)
+            # The postings of a whole input split take ten times its size, and would fill the heap.
+            .hint("rebalance", "doc_id")
             .select("doc_id", spelled)
             .select(_ascii_lower(F.col("spelling")).alias("term"), "doc_id", "position")
         )

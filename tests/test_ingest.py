@@ -1,10 +1,14 @@
 """Landing to bronze. The CSV text is made up for the tests, and some is corrupted on purpose."""
 
 import gzip
+import io
+import pickle
 from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from changeflow.analytics.landing import infer_schemas, schema_of
 from changeflow.operators.records import as_declared
@@ -150,6 +154,34 @@ def test_every_archived_file_loads_once_whatever_its_name_or_width(spark, tmp_pa
     assert bag(report, "file_path", "feed", "row_count") == {(*row[:2], 1): 1 for row in others}
 
 
+def test_spark_and_python_escape_names_alike(spark):
+    names = ["", "..", "a.csv", "a.gz", "a.gz ", "~~", "_é😀 -", "a/b", "a\n"]
+    names += [form.format(chr(code)) for code in range(160) for form in ("{}a", "a{}", "_{}")]
+    rows = frame(spark, [(name,) for name in names], {"name": "string"})
+    escaped = dict(rows.select("name", landing.readable_path(F.array("name"))).collect())
+    assert escaped == {name: landing.readable_name(name) for name in names}
+    assert [landing.original_name(escaped[name]) for name in names] == names
+
+
+def test_executors_land_files_without_this_library(spark, tmp_path, monkeypatch):
+    files, tasks = archive(spark, {"_a.csv": "ID\n"}), []
+    map_in_arrow = type(files).mapInArrow
+
+    def record(rows, task, schema):
+        tasks.append(cloudpickle.dumps(task))
+        return map_in_arrow(rows, task, schema)
+
+    class BareExecutor(pickle.Unpickler):
+        def find_class(self, module, name):
+            assert not module.startswith("changeflow")
+            return super().find_class(module, name)
+
+    monkeypatch.setattr(type(files), "mapInArrow", record)
+    land_files(files, str(tmp_path))
+    (task,) = tasks
+    assert callable(BareExecutor(io.BytesIO(task)).load())
+
+
 def test_a_column_gets_its_type_from_its_first_values(spark, lake):
     for name, record in {"a": "", "b": "1,", "c": "2,2.5"}.items():
         land(lake, f"{name}.csv", f"ID,AMOUNT\n{record}")

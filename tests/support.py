@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from changeflow.feeds import SALES
 from changeflow.functions.names import ddl
@@ -118,7 +119,17 @@ def shuffled_rows(spark, job):
     job()
     context.listenerBus().waitUntilEmpty()
     stages = range(first, context.dagScheduler().nextStageId())
-    return sum(context.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in stages)
+    return sum(_rows_written(context.statusStore(), stage) for stage in stages)
+
+
+def _rows_written(store, stage):
+    try:
+        return store.lastStageAttempt(stage).shuffleWriteRecords()
+    except Py4JJavaError as error:
+        # A long session forgets skipped stages first, however recent. They wrote nothing.
+        if error.java_exception.getClass().getSimpleName() != "NoSuchElementException":
+            raise
+        return 0
 
 
 def comparable(table, digits=17):

@@ -71,11 +71,16 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Give each (``doc_id``, ``start``, ``length``) row a ``sequence_id`` and an ``offset`` there.
 
     Sequences are numbered from 0, filled without gaps and at most ``capacity`` long. Other columns
-    are carried along. The result doesn't depend on how the pieces are partitioned.
+    are carried along, and tell apart the pieces with a null or repeated id. So the result doesn't
+    depend on how the pieces are partitioned, and a retried task places them as its first attempt.
     """
     pieces = materialize(pieces.drop("sequence_id", "offset"))
-    part = F.pmod(F.xxhash64("doc_id", "start"), F.lit(RANKING_PARTS))
-    parted = pieces.select(F.struct("*").alias("piece"), "length", part.alias("part"))
+    parted = (
+        pieces.select(F.struct("*").alias("piece"), "length")
+        # As text, a piece can be hashed whatever the types of its columns are.
+        .withColumn("digest", F.xxhash64(F.col("piece").cast("string")))
+        .withColumn("part", F.pmod("digest", F.lit(RANKING_PARTS)))
+    )
     counts = materialize(parted.groupBy("length", "part").count())
     if not counts.where(~F.col("length").between(1, capacity) | F.isnull("length")).isEmpty():
         raise ValueError(f"pieces must have 1 to {capacity} tokens")
@@ -83,7 +88,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
     up_to_part = Window.partitionBy("length").orderBy("part")
     before = (F.sum("count").over(up_to_part) - F.col("count")).alias("before")
-    in_part = Window.partitionBy("length", "part").orderBy("piece.doc_id", "piece.start")
+    in_part = Window.partitionBy("length", "part").orderBy("digest", "piece.doc_id", "piece.start")
     ranked = (
         parted.withColumn("number", F.row_number().over(in_part))
         .join(counts.select("length", "part", before), ["length", "part"])

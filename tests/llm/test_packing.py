@@ -79,3 +79,17 @@ def test_only_a_power_of_two_stays_unpadded_and_odd_rows_all_count(spark, rows,
 def test_a_piece_that_fits_no_sequence_is_refused(spark):
     with pytest.raises(ValueError, match="1 to 8 tokens"):
         pack_pieces(spark.createDataFrame([(1, 0, 9)], ["doc_id", "start", "length"]), 8)
+
+
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_pieces_that_share_an_id_get_the_same_places_in_any_order(spark, doc_id):
+    rows = [(doc_id, 0, 3, bytes([n]) * 12, {"copy": n}) for n in range(60)]
+    schema = "doc_id bigint, start bigint, length bigint, ids binary, part map<string, int>"
+
+    def places(pieces):
+        packed = pack_pieces(spark.createDataFrame(pieces, schema), capacity=8).collect()
+        return {piece.ids[0]: (piece.sequence_id, piece.offset) for piece in packed}
+
+    forwards = places(rows)
+    assert sorted(forwards.values()) == [(n, offset) for n in range(30) for offset in (0, 3)]
+    assert places(rows[::-1]) == forwards

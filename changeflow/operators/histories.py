@@ -64,6 +64,16 @@ def sum_before(value: Column) -> Look:
     return _running(value, F.sum, lambda near, far: F.coalesce(near + far, near, far))
 
 
+def max_overall(value: Column) -> Look:
+    """The greatest value in the whole history, or null if it has none."""
+
+    def over(item: Column, window: WindowSpec) -> Column:
+        everything = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return F.max(item).over(everything)
+
+    return Look(value, over, lambda item, _position: F.max(item), F.greatest)
+
+
 def _running(
     value: Column,
     aggregate: Callable[[Column], Column],

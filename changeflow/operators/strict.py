@@ -16,10 +16,11 @@ update of a new key in one batch leave no row.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.operators.conform import conform
+from changeflow.operators.histories import annotate_histories, max_before, max_overall
 from changeflow.operators.latest import greatest_per_key, has_key, latest_changes
 from changeflow.operators.merge import IS_CHANGE, MergeRule, new, old, stack
 from changeflow.operators.records import as_declared
@@ -29,6 +30,7 @@ BATCH = "_batch"
 MAY_WRITE = "_may_write"
 OTHER = "other"
 
+_UNSEQUENCED = "_unsequenced"
 _OUTCOME = "_outcome"
 _WRITING = ("inserted", "updated")
 
@@ -125,30 +127,36 @@ def mark_writers(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Add ``_may_write`` to the stacked rows of many batches.
 
     Nothing before a key's last delete matters. The first insert after it starts the row, and later
-    inserts are ignored. Marked are that insert and the updates that follow it and are not older.
-    Updates only ever raise the sequence, so the greatest of these by ``writer_order`` is the row
-    that remains. A stored row counts as an insert before all batches. A key brings at most one row
-    per batch into the windows, however hot it is.
+    inserts are ignored. Marked are that insert and the sequenced updates that follow it. Updates
+    only ever raise the sequence, so the greatest of these by ``writer_order`` is the row that
+    remains. A stored row counts as an insert before all batches. A key that is in very many batches
+    is spread over several tasks.
     """
-    per_key = Window.partitionBy(*spec.keys)
     code = F.when(F.col(IS_CHANGE), F.col(spec.operation)).otherwise(INSERT)
-    step, sequence, start = F.struct(IS_CHANGE, BATCH), F.col(spec.sequence), F.col("_start")
+    step, is_unsequenced = F.struct(IS_CHANGE, BATCH), F.col(spec.sequence).isNull()
+    looks = {
+        "_last_delete": max_overall(F.when(code == DELETE, step)),
+        "_insert_before": max_before(F.when(code == INSERT, step)),
+    }
 
-    last_delete = F.max(F.when(code == DELETE, step)).over(per_key)
-    may_start = (code == INSERT) & F.coalesce(step > F.col("_last_delete"), F.lit(True))
-    first_insert = F.min(F.when(may_start, F.struct(step.alias("step"), sequence))).over(per_key)
-    updates = (code == UPDATE) & (step > start["step"]) & (sequence >= start[spec.sequence])
+    def survives(made_at: Column) -> Column:
+        return made_at.isNotNull() & F.coalesce(made_at > F.col("_last_delete"), F.lit(True))
+
+    is_started = survives(F.col("_insert_before"))
+    writes = F.when(is_started, (code == UPDATE) & ~is_unsequenced).otherwise(code == INSERT)
     return (
-        rows.withColumn("_last_delete", last_delete)
-        .withColumn("_start", first_insert)
-        .withColumn(MAY_WRITE, (step == start["step"]) | updates)
-        .drop("_last_delete", "_start")
+        annotate_histories(rows, spec.keys, [IS_CHANGE, BATCH], looks)
+        .withColumns({MAY_WRITE: survives(step) & writes, _UNSEQUENCED: is_unsequenced})
+        .drop(*looks)
     )
 
 
 def writer_order(spec: TableSpec) -> list[str]:
-    """The columns by which the last writer is the greatest of a key's marked rows."""
-    return [spec.sequence, IS_CHANGE, BATCH]
+    """The columns by which the last writer is the greatest of a key's marked rows.
+
+    A row without a sequence ranks highest, because no update can replace it.
+    """
+    return [_UNSEQUENCED, spec.sequence, IS_CHANGE, BATCH]
 
 
 def _outcome(code: Column, is_stored: Column, is_current: Column) -> Column:

@@ -12,6 +12,7 @@ from changeflow.operators.histories import (
     annotate_histories,
     following,
     max_before,
+    max_overall,
     previous,
     sum_before,
 )
@@ -27,6 +28,7 @@ def looks():
         "after": following(F.col("step")),
         "record": max_before(F.col("value")),
         "total": sum_before(F.col("value")),
+        "peak": max_overall(F.col("value")),
     }
 
 
@@ -57,6 +59,7 @@ def test_slices_give_the_result_of_the_plain_window(rows):
         F.lead("step").over(window).alias("after"),
         F.max("value").over(earlier).alias("record"),
         F.sum("value").over(earlier).alias("total"),
+        F.max("value").over(Window.partitionBy("key")).alias("peak"),
     )
     sliced = annotate_histories(rows, ["key"], ORDER, looks())
     assert "_slice" in plan_of(sliced)

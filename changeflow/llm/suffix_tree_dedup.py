@@ -72,7 +72,8 @@ def find_repeats(
 
 
 def _find_repeats(texts: DataFrame, window: int, max_suffixes: int) -> DataFrame:
-    variants, places = shared_stretches(texts, word_units, window, math.ceil(window / 2))
+    spaced = _single_spaced(texts)
+    variants, places = shared_stretches(spaced, word_units, window, math.ceil(window / 2))
     grouped = _grouped(_suffixes(variants, window), window, max_suffixes)
     leaves = grouped.select("group", "doc_id", "start", "text", "before", "variant")
     schema = (
@@ -97,6 +98,17 @@ def _find_repeats(texts: DataFrame, window: int, max_suffixes: int) -> DataFrame
     )
 
 
+def _single_spaced(texts: DataFrame) -> DataFrame:
+    """The texts as bytes, with one space for each run of white space.
+
+    Periods are found on words, but copies of a stretch on bytes, and only a copy's tail is removed.
+    So equal words must give equal bytes. Latin-1 keeps all other bytes, even if they aren't UTF-8.
+    """
+    text = F.decode(F.col("text").cast("binary"), "ISO-8859-1")
+    spaced = F.regexp_replace(text, r"\s{2,}|[\x09-\x0D]", " ")
+    return texts.withColumn("text", F.encode(spaced, "ISO-8859-1"))
+
+
 def _suffixes(variants: DataFrame, window: int) -> DataFrame:
     """The suffixes that can begin a repeat, stored with the hashes of their prefixes.
 

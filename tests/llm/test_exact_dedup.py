@@ -25,6 +25,21 @@ def results(rows):
     return {key: tuple(row[1:]) for key, row in by_id(rows).items()}
 
 
+def unevenly_spaced_runs():
+    # Keyword spam that is made up for the test. No two texts share a word.
+    chance, texts = random.Random(5), {}
+    gaps = [
+        lambda place: "\n" if place % 13 == 12 else " ",
+        lambda place: "  " if place == 15 else " ",
+        lambda place: chance.choice([" ", "  ", "\t", "\n", "\r\n", " \v\f"]),
+    ]
+    for period in range(1, 14):
+        for gap in gaps:
+            key = len(texts)
+            texts[key] = "".join(f"{gap(at)}à\xa0{key}-{at % period}" for at in range(200))
+    return texts
+
+
 @given(st.lists(st.text("ab\0", max_size=20).map(str.encode)), st.sampled_from([0, 8, 32]))
 def test_deep_shallow_sorts_stably_at_any_depth(strings, depth):
     assert sorted_order(strings, depth) == sorted(range(len(strings)), key=strings.__getitem__)
@@ -50,8 +65,18 @@ def test_repeated_passages_equal_brute_force(spark, width, max_suffixes):
     assert results(cut) == plain_passage_dedup(texts, width)
 
 
-def test_every_repeat_names_an_earlier_place_with_the_same_words(spark):
-    texts = patchwork(7)
+@pytest.mark.parametrize(("width", "max_suffixes"), [(20, 1000), (6, 5)])
+def test_periodic_words_are_removed_whatever_the_white_space(spark, width, max_suffixes):
+    texts = unevenly_spaced_runs()
+    texts |= {key + 100: "\t".join(words_of(texts[key])[3:]) for key in list(texts)[::4]}
+    cut = remove_repeated_passages(frame(spark, texts), width, max_suffixes=max_suffixes)
+    found, expected = results(cut), plain_passage_dedup(texts, width)
+    assert sum(row[1] for row in found.values()) == sum(row[1] for row in expected.values())
+    assert found == expected
+
+
+@pytest.mark.parametrize("texts", [patchwork(7), unevenly_spaced_runs()])
+def test_every_repeat_names_an_earlier_place_with_the_same_words(spark, texts):
     repeats = find_repeats(frame(spark, texts), 8).collect()
     assert max(row.end - row.start for row in repeats) > 8
     for row in repeats:

@@ -24,7 +24,7 @@ def recluster(table: KeyedTable, rows_per_file: int = ROWS_PER_FILE, min_files:
 
 
 def compact_by_day(log: LogTable, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Pack the loads since the last compaction into as few files per ingestion day as fit them."""
+    """Pack all rows of a log into as few files per ingestion day as fit them."""
     with packed_files(log.spark):
         log.compact(lambda stored: _one_task_per_file(stored, rows_per_file))
 

@@ -4,6 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime
+from functools import reduce
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -12,7 +13,6 @@ from pyspark.sql.streaming import DataStreamReader
 
 from changeflow.functions.clock import day_of, moment
 from changeflow.functions.names import Columns, ddl, quoted
-from changeflow.operators.conform import no_rows
 from changeflow.session import batched_listing
 from changeflow.sources.files import Files
 from changeflow.sources.versions import (
@@ -20,6 +20,7 @@ from changeflow.sources.versions import (
     VERSION,
     ConcurrentWriteError,
     StreamBatch,
+    TableNotFoundError,
     Version,
     VersionedTable,
 )
@@ -27,7 +28,7 @@ from changeflow.spec import INGESTION_TIME
 
 INGESTION_DAY = "_ingestion_day"
 
-_LOADS = "loads"
+_COMPACTED = "_compacted"
 _MAX_NAMED_LOADS = 1_000
 
 
@@ -80,11 +81,10 @@ class LogTable(VersionedTable):
 
     def read(self, ingested: Interval = ALL_TIME) -> DataFrame:
         """The rows ingested in an interval, as of now."""
-        copy = self._copy()
-        copied, newest = copy._newest(), self.version()
-        columns = newest.readable_columns()
-        rows = self._loads(_first_uncopied(copied), newest.number, columns, ingested)
-        return rows.union(copy._loads(0, copied.number, columns, ingested)) if copied else rows
+        newest = self.version()
+        scans = self._scans(newest, self._last_compacted(newest))
+        parts = (ingested.ingested(scan).selectExpr(*map(quoted, newest.columns)) for scan in scans)
+        return reduce(lambda rows, more: rows.union(more), parts)
 
     def read_stream(self, first_load: int = 0, **options: str | int) -> DataFrame:
         """The table as a stream; ``options`` are those of Spark's file source.
@@ -102,8 +102,10 @@ class LogTable(VersionedTable):
 
     def read_compacted(self) -> DataFrame:
         """The rows that have been compacted, each with its ``_metadata``."""
-        copy, columns = self._copy(), self.version().readable_columns()
-        return copy._scan(0, copy.version().number, columns).drop(VERSION, INGESTION_DAY)
+        newest = self.version()
+        if (compacted := self._last_compacted(newest)) < 0:
+            raise TableNotFoundError(f"{self.path} has not been compacted")
+        return self._scans(newest, compacted)[0].drop(VERSION, INGESTION_DAY)
 
     def location(self) -> str:
         """Where a plain Parquet reader finds every row once."""
@@ -130,36 +132,47 @@ class LogTable(VersionedTable):
         self._write(lambda draft, _: _grown(draft.widened(columns), size), staged=folder)
 
     def compact(self, layout: Callable[[DataFrame], DataFrame]) -> None:
-        """Copy the loads since the last compaction into the files that ``layout`` arranges.
+        """Copy all rows into a new folder, in the files that ``layout`` arranges.
 
-        The copy is a second, hidden log that follows this one. Batch readers take from it what it
-        has. Streams never see it, so they meet no row twice. Ingestion may go on meanwhile.
+        Once it is complete, the folder is renamed after the last load that it holds, and batch
+        readers start from it. Streams never see it, so they meet no row twice. Ingestion may go on
+        meanwhile.
         """
-        newest, copy = self.version(), self._copy()
-        first = _first_uncopied(copy._newest())
-
-        def fill(draft: Version, folder: str) -> Version:
-            if draft.number and _first_uncopied(copy.version(draft.number - 1)) != first:
-                raise ConcurrentWriteError(f"another job compacted {self.path} first")
-            loads = self._scan(first, newest.number, newest.readable_columns())
-            arranged = layout(loads).drop(*(n for n, k in newest.columns.items() if k == UNTYPED))
-            return _grown(draft, _write_by_day(arranged.drop(VERSION), folder))
-
-        copy._write(fill, StreamBatch(_LOADS, newest.number), attempts=1)
-
-    def _copy(self) -> "LogTable":
-        return LogTable(self.spark, f"{self.path}/_compacted")
-
-    def _loads(self, first: int, last: int, columns: Columns, ingested: Interval) -> DataFrame:
-        if first > last:
-            return no_rows(self.spark, columns)
-        return ingested.ingested(self._scan(first, last, columns)).selectExpr(*map(quoted, columns))
-
-    def _scan(self, first: int, last: int, columns: Columns) -> DataFrame:
-        schema = ddl({**columns, VERSION: "bigint", INGESTION_DAY: "date"})
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        newest = self.version()
+        if (compacted := self._last_compacted(newest)) == newest.number:
+            return
+        parts = (scan.select("*", "_metadata") for scan in self._scans(newest, compacted))
+        arranged = layout(reduce(lambda rows, more: rows.unionByName(more), parts))
+        untyped = (name for name, kind in newest.columns.items() if kind == UNTYPED)
+        folder = self.staging_folder()
+        _write_by_day(arranged.drop(VERSION, "_metadata", *untyped), folder)
+        self._files.make_folder(f"{self.path}/{_COMPACTED}")
+        if not self._files.claim(folder, self._copy(newest.number)):
+            raise ConcurrentWriteError(f"another job compacted {self.path} first")
+
+    def _copy(self, last_load: int) -> str:
+        return f"{self.path}/{_COMPACTED}/{VERSION}={last_load}"
+
+    def _last_compacted(self, newest: Version) -> int:
+        """The last load that a compacted copy holds, or -1."""
+        if not self._files.exists(f"{self.path}/{_COMPACTED}"):
+            return -1
+        loads = range(newest.number, -1, -1)
+        return next((load for load in loads if self._files.exists(self._copy(load))), -1)
+
+    def _scans(self, newest: Version, compacted: int) -> list[DataFrame]:
+        """The compacted copy and then the later loads, as far as there are any."""
+        schema = ddl({**newest.readable_columns(), VERSION: "bigint", INGESTION_DAY: "date"})
+        sources = {
+            f"{self.path}/{_COMPACTED}": [self._copy(compacted)] if compacted >= 0 else [],
+            self.path: [self._folder(load) for load in range(compacted + 1, newest.number + 1)],
+        }
         with batched_listing(self.spark):
-            return reader.parquet(*map(self._folder, range(first, last + 1)))
+            return [
+                self.spark.read.schema(schema).option("basePath", base).parquet(*folders)
+                for base, folders in sources.items()
+                if folders
+            ]
 
 
 class OutsideLog(ABC):
@@ -241,7 +254,3 @@ def _write_by_day(rows: DataFrame, folder: str) -> LoadSize:
 def _grown(draft: Version, load: LoadSize) -> Version:
     last = max(draft.last_ingestion, load.last_ingestion.isoformat() if load.last_ingestion else "")
     return replace(draft, row_count=draft.row_count + load.row_count, last_ingestion=last)
-
-
-def _first_uncopied(copied: Version | None) -> int:
-    return copied.batches[_LOADS] + 1 if copied else 0

@@ -54,6 +54,15 @@ def test_compaction_spreads_a_large_day_of_identical_rows(spark, lake):
     assert max(large_day) <= 100
 
 
+def test_compacting_again_packs_a_day_into_one_file(spark, lake):
+    log = lake.log(BRONZE)
+    for key in (1, 2):
+        log.append(frame(spark, [change(key, "I", 1, ingested=key)]))
+        compact_by_day(log)
+    assert list(map(len, stored_files(log))) == [2]
+    assert bag(log.read(), "slip_seq_id") == {(1,): 1, (2,): 1}
+
+
 def test_a_sample_is_a_fair_share_of_whole_histories(spark, any_dir):
     sample = upkeep.sample_slip_histories(spark, any_dir)
     chosen = {key for (key,) in bag(sample, "slip_seq_id")}

@@ -114,17 +114,26 @@ def plan_of(rows):
 
 def shuffled_rows(spark, job):
     """How many rows Spark writes to shuffles while the function runs."""
+    return _total(spark, job, "shuffleWriteRecords")
+
+
+def bytes_collected(spark, job):
+    """How many bytes tasks send back, for broadcasts too, while the function runs."""
+    return _total(spark, job, "resultSize")
+
+
+def _total(spark, job, metric):
     context = spark.sparkContext._jsc.sc()
     first = context.dagScheduler().nextStageId()
     job()
     context.listenerBus().waitUntilEmpty()
     stages = range(first, context.dagScheduler().nextStageId())
-    return sum(_rows_written(context.statusStore(), stage) for stage in stages)
+    return sum(_of_stage(context.statusStore(), stage, metric) for stage in stages)
 
 
-def _rows_written(store, stage):
+def _of_stage(store, stage, metric):
     try:
-        return store.lastStageAttempt(stage).shuffleWriteRecords()
+        return getattr(store.lastStageAttempt(stage), metric)()
     except Py4JJavaError as error:
         # A long session forgets skipped stages first, however recent. They wrote nothing.
         if error.java_exception.getClass().getSimpleName() != "NoSuchElementException":

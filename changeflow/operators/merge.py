@@ -1,7 +1,7 @@
-"""Keyed merges as joins, and the merge rules that ignore operation codes.
+"""Keyed merges, and the merge rules that ignore operation codes.
 
-Stored rows are only ever the streamed side of a join. With a broadcast batch they cross no
-exchange, however many there are.
+With a broadcast batch the stored rows cross no exchange, however many there are. With a larger
+batch they cross one, which also clusters them.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,15 +9,16 @@ from functools import reduce
 from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeflow.functions.names import quoted
 from changeflow.functions.sizes import measured_bytes
+from changeflow.operators.latest import has_key
 
 IS_CHANGE = "_is_change"
-# The driver builds every broadcast and keeps it for a while. A merge makes several, and jobs that
-# run side by side share one driver.
+# Spark collects every broadcast in one process and keeps it there for a while. A merge makes
+# several, and jobs that run side by side share that memory.
 MAX_BROADCAST_BYTES = 16 * 2**20
 
 
@@ -80,11 +81,7 @@ def merge_parts(
     same_key = _same(keys, null_safe)
     marked = small(changes.withColumn(IS_CHANGE, F.lit(True))).alias("new")
     is_matched = new(IS_CHANGE).isNotNull()
-    updates = is_matched & rule.update
-    values = [
-        F.when(updates, rule.values.get(name, new(name))).otherwise(old(name)).alias(name)
-        for name in stored.columns
-    ]
+    values = [_revised(name, is_matched, rule).alias(name) for name in stored.columns]
     revised = (
         stored.alias("old")
         .join(marked, same_key, "left")
@@ -97,6 +94,42 @@ def merge_parts(
     return revised, inserted.select(*map(quoted, stored.columns))
 
 
+def merge_by_range(
+    stored: DataFrame,
+    changes: DataFrame,
+    keys: Sequence[str],
+    rule: MergeRule,
+    ranges: int | None = None,
+    null_safe: bool = False,
+) -> DataFrame:
+    """Both ``merge_parts`` in one frame, whose partitions are disjoint, sorted key ranges.
+
+    A join would shuffle by hash, and its result again by range. Here the range shuffle itself
+    brings a change to its stored row. Without ``ranges``, adaptive execution sizes the partitions.
+    """
+    places = {key: f"_key_{number}" for number, key in enumerate(keys)}
+    by_key = list(places.values())
+
+    def packed(rows: DataFrame, side: str) -> DataFrame:
+        return rows.select(*map(quoted, keys), F.struct("*")).toDF(*by_key, side)
+
+    both = packed(stored, "old").unionByName(packed(changes, "new"), allowMissingColumns=True)
+    dealt = both.repartitionByRange(ranges, *by_key) if ranges else both.repartitionByRange(*by_key)
+    same_key, is_stored = Window.partitionBy(*by_key), F.col("old").isNotNull()
+    change = F.coalesce("new", F.first("new", ignorenulls=True).over(same_key))
+    paired = dealt.withColumns({"new": change, "_known": F.bool_or(is_stored).over(same_key)})
+    is_matched = F.col("_known") & F.col("new").isNotNull() & (has_key(by_key) | null_safe)
+    stays = ~(is_matched & rule.delete).eqNullSafe(True)
+
+    def merged(name: str) -> Column:
+        if name in places and name not in rule.values:
+            return F.col(places[name])
+        return F.when(is_stored, _revised(name, is_matched, rule)).otherwise(new(name))
+
+    kept = paired.where(F.when(is_stored, stays).otherwise(~is_matched & rule.insert))
+    return kept.select(*(merged(name).alias(name) for name in stored.columns))
+
+
 def matching(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows whose keys, null included, occur in a cached batch.
 
@@ -120,6 +153,10 @@ def stack(stored: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def _revised(name: str, is_matched: Column, rule: MergeRule) -> Column:
+    return F.when(is_matched & rule.update, rule.values.get(name, new(name))).otherwise(old(name))
+
+
 def _same(keys: Sequence[str], null_safe: bool) -> Column:
     equals = "<=>" if null_safe else "="
     return F.expr(" AND ".join(f"old.{key} {equals} new.{key}" for key in map(quoted, keys)))

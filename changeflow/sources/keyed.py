@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from changeflow.functions.names import Columns, ddl, quoted
 from changeflow.functions.sizes import measured_bytes
 from changeflow.operators.conform import conform
-from changeflow.operators.merge import MAX_BROADCAST_BYTES, MergeRule, merge_parts
+from changeflow.operators.merge import MAX_BROADCAST_BYTES, MergeRule, merge_by_range, merge_parts
 from changeflow.session import unpacked_files
 from changeflow.sources.versions import SchemaConflictError, SnapshotTable, StreamBatch, Version
 
@@ -38,8 +38,9 @@ class FileSizing:
 class KeyedTable(SnapshotTable):
     """A current-state table.
 
-    A merge broadcasts the batch and streams each stored file past it into the next version, so no
-    stored row is shuffled and each file keeps its key range.
+    A merge broadcasts a small batch and streams each stored file past it into the next version, so
+    no stored row is shuffled and each file keeps its key range. A large batch and the table are
+    shuffled together, once, into new key ranges.
     """
 
     kind = "keyed"
@@ -98,12 +99,11 @@ class KeyedTable(SnapshotTable):
         def merged(draft: Version) -> DataFrame:
             limit = 0 if draft.data is None else self._sizing.max_broadcast_bytes
             broadcast = limit > 0 and (size or measured_bytes(changes)) <= limit
-            revised, inserted = merge_parts(
-                self._rows(draft), changes, self.keys, rule, broadcast, self._nullable_keys
-            )
+            inputs = self._rows(draft), changes, self.keys, rule
             if broadcast and not self._is_fragmented(draft):
+                revised, inserted = merge_parts(*inputs, broadcast, self._nullable_keys)
                 return revised.union(self._cluster(inserted))
-            return self._cluster(revised.union(inserted))
+            return merge_by_range(*inputs, self._sizing.file_count, self._nullable_keys)
 
         self._revise(merged, batch)
 

@@ -7,6 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from changeflow.feeds import SALES
+from changeflow.operators.merge import (
+    MergeRule,
+    addition_rule,
+    merge_by_range,
+    merge_parts,
+    upsert_rule,
+)
 from changeflow.plans.batch import BatchMerge
 from changeflow.plans.chain import Chain, SilverJob
 from changeflow.plans.targets import StrictOptions, StrictTarget
@@ -54,3 +61,24 @@ def assert_merged_without_collecting(chain, job, updates):
 def test_a_merge_load_by_load_collects_no_large_batch(spark, lake):
     chain = filled_chain(lake, SilverJob.STREAMING, load_by_load=True)
     assert_merged_without_collecting(chain, SilverJob.STREAMING, load(spark, "U", 2))
+
+
+def test_the_table_and_a_large_batch_are_shuffled_once(spark, lake):
+    table = replace(lake, sizing=FileSizing(max_broadcast_bytes=0)).keyed(SILVER, SALES.keys)
+    table.seed(load(spark, "I", 1))
+    changes = load(spark, "U", 2).withColumn("slip_seq_id", 2 * F.col("slip_seq_id"))
+    assert shuffled_rows(spark, lambda: table.merge(changes, upsert_rule())) < 2 * ROWS + 10
+    assert bag(table.read(), "amount_rp") == {(1,): ROWS // 2, (2,): ROWS}
+
+
+@pytest.mark.parametrize("null_safe", [False, True])
+def test_ranges_and_joins_merge_alike(spark, null_safe):
+    columns = {"key": "bigint", "new": "string", "n": "bigint"}
+    keys = ["key", "new"]
+    held = [(1, "a", 5), (1, "a", 9), (1, "b", 1), (2, "a", 4), (None, "a", 1), (3, None, None)]
+    sent = [(1, "a", 7), (2, "a", -4), (None, "a", 2), (3, None, 3), (4, "a", 0), (5, "a", None)]
+    stored, changes = frame(spark, held, columns), frame(spark, sent, columns)
+    for rule in (upsert_rule(), upsert_rule(["n"]), addition_rule(["n"]), MergeRule(update=False)):
+        revised, inserted = merge_parts(stored, changes, keys, rule, null_safe=null_safe)
+        merged = merge_by_range(stored, changes, keys, rule, 3, null_safe)
+        assert bag(merged) == bag(revised.union(inserted))

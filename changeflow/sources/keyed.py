@@ -1,7 +1,9 @@
 """Tables with one row per key, stored in files that are clustered by key."""
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import cache
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,9 +13,12 @@ from changeflow.functions.names import Columns, ddl, quoted
 from changeflow.functions.sizes import measured_bytes
 from changeflow.operators.conform import conform
 from changeflow.operators.merge import MAX_BROADCAST_BYTES, MergeRule, merge_by_range, merge_parts
-from changeflow.session import unpacked_files
+from changeflow.session import fixed_tasks, unpacked_files
 from changeflow.sources.versions import SchemaConflictError, SnapshotTable, StreamBatch, Version
 
+# About how many times their size in Parquet files rows take in memory.
+_UNPACKING = 8
+
 
 @dataclass(frozen=True)
 class FileSizing:
@@ -26,6 +31,7 @@ class FileSizing:
             one per ``bytes_per_file``, the next merge clusters all of it again.
         bytes_per_file: See ``spare_files``.
         max_broadcast_bytes: A larger batch is joined through a shuffle of the table.
+        bytes_per_task: About the most that one task of that shuffle sorts in memory.
     """
 
     max_rows: int = 8_000_000
@@ -33,6 +39,7 @@ class FileSizing:
     spare_files: int = 64
     bytes_per_file: int = 4 * 2**20
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+    bytes_per_task: int = 256 * 2**20
 
 
 class KeyedTable(SnapshotTable):
@@ -95,15 +102,17 @@ class KeyedTable(SnapshotTable):
 
         ``size`` is their ``measured_bytes``, if the caller has that already.
         """
+        batch_bytes = cache(lambda: size or measured_bytes(changes))
 
         def merged(draft: Version) -> DataFrame:
             limit = 0 if draft.data is None else self._sizing.max_broadcast_bytes
-            broadcast = limit > 0 and (size or measured_bytes(changes)) <= limit
+            broadcast = limit > 0 and batch_bytes() <= limit
             inputs = self._rows(draft), changes, self.keys, rule
             if broadcast and not self._is_fragmented(draft):
                 revised, inserted = merge_parts(*inputs, broadcast, self._nullable_keys)
                 return revised.union(self._cluster(inserted))
-            return merge_by_range(*inputs, self._sizing.file_count, self._nullable_keys)
+            ranges = self._sizing.file_count or self._ranges(draft, batch_bytes())
+            return merge_by_range(*inputs, ranges, self._nullable_keys)
 
         self._revise(merged, batch)
 
@@ -117,6 +126,11 @@ class KeyedTable(SnapshotTable):
         files, size = self._files.usage(self._location(version))
         return files > self._sizing.spare_files + size // self._sizing.bytes_per_file
 
+    def _ranges(self, version: Version, batch_bytes: int) -> int | None:
+        _, size = self._files.usage(self._location(version))
+        needed = math.ceil((_UNPACKING * size + batch_bytes) / self._sizing.bytes_per_task)
+        return fixed_tasks(self.spark, needed)
+
     def _cluster(self, rows: DataFrame, file_count: int | None = None) -> DataFrame:
         if file_count := file_count or self._sizing.file_count:
             return rows.repartitionByRange(file_count, *self.keys)

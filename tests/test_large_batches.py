@@ -82,3 +82,12 @@ def test_ranges_and_joins_merge_alike(spark, null_safe):
         revised, inserted = merge_parts(stored, changes, keys, rule, null_safe=null_safe)
         merged = merge_by_range(stored, changes, keys, rule, 3, null_safe)
         assert bag(merged) == bag(revised.union(inserted))
+
+
+def test_a_catch_up_takes_as_many_tasks_as_the_table_needs(spark, lake):
+    sized = replace(lake, sizing=FileSizing(max_broadcast_bytes=0, bytes_per_task=100_000))
+    lake.log(BRONZE).append(load(spark, "I", 1).union(load(spark, "U", 2).where("slip_seq_id < 5")))
+    job = BatchMerge(sized, BRONZE, SILVER, CONTROL, SALES)
+    assert len(job.catch_up(timedelta(hours=1))) == 2
+    assert max(bag(job.target.read(), "_metadata.file_name").values()) < ROWS / 6
+    assert bag(job.target.read(), "amount_rp") == {(1,): ROWS - 5, (2,): 5}

@@ -91,3 +91,8 @@ def test_a_catch_up_takes_as_many_tasks_as_the_table_needs(spark, lake):
     assert len(job.catch_up(timedelta(hours=1))) == 2
     assert max(bag(job.target.read(), "_metadata.file_name").values()) < ROWS / 6
     assert bag(job.target.read(), "amount_rp") == {(1,): ROWS - 5, (2,): 5}
+
+
+def test_the_declarative_flow_collects_no_large_batch(spark, lake):
+    chain = filled_chain(lake, SilverJob.DECLARATIVE)
+    assert_merged_without_collecting(chain, SilverJob.DECLARATIVE, load(spark, "U", 2))

@@ -96,3 +96,11 @@ def test_a_catch_up_takes_as_many_tasks_as_the_table_needs(spark, lake):
 def test_the_declarative_flow_collects_no_large_batch(spark, lake):
     chain = filled_chain(lake, SilverJob.DECLARATIVE)
     assert_merged_without_collecting(chain, SilverJob.DECLARATIVE, load(spark, "U", 2))
+
+
+def test_an_added_column_is_filled_without_collecting_a_large_batch(spark, lake):
+    chain = filled_chain(lake, SilverJob.STREAMING)
+    StrictTarget(lake, SILVER, SALES).add_columns({"till_no": "int"})
+    updates = load(spark, "U", 2).withColumn("till_no", F.lit(7))
+    assert_merged_without_collecting(chain, SilverJob.STREAMING, updates)
+    assert bag(chain.read(SilverJob.STREAMING), "till_no") == {(7,): ROWS}

@@ -104,3 +104,8 @@ def test_an_added_column_is_filled_without_collecting_a_large_batch(spark, lake)
     updates = load(spark, "U", 2).withColumn("till_no", F.lit(7))
     assert_merged_without_collecting(chain, SilverJob.STREAMING, updates)
     assert bag(chain.read(SilverJob.STREAMING), "till_no") == {(7,): ROWS}
+
+
+def test_the_streaming_merge_collects_no_large_batch(spark, lake):
+    chain = filled_chain(lake, SilverJob.STREAMING)
+    assert_merged_without_collecting(chain, SilverJob.STREAMING, load(spark, "U", 2))

@@ -109,3 +109,8 @@ def test_an_added_column_is_filled_without_collecting_a_large_batch(spark, lake)
 def test_the_streaming_merge_collects_no_large_batch(spark, lake):
     chain = filled_chain(lake, SilverJob.STREAMING)
     assert_merged_without_collecting(chain, SilverJob.STREAMING, load(spark, "U", 2))
+
+
+def test_the_batch_job_collects_no_large_batch(spark, lake):
+    chain = filled_chain(lake, SilverJob.BATCH)
+    assert_merged_without_collecting(chain, SilverJob.BATCH, load(spark, "U", 2))

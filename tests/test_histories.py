@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from changeflow.operators.copies import fold_copies, unfold_copies
 from changeflow.operators.histories import (
+    TASK_ROWS_SETTING,
     annotate_histories,
     following,
     max_before,
@@ -16,7 +17,7 @@ from changeflow.operators.histories import (
     previous,
     sum_before,
 )
-from tests.support import bag, comparable, frame, hour, plan_of
+from tests.support import bag, comparable, frame, hour, plan_of, setting
 
 COLUMNS = {"key": "int", "at": "timestamp_ntz", "tie": "double", "step": "int", "value": "int"}
 ORDER = ["at", "tie", "step"]
@@ -87,3 +88,12 @@ def test_unfolding_restores_a_crowd_in_several_tasks(spark):
     assert (folded.count(), bag(unfold_copies(folded))) == (3, bag(rows))
     placed = bag(unfold_copies(folded).withColumn("task", F.spark_partition_id()))
     assert max(placed.values()) < 50_000
+
+
+def test_more_rows_get_more_tasks_instead_of_larger_ones(spark):
+    steps = spark.range(8_000).selectExpr("id div 4 AS key", "id % 2 AS step")
+    with setting(spark, TASK_ROWS_SETTING, "400"):
+        look = {"before": previous(F.col("step"))}
+        annotated = annotate_histories(steps, ["key"], ["step"], look, lambda rows: rows.distinct())
+    assert max(bag(annotated, F.spark_partition_id()).values()) < 400
+    assert bag(annotated, "step", "before") == {(0, None): 2_000, (1, 0): 2_000}

@@ -2,11 +2,14 @@
 
 import math
 import random
+import re
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from changeflow.analytics.protocol import late_changes
+from changeflow.feeds import SALES
 from changeflow.operators.copies import fold_copies, unfold_copies
 from changeflow.operators.histories import (
     TASK_ROWS_SETTING,
@@ -17,7 +20,7 @@ from changeflow.operators.histories import (
     previous,
     sum_before,
 )
-from tests.support import bag, comparable, frame, hour, plan_of, setting
+from tests.support import bag, change, comparable, frame, hour, plan_of, setting
 
 COLUMNS = {"key": "int", "at": "timestamp_ntz", "tie": "double", "step": "int", "value": "int"}
 ORDER = ["at", "tie", "step"]
@@ -97,3 +100,14 @@ def test_more_rows_get_more_tasks_instead_of_larger_ones(spark):
         annotated = annotate_histories(steps, ["key"], ["step"], look, lambda rows: rows.distinct())
     assert max(bag(annotated, F.spark_partition_id()).values()) < 400
     assert bag(annotated, "step", "before") == {(0, None): 2_000, (1, 0): 2_000}
+
+
+def test_late_changes_keep_their_tasks_however_well_the_rows_compress(spark):
+    sent = [change(key, "U", 9 - run, ingested=run) for key in range(1_000) for run in (1, 2)]
+    with (
+        setting(spark, TASK_ROWS_SETTING, "100"),
+        setting(spark, "spark.sql.shuffle.partitions", "200"),
+    ):
+        late = late_changes(frame(spark, sent), SALES)
+        assert re.search(r"\(slip_seq_id#\w+, 20\), REPARTITION_BY_NUM", plan_of(late))
+        assert bag(late, "behind_seconds") == {(3_600,): 1_000}

@@ -26,6 +26,7 @@ from tests.support import (
     bytes_collected,
     change,
     frame,
+    setting,
     shuffled_rows,
 )
 
@@ -67,7 +68,8 @@ def test_the_table_and_a_large_batch_are_shuffled_once(spark, lake):
     table = replace(lake, sizing=FileSizing(max_broadcast_bytes=0)).keyed(SILVER, SALES.keys)
     table.seed(load(spark, "I", 1))
     changes = load(spark, "U", 2).withColumn("slip_seq_id", 2 * F.col("slip_seq_id"))
-    assert shuffled_rows(spark, lambda: table.merge(changes, upsert_rule())) < 2 * ROWS + 10
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert shuffled_rows(spark, lambda: table.merge(changes, upsert_rule())) < 2 * ROWS + 10
     assert bag(table.read(), "amount_rp") == {(1,): ROWS // 2, (2,): ROWS}
 
 

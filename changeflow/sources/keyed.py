@@ -14,6 +14,7 @@ from changeflow.functions.sizes import measured_bytes
 from changeflow.operators.conform import conform
 from changeflow.operators.merge import MAX_BROADCAST_BYTES, MergeRule, merge_by_range, merge_parts
 from changeflow.session import fixed_tasks, unpacked_files
+from changeflow.sources.files import Files
 from changeflow.sources.versions import SchemaConflictError, SnapshotTable, StreamBatch, Version
 
 # About how many times their size in Parquet files rows take in memory.
@@ -122,12 +123,17 @@ class KeyedTable(SnapshotTable):
         with unpacked_files(self.spark):
             self._write(lambda draft, folder: self._store(new_rows(draft), draft, folder), batch)
 
+    def _usage(self, version: Version) -> tuple[int, int]:
+        """A version's files and bytes. Adopted data may lie on another file system."""
+        location = self._location(version)
+        return Files(self.spark, location).usage(location)
+
     def _is_fragmented(self, version: Version) -> bool:
-        files, size = self._files.usage(self._location(version))
+        files, size = self._usage(version)
         return files > self._sizing.spare_files + size // self._sizing.bytes_per_file
 
     def _ranges(self, version: Version, batch_bytes: int) -> int | None:
-        _, size = self._files.usage(self._location(version))
+        _, size = self._usage(version)
         needed = math.ceil((_UNPACKING * size + batch_bytes) / self._sizing.bytes_per_task)
         return fixed_tasks(self.spark, needed)
 

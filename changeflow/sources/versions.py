@@ -190,7 +190,8 @@ class SnapshotTable(VersionedTable):
 
     def adopt(self, path: str, columns: Columns, comment: str = "") -> None:
         """Create the table from existing Parquet data, which is neither copied nor changed."""
-        first = Version(self.kind, 0, dict(columns), comment, data=self._files.qualified(path))
+        data = Files(self.spark, path).qualified(path)
+        first = Version(self.kind, 0, dict(columns), comment, data=data)
         self._write(lambda *_: first, only_first=True)
 
     def add_columns(self, columns: Columns) -> None:

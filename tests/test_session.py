@@ -8,6 +8,7 @@ import pytest
 from changeflow.session import (
     CHECKPOINT_SETTING,
     cached,
+    direct_lookups,
     materialize,
     packed_files,
     scratch_folder,
@@ -17,6 +18,7 @@ from changeflow.session import (
 from tests.support import Crash, setting
 
 OPEN_COST = "spark.sql.files.openCostInBytes"
+LOOKUP_THRESHOLD = "spark.sql.sources.parallelPartitionDiscovery.threshold"
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
@@ -54,3 +56,12 @@ def test_tuning_is_undone_and_yields_to_the_session(spark):
     assert spark.conf.get(OPEN_COST, None) is None
     with setting(spark, OPEN_COST, "1m"), packed_files(spark):
         assert spark.conf.get(OPEN_COST) == "1m"
+
+
+def test_tasks_still_share_the_lookups_in_a_remote_store(spark, tmp_path):
+    # The address is made up for the test, and is never contacted.
+    with direct_lookups(spark, "hdfs://localhost/landing"):
+        assert spark.conf.get(LOOKUP_THRESHOLD, None) is None
+    with direct_lookups(spark, str(tmp_path)):
+        assert spark.conf.get(LOOKUP_THRESHOLD, None) is not None
+    assert spark.conf.get(LOOKUP_THRESHOLD, None) is None
